@@ -1,0 +1,18 @@
+"""Finishing what is left of a graph once Spark has shrunk it below a checked size."""
+
+import numpy as np
+import pandas as pd
+
+
+def label_components(edges: pd.DataFrame) -> pd.DataFrame:
+    """For edges ``a, b``: each ``node`` with the lowest node of its component as ``leader``."""
+    nodes, ends = np.unique(edges[["a", "b"]].to_numpy(), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    leader = np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(leader, ends.max(axis=1), ends.min(axis=1))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        ends = leader[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
