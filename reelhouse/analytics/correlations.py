@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from reelhouse.functions import named
 from reelhouse.functions.movies import VALID_POPULARITY, VALID_RATING, VALID_VOTES
 from reelhouse.operators.integrity import movies_with_credit_counts
-from reelhouse.operators.skew import in_range_blocks, salted_join, totals_before
+from reelhouse.operators.skew import Grouping, in_range_blocks, totals_before
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
 
@@ -28,7 +28,7 @@ def measure_correlations(catalog: Catalog) -> DataFrame:
     cells = ", ".join(f"'{a}', '{b}', {a}, {b}, {a}_vs_{b}, {b}_vs_{a}" for a, b in pairs)
     # One movie without any values keeps all pairs in the result when the catalog is empty.
     placeholder = movies.sparkSession.range(1, numPartitions=1)
-    both_known = {name: f"IF(x IS NULL OR y IS NULL, NULL, {name})" for name in ("x", "y", "rx", "ry")}
+    both_known = {name: f"nvl2(x + y, {name}, NULL)" for name in ("x", "y", "rx", "ry")}
     return (
         _with_ranks(movies)
         .unionByName(placeholder, allowMissingColumns=True)
@@ -72,7 +72,8 @@ def _with_ranks(movies: DataFrame) -> DataFrame:
     for number, name in enumerate(_MEASURES):
         own = f"FILTER (WHERE measure = {number})"
         columns[name] = f"max(value) {own}"
-        for other in _MEASURES.keys() - {name}:
+        for other in sorted(_MEASURES.keys() - {name}):
             columns[f"{name}_vs_{other}"] = f"max(below_{other} + (ties_{other} + 1) / 2) {own}"
-    ranked = salted_join(readings.select("id", "measure", "value"), ranks, ["measure", "value"], "id")
-    return ranked.groupBy("id").agg(*named(**dict(sorted(columns.items()))))
+    by_value = Grouping.of(readings, "measure", "value")
+    ranked = by_value.join(readings.select("id", "measure", "value"), by_value.reusable(ranks))
+    return ranked.groupBy("id").agg(*named(**columns))

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from reelhouse.analytics.views import dated_movies, of_known_movies
 from reelhouse.functions import named
 from reelhouse.functions.text import is_filled, tuple_key
-from reelhouse.graph.components import connected_components, star_edges
-from reelhouse.operators.skew import salted_join
+from reelhouse.graph.components import connected_components
+from reelhouse.operators.skew import with_group_totals
 from reelhouse.schemas import SIDES, Side
-from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
 
 _HASH_LANES = 4
@@ -37,14 +36,10 @@ def credit_fingerprints(catalog: Catalog) -> DataFrame:
 
 def same_credit_movies(catalog: Catalog) -> DataFrame:
     """The movies whose cast and crew equal those of another, with the lowest id of their group."""
-    movies = materialize(credit_fingerprints(catalog))
-    groups = (
-        movies.groupBy("fingerprint")
-        .agg(*named(kept_id="min(movie_id)", group_size="count(*)"))
-        .where("group_size > 1")
+    grouped = with_group_totals(
+        credit_fingerprints(catalog), "fingerprint", kept_id="min(movie_id)", group_size="count(*)"
     )
-    grouped = salted_join(movies, groups, ["fingerprint"], "movie_id", facts_per_key="group_size")
-    return grouped.selectExpr(
+    return grouped.where("group_size > 1").selectExpr(
         "movie_id AS id", "kept_id", "group_size", "cast_entries", "crew_entries"
     )
 
@@ -59,8 +54,9 @@ def duplicate_clusters(catalog: Catalog) -> DataFrame:
     by_credits = credit_fingerprints(catalog).selectExpr(
         "movie_id", "concat('credits ', string(fingerprint)) AS trait"
     )
-    traits = materialize(by_title.union(by_credits))
-    clusters = connected_components(star_edges(traits, group="trait", node="movie_id"))
+    # Movies with a trait in common are linked to the lowest of them, not to each other.
+    traits = with_group_totals(by_title.union(by_credits), "trait", lowest="min(movie_id)")
+    clusters = connected_components(traits.selectExpr("movie_id AS a", "lowest AS b"))
     return (
         catalog.movies.selectExpr("id AS node")
         .join(clusters, "node", "left")

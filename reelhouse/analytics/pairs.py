@@ -29,9 +29,8 @@ def near_duplicate_movies(
     share = f"{min_similarity}BD"
     people = pooled_links(catalog).selectExpr("movie_id AS owner", "name AS item")
     index = SetIndex.build(people, min_shared=f"ceil({share} * size)", min_size=min_people)
-    close_in_size = f"one < other AND one.size >= {share} * other.size"
     return (
-        index.overlaps(candidates(index.postings, index.postings, close_in_size), at_least=1)
+        index.overlaps(index.all_candidates(f"one.size >= {share} * other.size"), at_least=1)
         .where(f"in_both >= {share} * in_either")
         .selectExpr(
             "least(a, b) AS id_a",
@@ -65,8 +64,9 @@ def joint_movies(directing: DataFrame, acting: DataFrame, min_shared: int) -> Da
         return links.selectExpr(f"struct({directs} AS directs, name) AS owner", "movie_id AS item")
 
     index = SetIndex.build(as_sets(directing, True).union(as_sets(acting, False)), min_shared)
-    directors, actors = index.postings.where("owner.directs"), index.postings.where("!owner.directs")
-    return index.shared_items(candidates(directors, actors, "true"), min_shared).selectExpr(
+    directors = index.postings.where("owner.directs")
+    actors = index.postings.where("NOT owner.directs")
+    return index.shared_items(candidates(directors, actors), min_shared).selectExpr(
         "IF(a.directs, a.name, b.name) AS director",
         "IF(a.directs, b.name, a.name) AS actor",
         "IF(a.directs, size_a, size_b) AS directed",

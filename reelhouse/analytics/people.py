@@ -11,7 +11,8 @@ from reelhouse.analytics.views import (
 )
 from reelhouse.functions import named
 from reelhouse.functions.text import is_filled
-from reelhouse.operators.skew import in_range_blocks, totals_before
+from reelhouse.operators.skew import Grouping
+from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
 
 
@@ -71,17 +72,10 @@ def release_patterns(catalog: Catalog) -> DataFrame:
 
 def release_timeline(catalog: Catalog) -> DataFrame:
     """Each director's movies in order, with the pause, the streak of years and the rating so far."""
-    releases = in_range_blocks(
-        directed_movies(catalog).select("name", "movie_id", "released", "rating"),
-        "name",
-        "released",
-        "movie_id",
-    )
-    history = totals_before(
+    releases = materialize(directed_movies(catalog).select("name", "movie_id", "released", "rating"))
+    history = Grouping.of(releases, "name").with_totals_before(
         releases,
-        keys=["name"],
         order=["released", "movie_id"],
-        block="block",
         earlier=("sum", "1"),
         previous=("max", "released"),
         rating_sum=("sum", "rating"),

@@ -61,5 +61,10 @@ def identity_records(members: str, side: Side) -> str:
 
 
 def identity_digest(members: str, side: Side) -> str:
-    """The SHA-256 of the credit set, so that comparing sets shuffles 32 bytes for each."""
-    return f"unhex(sha2(array_join(sort_array({identity_keys(members, side)}), ';'), 256))"
+    """The SHA-256 of the credit set, null for an empty one, so that comparing shuffles 32 bytes."""
+    identity = f"array({', '.join(_compared(field) for field in side.identity)})"
+    ordered = f"sort_array(transform({members}, member -> {identity}))"
+    # Dropping equal neighbours is linear, where array_distinct over arrays is quadratic.
+    distinct = "filter(ordered, (entry, no) -> no = 0 OR entry <> ordered[no - 1])"
+    canonical = f"to_json(transform(array({ordered}), ordered -> {distinct}))"
+    return f"IF(array_size({members}) > 0, unhex(sha2({canonical}, 256)), NULL)"

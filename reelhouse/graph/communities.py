@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.graph.network import OTHER_END, Network
-from reelhouse.operators.skew import salted_join
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
 
@@ -18,14 +17,22 @@ from reelhouse.sources.tables import Catalog
 def collaboration_communities(catalog: Catalog, merges: int = 2) -> DataFrame:
     """The ``community`` of each person and movie. More ``merges`` give fewer and larger ones."""
     network = Network.of(catalog)
-    people, movies = _sweep(network, _seeds(network))
+    core = network.core()
+    people, movies = _sweep(core, _seeds(core))
     for _ in range(merges):
-        people, movies = _sweep(network, _merged(network, people, movies))
+        people, movies = _sweep(core, _merged(core, people, movies))
 
-    named_people = network.people.join(people, "person").selectExpr(
-        "'person' AS kind", "name AS member", "community"
+    # A movie outside the core is a community of its own, and a person outside it follows theirs.
+    links = network.links.join(movies.select("movie", "community"), "movie", "left").selectExpr(
+        "* EXCEPT (community)", "coalesce(community, movie) AS of_movie"
     )
-    return named_people.union(movies.selectExpr("'movie'", "string(movie)", "community"))
+    all_people = (
+        links.where("link = person")
+        .join(people.select("person", "community"), "person", "left")
+        .selectExpr("'person' AS kind", "name AS member", "nvl(community, of_movie) AS community")
+    )
+    all_movies = links.select("movie", "of_movie").distinct()
+    return all_people.union(all_movies.selectExpr("'movie'", "string(movie)", "of_movie"))
 
 
 def _seeds(network: Network) -> DataFrame:
@@ -44,8 +51,8 @@ def _sweep(network: Network, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _best_communities(network: Network, placed: DataFrame, end: str) -> DataFrame:
     """Put each node opposite ``end`` where it has the most links beyond those expected by chance."""
     node = OTHER_END[end]
-    weights = placed.groupBy("community").agg(*named(weight=f"sum({end}_degree)", size="count(*)"))
-    weighted = salted_join(placed, weights, ["community"], end, facts_per_key="size")
+    weights = materialize(placed.groupBy("community").agg(*named(weight=f"sum({end}_degree)")))
+    weighted = placed.join(weights, "community")
     surplus = f"links - {node}_degree * (weight / {max(network.link_count, 1)})"
     return (
         network.send(weighted, end)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from reelhouse.analytics.views import pooled_links
 from reelhouse.functions import named
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import with_group_totals
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 from reelhouse.tasks import small_graphs
@@ -20,18 +20,12 @@ from reelhouse.tasks import small_graphs
 SMALL_GRAPH_EDGES = 100_000
 
 
-def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges ``a, b`` that connect the nodes of each group, through its lowest and not in pairs."""
-    hubs = (
-        members.groupBy(group).agg(*named(hub=f"min({node})", size="count(*)")).where("size > 1")
-    )
-    spokes = salted_join(members, hubs, [group], spread_by=node, facts_per_key="size")
-    return spokes.selectExpr(f"{node} AS a", "hub AS b").where("a <> b")
-
-
 def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """For each ``node`` of the edges ``a, b``: its ``component``'s lowest node and its ``nodes``."""
-    edges = materialize(edges)
+    """For each ``node`` that edges ``a, b`` link to another: its ``component`` and its ``nodes``.
+
+    A component is known by its lowest node.
+    """
+    edges = materialize(edges.where("a <> b"))
     levels = []
     for seed in count():
         levels.append(materialize(_leaders(edges, seed)))
@@ -43,14 +37,12 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
         levels.append(edges.groupBy().applyInPandas(finish, "node bigint, leader bigint"))
 
     labels = levels.pop()
-    if levels:
-        for lower in reversed(levels):
-            labels = lower.join(labels.toDF("leader", "top"), "leader", "left").selectExpr(
-                "node", "coalesce(top, leader) AS leader"
-            )
-        labels = materialize(labels)
-    components = labels.groupBy("leader").agg(*named(component="min(node)", nodes="count(*)"))
-    return salted_join(labels, components, ["leader"], "node", facts_per_key="nodes").drop("leader")
+    for lower in reversed(levels):
+        labels = lower.join(labels.toDF("leader", "top"), "leader", "left").selectExpr(
+            "node", "coalesce(top, leader) AS leader"
+        )
+    components = with_group_totals(labels, "leader", component="min(node)", nodes="count(*)")
+    return components.drop("leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -74,16 +66,15 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def collaboration_components(catalog: Catalog) -> DataFrame:
     """Each person's component: its lowest movie id, and its numbers of people and movies."""
-    links = materialize(pooled_links(catalog))
-    movie_components = connected_components(star_edges(links, group="name", node="movie_id"))
-    people = materialize(
-        links.groupBy("name")
-        .agg(*named(node="min(movie_id)"))
+    # The movies of a person are linked to the lowest of them, not to each other.
+    links = materialize(with_group_totals(pooled_links(catalog), "name", node="min(movie_id)"))
+    movie_components = connected_components(links.selectExpr("movie_id AS a", "node AS b"))
+    people = (
+        links.where("movie_id = node")
         .join(movie_components, "node", "left")
         .selectExpr(
             "name", "coalesce(component, node) AS component_id", "coalesce(nodes, 1) AS movies"
         )
     )
-    headcounts = people.groupBy("component_id").agg(*named(people="count(*)"))
-    counted = salted_join(people, headcounts, ["component_id"], "name", facts_per_key="people")
+    counted = with_group_totals(people, "component_id", people="count(*)")
     return counted.select("name", "component_id", "people", "movies")

@@ -10,50 +10,47 @@ from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
 
-def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
+def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each person's share of the walk, scaled to average 1, within a relative ``tolerance``.
 
     The iteration runs on the smaller side of the graph. A movie hands each of its people the same
-    ``flow``, and influence is ``1 - damping`` plus the damped flows of a person's movies. Flows obey
-    ``flow = base + damping * S flow`` for a nonnegative S, so once no residual exceeds ``tolerance *
-    base``, every flow, and so every influence, is provably within the tolerance.
+    ``flow``, and influence is ``1 - damping`` plus the damped flows of a person's movies. Flows
+    obey ``flow = base + damping * S flow`` for a nonnegative S, so once no residual exceeds
+    ``tolerance * base``, every flow, and so every influence, is provably within the tolerance.
     """
     network = Network.of(catalog)
-    jump = 1 - damping
-    mean_flow = network.people_count / max(network.link_count, 1)
-    start = f"base + {damping * mean_flow}D"
+    start = f"base + {damping * network.people_count / max(network.link_count, 1)}D"
     movies = materialize(
         network.links.groupBy("movie", "movie_degree")
-        .agg(*named(base=f"{jump}D * avg(1 / person_degree)"))
+        .agg(*named(base=f"{1 - damping}D * avg(1 / person_degree)"))
         .select("*", *named(flow=start, earlier_flow=start))
     )
 
     for step, momentum in _chebyshev_weights(damping):
-        stepped = _with_residual(network, movies, damping).selectExpr(
+        stepped = _with_residual(network.core(), movies.drop("residual"), damping).selectExpr(
             "movie",
             "movie_degree",
             "base",
             "residual",
-            "flow AS earlier_flow",
             f"flow + {step}D * residual + {momentum}D * (flow - earlier_flow) AS flow",
+            "flow AS earlier_flow",
         )
-        movies, worst = materialize_measured(stepped, error="coalesce(max(abs(residual) / base), 0)")
+        movies, worst = materialize_measured(stepped, error="nvl(max(abs(residual) / base), 0)")
         if worst["error"] <= tolerance:
             break
-        movies = movies.drop("residual")
 
-    certified = movies.selectExpr("movie", "movie_degree", "earlier_flow + residual AS flow")
-    influence = network.gather(certified, "movie", influence=f"{jump}D + {damping}D * sum(flow)")
-    return network.people.join(influence.drop("person_degree"), "person").selectExpr(
-        "name", "person_degree AS movies", "influence"
-    )
+    proven = movies.selectExpr("movie", "movie_degree", "earlier_flow + residual AS flow")
+    totals = named(movies="count(*)", influence=f"{1 - damping}D + {damping}D * sum(flow)")
+    return network.send(proven, "movie").groupBy("name").agg(*totals)
 
 
-def _with_residual(network: Network, movies: DataFrame, damping: float) -> DataFrame:
-    people = network.gather(movies.select("movie", "movie_degree", "flow"), "movie", mean="avg(flow)")
-    returned = network.gather(people, "person", returned="avg(mean)").drop("movie_degree")
-    return movies.join(returned, "movie").select(
-        "*", *named(residual=f"base + {damping}D * returned - flow")
+def _with_residual(core: Network, movies: DataFrame, damping: float) -> DataFrame:
+    """Each person returns the mean flow of their movies, so one outside the core changes nothing."""
+    means = core.gather(movies.select("movie", "movie_degree", "flow"), "movie", mean="avg(flow)")
+    returns = core.gather(means, "person", returned="sum(mean)", senders="count(*)")
+    inflow = "flow + nvl(returned - senders * flow, 0) / movie_degree"
+    return movies.join(returns.drop("movie_degree"), "movie", "left").select(
+        "*", *named(residual=f"base + {damping}D * ({inflow}) - flow")
     )
 
 

@@ -2,70 +2,83 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.analytics.views import pooled_links
 from reelhouse.functions import named
-from reelhouse.operators.skew import every_salt, one_salt, salt_count, salted_join
+from reelhouse.operators.skew import Grouping, salted_join
 from reelhouse.scratch import materialize, materialize_measured
-from reelhouse.session import run_together
 from reelhouse.sources.tables import Catalog
 
 OTHER_END = {"person": "movie", "movie": "person"}
 
+# Values are a few numbers per node, so this many take some tens of megabytes.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Network:
-    """Links between numbered people and movies, each with the degrees of both its ends.
+    """Links of ``person``, ``name`` and ``movie``, with ``person_degree`` and ``movie_degree``.
 
-    ``people`` has ``name, person, person_degree``, ``movies`` has ``movie, movie_degree``, and
-    ``links`` has all of these but the name. Person numbers differ from run to run, so nothing but
-    joins may depend on them.
+    Person numbers differ from run to run, so nothing but joins may depend on them.
     """
 
-    people: DataFrame
-    movies: DataFrame
     links: DataFrame
     link_count: int
+    movie_count: int
     people_count: int
+    loner_count: int
 
     @classmethod
     def of(cls, catalog: Catalog) -> Network:
-        pairs = materialize(pooled_links(catalog).withColumnRenamed("movie_id", "movie"))
-        numbered = (
-            pairs.groupBy("name")
-            .agg(*named(person_degree="count(*)"))
-            .select("*", *named(person="monotonically_increasing_id()"))
+        pairs = materialize(
+            pooled_links(catalog).selectExpr(
+                "name", "movie_id AS movie", "monotonically_increasing_id() AS link"
+            )
+        )
+        by_movie, by_name = Grouping.of(pairs, "movie"), Grouping.of(pairs, "name")
+        sized = by_movie.with_totals(pairs, movie_degree="count(*)")
+        links, counts = materialize_measured(
+            by_name.with_totals(by_name.reusable(sized), person="min(link)", person_degree="count(*)"),
+            link_count="count(*)",
+            movie_count="bigint(round(coalesce(sum(1 / movie_degree), 0)))",
+            people_count="count_if(link = person)",
+            loner_count="count_if(person_degree = 1)",
         )
-        sizes = {"people": "count(*)", "links": "coalesce(sum(person_degree), 0)"}
-        degrees = pairs.groupBy("movie").agg(*named(movie_degree="count(*)"))
-        nodes = run_together(
-            pairs.sparkSession,
-            {
-                "people": lambda: materialize_measured(numbered, **sizes),
-                "movies": lambda: materialize(degrees),
-            },
+        return cls(links, **counts)
+
+    def core(self) -> Network:
+        """The network without the people of a single movie, who are many and connect nothing."""
+        return replace(
+            self,
+            links=self.links.where("person_degree > 1"),
+            link_count=self.link_count - self.loner_count,
+            people_count=self.people_count - self.loner_count,
+            loner_count=0,
         )
-        (people, totals), movies = nodes["people"], nodes["movies"]
-        links = salted_join(pairs, people, ["name"], "movie", facts_per_key="person_degree")
-        links = salted_join(links, movies, ["movie"], "person", facts_per_key="movie_degree")
-        return cls(people, movies, materialize(links.drop("name")), totals["links"], totals["people"])
 
-    def send(self, values: DataFrame, end: str) -> DataFrame:
+    def people(self) -> DataFrame:
+        """One link of each person."""
+        return self.links.where("link = person")
+
+    def send(self, values: DataFrame, end: str, at_most: int | None = None) -> DataFrame:
         """The links, each with the values of its ``end``, 'person' or 'movie'.
 
-        ``values`` has that end's number and degree. The degree says into how many pieces the links
-        of a hub are split, so that no task has to take them all.
+        ``values`` has one row per node, with its number and degree; ``at_most`` may bound how many.
+        Few enough are broadcast. Otherwise the links of each hub are split according to its degree.
         """
-        salts = salt_count(f"{end}_degree")
-        copies = values.select("*", *named(salt=every_salt(salts))).drop(f"{end}_degree")
-        pieces = self.links.select("*", *named(salt=one_salt(salts, OTHER_END[end])))
-        return pieces.join(copies, [end, "salt"]).drop("salt")
+        nodes = self.people_count if end == "person" else self.movie_count
+        if min(nodes, nodes if at_most is None else at_most) <= MAX_BROADCAST_NODES:
+            return self.links.join(F.broadcast(values.drop(f"{end}_degree")), end)
+        return salted_join(self.links, values, end, f"{end}_degree", spread_by=OTHER_END[end])
 
-    def gather(self, values: DataFrame, end: str, **aggregates: str) -> DataFrame:
+    def gather(
+        self, values: DataFrame, end: str, at_most: int | None = None, **aggregates: str
+    ) -> DataFrame:
         """Send values from one end, and aggregate them for each node at the other."""
         receiver = OTHER_END[end]
         degree = {f"{receiver}_degree": f"max({receiver}_degree)"}
-        return self.send(values, end).groupBy(receiver).agg(*named(**degree, **aggregates))
+        return self.send(values, end, at_most).groupBy(receiver).agg(*named(**degree, **aggregates))

@@ -26,20 +26,21 @@ def degrees_of_separation(catalog: Catalog, start: str | None) -> DataFrame:
     before it, and no pass has to look at everything that was visited.
     """
     network = Network.of(catalog)
+    core = network.core()
     is_start = F.col("name") == F.lit(start)
-    reached = network.people.where(is_start).drop("name")
+    movies = network.links.where(is_start).select("movie", "movie_degree")
     rings: list[DataFrame] = []
     while True:
-        movies = network.gather(reached, "person")
-        if rings:
-            movies = movies.join(reduce(DataFrame.union, rings[-2:]), "movie", "left_anti")
         numbered = movies.select("*", *named(ring=f"{len(rings) + 1}"))
-        ring, size = materialize_measured(numbered, movies="count(*)")
+        ring, size = materialize_measured(numbered, movies="count(*)", links="sum(movie_degree)")
         rings.append(ring)
         if not size["movies"]:
             break
-        reached = network.gather(ring, "movie")
-
-    nearest = network.gather(reduce(DataFrame.union, rings), "movie", ring="min(ring)")
-    degrees = F.when(is_start, 0).otherwise(F.col("ring")).alias("degrees")
-    return network.people.join(nearest, "person", "left").select("name", degrees)
+        people = core.gather(ring, "movie", at_most=size["movies"])
+        movies = core.gather(people, "person", at_most=size["links"]).join(
+            reduce(DataFrame.union, rings[-2:]), "movie", "left_anti"
+        )
+
+    reached = network.send(reduce(DataFrame.union, rings), "movie").select("name", "ring")
+    everyone = reached.unionByName(network.people().select("name"), allowMissingColumns=True)
+    return everyone.groupBy("name").agg(F.when(is_start, 0).otherwise(F.min("ring")).alias("degrees"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelhouse.functions import named
 from reelhouse.functions.text import is_blank, is_filled
 from reelhouse.models import ModelRun
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import Grouping
 from reelhouse.scratch import materialize
 
 TEST_ONE_IN = 5
@@ -42,8 +42,9 @@ def impute_departments(crew: DataFrame) -> ModelRun:
     usual = _usual_departments(credits, by_role)
 
     queries = credits.select("role", "person").distinct()
-    personal = _best_own_departments(queries, training, by_role)
-    scored = salted_join(credits, personal, ["role", "person"], "id", "left").join(usual, "role")
+    by_query = Grouping.of(credits, "role", "person")
+    personal = by_query.reusable(_best_own_departments(queries, training, by_role))
+    scored = by_query.join(credits, personal, "left").join(usual, "role")
     own_wins = "own.score > in_usual"
     predictions = materialize(
         scored.select(

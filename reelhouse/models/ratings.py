@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelhouse.analytics.views import IS_DIRECTOR, movie_facts, named_credits
 from reelhouse.functions import named
 from reelhouse.models import ModelRun, ridge
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import with_group_totals
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
@@ -15,7 +15,11 @@ MIDDLE_RATING = 5.0
 
 # For each role, the number of average movies that are added to a person's record to steady it.
 _ROLE_PRIORS = {"director": 1, "lead": 3, "actor": 3, "crew": 3}
-_TRAITS = {"log_popularity": "log1p(popularity)", "log_votes": "log1p(votes)", "year": "year(released)"}
+_TRAITS = {
+    "log_popularity": "log1p(popularity)",
+    "log_votes": "log1p(votes)",
+    "year": "year(released)",
+}
 
 
 def predict_ratings(catalog: Catalog) -> ModelRun:
@@ -74,22 +78,17 @@ def _track_records(catalog: Catalog, movies: DataFrame) -> DataFrame:
     crew = named_credits(catalog.crew).selectExpr(
         "movie_id", "name", f"IF({IS_DIRECTOR}, 'director', 'crew') AS role"
     )
-    credits = materialize(
+    credits = (
         cast.union(crew)
         .selectExpr("movie_id", "role", "xxhash64(role, name) AS person")
         .distinct()
         .join(movies.select("movie_id", "lift"), "movie_id")
     )
-    records = (
-        credits.groupBy("person")
-        .agg(*named(credits="count(*)", lift_sum="sum(lift)", rated="count(lift)"))
-        .where("credits > 1 AND rated > 0")
-    )
     others, their_lift = "(rated - int(lift IS NOT NULL))", "(lift_sum - coalesce(lift, 0))"
     averages = {}
     for role, prior in _ROLE_PRIORS.items():
         in_role = f"FILTER (WHERE role = '{role}')"
         evidence = f"sum({others} / ({others} + {prior})) {in_role}"
         averages[role] = f"sum({their_lift} / ({others} + {prior})) {in_role} / (1 + {evidence})"
-    with_records = salted_join(credits, records, ["person"], "movie_id", facts_per_key="credits")
+    with_records = with_group_totals(credits, "person", lift_sum="sum(lift)", rated="count(lift)")
     return with_records.groupBy("movie_id").agg(*named(**averages))

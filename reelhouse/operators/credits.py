@@ -35,9 +35,9 @@ def once_each(responses: DataFrame) -> DataFrame:
 def describe_credits(responses: DataFrame) -> DataFrame:
     """All that a load may need to know of each response. Repeated rows are kept.
 
-    For each side: ``_digest`` of its credit set, ``_members`` to store and their number ``_rows``,
-    and ``_refused``, the JSON of a list that a bad member spoils. Select what is needed; the rest
-    is never computed.
+    For each side: its credit ``_set`` and that set's ``_digest``, the ``_members`` to store and
+    their number ``_rows``, and ``_refused``, the JSON of a list that a bad member spoils. Select
+    what is needed; the rest is never computed.
     """
     flags, facts = {}, {}
     for side in SIDES:
@@ -45,6 +45,7 @@ def describe_credits(responses: DataFrame) -> DataFrame:
         flags[spoiled] = members.is_spoiled(listed, side)
         facts |= {
             f"{side.name}_digest": members.identity_digest(listed, side),
+            f"{side.name}_set": members.identity_records(listed, side),
             f"{side.name}_rows": f"IF({spoiled}, 0, {list_size(listed)})",
             f"{side.name}_members": f"IF({spoiled}, NULL, {members.as_rows(listed, side)})",
             f"{side.name}_refused": f"IF({spoiled}, {_list_json(side)}, NULL)",
@@ -56,6 +57,13 @@ def describe_credits(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_fetch_ok(occurrence_rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add whether each occurrence has a usable answer. Bodies are checked but not decoded."""
+    usable = decode_bodies(responses).where("fetch_ok").select(*OCCURRENCE_KEY, "fetch_ok")
+    answered = occurrence_rows.join(once_each(usable), list(OCCURRENCE_KEY), "left")
+    return answered.fillna(False, "fetch_ok")
+
+
 def credit_sizes(responses: DataFrame) -> DataFrame:
     """One row per response: whether it is usable, and the length and first name of each list."""
     sizes = {f"{side.name}_size": list_size(f"{side.name}_list") for side in SIDES}

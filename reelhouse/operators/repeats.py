@@ -12,28 +12,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelhouse.functions import members, named
+from reelhouse.functions import named
 from reelhouse.functions.json import to_integer
-from reelhouse.operators.credits import decode_credits, describe_credits, once_each
-from reelhouse.operators.feed import SEQ, judged_entries
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.credits import describe_credits
+from reelhouse.operators.feed import judged_entries
+from reelhouse.operators.skew import Grouping
 from reelhouse.schemas import OCCURRENCE_KEY, SIDES
 from reelhouse.scratch import materialize
 from reelhouse.session import run_together
 
 BY_SEQ = ["run_id", "seq"]
 
-_EMPTY_SET_DIGEST = "unhex(sha2('', 256))"
+_COMPARED = ("fetch_ok", "cast_digest", "crew_digest")
 
 
 @dataclass(frozen=True)
 class ParsedPulls:
     """Pages and credits, each parsed once and kept as a table for the steps that follow.
 
-    ``entries`` comes from ``judged_entries`` and ``answers`` from ``describe_credits``.
+    ``entries`` comes from ``judged_entries`` and ``answers`` from ``describe_credits``. Both have
+    what comparing repeats needs, and the columns that were asked for besides.
     """
 
     entries: DataFrame
+    by_id: Grouping
     answers: DataFrame
 
     @classmethod
@@ -44,71 +46,79 @@ class ParsedPulls:
         entry_columns: Sequence[str] = (),
         answer_columns: Sequence[str] = (),
     ) -> ParsedPulls:
-        """Keep what comparing repeats needs, and the named columns besides."""
-        entry_columns = [*OCCURRENCE_KEY, "seq", "id", *entry_columns]
-        answer_columns = [*BY_SEQ, "fetch_ok", "cast_digest", "crew_digest", *answer_columns]
+        """Parse every answer where it is read, so that no body is shuffled."""
         parses = {
-            "entries": lambda: materialize(judged_entries(pages).select(*entry_columns)),
-            "answers": lambda: materialize(describe_credits(credits).select(*answer_columns)),
+            "entries": lambda: _parse_entries(pages, entry_columns),
+            "answers": lambda: _parse_answers(credits, answer_columns),
         }
-        return cls(**run_together(pages.sparkSession, parses))
+        parsed = run_together(pages.sparkSession, parses)
+        return cls(*parsed["entries"], parsed["answers"])
+
+    @classmethod
+    def parse_repeats(
+        cls,
+        pages: DataFrame,
+        credits: DataFrame,
+        entry_columns: Sequence[str] = (),
+        answer_columns: Sequence[str] = (),
+    ) -> ParsedPulls:
+        """Parse only the answers for ids that repeat, which are all that verdicts depend on.
+
+        Most ids occur once, and shuffling a body costs a fraction of parsing it.
+        """
+        entries, by_id = _parse_entries(pages, entry_columns)
+        counted = by_id.with_totals(entries.where("id IS NOT NULL"), times="count(*)")
+        wanted = credits.join(counted.where("times > 1"), list(OCCURRENCE_KEY), "left_semi")
+        return cls(entries, by_id, _parse_answers(wanted, answer_columns))
 
     def answer_columns(self, *columns: str) -> DataFrame:
         """Some columns of each answer, once. A join ``BY_SEQ`` reuses the shuffle of this step."""
         return self.answers.select(*BY_SEQ, *columns).dropDuplicates(BY_SEQ)
 
 
-def classify(parsed: ParsedPulls) -> DataFrame:
-    """Give every occurrence with a usable id its ``verdict``.
+def _parse_entries(pages: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Grouping]:
+    entries = materialize(judged_entries(pages).select(*OCCURRENCE_KEY, "seq", "id", *columns))
+    return entries, Grouping.of(entries, "run_id", "id")
+
+
+def _parse_answers(credits: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return materialize(describe_credits(credits).select(*BY_SEQ, *_COMPARED, *columns))
 
-    Adds ``base_seq``, ``fetch_ok``, ``base_fetch_ok``, ``cast_equal`` and ``crew_equal`` too. A
-    missing or failed answer counts as empty credits.
+
+def classify(parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> DataFrame:
+    """Give every occurrence with a usable id its ``verdict``, and some columns of its answer.
+
+    Also adds ``base_seq``, ``cast_equal``, ``crew_equal``, and ``both_fetched``, which is false if
+    a repeat's answer or that of its base is missing or failed. Those count as empty credits.
     """
     usable = parsed.entries.where("id IS NOT NULL")
-    answers = parsed.answer_columns("fetch_ok", "cast_digest", "crew_digest")
-    base_answers = answers.selectExpr(
-        "run_id", "seq AS first_seq", "struct(fetch_ok, cast_digest, crew_digest) AS base"
-    )
-    repeated_ids = (
-        usable.groupBy("run_id", "id")
-        .agg(*named(first_seq="min(seq)", times="count(*)"))
-        .where("times > 1")
-        .join(base_answers, ["run_id", "first_seq"], "left")
+    answered = usable.join(parsed.answer_columns(*_COMPARED, *answer_columns), BY_SEQ, "left")
+    compared = parsed.by_id.with_totals(
+        parsed.by_id.reusable(answered), base=f"min(struct(seq, {', '.join(_COMPARED)}))"
     )
-    compared = salted_join(usable, repeated_ids, ["run_id", "id"], spread_by="seq", how="left")
-    equalities = {
-        f"{side.name}_equal": (
-            f"first_seq IS NULL OR coalesce({side.name}_digest, {_EMPTY_SET_DIGEST})"
-            f" = coalesce(base.{side.name}_digest, {_EMPTY_SET_DIGEST})"
-        )
-        for side in SIDES
-    }
     findings = named(
-        base_seq="coalesce(first_seq, seq)",
-        fetch_ok="coalesce(fetch_ok, false)",
-        base_fetch_ok="coalesce(IF(first_seq IS NULL, fetch_ok, base.fetch_ok), false)",
-        **equalities,
+        base_seq="base.seq",
+        both_fetched="(fetch_ok AND base.fetch_ok) IS TRUE",
+        cast_equal="cast_digest <=> base.cast_digest",
+        crew_equal="crew_digest <=> base.crew_digest",
     )
     verdict = """CASE
         WHEN seq = base_seq THEN 'base'
         WHEN cast_equal AND crew_equal THEN 'duplicate'
         ELSE 'variant'
     END"""
-    return (
-        compared.join(answers, BY_SEQ, "left")
-        .select(*usable.columns, *findings)
-        .select("*", *named(verdict=verdict))
-    )
+    judged = compared.select(*usable.columns, *answer_columns, *findings)
+    return judged.select("*", *named(verdict=verdict))
 
 
 def verdict_counts(classified: DataFrame, runs: DataFrame) -> DataFrame:
     """For each ``run_id`` in ``runs``, its verdicts and what caused its variants."""
-    edited = "verdict = 'variant' AND fetch_ok AND base_fetch_ok"
+    edited = "verdict = 'variant' AND both_fetched"
     counts = named(
         bases="count_if(verdict = 'base')",
         duplicates="count_if(verdict = 'duplicate')",
         variants="count_if(verdict = 'variant')",
-        from_failed_fetch="count_if(verdict = 'variant' AND NOT (fetch_ok AND base_fetch_ok))",
+        from_failed_fetch="count_if(verdict = 'variant' AND NOT both_fetched)",
         cast_changed=f"count_if({edited} AND crew_equal)",
         crew_changed=f"count_if({edited} AND cast_equal)",
         both_changed=f"count_if({edited} AND NOT cast_equal AND NOT crew_equal)",
@@ -116,46 +126,28 @@ def verdict_counts(classified: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.join(classified.groupBy("run_id").agg(*counts), "run_id", "left").fillna(0)
 
 
-def variant_differences(classified: DataFrame, credits: DataFrame) -> DataFrame:
-    """The credit entries that each variant gained or lost against its base.
-
-    Only the answers of variants and of their bases are parsed a second time.
-    """
-    variants = materialize(
-        classified.where("verdict = 'variant'").select(*OCCURRENCE_KEY, "id", "seq", "base_seq")
-    )
-    involved = variants.selectExpr("run_id", "explode(array(seq, base_seq)) AS seq").distinct()
-    answers = credits.select("*", *named(seq=SEQ)).join(involved, BY_SEQ, "left_semi")
-    both_sets = ", ".join(
-        f"{members.identity_records(f'{side.name}_list', side)} AS {side.name}_set"
-        for side in SIDES
-    )
-    credit_sets = materialize(
-        decode_credits(once_each(answers)).select(*BY_SEQ, *named(own=f"struct({both_sets})"))
+def variant_differences(pages: DataFrame, credits: DataFrame) -> DataFrame:
+    """The credit entries that each variant gained or lost against its base."""
+    parsed = ParsedPulls.parse_repeats(pages, credits, answer_columns=["cast_set", "crew_set"])
+    credit_sets = parsed.answer_columns("cast_set", "crew_set").select(
+        *BY_SEQ, *named(own="struct(cast_set, crew_set)")
     )
-    base_sets = credit_sets.selectExpr("run_id", "seq AS base_seq", "own AS base")
+    involved = classify(parsed).where("verdict <> 'duplicate'").join(credit_sets, BY_SEQ, "left")
+    involved = materialize(involved.where("verdict = 'variant' OR own IS NOT NULL"))
+    bases = involved.where("verdict = 'base'").selectExpr("run_id", "id", "own AS base")
 
     differences = ", ".join(
-        f"struct('{side.name}' AS side, '{change}' AS change,"
-        f" array_except({has}.{side.name}_set, coalesce({lacks}.{side.name}_set, array())) AS found)"
+        f"'{side.name}', '{change}',"
+        f" array_except({has}.{side.name}_set, coalesce({lacks}.{side.name}_set, array()))"
         for side in SIDES
         for change, has, lacks in (("added", "own", "base"), ("removed", "base", "own"))
     )
     fields = "json_tuple(record, 'cast_id', 'department', 'job', 'name')"
-    where = (*OCCURRENCE_KEY, "id")
+    labels = (*OCCURRENCE_KEY, "id", "side", "change")
     return (
-        variants.join(base_sets, ["run_id", "base_seq"], "left")
-        .join(credit_sets, BY_SEQ, "left")
-        .selectExpr(*where, f"inline(array({differences}))")
-        .selectExpr(*where, "side", "change", "explode(found) AS record")
-        .selectExpr(*where, "side", "change", f"{fields} AS (number, department, job, name)")
-        .selectExpr(
-            *where,
-            "side",
-            "change",
-            f"{to_integer('number')} AS cast_id",
-            "department",
-            "job",
-            "name",
-        )
+        parsed.by_id.join(involved.where("verdict = 'variant'"), bases, "left")
+        .selectExpr(*OCCURRENCE_KEY, "id", f"stack(4, {differences}) AS (side, change, found)")
+        .selectExpr(*labels, "explode(found) AS record")
+        .selectExpr(*labels, f"{fields} AS (number, department, job, name)")
+        .selectExpr(*labels, f"{to_integer('number')} AS cast_id", "department", "job", "name")
     )

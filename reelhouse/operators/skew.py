@@ -1,6 +1,9 @@
-"""Joins and running totals that stay balanced when one key holds much of the data."""
+"""Windows, joins and running totals that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +11,13 @@ from pyspark.sql import functions as F
 from reelhouse.functions import named
 from reelhouse.scratch import materialize
 
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 5_000
+PROBED_FRACTION = 0.01
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 8_192
-MAX_HOT_KEYS = 5_000
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How each supported aggregate joins the total of the earlier blocks with that of the current one.
 _COMBINE = {
@@ -19,50 +26,95 @@ _COMBINE = {
     "max": "greatest({}, {})",
 }
 
-
-def salt_count(rows: str) -> str:
-    """Into how many pieces a key with that many rows is split."""
-    return f"int(least(greatest(ceil({rows} / {ROWS_PER_SALT}), 1), {MAX_SALTS}))"
+Step = Callable[[DataFrame], DataFrame]
 
 
-def one_salt(salts: str, spread_by: str) -> str:
-    """The piece that a row of the large side belongs to."""
-    return f"int(pmod(xxhash64({spread_by}), {salts}))"
+@dataclass(frozen=True)
+class Grouping:
+    """Key columns, and which of their values are too frequent for one task.
 
-
-def every_salt(salts: str) -> str:
-    """A generator that repeats a row of the small side once for each piece."""
-    return f"explode(sequence(0, {salts} - 1))"
-
-
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    facts_per_key: str | None = None,
-) -> DataFrame:
-    """Join facts to a lookup with few rows per key, spreading the facts of hot keys over tasks.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    a lookup that was just grouped by the same keys does not. Only the ``MAX_HOT_KEYS`` largest keys
-    are broadcast; any other holds less than that fraction of the facts. ``spread_by`` must vary
-    among the facts of one key. The facts are counted in a pass of their own, unless the lookup has
-    one row per key and that count in the column ``facts_per_key``.
+    Ordinary groups take a plain window or join, which is one shuffle. Hot groups are aggregated
+    partially and get their few results by broadcast, so their rows are not shuffled at all. Both
+    ways give the same answer: which keys count as hot affects speed only.
     """
-    keys = list(keys)
-    sizes = lookup if facts_per_key else facts.groupBy(*keys).count()
-    hot = F.broadcast(
-        sizes.select(*keys, *named(_salts=salt_count(facts_per_key or "count")))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = "coalesce(_salts, 1)"
-    left = facts.join(hot, keys, "left").select("*", *named(_salt=one_salt(salts, spread_by)))
-    right = lookup.join(hot, keys, "left").select("*", *named(_salt=every_salt(salts)))
-    return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    keys: tuple[str, ...]
+    hot_hashes: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> Grouping:
+        """Probe a table for its hot keys. A key beyond ``MAX_HOT_KEYS`` holds a tiny share."""
+        hottest = (
+            rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash")
+            .sample(PROBED_FRACTION, seed=0)
+            .groupBy("hash")
+            .count()
+            .where(f"count >= {HOT_KEY_ROWS * PROBED_FRACTION}")
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls(keys, tuple(row.hash for row in hottest))
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Materialize costly rows if the methods below would read them more than once."""
+        return materialize(rows) if self.hot_hashes else rows
+
+    def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
+        """Add aggregates over each row's whole group."""
+        group = ", ".join(self.keys)
+        windows = {name: f"{sql} OVER (PARTITION BY {group})" for name, sql in aggregates.items()}
+
+        def by_broadcast(hot: DataFrame) -> DataFrame:
+            keyed = hot.select("*", *named(_group=f"struct({group})"))
+            totals = keyed.groupBy("_group").agg(*named(**aggregates))
+            return keyed.join(F.broadcast(totals), "_group").drop("_group")
+
+        return self._apart(rows, lambda cold: cold.select("*", *named(**windows)), by_broadcast)
+
+    def with_totals_before(
+        self, rows: DataFrame, order: Sequence[str], **totals: tuple[str, str]
+    ) -> DataFrame:
+        """Like ``totals_before``, but only the hot groups are cut into blocks."""
+        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(order)} {_EARLIER_ROWS}"
+        windows = {
+            name: _COMBINE[aggregate].format("NULL", f"{aggregate}({value}) OVER ({window})")
+            for name, (aggregate, value) in totals.items()
+        }
+
+        def by_blocks(hot: DataFrame) -> DataFrame:
+            blocks = in_range_blocks(hot, *self.keys, *order)
+            return totals_before(blocks, self.keys, order, "block", **totals).drop("block")
+
+        return self._apart(rows, lambda cold: cold.select("*", *named(**windows)), by_blocks)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a lookup that has one row per key.
+
+        Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
+        which a lookup that was just grouped by the same keys does not.
+        """
+        keys = list(self.keys)
+        return self._apart(
+            rows,
+            lambda cold: cold.join(lookup, keys, how),
+            lambda hot: hot.join(F.broadcast(lookup.where(self._is_hot())), keys, how),
+        )
+
+    def _is_hot(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return f"xxhash64({', '.join(self.keys)}) IN ({hashes})"
+
+    def _apart(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        if not self.hot_hashes:
+            return ordinary(rows)
+        cold_rows, hot_rows = rows.where(f"NOT {self._is_hot()}"), rows.where(self._is_hot())
+        return ordinary(cold_rows).unionByName(hot(hot_rows))
+
+
+def with_group_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Materialize rows, and add aggregates over all rows with the same key."""
+    stored = materialize(rows)
+    return Grouping.of(stored, key).with_totals(stored, **aggregates)
 
 
 def in_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
@@ -87,15 +139,14 @@ def totals_before(
     accumulated across the group. ``rows`` is read twice, and keys and blocks must not be null.
     """
     group = ", ".join(keys)
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across_blocks = f"OVER (PARTITION BY {group} ORDER BY _block {earlier})"
-    within_block = f"OVER (PARTITION BY {group}, _block ORDER BY {', '.join(order)} {earlier})"
+    across_blocks = f"OVER (PARTITION BY {group} ORDER BY _block {_EARLIER_ROWS})"
+    in_block = f"OVER (PARTITION BY {group}, _block ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
 
     subtotals, carried, combined = {}, {}, {}
     for name, (aggregate, value) in totals.items():
         subtotals[name] = f"{aggregate}({value})"
         carried[f"_{name}"] = f"{aggregate}({name}) {across_blocks}"
-        combined[name] = _COMBINE[aggregate].format(f"_{name}", f"{subtotals[name]} {within_block}")
+        combined[name] = _COMBINE[aggregate].format(f"_{name}", f"{subtotals[name]} {in_block}")
 
     blocked = rows.select("*", *named(_block=block))
     carry = (
@@ -114,3 +165,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> D
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.select("*", *named(place=place)).where(f"place <= {k}")
+
+
+def salted_join(rows: DataFrame, others: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+    """Join on a key whose number of rows both sides know, as the column ``size``.
+
+    A key is split into as many pieces as that calls for. Each of ``rows`` goes to one piece, chosen
+    by ``spread_by``, and each of ``others`` to all of them.
+    """
+    salts = f"least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS})"
+    pieces = rows.select("*", *named(_salt=f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = others.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
+    return pieces.join(copies.drop(size), [key, "_salt"]).drop("_salt")

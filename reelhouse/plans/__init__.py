@@ -3,3 +3,33 @@
 A query that has to write something does so in a new folder under ``spark.checkpoint.dir`` and
 returns what it reads back. To choose where output goes, use ``reelhouse.jobs`` directly.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelhouse.plans import (
+    analysis,
+    connectors,
+    ingest,
+    merges,
+    models,
+    quality,
+    refresh,
+    repeats,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query in this package, under the name of its function."""
+    modules = (refresh, connectors, ingest, repeats, merges, quality, analysis, streams, models)
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import feed, repeats, variant_ids
-from reelhouse.operators.credits import stack_sides
-from reelhouse.operators.load import Load, load_ledger
+from reelhouse.operators.credits import stack_sides, with_fetch_ok
+from reelhouse.operators.load import Load, load_ledger, variant_movies
 from reelhouse.operators.skew import top_per_group
 from reelhouse.schemas import CREDIT_VALUES, MOVIE_ATTRIBUTES, OCCURRENCE_KEY, SIDES
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Landing, read_table
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str) -> repeats.ParsedPulls:
     landing = Landing(spark, data_dir)
-    return repeats.classify(repeats.ParsedPulls.parse(landing.pages(), landing.credits()))
+    return repeats.ParsedPulls.parse_repeats(landing.pages(), landing.credits())
 
 
 def group_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,55 +32,57 @@ def first_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence as 'base', 'duplicate' or 'variant', by comparing credits with its base."""
-    findings = ("fetch_ok", "cast_equal", "crew_equal", "verdict")
-    return _classified(spark, data_dir).select(*OCCURRENCE_KEY, "id", *findings)
+    classified = repeats.classify(_parsed(spark, data_dir))
+    return with_fetch_ok(classified, Landing(spark, data_dir).credits()).select(
+        *OCCURRENCE_KEY, "id", "fetch_ok", "cast_equal", "crew_equal", "verdict"
+    )
 
 
 def cast_set_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeat, whether it has the same set of (cast_id, name) as its base."""
-    later = _classified(spark, data_dir).where("verdict <> 'base'")
+    later = repeats.classify(_parsed(spark, data_dir)).where("verdict <> 'base'")
     return later.select(*OCCURRENCE_KEY, "id", "cast_equal")
 
 
 def crew_set_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeat, whether it has the same set of (department, job, name) as its base."""
-    later = _classified(spark, data_dir).where("verdict <> 'base'")
+    later = repeats.classify(_parsed(spark, data_dir)).where("verdict <> 'base'")
     return later.select(*OCCURRENCE_KEY, "id", "crew_equal")
 
 
 def dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull: bases, duplicates and variants, and what caused the variants."""
     runs = read_table(spark, data_dir, "page_responses").select("run_id").distinct()
-    return repeats.verdict_counts(_classified(spark, data_dir), runs)
+    return repeats.verdict_counts(repeats.classify(_parsed(spark, data_dir)), runs)
 
 
 def variant_credit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cast and crew entries that each variant gained or lost against its base."""
-    credits = Landing(spark, data_dir).credits()
-    return repeats.variant_differences(_classified(spark, data_dir), credits)
+    landing = Landing(spark, data_dir)
+    return repeats.variant_differences(landing.pages(), landing.credits())
 
 
 def allocate_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's new id, avoiding the ids loaded before it, and whether that is a real id."""
-    classified = materialize(_classified(spark, data_dir))
-    flagged = variant_ids.flag_taken_real_ids(variant_ids.rekey_variants(classified), classified)
+    parsed = _parsed(spark, data_dir)
+    classified = materialize(repeats.classify(parsed))
+    rekeyed = variant_ids.rekey_variants(classified, parsed.by_id)
+    flagged = variant_ids.flag_taken_real_ids(rekeyed, classified)
     return flagged.select(*OCCURRENCE_KEY, "id", "new_id", "takes_real_id")
 
 
 def allocate_reserved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's new id, avoiding the ids of all real movies in the pull."""
-    classified = materialize(_classified(spark, data_dir))
-    rekeyed = variant_ids.rekey_variants(classified, reserve_real_ids=True)
+    parsed = _parsed(spark, data_dir)
+    classified = materialize(repeats.classify(parsed))
+    rekeyed = variant_ids.rekey_variants(classified, parsed.by_id, reserve_real_ids=True)
     return rekeyed.select(*OCCURRENCE_KEY, "id", "new_id")
 
 
 def variant_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storable variant as a movie of its own, with its own attributes and credit counts."""
     landing = Landing(spark, data_dir)
-    ledger = load_ledger(landing.pages(), landing.credits())
-    return ledger.where("verdict = 'variant' AND outcome <> 'refused'").selectExpr(
-        "run_id", "movie_id AS id", "id AS source_id", *MOVIE_ATTRIBUTES, "cast_rows", "crew_rows"
-    )
+    return variant_movies(landing.pages(), landing.credits())
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

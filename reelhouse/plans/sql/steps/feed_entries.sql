@@ -3,8 +3,8 @@
 SELECT *, CASE WHEN NOT is_object THEN 'not_object'
                WHEN id IS NULL THEN 'bad_id'
                WHEN length(release_date) > 50 THEN 'long_date'
-               WHEN (entry ->> 'popularity') IS NOT NULL AND isfinite(popularity) IS NOT TRUE
-                 OR (entry ->> 'vote_average') IS NOT NULL AND isfinite(vote_average) IS NOT TRUE
+               WHEN (entry ->> 'popularity') IS NOT NULL AND popularity IS NULL
+                 OR (entry ->> 'vote_average') IS NOT NULL AND vote_average IS NULL
                  OR (entry ->> 'vote_count') IS NOT NULL AND vote_count IS NULL THEN 'bad_measure'
           END AS refusal
 FROM (
@@ -14,8 +14,10 @@ FROM (
                 THEN try_cast(entry ->> 'id' AS BIGINT) END AS id,
            entry ->> 'title' AS title,
            entry ->> 'release_date' AS release_date,
-           try_cast(entry ->> 'popularity' AS DOUBLE) AS popularity,
-           try_cast(entry ->> 'vote_average' AS DOUBLE) AS vote_average,
+           CASE WHEN isfinite(try_cast(entry ->> 'popularity' AS DOUBLE))
+                THEN (entry ->> 'popularity')::DOUBLE END AS popularity,
+           CASE WHEN isfinite(try_cast(entry ->> 'vote_average' AS DOUBLE))
+                THEN (entry ->> 'vote_average')::DOUBLE END AS vote_average,
            CASE WHEN (entry ->> 'vote_count') SIMILAR TO '-?[0-9]+([.]0+)?'
                 THEN try_cast(entry ->> 'vote_count' AS BIGINT) END AS vote_count
     FROM (

@@ -35,9 +35,9 @@ def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Submit independent Spark actions at once, so that one's stragglers don't idle the cluster."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = {
-            key: pool.submit(copy_context().run, inherit(action)) for key, action in actions.items()
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
         }
     return {key: future.result() for key, future in futures.items()}

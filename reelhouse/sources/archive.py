@@ -1,17 +1,16 @@
-"""Raw responses as JSON-lines folders, one per source and run, from which a pull can be replayed."""
+"""Raw responses as JSON-lines folders, one per source and run, from which pulls can be replayed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions import named
+from reelhouse.schemas import SCHEMAS
+from reelhouse.scratch import materialize, scratch_scope
 from reelhouse.sources.store import TableStore, Version
 
-_LINE = (
-    "page bigint, pos int, id bigint, status int, body string, error string,"
-    " fetched_at timestamp_ntz"
-)
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Spark's default format would drop the microseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
@@ -33,22 +32,6 @@ class ResponseArchive:
             .json(self.location)
         )
 
-    def lines(self) -> DataFrame:
-        """Every line, decoded, with its ``file``. ``torn`` holds the text of an unreadable one."""
-        options = f"map('timestampNTZFormat', '{_TIME_FORMAT}', 'columnNameOfCorruptRecord', 'torn')"
-        decoded = f"inline(array(from_json(value, '{_LINE}, torn string', {options})))"
-        unreadable = "torn IS NOT NULL OR page IS NULL OR fetched_at IS NULL"
-        text = self.spark.read.schema("value string, source string, run_id bigint")
-        return (
-            text.text(self.location)
-            .selectExpr("*", "_metadata.file_path AS file", decoded)
-            .selectExpr("* EXCEPT (value, torn)", f"IF({unreadable}, value, NULL) AS torn")
-        )
-
-    def torn_lines(self) -> DataFrame:
-        torn = self.lines().where("torn IS NOT NULL")
-        return torn.selectExpr("source", "run_id", "file", "torn AS text")
-
     def pages(self) -> DataFrame:
         """The readable page responses, as they were landed."""
         return self._readable("page").drop("pos", "id")
@@ -57,17 +40,36 @@ class ResponseArchive:
         """The readable credits responses, as they were landed."""
         return self._readable("credits")
 
-    def inventory(self) -> DataFrame:
-        """For each folder, its good and torn lines, and facts about its distinct responses."""
+    def audit(self, store: TableStore) -> Version:
+        """Read all lines once; publish ``torn_lines``, with text and file, and an ``inventory``."""
         facts = named(
-            no_status="status IS NULL", chars="bigint(length(body))", good="torn IS NULL"
+            file="_metadata.file_path", no_status="status IS NULL", chars="bigint(length(body))"
         )
-        distinct_lines = (
-            self.lines()
-            .groupBy("source", "run_id", "page", "pos", "fetched_at", *facts)
-            .agg(*named(copies="count(*)"))
-        )
-        return distinct_lines.groupBy("source", "run_id").agg(
+        with scratch_scope(self.spark):
+            lines = materialize(self._lines().select("*", *facts).drop("body"))
+            torn = lines.where("torn IS NOT NULL").selectExpr(
+                "source", "run_id", "file", "torn AS text"
+            )
+            return store.replace({"torn_lines": torn, "inventory": _inventory(lines)})
+
+    def _lines(self) -> DataFrame:
+        reader = self.spark.read.schema(f"{SCHEMAS['credit_responses']}, source string, torn string")
+        options = {"timestampNTZFormat": _TIME_FORMAT, "columnNameOfCorruptRecord": "torn"}
+        return reader.options(**options).json(self.location)
+
+    def _readable(self, source: str) -> DataFrame:
+        lines = self._lines().where(f"source = '{source}' AND torn IS NULL")
+        return lines.selectExpr("run_id", "* EXCEPT (run_id, source, torn)")
+
+
+def _inventory(lines: DataFrame) -> DataFrame:
+    """For each folder, its good and torn lines, and facts about its distinct responses."""
+    response = ("page", "pos", "fetched_at", "no_status", "chars")
+    return (
+        lines.groupBy("source", "run_id", *response, *named(good="torn IS NULL"))
+        .agg(*named(copies="count(*)"))
+        .groupBy("source", "run_id")
+        .agg(
             *named(
                 good_lines="sum(IF(good, copies, 0))",
                 torn_lines="sum(IF(good, 0, copies))",
@@ -78,11 +80,4 @@ class ResponseArchive:
                 last_fetched_at="max(fetched_at) FILTER (WHERE good)",
             )
         )
-
-    def audit(self, store: TableStore) -> Version:
-        """Publish the ``inventory``, and set the ``torn_lines`` aside with their text and file."""
-        return store.replace({"inventory": self.inventory(), "torn_lines": self.torn_lines()})
-
-    def _readable(self, source: str) -> DataFrame:
-        lines = self.lines().where(f"source = '{source}' AND torn IS NULL")
-        return lines.drop("source", "file", "torn")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -18,8 +19,6 @@ from reelhouse.sources.tables import Catalog
 ROWS_PER_TRIP = 10_000
 URL_SETTING = "spark.reelhouse.jdbc.url"
 
-_EMBEDDED_URL = "jdbc:derby:memory:reelhouse;create=true"
-
 
 class DatabaseUnavailable(ConnectionError):
     """No connection to the database could be made."""
@@ -44,7 +43,7 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         if url is None and not is_local(spark):
             raise DatabaseUnavailable(f"Set {URL_SETTING} to a database that executors can reach")
-        return cls(spark, url or _EMBEDDED_URL)
+        return cls(spark, url or f"jdbc:derby:memory:{uuid4().hex};create=true")
 
     def check_connection(self) -> None:
         """Raise ``DatabaseUnavailable`` unless a connection can be opened."""

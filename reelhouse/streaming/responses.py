@@ -99,8 +99,9 @@ class RepeatCounter(StreamJob):
     name = "repeat_counts"
     credit_sets = KeyedTable(
         "credit_set_counts",
-        key=("run_id", "id", "digest"),
-        schema="run_id bigint, id bigint, digest binary, page bigint, pos int, responses bigint",
+        key=("run_id", "id", "cast_digest", "crew_digest"),
+        schema="run_id bigint, id bigint, cast_digest binary, crew_digest binary, page bigint,"
+        " pos int, responses bigint",
     )
     counts = KeyedTable(
         "repeat_counts",
@@ -117,7 +118,7 @@ class RepeatCounter(StreamJob):
         digests = described.select(*OCCURRENCE_KEY, "id", "seq", "cast_digest", "crew_digest")
         return (
             once_each(digests)
-            .groupBy("run_id", "id", *named(digest="concat(cast_digest, crew_digest)"))
+            .groupBy(*self.credit_sets.key)
             .agg(*named(page="min(page)", pos="min_by(pos, seq)", responses="count(*)"))
         )
 
