@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelhouse.analytics.views import IS_DIRECTOR, billing_order
+from reelhouse.analytics.views import IS_DIRECTOR
 from reelhouse.functions import named
 from reelhouse.functions.movies import (
     RELEASED,
@@ -49,9 +49,8 @@ def movie_mart(catalog: Catalog) -> DataFrame:
     """One wide row per movie, with its directors, its lead actor and its numbers of credits."""
     has_name = is_filled("name")
     directors = f"collect_set(name) FILTER (WHERE {IS_DIRECTOR} AND {has_name})"
-    cast = catalog.cast.groupBy("movie_id").agg(
-        *named(cast_rows="count(*)", lead_actor=f"{billing_order('name')} FILTER (WHERE {has_name})")
-    )
+    lead = f"min_by(name, struct(cast_order IS NULL, cast_order, id)) FILTER (WHERE {has_name})"
+    cast = catalog.cast.groupBy("movie_id").agg(*named(cast_rows="count(*)", lead_actor=lead))
     crew = catalog.crew.groupBy("movie_id").agg(
         *named(
             crew_rows="count(*)", directors=f"nullif(array_join(sort_array({directors}), '; '), '')"

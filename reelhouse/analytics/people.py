@@ -71,8 +71,8 @@ def release_patterns(catalog: Catalog) -> DataFrame:
 
 
 def release_timeline(catalog: Catalog) -> DataFrame:
-    """Each director's movies in order, with the pause, the streak of years and the rating so far."""
-    releases = materialize(directed_movies(catalog).select("name", "movie_id", "released", "rating"))
+    """Each director's movies in order, with pause, streak of years and mean rating so far."""
+    releases = materialize(directed_movies(catalog).drop("title", "popularity", "votes"))
     history = Grouping.of(releases, "name").with_totals_before(
         releases,
         order=["released", "movie_id"],

@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 10_000
 PERCENTILES = (25, 50, 75, 90, 99)
 # A frequent-items sketch overcounts by at most 3.5 parts in the number of items it tracks.
 TRACKED_NAMES_PER_SHARE = 20
+# Sketches of that size are merged in two steps, so that no task receives one from every split.
+SKETCHES_PER_MERGER = 1_000
 
 
 def people_by_decade(catalog: Catalog) -> DataFrame:
@@ -50,9 +52,14 @@ def popularity_quantiles(movies: DataFrame) -> DataFrame:
 def frequent_names(credits: DataFrame, share: float = 0.001) -> DataFrame:
     """Every name with at least ``share`` of the credits, and none with less than half of that."""
     tracked, reported = int(TRACKED_NAMES_PER_SHARE / share), int(2 / share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(names, {tracked}), {reported})"
     return (
         credits.where(is_filled("name"))
-        .agg(*named(top=f"approx_top_k(name, {reported}, {tracked})", total_credits="count(*)"))
+        .select("name", *named(merger=f"spark_partition_id() DIV {SKETCHES_PER_MERGER}"))
+        .groupBy("merger")
+        .agg(*named(names=f"approx_top_k_accumulate(name, {tracked})", credits="count(*)"))
+        .groupBy(*named(everything="true"))
+        .agg(*named(top=merged, total_credits="sum(credits)"))
         .selectExpr("inline(top) AS (name, credits)", "total_credits")
         .where(f"credits >= {0.75 * share}D * total_credits")
     )

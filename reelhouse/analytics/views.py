@@ -55,8 +55,3 @@ def directed_movies(catalog: Catalog) -> DataFrame:
     """Each director's ``name`` with the facts of each of their dated movies, once."""
     directing = named_credits(catalog.crew).where(IS_DIRECTOR).select("movie_id", "name")
     return directing.distinct().join(dated_movies(catalog.movies), "movie_id")
-
-
-def billing_order(credit: str) -> str:
-    """An aggregate: the given value of the cast row that is billed first."""
-    return f"min_by({credit}, struct(cast_order IS NULL, cast_order, id))"

@@ -36,10 +36,8 @@ _MERGES = {
     "append-credits": (merges.append_credits, "incoming_credits"),
     "replace-credits": (merges.replace_credits, "incoming_credits"),
 }
-_STREAMS = {
-    job.name: job
-    for job in (FetchHealth, CreditMatcher, RepeatCounter, LiveMovies, TrendingMovies, PresenceSpells)
-}
+_STREAM_JOBS = FetchHealth, CreditMatcher, RepeatCounter, LiveMovies, TrendingMovies, PresenceSpells
+_STREAMS = {job.name: job for job in _STREAM_JOBS}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,7 +61,8 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
         credential=os.environ.get(CREDENTIAL_VARIABLE, ""),
     )
     feed = Service(HttpFetcher(args.page_url), replace(settings, pause_seconds=args.page_pause))
-    credits = Service(HttpFetcher(args.credits_url), replace(settings, requests_per_second=args.rate))
+    paced = replace(settings, requests_per_second=args.rate)
+    credits = Service(HttpFetcher(args.credits_url), paced)
     print(pull.pull(Landing(spark, args.landing), feed, credits, args.first_page, args.last_page))
 
 
@@ -137,6 +136,12 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     ResponseArchive(spark, args.output).add(landing.pages(), landing.credits())
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a published location that its latest versions no longer need."""
+    for folder in TableStore(spark, args.location).unused_folders(args.keep_versions):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show or publish its result."""
     rows = plans.by_name()[args.name](spark, args.input)
@@ -202,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--connections", type=int, default=Database.connections)
     archive = command("archive", _archive, "landing", "output")
     archive.add_argument("--runs", type=int, nargs="+", help="default: all")
+    command("unused", _unused, "location").add_argument("--keep-versions", type=int, default=2)
 
     query = command("query", _query, "input")
     query.add_argument("name", choices=plans.by_name(), metavar="NAME", help="one of: %(choices)s")

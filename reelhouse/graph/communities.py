@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.graph.network import OTHER_END, Network
+from reelhouse.operators.skew import Grouping
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
 
 
-def collaboration_communities(catalog: Catalog, merges: int = 2) -> DataFrame:
+def collaboration_communities(catalog: Catalog, merges: int = 1) -> DataFrame:
     """The ``community`` of each person and movie. More ``merges`` give fewer and larger ones."""
     network = Network.of(catalog)
     core = network.core()
@@ -23,24 +24,25 @@ def collaboration_communities(catalog: Catalog, merges: int = 2) -> DataFrame:
         people, movies = _sweep(core, _merged(core, people, movies))
 
     # A movie outside the core is a community of its own, and a person outside it follows theirs.
-    links = network.links.join(movies.select("movie", "community"), "movie", "left").selectExpr(
-        "* EXCEPT (community)", "coalesce(community, movie) AS of_movie"
+    all_movies = materialize(
+        network.movies()
+        .join(movies, "movie", "left")
+        .selectExpr("movie", "nvl(community, movie) AS of_movie")
     )
     all_people = (
-        links.where("link = person")
-        .join(people.select("person", "community"), "person", "left")
+        network.people()
+        .join(all_movies, "movie")
+        .join(people, "person", "left")
         .selectExpr("'person' AS kind", "name AS member", "nvl(community, of_movie) AS community")
     )
-    all_movies = links.select("movie", "of_movie").distinct()
     return all_people.union(all_movies.selectExpr("'movie'", "string(movie)", "of_movie"))
 
 
 def _seeds(network: Network) -> DataFrame:
     """Start by grouping movies around their busiest person, unless that is a hub who is in all."""
-    anchors = network.links.groupBy("person", "person_degree").agg(*named(home="min(movie)"))
     pull = f"IF(pow(person_degree, 2) <= {network.link_count}, person_degree, 0)"
-    best = f"max_by(home, struct({pull}, home))"
-    return materialize(network.gather(anchors, "person", community=best))
+    community = named(community=f"max_by(first_movie, struct({pull}, first_movie))")
+    return materialize(network.links.groupBy("movie", "movie_degree").agg(*community))
 
 
 def _sweep(network: Network, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,10 +51,9 @@ def _sweep(network: Network, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _best_communities(network: Network, placed: DataFrame, end: str) -> DataFrame:
-    """Put each node opposite ``end`` where it has the most links beyond those expected by chance."""
+    """Put each node opposite ``end`` where it has the most links beyond what chance gives."""
     node = OTHER_END[end]
-    weights = materialize(placed.groupBy("community").agg(*named(weight=f"sum({end}_degree)")))
-    weighted = placed.join(weights, "community")
+    weighted = Grouping.of(placed, "community").with_totals(placed, weight=f"sum({end}_degree)")
     surplus = f"links - {node}_degree * (weight / {max(network.link_count, 1)})"
     return (
         network.send(weighted, end)
@@ -65,16 +66,15 @@ def _best_communities(network: Network, placed: DataFrame, end: str) -> DataFram
 
 def _merged(network: Network, people: DataFrame, movies: DataFrame) -> DataFrame:
     """Let each community join its best partner, if that one is larger and stays where it is."""
-    weights = (
+    weights = materialize(
         people.selectExpr("community", "person_degree AS people", "0 AS movies")
         .union(movies.selectExpr("community", "0", "movie_degree"))
         .groupBy("community")
         .agg(*named(people="double(sum(people))", movies="double(sum(movies))"))
     )
-    weights = materialize(weights)
     ties = (
-        network.send(people.withColumnRenamed("community", "one"), "person")
-        .join(movies.selectExpr("movie", "community AS other"), "movie")
+        network.carrying(people.withColumnRenamed("community", "one"), "person")
+        .send(movies.withColumnRenamed("community", "other"), "movie")
         .where("one <> other")
         .selectExpr("stack(2, one, other, other, one) AS (community, partner)")
         .groupBy("community", "partner")

@@ -45,7 +45,7 @@ def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float =
 
 
 def _with_residual(core: Network, movies: DataFrame, damping: float) -> DataFrame:
-    """Each person returns the mean flow of their movies, so one outside the core changes nothing."""
+    """People return the mean flow of their movies, so those outside the core change nothing."""
     means = core.gather(movies.select("movie", "movie_degree", "flow"), "movie", mean="avg(flow)")
     returns = core.gather(means, "person", returned="sum(mean)", senders="count(*)")
     inflow = "flow + nvl(returned - senders * flow, 0) / movie_degree"

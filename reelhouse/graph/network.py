@@ -23,7 +23,8 @@ MAX_BROADCAST_NODES = 1_000_000
 class Network:
     """Links of ``person``, ``name`` and ``movie``, with ``person_degree`` and ``movie_degree``.
 
-    Person numbers differ from run to run, so nothing but joins may depend on them.
+    ``first_movie`` is the person's lowest movie id. Person numbers differ from run to run, so
+    nothing but joins may depend on them.
     """
 
     links: DataFrame
@@ -39,12 +40,16 @@ class Network:
                 "name", "movie_id AS movie", "monotonically_increasing_id() AS link"
             )
         )
-        by_movie, by_name = Grouping.of(pairs, "movie"), Grouping.of(pairs, "name")
-        sized = by_movie.with_totals(pairs, movie_degree="count(*)")
+        by_movie, by_name = Grouping.of_each(pairs, "movie", "name")
+        sized = by_name.reusable(
+            by_movie.with_totals(pairs, movie_degree="count(*)", movie_link="min(link)")
+        )
         links, counts = materialize_measured(
-            by_name.with_totals(by_name.reusable(sized), person="min(link)", person_degree="count(*)"),
+            by_name.with_totals(
+                sized, person="min(link)", person_degree="count(*)", first_movie="min(movie)"
+            ),
             link_count="count(*)",
-            movie_count="bigint(round(coalesce(sum(1 / movie_degree), 0)))",
+            movie_count="count_if(link = movie_link)",
             people_count="count_if(link = person)",
             loner_count="count_if(person_degree = 1)",
         )
@@ -64,6 +69,10 @@ class Network:
         """One link of each person."""
         return self.links.where("link = person")
 
+    def movies(self) -> DataFrame:
+        """Each movie of the whole network, with its degree."""
+        return self.links.where("link = movie_link").select("movie", "movie_degree")
+
     def send(self, values: DataFrame, end: str, at_most: int | None = None) -> DataFrame:
         """The links, each with the values of its ``end``, 'person' or 'movie'.
 
@@ -71,10 +80,14 @@ class Network:
         Few enough are broadcast. Otherwise the links of each hub are split according to its degree.
         """
         nodes = self.people_count if end == "person" else self.movie_count
-        if min(nodes, nodes if at_most is None else at_most) <= MAX_BROADCAST_NODES:
+        if min(nodes, at_most or nodes) <= MAX_BROADCAST_NODES:
             return self.links.join(F.broadcast(values.drop(f"{end}_degree")), end)
         return salted_join(self.links, values, end, f"{end}_degree", spread_by=OTHER_END[end])
 
+    def carrying(self, values: DataFrame, end: str) -> Network:
+        """This network, with the values of one end on its links."""
+        return replace(self, links=self.send(values, end))
+
     def gather(
         self, values: DataFrame, end: str, at_most: int | None = None, **aggregates: str
     ) -> DataFrame:

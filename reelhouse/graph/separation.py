@@ -43,4 +43,5 @@ def degrees_of_separation(catalog: Catalog, start: str | None) -> DataFrame:
 
     reached = network.send(reduce(DataFrame.union, rings), "movie").select("name", "ring")
     everyone = reached.unionByName(network.people().select("name"), allowMissingColumns=True)
-    return everyone.groupBy("name").agg(F.when(is_start, 0).otherwise(F.min("ring")).alias("degrees"))
+    degrees = F.when(is_start, 0).otherwise(F.min("ring"))
+    return everyone.groupBy("name").agg(degrees.alias("degrees"))

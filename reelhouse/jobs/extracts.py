@@ -1,9 +1,9 @@
 """The short, repeatable extracts that dashboards load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reelhouse.sources.json_records import as_json_records
-from reelhouse.sources.tables import Catalog
+from reelhouse.sources.tables import open_table
 
 EXTRACT_ROWS = 100
 
@@ -11,14 +11,12 @@ EXTRACT_ROWS = 100
 _ORDER = {"movies": ("release_date", "id"), "movie_cast": ("id",), "movie_crew": ("id",)}
 
 
-def first_rows(catalog: Catalog, table: str, limit: int = EXTRACT_ROWS) -> DataFrame:
-    """The first rows of a catalog table. Each task keeps only its best; nothing is shuffled."""
-    return catalog.tables()[table].orderBy(*_ORDER[table]).limit(limit)
-
-
 def extract_json(
     spark: SparkSession, catalog_location: str, table: str, limit: int = EXTRACT_ROWS
 ) -> str:
-    """The first rows of a table, in order, as one JSON array of objects with explicit nulls."""
-    rows = first_rows(Catalog.open(spark, catalog_location), table, limit)
+    """The first rows of a table, in order, as one JSON array of objects with explicit nulls.
+
+    Each task keeps only its own first rows, so the table is neither sorted nor shuffled.
+    """
+    rows = open_table(spark, catalog_location, table).orderBy(*_ORDER[table]).limit(limit)
     return f"[{','.join(row.record for row in as_json_records(rows).collect())}]"

@@ -11,7 +11,7 @@ from reelhouse.functions import named
 from reelhouse.jobs.refresh import utc_now
 from reelhouse.operators.feed import occurrences
 from reelhouse.schemas import OCCURRENCE_KEY
-from reelhouse.sources.remote import Service, page_requests
+from reelhouse.sources.remote import RecordedService, Service, page_requests
 from reelhouse.sources.tables import Landing, table_path
 
 FIRST_PAGE, LAST_PAGE = 1, 5
@@ -19,7 +19,7 @@ PAGE_PAUSE_SECONDS = 0.5
 
 
 def land_pages(landing: Landing, feed: Service, ranges: DataFrame) -> None:
-    """Request the pages of each ``run_id, first_page, last_page``. A failure stops no other page."""
+    """Request the pages of each ``run_id, first_page, last_page``. A failure stops no other."""
     _land(landing, "page_responses", feed.fetch(page_requests(ranges)))
 
 
@@ -45,12 +45,20 @@ def pull(
     run = landing.spark.range(1, numPartitions=1).select(
         *named(run_id=f"{run_id}L", started_at=utc_now())
     )
-    page_range = run.select("run_id", *named(first_page=f"{first_page}L", last_page=f"{last_page}L"))
-    land_pages(landing, feed, page_range)
+    page_range = named(first_page=f"{first_page}L", last_page=f"{last_page}L")
+    land_pages(landing, feed, run.select("run_id", *page_range))
     land_credits(landing, credits, landing.only(run_id).pages())
     _land(landing, "pull_runs", run.select("*", *named(finished_at=utc_now())))
     return run_id
 
 
+def replay(recording: Landing, run_id: int, landing: Landing) -> None:
+    """Pull a run again, with its recorded responses standing in for the remote services."""
+    pages, credits = recording.only(run_id).pages(), recording.only(run_id).credits()
+    last_page = pages.agg(*named(last_page="coalesce(max(page), 0)")).first().last_page
+    services = RecordedService.of_pages(pages), RecordedService.of_credits(credits)
+    pull(landing, *services, last_page=last_page, run_id=run_id)
+
+
 def _land(landing: Landing, table: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(table_path(landing.location, table))

@@ -60,7 +60,9 @@ def publish_clean_credits(catalog: Catalog, store: TableStore) -> Version:
 
 def quarantine_orphans(catalog: Catalog, store: TableStore) -> Version:
     """Split each credit table, in one pass, into ``<table>`` and ``<table>_orphans``."""
-    judged = {side.table: check_foreign_key(catalog.credits(side), catalog.movies) for side in SIDES}
+    judged = {
+        side.table: check_foreign_key(catalog.credits(side), catalog.movies) for side in SIDES
+    }
     tables = {}
     for name, staged in store.stage_all(judged, split_by="accepted").items():
         tables[name] = store.part(staged, "accepted", "true")

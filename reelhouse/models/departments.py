@@ -94,7 +94,7 @@ def _usual_departments(credits: DataFrame, by_role: DataFrame) -> DataFrame:
 
 
 def _best_own_departments(queries: DataFrame, training: DataFrame, by_role: DataFrame) -> DataFrame:
-    """Per job and person: their best-scoring department, and the score all theirs add to the job's."""
+    """Per job and person: their best department, and the score that all of theirs add."""
     by_person = (
         training.where("person <> ''").groupBy("person", "department").agg(*named(own="count(*)"))
     )

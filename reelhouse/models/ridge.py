@@ -17,7 +17,7 @@ from reelhouse.functions import named
 def moment_matrices(
     rows: DataFrame, features: Sequence[str], target: str, by: str = "0"
 ) -> dict[Any, np.ndarray]:
-    """For each of the few values of ``by``: the summed products of 1, the features and the target."""
+    """For each of the few values of ``by``: the summed products of 1, features and target."""
     terms = ["1D", *features, target]
     products = ", ".join(f"sum({x} * {y})" for x, y in combinations_with_replacement(terms, 2))
     upper = np.triu_indices(len(terms))

@@ -58,7 +58,7 @@ def _standardized(movies: DataFrame) -> DataFrame:
         .select(*named(id="movie_id", **_TRAITS)),
         **moments,
     )
-    scaled = {trait: f"({trait} - {mean!r}D) * {scale!r}D" for trait, (mean, scale) in scales.items()}
+    scaled = {name: f"({name} - {mean!r}D) * {scale!r}D" for name, (mean, scale) in scales.items()}
     return raw.select("id", *named(**scaled))
 
 
@@ -75,8 +75,10 @@ def _nearest(centres: np.ndarray) -> str:
     return f"int(array_position({squares}, array_min({squares})) - 1)"
 
 
-def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of the points nearest to each centre, and the share that ``earlier`` put elsewhere."""
+def _refine(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The mean of each centre's points, and the share of points that ``earlier`` put elsewhere."""
     segments = (
         points.select("*", *named(segment=_nearest(centres), was=_nearest(earlier)))
         .groupBy("segment")
@@ -96,9 +98,9 @@ def _refine(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tupl
 
 
 def _starting_centres(points: DataFrame, k: int, random: np.random.Generator) -> np.ndarray:
+    edge = CELLS_EACH_WAY
     cells = {
-        trait: f"greatest(least(round({trait} / {CELL_WIDTH}D), {CELLS_EACH_WAY}), -{CELLS_EACH_WAY})"
-        for trait in _TRAITS
+        name: f"greatest(least(rint({name} / {CELL_WIDTH}), {edge}), -{edge})" for name in _TRAITS
     }
     histogram = points.groupBy(*named(**cells)).count().toArrow().to_pandas()
     histogram = histogram.sort_values(list(_TRAITS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from reelhouse.functions import members, named
 from reelhouse.functions.json import list_size
 from reelhouse.operators.feed import SEQ
-from reelhouse.operators.responses import FAILURE_CAUSE, decode_bodies
+from reelhouse.operators.responses import FAILURE_CAUSE, FAILURE_DETAILS, decode_bodies
 from reelhouse.schemas import OCCURRENCE_KEY, SIDES, Side
 
 
@@ -36,9 +36,10 @@ def describe_credits(responses: DataFrame) -> DataFrame:
     """All that a load may need to know of each response. Repeated rows are kept.
 
     For each side: its credit ``_set`` and that set's ``_digest``, the ``_members`` to store and
-    their number ``_rows``, and ``_refused``, the JSON of a list that a bad member spoils. Select
-    what is needed; the rest is never computed.
+    their number ``_rows``, and ``_refused``, the JSON of a list that a bad member spoils. A failed
+    fetch has its ``cause`` and ``failure`` details. Only the columns selected are computed.
     """
+    failure = {"cause": FAILURE_CAUSE, "failure": f"IF(fetch_ok, NULL, {FAILURE_DETAILS})"}
     flags, facts = {}, {}
     for side in SIDES:
         listed, spoiled = f"{side.name}_list", f"{side.name}_spoiled"
@@ -53,7 +54,7 @@ def describe_credits(responses: DataFrame) -> DataFrame:
     return (
         decode_credits(responses)
         .select("*", *named(**flags))
-        .select(*OCCURRENCE_KEY, "id", "fetch_ok", *named(seq=SEQ, cause=FAILURE_CAUSE, **facts))
+        .select(*OCCURRENCE_KEY, "id", "fetch_ok", *named(seq=SEQ, **failure, **facts))
     )
 
 

@@ -14,7 +14,7 @@ from reelhouse.operators.skew import totals_before
 from reelhouse.schemas import OCCURRENCE_KEY, PAGE_KEY, RELEASE_DATE_LIMIT, TITLE_LIMIT
 
 SEQ = f"page * {2**32} + pos"
-PAGES_PER_BLOCK = 1_024
+PAGES_PER_BLOCK = 128
 
 # What a movie gets for a key that its entry lacks. An explicit null stays null.
 MOVIE_DEFAULTS = {"release_date": "''", "popularity": "0", "vote_average": "0", "vote_count": "0"}

@@ -79,20 +79,24 @@ def replacing_lists(judged: DataFrame, stored: DataFrame, side: Side) -> DataFra
     return with_applied.where(f"applied IS NULL OR {RECENCY} > applied").drop("applied")
 
 
-def numbered_rows(lists: DataFrame, deliveries: DataFrame, stored: DataFrame, side: Side) -> DataFrame:
+def numbered_rows(
+    lists: DataFrame, deliveries: DataFrame, stored: DataFrame, side: Side
+) -> DataFrame:
     """The members of the given lists as table rows, numbered on from the highest stored id."""
     last_id = stored.selectExpr("coalesce(max(id), 0)").scalar().alias("last_id")
-    offsets = totals_before(lists, ["side"], ["arrival_id"], "block", rows_before=("sum", "members"))
+    offsets = totals_before(lists, ["side"], ["arrival_id"], "block", earlier=("sum", "members"))
     listed = f"{side.name}_members"
     values = {field.column: f"member.{field.column}" for field in side.fields}
     values |= {field.column: cut(values[field.column], field.limit) for field in side.text_fields}
+    # Member lists are far larger than their files suggest, so they must not be broadcast.
     return (
         deliveries.select("arrival_id", listed)
         .dropDuplicates(["arrival_id"])
+        .hint("merge")
         .join(offsets.select("*", last_id), "arrival_id")
         .selectExpr("*", f"posexplode({listed}) AS (member_no, member)")
         .select(
-            *named(id="last_id + rows_before + member_no + 1"),
+            *named(id="last_id + earlier + member_no + 1"),
             "movie_id",
             *named(**values),
             "arrival_id",

@@ -31,8 +31,8 @@ def census(catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
     """Sizes, credit coverage and key violations of a catalog, in one pass and one wide shuffle.
 
     Credits of unknown movies count towards ``with_cast`` and ``with_crew``, so they lower
-    ``neither``, even below zero. ``broken_ids`` counts the movie ids that are null, stored twice, or
-    credited but not stored. ``by`` names columns that tell several catalogs apart.
+    ``neither``, even below zero. ``broken_ids`` counts the movie ids that are null, stored twice,
+    or credited but not stored. ``by`` names columns that tell several catalogs apart.
     """
     movies = catalog.movies.selectExpr(*by, "id", "'movie' AS source")
     per_id = (
@@ -91,7 +91,7 @@ def check_foreign_key(credits: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def catalog_changes(before: Catalog, after: Catalog) -> DataFrame:
-    """For each movie in either catalog: 'added', 'removed', 'changed' or 'same', and its credits."""
+    """Each movie of either catalog as 'added', 'removed', 'changed' or 'same', with credits."""
     attributes = f"struct({', '.join(MOVIE_ATTRIBUTES)})"
     change = """CASE
         WHEN old IS NULL THEN 'added'

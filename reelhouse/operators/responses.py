@@ -9,6 +9,8 @@ from reelhouse.schemas import OCCURRENCE_KEY
 FAILURE_CAUSE = "CASE WHEN status <> 200 THEN 'bad_status' WHEN NOT fetch_ok THEN 'exception' END"
 """Why a decoded response is of no use, or null if it is fine."""
 
+FAILURE_DETAILS = "to_json(struct(status, error, body))"
+
 
 def decode_bodies(responses: DataFrame, *lists: str) -> DataFrame:
     """Add ``fetch_ok`` and one ``<name>_list`` column for each named array in the body.

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
 from reelhouse.scratch import materialize
+from reelhouse.session import run_together
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 5_000
@@ -55,6 +57,12 @@ class Grouping:
         )
         return cls(keys, tuple(row.hash for row in hottest))
 
+    @classmethod
+    def of_each(cls, rows: DataFrame, *keys: str) -> list[Grouping]:
+        """Probe a table for several single-column groupings at once."""
+        probes = {key: partial(cls.of, rows, key) for key in keys}
+        return list(run_together(rows.sparkSession, probes).values())
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Materialize costly rows if the methods below would read them more than once."""
         return materialize(rows) if self.hot_hashes else rows
@@ -88,7 +96,7 @@ class Grouping:
         return self._apart(rows, lambda cold: cold.select("*", *named(**windows)), by_blocks)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a lookup that has one row per key.
+        """Join rows to a lookup that has one row per key, and the same key types.
 
         Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
         which a lookup that was just grouped by the same keys does not.
@@ -167,7 +175,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> D
     return rows.select("*", *named(place=place)).where(f"place <= {k}")
 
 
-def salted_join(rows: DataFrame, others: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, others: DataFrame, key: str, size: str, spread_by: str
+) -> DataFrame:
     """Join on a key whose number of rows both sides know, as the column ``size``.
 
     A key is split into as many pieces as that calls for. Each of ``rows`` goes to one piece, chosen

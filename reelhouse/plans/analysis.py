@@ -6,7 +6,7 @@ from reelhouse.analytics import correlations, dashboards, pairs, people, popular
 from reelhouse.graph import communities, components, influence, separation
 from reelhouse.jobs import reports
 from reelhouse.plans.outputs import new_store, published
-from reelhouse.sources.tables import Catalog, read_table
+from reelhouse.sources.tables import Catalog, open_table, read_table
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,22 +22,22 @@ def movie_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular movies of each release year."""
-    return popularity.most_popular_per_year(Catalog.open(spark, data_dir).movies)
+    return popularity.most_popular_per_year(open_table(spark, data_dir, "movies"))
 
 
 def popularity_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and popularity of the movies of each decade."""
-    return popularity.by_decade(Catalog.open(spark, data_dir).movies)
+    return popularity.by_decade(open_table(spark, data_dir, "movies"))
 
 
 def popularity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and popularity of the movies of each calendar month."""
-    return popularity.by_month(Catalog.open(spark, data_dir).movies)
+    return popularity.by_month(open_table(spark, data_dir, "movies"))
 
 
 def yearly_release_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases and popularity for every year from the first to the last."""
-    return popularity.yearly_trend(Catalog.open(spark, data_dir).movies)
+    return popularity.yearly_trend(open_table(spark, data_dir, "movies"))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def actor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crew_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits, people and movies per department and job."""
-    return people.crew_role_stats(Catalog.open(spark, data_dir).crew)
+    return people.crew_role_stats(open_table(spark, data_dir, "movie_crew"))
 
 
 def director_release_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,12 @@ def approx_people_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate quartiles and upper tail of popularity per decade."""
-    return sketches.popularity_quantiles(Catalog.open(spark, data_dir).movies)
+    return sketches.popularity_quantiles(open_table(spark, data_dir, "movies"))
 
 
 def frequent_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with a thousandth or more of all cast credits, such as pseudonyms."""
-    return sketches.frequent_names(Catalog.open(spark, data_dir).cast)
+    return sketches.frequent_names(open_table(spark, data_dir, "movie_cast"))
 
 
 def approx_feed_reach(spark: SparkSession, data_dir: str) -> DataFrame:

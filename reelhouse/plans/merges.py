@@ -51,7 +51,8 @@ def credits_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history of each movie's title and release date."""
-    return published("movie_history", movie_versions(read_table(spark, data_dir, "incoming_movies")))
+    incoming = read_table(spark, data_dir, "incoming_movies")
+    return published("movie_history", movie_versions(incoming))
 
 
 def _credits_with_origin(version: Version) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.schemas import CATALOG_TABLES
 from reelhouse.scratch import new_folder
 from reelhouse.sources.store import TableStore
-from reelhouse.sources.tables import Catalog
+from reelhouse.sources.tables import open_table
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -21,7 +21,6 @@ def catalog_copy(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] = CATALOG_TABLES
 ) -> TableStore:
     """A new store that holds the stored catalog, so that a job can change it without harm."""
-    tables = Catalog.open(spark, data_dir).tables()
     store = new_store(spark, "catalog")
-    store.replace({name: tables[name] for name in names})
+    store.replace({name: open_table(spark, data_dir, name) for name in names})
     return store

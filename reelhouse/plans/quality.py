@@ -11,7 +11,7 @@ from reelhouse.operators import integrity
 from reelhouse.operators.credits import stack_sides
 from reelhouse.plans.outputs import new_store, published
 from reelhouse.schemas import CREDIT_VALUES, SIDES
-from reelhouse.sources.tables import Catalog
+from reelhouse.sources.tables import Catalog, open_table
 
 
 def credit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +21,19 @@ def credit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies."""
-    return Catalog.open(spark, data_dir).movies.agg(*named(total="count(*)"))
+    return open_table(spark, data_dir, "movies").agg(*named(total="count(*)"))
 
 
 def movies_with_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct movie ids in the cast table."""
-    return Catalog.open(spark, data_dir).cast.agg(*named(with_cast="count(DISTINCT movie_id)"))
+    cast = open_table(spark, data_dir, "movie_cast")
+    return cast.agg(*named(with_cast="count(DISTINCT movie_id)"))
 
 
 def movies_with_crew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct movie ids in the crew table."""
-    return Catalog.open(spark, data_dir).crew.agg(*named(with_crew="count(DISTINCT movie_id)"))
+    crew = open_table(spark, data_dir, "movie_crew")
+    return crew.agg(*named(with_crew="count(DISTINCT movie_id)"))
 
 
 def movies_with_both(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def foreign_key_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written, cleaned movie table."""
-    return published("movies_clean", cleaning.clean_movies(Catalog.open(spark, data_dir).movies))
+    return published("movies_clean", cleaning.clean_movies(open_table(spark, data_dir, "movies")))
 
 
 def credits_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ WITH RECURSIVE queue AS (
                list_sort(list_distinct(
                    list_filter(list_concat(s.given, q.real_ids), lambda used: used >= q.wanted))),
                lambda used, place: used = q.wanted + place - 1)))
-    FROM served s JOIN queue q ON (q.run_id, q.reserved, q.step) = (s.run_id, s.reserved, s.step + 1)
+    FROM served s
+    JOIN queue q ON (q.run_id, q.reserved, q.step) = (s.run_id, s.reserved, s.step + 1)
 )
 SELECT run_id, page, pos, id, reserved, given[-1] AS new_id
 FROM queue JOIN served USING (run_id, reserved, step)

@@ -53,9 +53,9 @@ class ResponseArchive:
             return store.replace({"torn_lines": torn, "inventory": _inventory(lines)})
 
     def _lines(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{SCHEMAS['credit_responses']}, source string, torn string")
+        schema = f"{SCHEMAS['credit_responses']}, source string, torn string"
         options = {"timestampNTZFormat": _TIME_FORMAT, "columnNameOfCorruptRecord": "torn"}
-        return reader.options(**options).json(self.location)
+        return self.spark.read.schema(schema).options(**options).json(self.location)
 
     def _readable(self, source: str) -> DataFrame:
         lines = self._lines().where(f"source = '{source}' AND torn IS NULL")

@@ -38,6 +38,12 @@ class SharedPath:
         matches = self._fs.globStatus((self / pattern)._path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob pattern, relative to it."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus((self / pattern)._path) or []
+        return ["/".join(str(status.getPath()).split("/")[-depth:]) for status in found]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

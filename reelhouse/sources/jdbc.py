@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from uuid import uuid4
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.schemas import CATALOG_TABLES, SIDES
-from reelhouse.scratch import is_local
+from reelhouse.scratch import is_local, new_folder
 from reelhouse.session import run_together
 from reelhouse.sources.tables import Catalog
 
@@ -37,13 +37,14 @@ class Database:
     def of_session(cls, spark: SparkSession) -> Database:
         """The database named in ``URL_SETTING``.
 
-        Without one, a local session uses the Derby that ships with Spark. That lives inside this
-        process, where the executors of a cluster could not see it.
+        Without one, a local session gets a new database of the Derby that ships with Spark. That
+        runs inside this process, where the executors of a cluster could not see it.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url is None and not is_local(spark):
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        if not is_local(spark):
             raise DatabaseUnavailable(f"Set {URL_SETTING} to a database that executors can reach")
-        return cls(spark, url or f"jdbc:derby:memory:{uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'derby')).path};create=true")
 
     def check_connection(self) -> None:
         """Raise ``DatabaseUnavailable`` unless a connection can be opened."""
@@ -73,8 +74,8 @@ class Database:
 
     def read_catalog(self) -> Catalog:
         self.check_connection()
-        scans = run_together(self.spark, {name: partial(self._scan, name) for name in CATALOG_TABLES})
-        return Catalog(*scans.values())
+        scans = {name: partial(self._scan, name) for name in CATALOG_TABLES}
+        return Catalog(*run_together(self.spark, scans).values())
 
     def _write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
         options = {"truncate": True, "batchsize": ROWS_PER_TRIP, "numPartitions": self.connections}

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder destroys the old rows before the new ones are safe, and cannot cover
 more than one table. So every write goes to a new folder, and a numbered JSON file lists the folders
 that make up each table. Readers follow the highest number: they see all of a change or none of it,
-and a job that dies halfway leaves only unlisted folders behind. A location has one writer at a time.
+and a job that dies halfway leaves only unlisted folders. A location has one writer at a time.
 
 ::
 
@@ -30,6 +30,8 @@ from reelhouse.functions import named
 from reelhouse.session import run_together
 from reelhouse.sources.files import SharedPath
 
+_UNIQUE_NAME = "[0-9a-f]" * 32
+
 
 class UnreachableLocation(OSError):
     """The output location cannot be written to."""
@@ -60,6 +62,9 @@ class TableStore:
     def path(self, relative: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{relative}")
 
+    def listing(self, number: int) -> SharedPath:
+        return self.path(f"_versions/{number:010d}.json")
+
     def paths(self, files: TableFiles) -> list[str]:
         return [f"{self.location}/{folder}" for folder in files.folders]
 
@@ -104,6 +109,19 @@ class TableStore:
             return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(files.schema).parquet(*self.paths(files))
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the latest versions lists, for a retention job to remove.
+
+        Those that a running writer has staged are among them.
+        """
+        latest = self.current().number
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        versions = [Version.from_json(self, self.listing(number).read_text()) for number in kept]
+        tables = [files for version in versions for files in version.tables.values()]
+        used = {"/".join(name.split("/")[:2]) for files in tables for name in files.folders}
+        folders = SharedPath(self.spark, self.location).matches(f"[!_]*/{_UNIQUE_NAME}")
+        return [f"{self.location}/{folder}" for folder in folders if folder not in used]
+
     def replace(self, tables: Mapping[str, DataFrame]) -> Version:
         """Write the tables and switch readers to all of them at once."""
         return self.current().publish(replace=self.stage_all(tables))
@@ -162,7 +180,7 @@ class Version:
     ) -> Version:
         """Make staged tables visible. Raises ``FileExistsError`` if another writer came first."""
         version = self.preview(replace, append, notes)
-        self.store.path(f"_versions/{version.number:010d}.json").create_text(version.to_json())
+        self.store.listing(version.number).create_text(version.to_json())
         return version
 
     def _definition(self, name: str, files: TableFiles) -> StructType:

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
-def read_catalog_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One table of the catalog published at a location, or else the plain table that lies there."""
     version = TableStore(spark, location).current()
     return version.table(name) if version.number else read_table(spark, location, name)

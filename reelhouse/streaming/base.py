@@ -5,14 +5,15 @@ watermark. State is therefore kept narrow, and is best kept in RocksDB (see ``re
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import named
-from reelhouse.scratch import scratch_scope
+from reelhouse.scratch import is_local, scratch_scope
 from reelhouse.sources.store import StagedTable, TableFiles, TableStore, Version
 from reelhouse.sources.tables import FILES_PER_BATCH, stream_table
 
@@ -28,13 +29,25 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand over a batch at an interval like '30 minutes', or without one until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    with _no_idle_state_stores(rows.sparkSession):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _no_idle_state_stores(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, have a starting stream copy no more shuffle partitions than cores.
+
+    Adaptive execution cannot merge a stream's partitions, and each one commits its own state files
+    in every batch. On a cluster the configured number stands.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    configured = spark.conf.get(setting)
+    with ExitStack() as restore:
+        if is_local(spark) and int(configured) > cores:
+            spark.conf.set(setting, cores)
+            restore.callback(spark.conf.set, setting, configured)
+        yield
 
 
 @dataclass(frozen=True)

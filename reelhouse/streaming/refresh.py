@@ -80,9 +80,7 @@ class CatalogRefresher:
 
     def _try_to_load(self, run_id: int) -> bool:
         try:
-            refresh_catalog(
-                self.landing, self.store, run_id, self.reserve_real_ids, self._stopping.is_set
-            )
+            refresh_catalog(self.landing, self.store, run_id, self.reserve_real_ids, self._stopping)
         except LoadStopped:
             return False
         except Exception as error:

@@ -10,7 +10,7 @@ from reelhouse.operators.skew import top_per_group
 from reelhouse.schemas import MOVIE_ATTRIBUTES, MOVIE_COLUMNS, SCHEMAS
 from reelhouse.scratch import materialize
 from reelhouse.sources.store import TableFiles, Version
-from reelhouse.sources.tables import read_catalog_table
+from reelhouse.sources.tables import open_table
 from reelhouse.streaming.base import KeyedTable, StreamJob, appended
 
 TRENDING_WINDOW, TRENDING_SLIDE, TRENDING_PLACES = "24 hours", "6 hours", 10
@@ -31,7 +31,7 @@ class LiveMovies(StreamJob):
     def prepare(self) -> None:
         super().prepare()
         if self.movies.name not in self.store.current().tables:
-            stored = read_catalog_table(self.store.spark, self.source, "movies")
+            stored = open_table(self.store.spark, self.source, "movies")
             unseen = named(arrival_id="bigint(NULL)", records="0L")
             self.store.replace({self.movies.name: stored.select("*", *unseen)})
 

@@ -81,7 +81,7 @@ def catalog_of(
     directors: Mapping[int, Iterable[str]] | None = None,
     years: Mapping[int, int] | None = None,
 ) -> Catalog:
-    """A catalog from the actors, and optionally the directors and release year, of each movie id."""
+    """A catalog from the actors, and optionally the directors and year, of each movie id."""
     directors, years = directors or {}, years or {}
     movies = [
         {"id": movie, "title": f"Film {movie}", "release_date": f"{years.get(movie, 2000)}-06-01"}

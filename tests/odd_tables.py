@@ -27,7 +27,7 @@ POPULARITIES = [0.0, 1.5, 1.5, 7.25, 80.125, 1e7, -1.0, None]
 RATINGS = [0.0, 5.5, 7.5, 7.5, 10.0, 10.5, -1.0, None]
 VOTES = [0, 49, 50, 50, 900, 2**40, -1, None]
 
-# Neighbours, ids where their variants want to go, and ids on both sides of a multiple of 2**18.
+# Neighbours, ids where their variants want to go, and ids whose variants straddle 2**20.
 FEED_IDS = [7, 7, 7, 8, 9, "9", -5, 48575, 48575, 10**6, 1000007, 1000009, 1048576, 2000008, 2**40]
 BAD_IDS = [ABSENT, ABSENT, None, "draft-1", 7.5, True, 2**70, "", {"id": 7}]
 BAD_NUMBERS = [ABSENT, ABSENT, None, "12", "2.5", 3.0, "n/a", "NaN", "1d", "", [1]]

@@ -42,7 +42,7 @@ def read(store, name: str, *columns: str) -> list[tuple]:
 
 
 def test_inserting_again_inserts_nothing_and_says_so(spark, catalog):
-    incoming = records(spark, (1, 0, 1, "Kept out"), (2, 9, 3, "First"), (3, 0, 3, ""), (4, 0, None, ""))
+    incoming = records(spark, (1, 0, 1, "No"), (2, 9, 3, "First"), (3, 0, 3, ""), (4, 0, None, ""))
     for _ in range(2):
         merges.insert_absent_movies(catalog, incoming.union(incoming))
     assert read(catalog, "movies", "id", "title") == [(1, "Film 1"), (2, "Film 2"), (3, "First")]

@@ -48,7 +48,8 @@ def test_popularity_quantiles(spark, folder):
     assert len(found) == 5 * len(values)
     for row in found:
         ordered = values[row.decade]
-        first, last = bisect_left(ordered, row.popularity) + 1, bisect_right(ordered, row.popularity)
+        first = bisect_left(ordered, row.popularity) + 1
+        last = bisect_right(ordered, row.popularity)
         slack = 0.001 * len(ordered) + 1
         assert row.movies == len(ordered) and first <= last
         assert first - slack <= len(ordered) * row.percentile / 100 <= last + slack
@@ -84,5 +85,5 @@ def test_feed_reach(spark, folder):
         return about(len({m for day in days if 0 <= (today - day).days < span for m in days[day]}))
 
     assert {row[0]: row[1:] for row in analysis.approx_feed_reach(spark, folder).collect()} == {
-        day: (len(days[day]), *(movies_within(day, span) for span in (1, 7, 10_000))) for day in days
+        day: (len(days[day]), *(movies_within(day, span) for span in (1, 7, 999))) for day in days
     }

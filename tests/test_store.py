@@ -46,6 +46,16 @@ def test_a_table_keeps_its_definition(spark, store):
     assert wider.table("a", extra="note string").first().note == "x"
 
 
+def test_only_folders_of_old_versions_and_failed_writes_are_unused(spark, store):
+    first, _, _ = (store.replace({"a": spark.range(size)}) for size in (1, 2, 3))
+    abandoned = store.stage("a", spark.range(4))
+    split = store.stage("b", spark.range(2).selectExpr("id", "id AS part"), split_by="part")
+    store.current().publish(replace={"b": store.part(split, "part", 1)})
+    Path(store.location, "notes/not-written-by-the-store").mkdir(parents=True)
+    unused = store.paths(first.tables["a"]) + store.paths(abandoned)
+    assert sorted(store.unused_folders(keep_versions=3)) == sorted(unused)
+
+
 def test_an_unusable_location_is_reported(spark, tmp_path):
     (tmp_path / "file").touch()
     for location in (str(tmp_path / "file" / "store"), "nosuchscheme://bucket/store"):

@@ -57,7 +57,7 @@ def test_a_late_sighting_joins_two_spells_that_are_48_hours_from_it(tmp_path, st
 
 
 def test_each_refused_record_is_written_once(tmp_path, store):
-    refused = numbered([{"id": None}, {"id": None}, {"id": 1, "release_date": "9" * 51}], "arrival_id")
+    refused = numbered([{}, {}, {"id": 1, "release_date": "9" * 51}], "arrival_id")
     source = land(tmp_path / "source", movies=[])
     for _ in range(2):
         land(source, incoming_movies=[{**record, "seen_at": at()} for record in refused])
