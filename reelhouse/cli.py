@@ -136,6 +136,13 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     ResponseArchive(spark, args.output).add(landing.pages(), landing.credits())
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own SQL over the views movies, movie_cast and movie_crew."""
+    for name, rows in Catalog.open(spark, args.catalog).tables().items():
+        rows.createOrReplaceTempView(name)
+    spark.sql(args.statement).show(extracts.EXTRACT_ROWS, truncate=False)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a published location that its latest versions no longer need."""
     for folder in TableStore(spark, args.location).unused_folders(args.keep_versions):
@@ -207,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--connections", type=int, default=Database.connections)
     archive = command("archive", _archive, "landing", "output")
     archive.add_argument("--runs", type=int, nargs="+", help="default: all")
+    command("sql", _sql, "catalog").add_argument("statement")
     command("unused", _unused, "location").add_argument("--keep-versions", type=int, default=2)
 
     query = command("query", _query, "input")

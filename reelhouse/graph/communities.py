@@ -1,7 +1,7 @@
 """Circles of people and movies, found by raising bipartite modularity (Barber, 2007).
 
 With the communities of one side fixed, each node of the other side can pick its best community
-independently, so whole sides move at once and the score never falls. That alone stalls at small
+independently, so whole sides can move at once. That alone stalls at small
 groups, so between such sweeps, communities that gain by it are merged. Labels are movie ids and
 ties are broken by label, so the same input always gives the same grouping.
 """
@@ -9,7 +9,7 @@ ties are broken by label, so the same input always gives the same grouping.
 from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
-from reelhouse.graph.network import OTHER_END, Network
+from reelhouse.graph.network import Network
 from reelhouse.operators.skew import Grouping
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Catalog
@@ -18,20 +18,20 @@ from reelhouse.sources.tables import Catalog
 def collaboration_communities(catalog: Catalog, merges: int = 1) -> DataFrame:
     """The ``community`` of each person and movie. More ``merges`` give fewer and larger ones."""
     network = Network.of(catalog)
-    core = network.core()
+    core = network.core
     people, movies = _sweep(core, _seeds(core))
     for _ in range(merges):
         people, movies = _sweep(core, _merged(core, people, movies))
 
     # A movie outside the core is a community of its own, and a person outside it follows theirs.
     all_movies = materialize(
-        network.movies()
+        network.links.select("movie")
+        .distinct()
         .join(movies, "movie", "left")
         .selectExpr("movie", "nvl(community, movie) AS of_movie")
     )
     all_people = (
-        network.people()
-        .join(all_movies, "movie")
+        network.attach(network.links.where("movie = first_movie"), all_movies, "movie")
         .join(people, "person", "left")
         .selectExpr("'person' AS kind", "name AS member", "nvl(community, of_movie) AS community")
     )
@@ -41,25 +41,31 @@ def collaboration_communities(catalog: Catalog, merges: int = 1) -> DataFrame:
 def _seeds(network: Network) -> DataFrame:
     """Start by grouping movies around their busiest person, unless that is a hub who is in all."""
     pull = f"IF(pow(person_degree, 2) <= {network.link_count}, person_degree, 0)"
-    community = named(community=f"max_by(first_movie, struct({pull}, first_movie))")
-    return materialize(network.links.groupBy("movie", "movie_degree").agg(*community))
+    seed = named(degree="count(*)", community=f"max_by(first_movie, struct({pull}, first_movie))")
+    return materialize(network.links.groupBy("movie").agg(*seed))
 
 
 def _sweep(network: Network, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    people = materialize(_best_communities(network, movies, "movie"))
-    return people, materialize(_best_communities(network, people, "person"))
+    """Move all people, then all movies. Each node is a row with ``degree`` and ``community``."""
+    offers = network.send(_weighted(movies), "movie").withColumnRenamed("person_degree", "degree")
+    people = materialize(_best_communities(offers, "person", network.link_count))
+    offers = network.send(_weighted(people), "person")
+    offers = network.attach(offers, movies.drop("community"), "movie")
+    return people, materialize(_best_communities(offers, "movie", network.link_count))
 
 
-def _best_communities(network: Network, placed: DataFrame, end: str) -> DataFrame:
-    """Put each node opposite ``end`` where it has the most links beyond what chance gives."""
-    node = OTHER_END[end]
-    weighted = Grouping.of(placed, "community").with_totals(placed, weight=f"sum({end}_degree)")
-    surplus = f"links - {node}_degree * (weight / {max(network.link_count, 1)})"
+def _weighted(nodes: DataFrame) -> DataFrame:
+    """Replace each node's degree with the ``weight``, or summed degree, of its community."""
+    return Grouping.of(nodes, "community").with_totals(nodes, weight="sum(degree)").drop("degree")
+
+
+def _best_communities(offers: DataFrame, node: str, link_count: int) -> DataFrame:
+    """Put each node in the community where it has the most links beyond what chance gives."""
+    surplus = f"links - degree * (weight / {max(link_count, 1)})"
     return (
-        network.send(weighted, end)
-        .groupBy(node, f"{node}_degree", "community", "weight")
+        offers.groupBy(node, "degree", "community", "weight")
         .agg(*named(links="count(*)"))
-        .groupBy(node, f"{node}_degree")
+        .groupBy(node, "degree")
         .agg(*named(community=f"max_by(community, struct({surplus}, community))"))
     )
 
@@ -67,14 +73,14 @@ def _best_communities(network: Network, placed: DataFrame, end: str) -> DataFram
 def _merged(network: Network, people: DataFrame, movies: DataFrame) -> DataFrame:
     """Let each community join its best partner, if that one is larger and stays where it is."""
     weights = materialize(
-        people.selectExpr("community", "person_degree AS people", "0 AS movies")
-        .union(movies.selectExpr("community", "0", "movie_degree"))
+        people.selectExpr("community", "degree AS people", "0 AS movies")
+        .union(movies.selectExpr("community", "0", "degree"))
         .groupBy("community")
         .agg(*named(people="double(sum(people))", movies="double(sum(movies))"))
     )
+    from_people = network.send(people.selectExpr("person", "community AS one"), "person")
     ties = (
-        network.carrying(people.withColumnRenamed("community", "one"), "person")
-        .send(movies.withColumnRenamed("community", "other"), "movie")
+        network.attach(from_people, movies.selectExpr("movie", "community AS other"), "movie")
         .where("one <> other")
         .selectExpr("stack(2, one, other, other, one) AS (community, partner)")
         .groupBy("community", "partner")
@@ -93,5 +99,5 @@ def _merged(network: Network, people: DataFrame, movies: DataFrame) -> DataFrame
     )
     settled_moves = moves.join(moves.selectExpr("community AS partner"), "partner", "left_anti")
     return movies.join(settled_moves, "community", "left").selectExpr(
-        "movie", "movie_degree", "coalesce(partner, community) AS community"
+        "movie", "degree", "coalesce(partner, community) AS community"
     )

@@ -2,7 +2,8 @@
 
 In each pass every node joins whichever of itself and its neighbours has the lowest hash. That
 removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes a
-logarithmic number of passes, each on a smaller graph.
+logarithmic number of passes, each on a smaller graph. A remainder that is counted to be small is
+finished in one task.
 """
 
 from itertools import count
@@ -16,11 +17,8 @@ from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 from reelhouse.tasks import small_graphs
 
-# What is left after a pass is finished in a single task once it has no more edges than this.
-SMALL_GRAPH_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that edges ``a, b`` link to another: its ``component`` and its ``nodes``.
 
     A component is known by its lowest node.
@@ -30,7 +28,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     for seed in count():
         levels.append(materialize(_leaders(edges, seed)))
         edges, size = materialize_measured(_contract(edges, levels[-1]), edges="count(*)")
-        if size["edges"] <= small_graph:
+        if size["edges"] <= small_graphs.MAX_EDGES:
             break
     if size["edges"]:
         finish = small_graphs.label_components

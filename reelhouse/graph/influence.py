@@ -21,15 +21,15 @@ def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float =
     network = Network.of(catalog)
     start = f"base + {damping * network.people_count / max(network.link_count, 1)}D"
     movies = materialize(
-        network.links.groupBy("movie", "movie_degree")
-        .agg(*named(base=f"{1 - damping}D * avg(1 / person_degree)"))
+        network.links.groupBy("movie")
+        .agg(*named(people="count(*)", base=f"{1 - damping}D * avg(1 / person_degree)"))
         .select("*", *named(flow=start, earlier_flow=start))
     )
 
     for step, momentum in _chebyshev_weights(damping):
-        stepped = _with_residual(network.core(), movies.drop("residual"), damping).selectExpr(
+        stepped = _with_residual(network.core, movies.drop("residual"), damping).selectExpr(
             "movie",
-            "movie_degree",
+            "people",
             "base",
             "residual",
             f"flow + {step}D * residual + {momentum}D * (flow - earlier_flow) AS flow",
@@ -39,17 +39,17 @@ def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float =
         if worst["error"] <= tolerance:
             break
 
-    proven = movies.selectExpr("movie", "movie_degree", "earlier_flow + residual AS flow")
+    proven = movies.selectExpr("movie", "earlier_flow + residual AS flow")
     totals = named(movies="count(*)", influence=f"{1 - damping}D + {damping}D * sum(flow)")
     return network.send(proven, "movie").groupBy("name").agg(*totals)
 
 
 def _with_residual(core: Network, movies: DataFrame, damping: float) -> DataFrame:
     """People return the mean flow of their movies, so those outside the core change nothing."""
-    means = core.gather(movies.select("movie", "movie_degree", "flow"), "movie", mean="avg(flow)")
-    returns = core.gather(means, "person", returned="sum(mean)", senders="count(*)")
-    inflow = "flow + nvl(returned - senders * flow, 0) / movie_degree"
-    return movies.join(returns.drop("movie_degree"), "movie", "left").select(
+    means = core.gather(movies.select("movie", "flow"), "movie", mean="avg(flow)")
+    returns = core.gather(means, "person", returned="sum(mean)")
+    inflow = "flow + nvl(returned - senders * flow, 0) / people"
+    return movies.join(returns, "movie", "left").select(
         "*", *named(residual=f"base + {damping}D * ({inflow}) - flow")
     )
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.views import pooled_links
 from reelhouse.functions import named
-from reelhouse.operators.skew import Grouping, salted_join
-from reelhouse.scratch import materialize, materialize_measured
+from reelhouse.operators.skew import Grouping, with_group_totals
+from reelhouse.scratch import materialize_measured
 from reelhouse.sources.tables import Catalog
 
 OTHER_END = {"person": "movie", "movie": "person"}
@@ -21,77 +22,69 @@ MAX_BROADCAST_NODES = 1_000_000
 
 @dataclass(frozen=True)
 class Network:
-    """Links of ``person``, ``name`` and ``movie``, with ``person_degree`` and ``movie_degree``.
+    """Links between a ``person`` and a ``movie``, and upper bounds on the numbers of both.
 
-    ``first_movie`` is the person's lowest movie id. Person numbers differ from run to run, so
-    nothing but joins may depend on them.
+    A link also has the person's ``name``, ``person_degree`` and ``first_movie``, their lowest movie
+    id. Person numbers differ from run to run, so nothing but joins may depend on them.
     """
 
     links: DataFrame
     link_count: int
-    movie_count: int
     people_count: int
     loner_count: int
+    movie_count: int
 
     @classmethod
     def of(cls, catalog: Catalog) -> Network:
-        pairs = materialize(
-            pooled_links(catalog).selectExpr(
-                "name", "movie_id AS movie", "monotonically_increasing_id() AS link"
-            )
+        pairs = pooled_links(catalog).selectExpr(
+            "name", "movie_id AS movie", "monotonically_increasing_id() AS link"
         )
-        by_movie, by_name = Grouping.of_each(pairs, "movie", "name")
-        sized = by_name.reusable(
-            by_movie.with_totals(pairs, movie_degree="count(*)", movie_link="min(link)")
+        numbered = with_group_totals(
+            pairs, "name", person="min(link)", person_degree="count(*)", first_movie="min(movie)"
         )
         links, counts = materialize_measured(
-            by_name.with_totals(
-                sized, person="min(link)", person_degree="count(*)", first_movie="min(movie)"
-            ),
+            numbered.drop("link"),
             link_count="count(*)",
-            movie_count="count_if(link = movie_link)",
-            people_count="count_if(link = person)",
+            people_count="count_if(movie = first_movie)",
             loner_count="count_if(person_degree = 1)",
         )
-        return cls(links, **counts)
+        return cls(links, movie_count=catalog.movies.count(), **counts)
 
+    @cached_property
     def core(self) -> Network:
-        """The network without the people of a single movie, who are many and connect nothing."""
-        return replace(
-            self,
-            links=self.links.where("person_degree > 1"),
+        """The network without the *loners*, who have one movie: many, and connecting nothing."""
+        return Network(
+            self.links.where("person_degree > 1"),
             link_count=self.link_count - self.loner_count,
             people_count=self.people_count - self.loner_count,
             loner_count=0,
+            movie_count=self.movie_count,
         )
 
-    def people(self) -> DataFrame:
-        """One link of each person."""
-        return self.links.where("link = person")
-
-    def movies(self) -> DataFrame:
-        """Each movie of the whole network, with its degree."""
-        return self.links.where("link = movie_link").select("movie", "movie_degree")
-
     def send(self, values: DataFrame, end: str, at_most: int | None = None) -> DataFrame:
-        """The links, each with the values of its ``end``, 'person' or 'movie'.
+        """The links, each with the values of its ``end``, which is 'person' or 'movie'."""
+        return self.attach(self.links, values, end, at_most)
 
-        ``values`` has one row per node, with its number and degree; ``at_most`` may bound how many.
-        Few enough are broadcast. Otherwise the links of each hub are split according to its degree.
+    def attach(
+        self, links: DataFrame, values: DataFrame, end: str, at_most: int | None = None
+    ) -> DataFrame:
+        """Join links to one row of values per node; ``at_most`` may bound the number of those.
+
+        Few enough are broadcast. Otherwise only the values of hubs are, and the rest is shuffled.
         """
         nodes = self.people_count if end == "person" else self.movie_count
         if min(nodes, at_most or nodes) <= MAX_BROADCAST_NODES:
-            return self.links.join(F.broadcast(values.drop(f"{end}_degree")), end)
-        return salted_join(self.links, values, end, f"{end}_degree", spread_by=OTHER_END[end])
-
-    def carrying(self, values: DataFrame, end: str) -> Network:
-        """This network, with the values of one end on its links."""
-        return replace(self, links=self.send(values, end))
+            return links.join(F.broadcast(values), end)
+        by_node = self._groupings[end]
+        return by_node.join(links, by_node.reusable(values))
 
     def gather(
         self, values: DataFrame, end: str, at_most: int | None = None, **aggregates: str
     ) -> DataFrame:
-        """Send values from one end, and aggregate them for each node at the other."""
-        receiver = OTHER_END[end]
-        degree = {f"{receiver}_degree": f"max({receiver}_degree)"}
-        return self.send(values, end, at_most).groupBy(receiver).agg(*named(**degree, **aggregates))
+        """Send values from one end; count the ``senders`` and aggregate for each at the other."""
+        received = self.send(values, end, at_most).groupBy(OTHER_END[end])
+        return received.agg(*named(senders="count(*)", **aggregates))
+
+    @cached_property
+    def _groupings(self) -> dict[str, Grouping]:
+        return dict(zip(OTHER_END, Grouping.of_each(self.links, *OTHER_END)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,9 @@ from reelhouse.scratch import is_local, new_folder
 from reelhouse.session import run_together
 from reelhouse.sources.tables import Catalog
 
-ROWS_PER_TRIP = 10_000
 URL_SETTING = "spark.reelhouse.jdbc.url"
+ROWS_PER_TRIP = 10_000
+LOAD_ATTEMPTS = 3
 
 
 class DatabaseUnavailable(ConnectionError):
@@ -46,56 +49,77 @@ class Database:
             raise DatabaseUnavailable(f"Set {URL_SETTING} to a database that executors can reach")
         return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'derby')).path};create=true")
 
-    def check_connection(self) -> None:
-        """Raise ``DatabaseUnavailable`` unless a connection can be opened."""
-        java = self.spark._jvm.java
-        login = java.util.Properties()
-        for name, value in self.properties.items():
-            login.setProperty(name, value)
-        try:
-            java.sql.DriverManager.getConnection(self.url, login).close()
-        except (Py4JError, PySparkException) as error:
-            scheme = ":".join(self.url.split(":")[:2])
-            raise DatabaseUnavailable(f"Cannot connect to the {scheme} database") from error
-
     def write_catalog(self, catalog: Catalog) -> None:
         """Replace the contents of the three tables, creating those that are absent.
 
-        Existing definitions stay. Credits are emptied before movies and loaded after them, so no
-        credit is ever left pointing at a movie that this job removed.
+        Raises ``DatabaseUnavailable`` before any work if it cannot connect. Existing definitions
+        stay, foreign keys included: credits are emptied before movies and loaded after them.
         """
-        self.check_connection()
         tables = catalog.tables()
-        for name in reversed(CATALOG_TABLES):
-            self._write(name, tables[name].limit(0), mode="overwrite")
-        self._write("movies", catalog.movies)
-        loads = {side: partial(self._write, side.table, tables[side.table]) for side in SIDES}
+        with self._statement() as statement:
+            for name, rows in tables.items():
+                self._write(name, rows.limit(0), mode="ignore")
+            for name in reversed(CATALOG_TABLES):
+                statement.execute(_emptying(name))
+        self._load("movies", catalog.movies)
+        loads = {side: partial(self._load, side.table, tables[side.table]) for side in SIDES}
         run_together(self.spark, loads)
 
     def read_catalog(self) -> Catalog:
-        self.check_connection()
         scans = {name: partial(self._scan, name) for name in CATALOG_TABLES}
         return Catalog(*run_together(self.spark, scans).values())
 
-    def _write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
-        options = {"truncate": True, "batchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
-        rows.write.options(**options).jdbc(self.url, name, mode, dict(self.properties))
+    def _load(self, name: str, rows: DataFrame) -> None:
+        """Fill an empty table. A task lost just after its commit runs twice, hence the count."""
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(name, rows, mode="append")
+            if self._numbers(f"SELECT COUNT(*) FROM {name}") == [expected]:
+                return
+            with self._statement() as statement:
+                statement.execute(_emptying(name))
+        raise RuntimeError(f"{name} did not hold {expected} rows after {LOAD_ATTEMPTS} loads")
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+        writer.jdbc(self.url, name, mode, dict(self.properties))
 
     def _scan(self, name: str) -> DataFrame:
-        """Split the table into ranges of ids. The outer ranges are open, so none is missed."""
-        reader = self.spark.read.format("jdbc").options(
-            url=self.url, fetchsize=ROWS_PER_TRIP, **self.properties
-        )
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        key = f"{quote}id{quote}"
-        bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) bounds"
-        lowest, highest = reader.load(dbtable=bounds).first()
-        if lowest is None:
-            return reader.load(dbtable=name)
-        return reader.load(
-            dbtable=name,
-            partitionColumn="id",
+        """Split the table into ranges of ids. The outer ranges are open, so no row is missed."""
+        key = "`id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"id"'
+        lowest, highest = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {name}")
+        return self.spark.read.options(fetchsize=ROWS_PER_TRIP).jdbc(
+            self.url,
+            name,
+            column="id",
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
+            properties=dict(self.properties),
         )
+
+    def _numbers(self, query: str) -> list[int]:
+        """The single row of an aggregate query, with 0 for null."""
+        with self._statement() as statement:
+            result = statement.executeQuery(query)
+            result.next()
+            return [result.getLong(no + 1) for no in range(result.getMetaData().getColumnCount())]
+
+    @contextmanager
+    def _statement(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        try:
+            connection = java.sql.DriverManager.getConnection(self.url, login)
+        except (Py4JError, PySparkException) as error:
+            scheme = ":".join(self.url.split(":")[:2])
+            raise DatabaseUnavailable(f"Cannot connect to the {scheme} database") from error
+        with closing(connection), closing(connection.createStatement()) as statement:
+            yield statement
+
+
+def _emptying(name: str) -> str:
+    """Truncating is quicker, but databases refuse it for a table that foreign keys point to."""
+    return f"DELETE FROM {name}" if name == "movies" else f"TRUNCATE TABLE {name}"

@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 
+MAX_EDGES = 100_000
+
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     """For edges ``a, b``: each ``node`` with the lowest node of its component as ``leader``."""
@@ -16,3 +18,14 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
         ends = leader[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
     return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+
+def outer_rings(links: pd.DataFrame) -> pd.DataFrame:
+    """Search on from the links with a nonzero ``ring``: the ring each movie is ``found`` in."""
+    person, movie = (pd.factorize(links[end])[0] for end in ("person", "movie"))
+    ring = links["ring"].to_numpy(copy=True)
+    first = last = ring.max()
+    while (frontier := ring == last).any():
+        last += 1
+        ring[(ring == 0) & np.isin(movie, movie[np.isin(person, person[frontier])])] = last
+    return links.assign(found=ring).loc[ring > first, ["movie", "found"]].drop_duplicates()

@@ -19,6 +19,9 @@ def test_follow_merge_extract_and_query(spark, tmp_path, capsys):
     movies = json.loads(capsys.readouterr().out)
     assert [(movie["id"], movie["title"]) for movie in movies] == [(7, "Renamed"), (8, "")]
 
+    assert main(["sql", "SELECT upper(name) FROM movie_cast", "--catalog", catalog]) == 0
+    assert "ARI VALE" in capsys.readouterr().out
+
     assert main(["query", "credit_coverage", "--input", catalog, "--output", output]) == 0
     coverage = TableStore(spark, output).current().table("credit_coverage").first()
     assert (coverage.with_both, coverage.neither) == (1, 1)

@@ -58,6 +58,20 @@ def test_a_database_holds_the_same_rows_after_two_loads_however_it_is_scanned(sp
             assert_same_rows(rows.collect(), catalog.tables()[name].collect())
 
 
+def test_rows_that_a_retried_task_committed_twice_are_loaded_again(spark, odd_dir, monkeypatch):
+    write, doubled = Database._write, set()
+
+    def commit_twice_at_first(database, name, rows, mode):
+        write(database, name, rows, mode)
+        if mode == "append" and name not in doubled:
+            doubled.add(name)
+            write(database, name, rows.limit(5), mode)
+
+    monkeypatch.setattr(Database, "_write", commit_twice_at_first)
+    loaded = connectors.jdbc_roundtrip(spark, odd_dir)
+    assert_matches_sql(loaded, sql.definition("jdbc_roundtrip"), odd_dir)
+
+
 def test_a_missing_database_is_reported_without_its_address(spark, odd_dir):
     # The password is made up for the test.
     database = Database(spark, "jdbc:derby:memory:absent;password=made-up")

@@ -12,24 +12,28 @@ from reelhouse.graph.components import connected_components
 from reelhouse.graph.influence import people_influence
 from reelhouse.graph.separation import degrees_of_separation
 from reelhouse.sources.tables import Catalog, small_table
+from reelhouse.tasks import small_graphs
 from tests.building import catalog_of
 
 
 @pytest.mark.parametrize("small_graph", [40, 10_000])
-def test_components_of_long_shuffled_chains(spark, small_graph):
+def test_components_of_long_shuffled_chains(spark, monkeypatch, small_graph):
+    monkeypatch.setattr(small_graphs, "MAX_EDGES", small_graph)
     nodes = Random(4).sample(range(-1000, 1000), 302)
     chains = [nodes[:200], nodes[200:300], nodes[300:]]
     edges = [{"a": a, "b": b} for chain in chains for a, b in zip(chain, chain[1:])]
-    found = connected_components(small_table(spark, edges, "a bigint, b bigint"), small_graph)
+    found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
     assert {row.node: (row.component, row.nodes) for row in found.collect()} == {
         node: (min(chain), len(chain)) for chain in chains for node in chain
     }
 
 
-def test_separation_along_a_chain_from_a_chosen_person(spark):
-    casts = {movie: [f"P{movie}", f"P{movie + 1}"] for movie in range(12)} | {99: ["Apart"]}
+@pytest.mark.parametrize(("length", "small_graph"), [(12, 0), (2000, 10_000)])
+def test_separation_along_a_chain_from_a_chosen_person(spark, monkeypatch, length, small_graph):
+    monkeypatch.setattr(small_graphs, "MAX_EDGES", small_graph)
+    casts = {movie: [f"P{movie}", f"P{movie + 1}"] for movie in range(length)} | {-1: ["Apart"]}
     found = dict(degrees_of_separation(catalog_of(spark, casts), start="P3").collect())
-    assert found == {"Apart": None, **{f"P{number}": abs(number - 3) for number in range(13)}}
+    assert found == {"Apart": None, **{f"P{n}": abs(n - 3) for n in range(length + 1)}}
 
 
 def exact_influence(links: list) -> dict[str, float]:
