@@ -1,15 +1,17 @@
 -- uses: stored_credit_sets, movie_facts
-WITH RECURSIVE matches AS (
-    SELECT a.id, b.id AS other
-    FROM stored_credit_sets a JOIN stored_credit_sets b USING (identities)
-    UNION
-    SELECT a.movie_id, b.movie_id
-    FROM movie_facts a JOIN movie_facts b
-      ON a.released = b.released AND lower(trim(a.title, ' ')) = lower(trim(b.title, ' '))
-    WHERE trim(a.title, ' ') <> ''
-), reach(id, other) AS (
+WITH RECURSIVE traits AS (
+    SELECT id, json_array(identities)::VARCHAR AS trait FROM stored_credit_sets
+    UNION ALL
+    SELECT movie_id, json_array(released, lower(trim(title, ' ')))::VARCHAR
+    FROM movie_facts
+    WHERE released IS NOT NULL AND trim(title, ' ') <> ''
+), labels(id, label) USING KEY (id) AS (
     SELECT id, id FROM movies
-    UNION
-    SELECT r.id, m.other FROM reach r JOIN matches m ON m.id = r.other
+    UNION ALL
+    SELECT t.id, min(offer.label)
+    FROM (SELECT trait, min(label) AS label FROM labels JOIN traits USING (id) GROUP BY trait) offer
+    JOIN traits t USING (trait) JOIN recurring.labels known ON known.id = t.id
+    WHERE offer.label < known.label
+    GROUP BY t.id
 )
-SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY id
+SELECT id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cluster_size FROM labels

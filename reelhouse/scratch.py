@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -37,7 +38,16 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder that does not exist yet, under ``spark.checkpoint.dir``."""
-    return f"{_open_scope.get() or _shared_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_shared_root(spark)}/{label}-{uuid4().hex}"
+
+
+@cache
+def _session_folder(spark: SparkSession, root: str) -> str:
+    """A new folder for tables that returned DataFrames still read, removed when Spark exits."""
+    folder = SharedPath(spark, f"{root}/session-{uuid4().hex}")
+    folder.make_folder()
+    folder.remove_on_exit()
+    return str(folder)
 
 
 @contextmanager
@@ -59,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of the result."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = f"{_open_scope.get() or _session_folder(spark, _shared_root(spark))}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

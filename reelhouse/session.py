@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,11 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the next step needs another shuffle because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept rows however late they are, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and iterative jobs run the same stages again and again; keep their planning cheap.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
@@ -34,6 +30,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reelhouse").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            if before is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

@@ -33,6 +33,10 @@ class SharedPath:
         """Remove the path and all below it. Only for paths that the caller has just created."""
         self._fs.delete(self._path, True)
 
+    def remove_on_exit(self) -> None:
+        """Like ``remove``, but when the JVM ends."""
+        self._fs.deleteOnExit(self._path)
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """The child that matches a glob pattern and has the greatest name."""
         matches = self._fs.globStatus((self / pattern)._path)

@@ -1,12 +1,11 @@
 """What the streaming jobs share: starting, resuming, and publishing each batch exactly once.
 
 A row may arrive any time after its event, and a copy any time after the row, so no job here sets a
-watermark. State is therefore kept narrow, and is best kept in RocksDB (see ``reelhouse.session``).
+watermark. State is therefore kept narrow, and on a cluster it is kept on disk.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import named
 from reelhouse.scratch import is_local, scratch_scope
+from reelhouse.session import changed_settings
 from reelhouse.sources.store import StagedTable, TableFiles, TableStore, Version
 from reelhouse.sources.tables import FILES_PER_BATCH, stream_table
 
 MAX_CHANGE_FOLDERS = 16
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_batches(
@@ -30,24 +36,22 @@ def start_batches(
     """Hand over a batch at an interval like '30 minutes', or without one until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _no_idle_state_stores(rows.sparkSession):
+    with changed_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _no_idle_state_stores(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, have a starting stream copy no more shuffle partitions than cores.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to change for the moment in which a starting stream copies the session's settings.
 
-    Adaptive execution cannot merge a stream's partitions, and each one commits its own state files
-    in every batch. On a cluster the configured number stands.
+    On a cluster, state goes to RocksDB unless the session chose a store. On a single machine there
+    are no more partitions than cores: a stream's partitions are never merged, and each commits its
+    own state files in every batch.
     """
-    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    configured = spark.conf.get(setting)
-    with ExitStack() as restore:
-        if is_local(spark) and int(configured) > cores:
-            spark.conf.set(setting, cores)
-            restore.callback(spark.conf.set, setting, configured)
-        yield
+    if not is_local(spark):
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        return {name: STATE_ON_DISK[name] for name in unset}
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {name: str(cores)} if int(spark.conf.get(name)) > cores else {}
 
 
 @dataclass(frozen=True)

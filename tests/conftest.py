@@ -1,12 +1,11 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelhouse.session import build_session
+from reelhouse.session import build_session, changed_settings
 from reelhouse.sources.store import TableStore
 from tests.building import land
 from tests.odd_tables import odd_tables
@@ -54,31 +53,12 @@ def store(spark, tmp_path) -> TableStore:
 
 
 @pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]) -> Iterator[None]:
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_on_a_cluster(settings) -> Iterator[None]:
+def as_on_a_cluster(spark) -> Iterator[None]:
     """Plan as for large data: nothing is broadcast unasked, and partitions are not merged."""
-    with settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "12",
-        }
-    ):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "12",
+    }
+    with changed_settings(spark, settings):
         yield

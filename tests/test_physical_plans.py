@@ -5,13 +5,14 @@ import re
 import pytest
 
 from reelhouse import plans
+from reelhouse.session import changed_settings
 from reelhouse.sources.tables import Landing
 
 
 @pytest.fixture
-def explain(capsys, as_on_a_cluster, settings):
+def explain(spark, capsys, as_on_a_cluster):
     def plan_of(rows) -> str:
-        with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.explain()
         return capsys.readouterr().out
 

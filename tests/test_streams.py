@@ -56,6 +56,16 @@ def test_a_late_sighting_joins_two_spells_that_are_48_hours_from_it(tmp_path, st
     ]
 
 
+def test_on_a_cluster_state_is_kept_on_disk(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr(base, "is_local", lambda _: False)
+    job = FetchHealth(odd_dir, store)
+    query = job.start()
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert_matches_sql(job.result(), sql.definition("stream_fetch_health"), odd_dir)
+    assert [spark.conf.get(name, None) for name in base.STATE_ON_DISK] == [None, None]
+
+
 def test_each_refused_record_is_written_once(tmp_path, store):
     refused = numbered([{}, {}, {"id": 1, "release_date": "9" * 51}], "arrival_id")
     source = land(tmp_path / "source", movies=[])
