@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import members, named
 from reelhouse.operators.credits import decode_credits, once_each
-from reelhouse.operators.feed import SEQ, id_groups, numbered_in_feed_order, occurrences
+from reelhouse.operators.feed import id_groups, numbered_in_feed_order, occurrences
 from reelhouse.operators.responses import decode_bodies
-from reelhouse.schemas import PAGE_KEY, SIDES
+from reelhouse.schemas import OCCURRENCE_KEY, PAGE_KEY, SIDES
 from reelhouse.scratch import materialize
 
 
@@ -64,9 +64,9 @@ def credit_changes(responses: DataFrame) -> DataFrame:
     return (
         decode_credits(responses.where("id IS NOT NULL AND status = 200"))
         .where("cast_list IS NOT NULL AND crew_list IS NOT NULL")
-        .select("id", "run_id", *named(seq=SEQ, sets=f"struct({sets})"))
+        .select("id", *OCCURRENCE_KEY, *named(sets=f"struct({sets})"))
         .groupBy("id", "run_id")
-        .agg(*named(newer="min_by(sets, seq)"))
+        .agg(*named(newer="min_by(sets, struct(page, pos))"))
         .select("*", *named(older=f"lag(newer) {by_run}", previous_run_id=f"lag(run_id) {by_run}"))
         .where("previous_run_id IS NOT NULL")
         .select("id", "run_id", "previous_run_id", *named(**differences))
@@ -76,7 +76,7 @@ def credit_changes(responses: DataFrame) -> DataFrame:
 
 def key_profile(pages: DataFrame, credits: DataFrame) -> DataFrame:
     """Per run and kind of object: how often each key has a value, is null, or is absent."""
-    movies = decode_bodies(pages.dropDuplicates(list(PAGE_KEY)), "results").selectExpr(
+    movies = decode_bodies(pages.dropDuplicates(PAGE_KEY), "results").selectExpr(
         "run_id", "'movie' AS kind", "results_list AS objects"
     )
     people = decode_credits(once_each(credits)).selectExpr(

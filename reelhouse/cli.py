@@ -7,7 +7,6 @@ import signal
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from threading import Event
 
 from pyspark.sql import SparkSession
@@ -19,7 +18,7 @@ from reelhouse.session import build_session
 from reelhouse.sources import json_records
 from reelhouse.sources.archive import ResponseArchive
 from reelhouse.sources.jdbc import Database, DatabaseUnavailable
-from reelhouse.sources.remote import Service
+from reelhouse.sources.remote import PAGE_PAUSE_SECONDS, WORKERS, Service
 from reelhouse.sources.store import TableStore, UnreachableLocation
 from reelhouse.sources.tables import Catalog, Landing, read_table
 from reelhouse.streaming.refresh import REFRESH_INTERVAL, CatalogRefresher
@@ -54,15 +53,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _pull(spark: SparkSession, args: Namespace) -> None:
     """Fetch the feed and its credits, and land the raw answers."""
-    settings = FetchSettings(
-        locale=args.locale,
-        timeout_seconds=args.timeout,
-        workers=args.workers,
-        credential=os.environ.get(CREDENTIAL_VARIABLE, ""),
+    shared = {
+        "locale": args.locale,
+        "timeout_seconds": args.timeout,
+        "workers": args.workers,
+        "credential": os.environ.get(CREDENTIAL_VARIABLE, ""),
+    }
+    feed = Service.feed(HttpFetcher(args.page_url), pause_seconds=args.page_pause, **shared)
+    credits = Service.credits(
+        HttpFetcher(args.credits_url), requests_per_second=args.rate, **shared
     )
-    feed = Service(HttpFetcher(args.page_url), replace(settings, pause_seconds=args.page_pause))
-    paced = replace(settings, requests_per_second=args.rate)
-    credits = Service(HttpFetcher(args.credits_url), paced)
     print(pull.pull(Landing(spark, args.landing), feed, credits, args.first_page, args.last_page))
 
 
@@ -132,8 +132,7 @@ def _export_jdbc(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Add landed responses to a JSON-lines archive."""
-    landing = Landing(spark, args.landing, args.runs)
-    ResponseArchive(spark, args.output).add(landing.pages(), landing.credits())
+    ResponseArchive(spark, args.output).add(Landing(spark, args.landing, args.runs))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -231,6 +230,6 @@ def _add_pull_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--last-page", type=int, default=pull.LAST_PAGE)
     options.add_argument("--locale", default=FetchSettings.locale)
     options.add_argument("--timeout", type=float, default=FetchSettings.timeout_seconds)
-    options.add_argument("--page-pause", type=float, default=pull.PAGE_PAUSE_SECONDS)
+    options.add_argument("--page-pause", type=float, default=PAGE_PAUSE_SECONDS)
     options.add_argument("--rate", type=float, help="credits requests per second, over all workers")
-    options.add_argument("--workers", type=int, default=4, help="tasks that send requests")
+    options.add_argument("--workers", type=int, default=WORKERS, help="tasks that send requests")

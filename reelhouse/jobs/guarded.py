@@ -1,6 +1,7 @@
 """Publishing only those pulls that are fit to be served, so that an outage empties nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
@@ -16,6 +17,15 @@ _DECISION = "run_id bigint, decision string, served_run_id bigint, served_movies
 _CLOSED, _OPEN = "closed_decisions", "open_decisions"
 
 
+@dataclass(frozen=True)
+class _Candidate:
+    """The staged tables of one pull, and what was found in them."""
+
+    tables: dict[str, TableFiles]
+    movies: int = 0
+    broken_ids: int = 0
+
+
 def decisions(version: Version) -> DataFrame:
     """The decision on each pull, and the run and number of movies served after it."""
     return version.table(_CLOSED).unionByName(version.table(_OPEN))
@@ -30,57 +40,62 @@ def publish_fit_pulls(
     written tables break a primary or foreign key. Otherwise it is 'published'.
     """
     version = create_catalog(store).create_missing({_CLOSED: _DECISION, _OPEN: _DECISION})
-    undecided = [run for run in landing.list_runs() if not is_superseded(run.run_id, version)]
-    open_folders: tuple[str, ...] = ()
-    for runs in in_passes(undecided, RUNS_PER_PASS):
-        finished = [run.run_id for run in runs if run.finished]
-        snapshots, findings = None, {}
-        if finished:
-            with scratch_scope(store.spark):
-                snapshots = StagedSnapshots.write(landing.only(*finished), store, reserve_real_ids)
-            findings = {row.run_id: row for row in snapshots.census().collect()}
-        verdicts = _decide(runs, findings, version, allow_empty)
-        rows = small_table(store.spark, verdicts, _DECISION).selectExpr("*", "run_id AS run")
-        recorded = store.stage("decisions", rows, split_by="run")
-
-        for verdict in verdicts:
-            record = store.part(recorded, "run", verdict["run_id"])
-            since_last_switch = TableFiles(record.schema, open_folders + record.folders)
-            if verdict["decision"] == "published":
-                open_folders = ()
-                version = version.publish(
-                    replace={
-                        **snapshots.tables_of(verdict["run_id"]),
-                        _OPEN: TableFiles(record.schema),
-                    },
-                    append={_CLOSED: since_last_switch},
-                    notes={"run_id": verdict["run_id"]},
-                )
-            else:
-                open_folders = since_last_switch.folders
-                version = version.publish(replace={_OPEN: since_last_switch})
-    return version
+    runs = [run for run in landing.list_runs() if not is_superseded(run.run_id, version)]
+    if not runs:
+        return version
+    finished = [run.run_id for run in runs if run.finished]
+    candidates = _stage_candidates(landing, store, finished, reserve_real_ids)
+    return _carry_out(_decide(runs, candidates, version, allow_empty), candidates, version)
+
+
+def _stage_candidates(
+    landing: Landing, store: TableStore, run_ids: Sequence[int], reserve_real_ids: bool
+) -> dict[int, _Candidate]:
+    candidates = {}
+    for some_ids in in_passes(run_ids, RUNS_PER_PASS):
+        with scratch_scope(store.spark):
+            snapshots = StagedSnapshots.write(landing.only(*some_ids), store, reserve_real_ids)
+        found = {row.run_id: (row.total, row.broken_ids) for row in snapshots.census().collect()}
+        for run_id in some_ids:
+            candidates[run_id] = _Candidate(snapshots.tables_of(run_id), *found.get(run_id, ()))
+    return candidates
 
 
 def _decide(
-    runs: Sequence[Row], findings: Mapping[int, Row], version: Version, allow_empty: bool
+    runs: Sequence[Row], candidates: dict[int, _Candidate], version: Version, allow_empty: bool
 ) -> list[dict]:
-    has_movies = bool(version.tables["movies"].folders)
-    served = {
-        "served_run_id": served_run(version),
-        "served_movies": version.table("movies").count() if has_movies else 0,
-    }
+    served_id, served_movies = served_run(version), version.table("movies").count()
     verdicts = []
     for run in runs:
-        found = findings.get(run.run_id, Row(total=0, broken_ids=0))
-        if not run.finished:
+        candidate = candidates.get(run.run_id)
+        if candidate is None:
             decision = "unfinished"
-        elif found.broken_ids:
+        elif candidate.broken_ids:
             decision = "invalid"
-        elif not found.total and not allow_empty:
+        elif not candidate.movies and not allow_empty:
             decision = "empty"
         else:
-            decision = "published"
-            served = {"served_run_id": run.run_id, "served_movies": found.total}
+            decision, served_id, served_movies = "published", run.run_id, candidate.movies
+        served = {"served_run_id": served_id, "served_movies": served_movies}
         verdicts.append({"run_id": run.run_id, "decision": decision, **served})
     return verdicts
+
+
+def _carry_out(
+    verdicts: list[dict], candidates: dict[int, _Candidate], version: Version
+) -> Version:
+    """Publish one version per decision: its record and, for a pull that passed, its tables."""
+    store = version.store
+    rows = small_table(store.spark, verdicts, _DECISION)
+    records = store.stage("decisions", rows.selectExpr("*", "run_id AS run"), split_by="run")
+    still_open = no_decisions = TableFiles(rows.schema)
+    for verdict in verdicts:
+        run_id = verdict["run_id"]
+        still_open = still_open.followed_by(store.part(records, "run", run_id))
+        if verdict["decision"] == "published":
+            switched = {**candidates[run_id].tables, _OPEN: no_decisions}
+            version = version.publish(switched, {_CLOSED: still_open}, notes={"run_id": run_id})
+            still_open = no_decisions
+        else:
+            version = version.publish(replace={_OPEN: still_open})
+    return version

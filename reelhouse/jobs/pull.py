@@ -15,7 +15,6 @@ from reelhouse.sources.remote import RecordedService, Service, page_requests
 from reelhouse.sources.tables import Landing, table_path
 
 FIRST_PAGE, LAST_PAGE = 1, 5
-PAGE_PAUSE_SECONDS = 0.5
 
 
 def land_pages(landing: Landing, feed: Service, ranges: DataFrame) -> None:
@@ -54,7 +53,8 @@ def pull(
 
 def replay(recording: Landing, run_id: int, landing: Landing) -> None:
     """Pull a run again, with its recorded responses standing in for the remote services."""
-    pages, credits = recording.only(run_id).pages(), recording.only(run_id).credits()
+    pages = recording.only(run_id).table("page_responses")
+    credits = recording.only(run_id).table("credit_responses")
     last_page = pages.agg(*named(last_page="coalesce(max(page), 0)")).first().last_page
     services = RecordedService.of_pages(pages), RecordedService.of_credits(credits)
     pull(landing, *services, last_page=last_page, run_id=run_id)

@@ -1,4 +1,9 @@
-"""Filling in crew departments from the job and from the person's other credits."""
+"""Filling in crew departments from the job and from the person's other credits.
+
+A department's score is the number of training credits that the job has in it, multiplied up for
+each that the person has in it. So only the job's usual department and the person's own can win, and
+only those are scored. Confidence is the winner's share of all scores.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -12,98 +17,83 @@ TEST_ONE_IN = 5
 
 # How many times likelier a department becomes with each training credit that a person has in it.
 PERSON_WEIGHT = 20.0
-# The share that a job is assumed to give a department it was never seen in, in training credits.
+# The training credits that a job is assumed to have in a department where it was never seen.
 UNSEEN_CREDITS = 0.1
 
 
 def impute_departments(crew: DataFrame) -> ModelRun:
-    """Predict each credit's department, and report test accuracy beside that of the job alone.
+    """Predict each credit's department, and report test accuracy beside that of the job alone."""
+    credits = _labelled(crew)
+    training = credits.where("split = 'train'").withColumnRenamed("actual", "department")
+    job_counts = materialize(training.groupBy("job", "department").agg(*named(in_job="count(*)")))
 
-    A department's score is its share of the job's credits, raised by the person's credits in it.
-    So only the person's own departments and the job's usual one can win, and only those are scored.
-    """
+    by_case = Grouping.of(credits, "job", "person")
+    cases = credits.select("job", "person").distinct()
+    own = by_case.reusable(_own_departments(cases, training, job_counts))
+    scored = by_case.join(credits, own, "left").join(_usual_departments(credits, job_counts), "job")
+
+    own_wins = "own.score > in_usual"
+    choice = named(
+        predicted=f"IF({own_wins}, own.department, usual)",
+        confidence=f"IF({own_wins}, own.score, in_usual) / (job_total + nvl(own_extra, 0))",
+    )
+    predictions = materialize(scored.select("id", "split", "actual", "usual", *choice))
+    accuracy = named(
+        test_credits="count(*)",
+        accuracy="avg(double(predicted = actual))",
+        baseline_accuracy="avg(double(usual = actual))",
+    )
+    return ModelRun(predictions.drop("usual"), predictions.where("split = 'test'").agg(*accuracy))
+
+
+def _labelled(crew: DataFrame) -> DataFrame:
+    """The credits with their ``split``. The job is wrapped in a struct so that null joins too."""
     split = f"""CASE
         WHEN {is_blank("department")} THEN 'missing'
         WHEN pmod(id, {TEST_ONE_IN}) = 0 THEN 'test'
         ELSE 'train'
     END"""
-    # Structs join on equal fields even where those are null.
-    credits = crew.select(
+    return crew.select(
         "id",
         *named(
             split=split,
             actual=f"IF({is_filled('department')}, department, NULL)",
-            role="struct(job)",
+            job="struct(job AS title)",
             person=f"IF({is_filled('name')}, name, '')",
         ),
     )
-    training = credits.where("split = 'train'").withColumnRenamed("actual", "department")
-    by_role = materialize(training.groupBy("role", "department").agg(*named(in_role="count(*)")))
-    usual = _usual_departments(credits, by_role)
 
-    queries = credits.select("role", "person").distinct()
-    by_query = Grouping.of(credits, "role", "person")
-    personal = by_query.reusable(_best_own_departments(queries, training, by_role))
-    scored = by_query.join(credits, personal, "left").join(usual, "role")
-    own_wins = "own.score > in_usual"
-    predictions = materialize(
-        scored.select(
-            "id",
-            "split",
-            "actual",
-            "usual",
-            *named(
-                predicted=f"IF({own_wins}, own.department, usual)",
-                confidence=f"least(IF({own_wins}, own.score, in_usual)"
-                " / (role_credits + coalesce(own_extra, 0)), IF(usual IS NULL, NULL, 1))",
-            ),
-        )
-    )
-    accuracy = named(
-        test_credits="count(*)",
-        accuracy="avg(double(predicted = actual))",
-        baseline_accuracy="avg(double(usual = actual))",
-    )
-    return ModelRun(predictions.drop("usual"), predictions.where("split = 'test'").agg(*accuracy))
 
+def _usual_departments(credits: DataFrame, job_counts: DataFrame) -> DataFrame:
+    """For every job: its ``usual`` department, the credits ``in_usual``, and its ``job_total``.
 
-def _usual_departments(credits: DataFrame, by_role: DataFrame) -> DataFrame:
-    """For every job, its commonest department. A null or unseen job has the overall shares."""
-    commonest = "min_by(department, struct(-in_role, department))"
-    overall = (
-        by_role.groupBy("department")
-        .agg(*named(in_role="sum(in_role)"))
-        .selectExpr(
-            f"struct({commonest} AS usual, max(in_role) / sum(in_role) AS in_usual,"
-            " 1D AS role_credits)"
-        )
-    )
-    per_job = f"""struct(
-        {commonest} AS usual,
-        double(max(in_role)) AS in_usual,
-        double(sum(in_role)) AS role_credits
-    )"""
-    seen = by_role.where("role.job IS NOT NULL").groupBy("role").agg(*named(seen=per_job))
-    return materialize(
-        credits.select("role")
-        .distinct()
-        .join(seen, "role", "left")
-        .select("*", overall.scalar().alias("overall"))
-        .selectExpr("role", "inline(array(coalesce(seen, overall)))")
-    )
+    A null or unseen job counts as one credit that is shared out like those of all jobs.
+    """
+
+    def profile(unit: str) -> str:
+        return f"""struct(
+            min_by(department, struct(-in_job, department)) AS usual,
+            max(in_job) / {unit} AS in_usual,
+            sum(in_job) / {unit} AS job_total
+        )"""
+
+    pooled = job_counts.groupBy("department").agg(*named(in_job="sum(in_job)"))
+    overall = pooled.selectExpr(profile("sum(in_job)")).scalar().alias("overall")
+    seen = job_counts.where("job.title IS NOT NULL").groupBy("job").agg(*named(seen=profile("1")))
+    jobs = credits.select("job").distinct().join(seen, "job", "left").select("*", overall)
+    return materialize(jobs.selectExpr("job", "inline(array(coalesce(seen, overall)))"))
 
 
-def _best_own_departments(queries: DataFrame, training: DataFrame, by_role: DataFrame) -> DataFrame:
-    """Per job and person: their best department, and the score that all of theirs add."""
-    by_person = (
-        training.where("person <> ''").groupBy("person", "department").agg(*named(own="count(*)"))
+def _own_departments(cases: DataFrame, training: DataFrame, job_counts: DataFrame) -> DataFrame:
+    """Per job and person: their best ``own`` department, and the score that all of theirs add."""
+    person_counts = (
+        training.where("person <> ''").groupBy("person", "department").agg(*named(times="count(*)"))
     )
-    from_job = "coalesce(in_role, 0)"
-    score = f"greatest({from_job}, {UNSEEN_CREDITS}D) * (1 + {PERSON_WEIGHT}D * own)"
+    score = f"nvl(in_job, {UNSEEN_CREDITS}D) * (1 + {PERSON_WEIGHT}D * times)"
     return (
-        queries.join(by_person, "person")
-        .join(by_role.where("role.job IS NOT NULL"), ["role", "department"], "left")
+        cases.join(person_counts, "person")
+        .join(job_counts.where("job.title IS NOT NULL"), ["job", "department"], "left")
         .select("*", *named(score=score))
-        .groupBy("role", "person")
-        .agg(*named(own="max(struct(score, department))", own_extra=f"sum(score - {from_job})"))
+        .groupBy("job", "person")
+        .agg(*named(own="max(struct(score, department))", own_extra="sum(score - nvl(in_job, 0))"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import members, named
 from reelhouse.functions.json import list_size
-from reelhouse.operators.feed import SEQ
 from reelhouse.operators.responses import FAILURE_CAUSE, FAILURE_DETAILS, decode_bodies
 from reelhouse.schemas import OCCURRENCE_KEY, SIDES, Side
 
@@ -29,7 +28,7 @@ def decode_credits(responses: DataFrame) -> DataFrame:
 
 def once_each(responses: DataFrame) -> DataFrame:
     """Drop the copies of responses that landed more than once."""
-    return responses.dropDuplicates(list(OCCURRENCE_KEY))
+    return responses.dropDuplicates(OCCURRENCE_KEY)
 
 
 def describe_credits(responses: DataFrame) -> DataFrame:
@@ -49,19 +48,19 @@ def describe_credits(responses: DataFrame) -> DataFrame:
             f"{side.name}_set": members.identity_records(listed, side),
             f"{side.name}_rows": f"IF({spoiled}, 0, {list_size(listed)})",
             f"{side.name}_members": f"IF({spoiled}, NULL, {members.as_rows(listed, side)})",
-            f"{side.name}_refused": f"IF({spoiled}, {_list_json(side)}, NULL)",
+            f"{side.name}_refused": f"IF({spoiled}, get_json_object(body, '$.{side.name}'), NULL)",
         }
     return (
         decode_credits(responses)
         .select("*", *named(**flags))
-        .select(*OCCURRENCE_KEY, "id", "fetch_ok", *named(seq=SEQ, **failure, **facts))
+        .select(*OCCURRENCE_KEY, "id", "fetch_ok", *named(**failure, **facts))
     )
 
 
 def with_fetch_ok(occurrence_rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Add whether each occurrence has a usable answer. Bodies are checked but not decoded."""
     usable = decode_bodies(responses).where("fetch_ok").select(*OCCURRENCE_KEY, "fetch_ok")
-    answered = occurrence_rows.join(once_each(usable), list(OCCURRENCE_KEY), "left")
+    answered = occurrence_rows.join(once_each(usable), OCCURRENCE_KEY, "left")
     return answered.fillna(False, "fetch_ok")
 
 
@@ -79,7 +78,7 @@ def attach_credit_sizes(occurrence_rows: DataFrame, responses: DataFrame) -> Dat
     sizes = {f"{side.name}_size": f"coalesce({side.name}_size, 0)" for side in SIDES}
     return (
         occurrence_rows.where("id IS NOT NULL")
-        .join(credit_sizes(responses).drop("id"), list(OCCURRENCE_KEY), "left")
+        .join(credit_sizes(responses).drop("id"), OCCURRENCE_KEY, "left")
         .select(*OCCURRENCE_KEY, "id", *named(fetch_state=state, **sizes))
     )
 
@@ -115,7 +114,3 @@ def spoiled_lists(responses: DataFrame) -> DataFrame:
         .select(*OCCURRENCE_KEY, "side", *damage)
         .dropDuplicates([*OCCURRENCE_KEY, "side"])
     )
-
-
-def _list_json(side: Side) -> str:
-    return f"get_json_object(body, '$.{side.name}')"

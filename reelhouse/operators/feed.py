@@ -13,7 +13,7 @@ from reelhouse.operators.responses import decode_bodies
 from reelhouse.operators.skew import totals_before
 from reelhouse.schemas import OCCURRENCE_KEY, PAGE_KEY, RELEASE_DATE_LIMIT, TITLE_LIMIT
 
-SEQ = f"page * {2**32} + pos"
+MAX_ENTRIES_PER_PAGE = 2**22
 PAGES_PER_BLOCK = 128
 
 # What a movie gets for a key that its entry lacks. An explicit null stays null.
@@ -30,16 +30,17 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     """
     stated_id = to_integer("entry['id']")
     movie_id = f"IF(NOT {has_key('entry', 'id')}, 0, {stated_id})"
+    checked_pos = f"IF(pos < {MAX_ENTRIES_PER_PAGE}, pos, raise_error('Page too long to number'))"
     return (
         decode_bodies(pages, "results")
         .selectExpr(*pages.columns, "posexplode(results_list) AS (pos, entry)")
-        .select("*", *named(seq=SEQ, id=movie_id))
+        .select("*", *named(seq=f"page * {MAX_ENTRIES_PER_PAGE} + {checked_pos}", id=movie_id))
     )
 
 
 def feed_entries(pages: DataFrame) -> DataFrame:
     """Like ``explode_pages``, with pages that landed more than once counted once."""
-    return explode_pages(pages.dropDuplicates(list(PAGE_KEY)))
+    return explode_pages(pages.dropDuplicates(PAGE_KEY))
 
 
 def occurrences(pages: DataFrame) -> DataFrame:

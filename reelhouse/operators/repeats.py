@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.functions.json import to_integer
-from reelhouse.operators.credits import describe_credits
+from reelhouse.operators.credits import describe_credits, once_each
 from reelhouse.operators.feed import judged_entries
 from reelhouse.operators.skew import Grouping
 from reelhouse.schemas import OCCURRENCE_KEY, SIDES
 from reelhouse.scratch import materialize
 from reelhouse.session import run_together
 
-BY_SEQ = ["run_id", "seq"]
-
 _COMPARED = ("fetch_ok", "cast_digest", "crew_digest")
 
 
@@ -68,12 +66,12 @@ class ParsedPulls:
         """
         entries, by_id = _parse_entries(pages, entry_columns)
         counted = by_id.with_totals(entries.where("id IS NOT NULL"), times="count(*)")
-        wanted = credits.join(counted.where("times > 1"), list(OCCURRENCE_KEY), "left_semi")
+        wanted = credits.join(counted.where("times > 1"), OCCURRENCE_KEY, "left_semi")
         return cls(entries, by_id, _parse_answers(wanted, answer_columns))
 
     def answer_columns(self, *columns: str) -> DataFrame:
-        """Some columns of each answer, once. A join ``BY_SEQ`` reuses the shuffle of this step."""
-        return self.answers.select(*BY_SEQ, *columns).dropDuplicates(BY_SEQ)
+        """Some columns of each answer, once. A join to occurrences reuses this step's shuffle."""
+        return once_each(self.answers.select(*OCCURRENCE_KEY, *columns))
 
 
 def _parse_entries(pages: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Grouping]:
@@ -82,7 +80,7 @@ def _parse_entries(pages: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
 
 
 def _parse_answers(credits: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return materialize(describe_credits(credits).select(*BY_SEQ, *_COMPARED, *columns))
+    return materialize(describe_credits(credits).select(*OCCURRENCE_KEY, *_COMPARED, *columns))
 
 
 def classify(parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +90,8 @@ def classify(parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> DataFra
     a repeat's answer or that of its base is missing or failed. Those count as empty credits.
     """
     usable = parsed.entries.where("id IS NOT NULL")
-    answered = usable.join(parsed.answer_columns(*_COMPARED, *answer_columns), BY_SEQ, "left")
+    answers = parsed.answer_columns(*_COMPARED, *answer_columns)
+    answered = usable.join(answers, OCCURRENCE_KEY, "left")
     compared = parsed.by_id.with_totals(
         parsed.by_id.reusable(answered), base=f"min(struct(seq, {', '.join(_COMPARED)}))"
     )
@@ -130,10 +129,13 @@ def variant_differences(pages: DataFrame, credits: DataFrame) -> DataFrame:
     """The credit entries that each variant gained or lost against its base."""
     parsed = ParsedPulls.parse_repeats(pages, credits, answer_columns=["cast_set", "crew_set"])
     credit_sets = parsed.answer_columns("cast_set", "crew_set").select(
-        *BY_SEQ, *named(own="struct(cast_set, crew_set)")
+        *OCCURRENCE_KEY, *named(own="struct(cast_set, crew_set)")
+    )
+    involved = materialize(
+        classify(parsed)
+        .join(credit_sets, OCCURRENCE_KEY, "left")
+        .where("verdict = 'variant' OR verdict = 'base' AND own IS NOT NULL")
     )
-    involved = classify(parsed).where("verdict <> 'duplicate'").join(credit_sets, BY_SEQ, "left")
-    involved = materialize(involved.where("verdict = 'variant' OR own IS NOT NULL"))
     bases = involved.where("verdict = 'base'").selectExpr("run_id", "id", "own AS base")
 
     differences = ", ".join(

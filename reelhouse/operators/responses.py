@@ -36,7 +36,7 @@ def _failures(decoded: DataFrame, source: str, pos: str, cause: str) -> DataFram
         f"{cause} AS cause",
         "body",
     )
-    return described.where("cause IS NOT NULL").dropDuplicates(list(OCCURRENCE_KEY))
+    return described.where("cause IS NOT NULL").dropDuplicates(OCCURRENCE_KEY)
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ MOVIE_ATTRIBUTES = ("title", "release_date", "popularity", "vote_average", "vote
 MOVIE_COLUMNS = ("id", *MOVIE_ATTRIBUTES)
 CREDIT_VALUES = ("name", "cast_id", "character_name", "cast_order", "department", "job")
 
-PAGE_KEY = ("run_id", "page")
-OCCURRENCE_KEY = ("run_id", "page", "pos")
+PAGE_KEY = ["run_id", "page"]
+OCCURRENCE_KEY = ["run_id", "page", "pos"]
 
 
 @dataclass(frozen=True)

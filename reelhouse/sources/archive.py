@@ -8,6 +8,7 @@ from reelhouse.functions import named
 from reelhouse.schemas import SCHEMAS
 from reelhouse.scratch import materialize, scratch_scope
 from reelhouse.sources.store import TableStore, Version
+from reelhouse.sources.tables import Landing
 
 # Spark's default format would drop the microseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -20,8 +21,9 @@ class ResponseArchive:
     spark: SparkSession
     location: str
 
-    def add(self, pages: DataFrame, credits: DataFrame) -> None:
-        """Append every row, repeats included."""
+    def add(self, landing: Landing) -> None:
+        """Append every landed response, repeats included."""
+        pages, credits = landing.table("page_responses"), landing.table("credit_responses")
         responses = credits.selectExpr("'credits' AS source", "*").unionByName(
             pages.selectExpr("'page' AS source", "*"), allowMissingColumns=True
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,9 @@ from reelhouse.functions import named
 from reelhouse.schemas import ANSWER_COLUMNS, OCCURRENCE_KEY, PAGE_KEY
 from reelhouse.tasks.fetching import Answer, Fetcher, FetchSettings, ReplayFetcher, send_batches
 
+WORKERS = 4
+PAGE_PAUSE_SECONDS = 0.5
+
 _PAGES_PER_CHUNK = 10_000
 
 
@@ -22,6 +26,17 @@ class Service:
     fetcher: Fetcher
     settings: FetchSettings
 
+    @classmethod
+    def feed(cls, fetcher: Fetcher, **settings: Any) -> Service:
+        """A paged feed, by default asked by a few workers that each pause after every page."""
+        defaults = {"workers": WORKERS, "pause_seconds": PAGE_PAUSE_SECONDS}
+        return cls(fetcher, FetchSettings(**defaults | settings))
+
+    @classmethod
+    def credits(cls, fetcher: Fetcher, **settings: Any) -> Service:
+        """A credits service, by default asked by a few workers as fast as it answers."""
+        return cls(fetcher, FetchSettings(**{"workers": WORKERS} | settings))
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add an answer to each request. Every evaluation asks again, so land the result first."""
         columns = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)

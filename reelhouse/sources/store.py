@@ -44,6 +44,9 @@ class TableFiles:
     schema: StructType
     folders: tuple[str, ...] = ()
 
+    def followed_by(self, more: TableFiles) -> TableFiles:
+        return TableFiles(self.schema, self.folders + more.folders)
+
 
 @dataclass(frozen=True)
 class StagedTable(TableFiles):

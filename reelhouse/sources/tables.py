@@ -87,14 +87,21 @@ class Landing:
     def only(self, *run_ids: int) -> Landing:
         return Landing(self.spark, self.location, run_ids)
 
+    def table(self, name: str) -> DataFrame:
+        """The rows of the chosen runs exactly as they landed."""
+        rows = read_table(self.spark, self.location, name)
+        return rows if self.run_ids is None else rows.where(F.col("run_id").isin(*self.run_ids))
+
     def runs(self) -> DataFrame:
-        return self._chosen(read_table(self.spark, self.location, "pull_runs"))
+        return self.table("pull_runs")
 
     def pages(self) -> DataFrame:
-        return self._responses("page_responses", PAGE_KEY)
+        """The page responses, ready for parsing. There may still be copies among them."""
+        return self._ready_for_parsing("page_responses", PAGE_KEY)
 
     def credits(self) -> DataFrame:
-        return self._responses("credit_responses", OCCURRENCE_KEY)
+        """The credits responses, ready for parsing. There may still be copies among them."""
+        return self._ready_for_parsing("credit_responses", OCCURRENCE_KEY)
 
     def list_runs(self) -> list[Row]:
         """``run_id`` and ``finished`` of each pull, in order: one row however large a pull is."""
@@ -106,11 +113,9 @@ class Landing:
         latest = finished.orderBy(F.desc("run_id")).select("run_id").first()
         return None if latest is None else latest.run_id
 
-    def _chosen(self, rows: DataFrame) -> DataFrame:
-        return rows if self.run_ids is None else rows.where(F.col("run_id").isin(*self.run_ids))
-
-    def _responses(self, name: str, key: Sequence[str]) -> DataFrame:
+    def _ready_for_parsing(self, name: str, key: Sequence[str]) -> DataFrame:
         """JSON packs tightly and parses slowly, so a scan of too few splits is spread first."""
-        scan = self._chosen(read_table(self.spark, self.location, name))
-        cores = self.spark.sparkContext.defaultParallelism
-        return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+        scan, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        if 2 * scan.rdd.getNumPartitions() > cores:
+            return scan
+        return scan.repartition(cores, *key).dropDuplicates(list(key))

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import named
@@ -77,20 +78,32 @@ class KeyedTable:
         revision = named(revision=f"{version.number + 1}L")
         return version.store.stage(self.name, changes.select("*", *revision))
 
-    def read_with(self, version: Version, changes: StagedTable) -> DataFrame:
-        """The table as it will be once the staged changes are published."""
-        return self.read(version.preview(append={self.name: changes}))
+    def touched_groups(self, version: Version, changes: StagedTable, *group: str) -> DataFrame:
+        """All rows, after the staged changes, of each group in which those change anything.
+
+        The first group column should grow with time, so that the scan can skip older files.
+        """
+        changed = version.store.read(changes).drop("revision")
+        if not version.tables[self.name].folders:
+            return changed
+        recent = F.col(group[0]) >= changed.agg(F.min(group[0])).scalar()
+        rows = self._read_with(version, changes).where(recent)
+        return rows.join(changed.select(*group).distinct(), list(group), "left_semi")
 
     def files_with(self, version: Version, changes: StagedTable) -> TableFiles:
-        files = version.preview(append={self.name: changes}).tables[self.name]
+        """The table's folders once the staged changes are added, folded into one if too many."""
+        files = version.tables[self.name].followed_by(changes)
         if len(files.folders) <= MAX_CHANGE_FOLDERS:
             return files
-        return self.stage(version, self.read_with(version, changes))
+        return self.stage(version, self._read_with(version, changes))
 
     def updated(self, version: Version, changes: DataFrame) -> dict[str, TableFiles]:
         """Stage the changes and return what to publish."""
         return {self.name: self.files_with(version, self.stage(version, changes))}
 
+    def _read_with(self, version: Version, changes: StagedTable) -> DataFrame:
+        return self.read(version.preview(append={self.name: changes}))
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -153,4 +166,4 @@ class StreamJob(ABC):
 
 def appended(version: Version, name: str, rows: DataFrame) -> dict[str, TableFiles]:
     """Stage rows for the end of a table and return what to publish."""
-    return {name: version.preview(append={name: version.store.stage(name, rows)}).tables[name]}
+    return {name: version.tables[name].followed_by(version.store.stage(name, rows))}

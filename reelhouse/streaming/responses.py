@@ -79,7 +79,7 @@ class CreditMatcher(StreamJob):
             *OCCURRENCE_KEY, "fetch_ok", "fetched_at"
         )
         wait = "bigint(CAST(fetched_at - listed_at AS decimal(24, 6)) * 1000000) AS wait_micros"
-        matched = once_each(listed).join(once_each(answered), list(OCCURRENCE_KEY))
+        matched = once_each(listed).join(once_each(answered), OCCURRENCE_KEY)
         return matched.selectExpr(*OCCURRENCE_KEY, "id", "fetch_ok", wait)
 
     def apply(self, batch: DataFrame, version: Version) -> dict[str, TableFiles]:
@@ -115,18 +115,17 @@ class RepeatCounter(StreamJob):
 
     def changes(self) -> DataFrame:
         described = describe_credits(self.read_stream("credit_responses").where("id IS NOT NULL"))
-        digests = described.select(*OCCURRENCE_KEY, "id", "seq", "cast_digest", "crew_digest")
+        digests = described.select(*OCCURRENCE_KEY, "id", "cast_digest", "crew_digest")
         return (
             once_each(digests)
             .groupBy(*self.credit_sets.key)
-            .agg(*named(page="min(page)", pos="min_by(pos, seq)", responses="count(*)"))
+            .agg(*named(page="min(page)", pos="min_by(pos, (page, pos))", responses="count(*)"))
         )
 
     def apply(self, batch: DataFrame, version: Version) -> dict[str, TableFiles]:
         staged = self.credit_sets.stage(version, batch)
         recounted = (
-            self.credit_sets.read_with(version, staged)
-            .join(self.store.read(staged), list(self.counts.key), "left_semi")
+            self.credit_sets.touched_groups(version, staged, *self.counts.key)
             .groupBy(*self.counts.key)
             .agg(*named(base="min(struct(page, pos, responses))", total="sum(responses)"))
             .selectExpr(

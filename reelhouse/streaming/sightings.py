@@ -91,14 +91,9 @@ class TrendingMovies(StreamJob):
     def apply(self, batch: DataFrame, version: Version) -> dict[str, TableFiles]:
         """A late record can also lower a gain, so the windows it touches are ranked afresh."""
         staged = self.gains.stage(version, batch)
+        rising = self.gains.touched_groups(version, staged, "window_start").where("gain > 0")
+        reranked = top_per_group(rising, ["window_start"], "gain DESC, id", TRENDING_PLACES)
         touched = self.store.read(staged).select("window_start").distinct()
-        rising = self.gains.read_with(version, staged).where("gain > 0")
-        reranked = top_per_group(
-            rising.join(touched, "window_start", "left_semi"),
-            keys=["window_start"],
-            order="gain DESC, id",
-            k=TRENDING_PLACES,
-        )
         untouched = version.table(self.name).join(touched, "window_start", "left_anti")
         return {
             self.gains.name: self.gains.files_with(version, staged),

@@ -2,8 +2,9 @@
 
 import json
 
-from reelhouse.cli import main
+from reelhouse.cli import CREDENTIAL_VARIABLE, main
 from reelhouse.sources.store import TableStore
+from reelhouse.sources.tables import Landing
 from tests.building import at, credits_of, land, pull_rows
 
 
@@ -27,6 +28,15 @@ def test_follow_merge_extract_and_query(spark, tmp_path, capsys):
     assert (coverage.with_both, coverage.neither) == (1, 1)
 
 
+def test_a_pull_lands_the_errors_of_a_service_it_cannot_ask(spark, tmp_path, monkeypatch):
+    # The credential is made up for the test, and the scheme is one that nothing can open.
+    monkeypatch.setenv(CREDENTIAL_VARIABLE, "madeup")
+    urls = ["--page-url", "x{credential}://feed/{page}", "--credits-url", "x://credits/{id}"]
+    assert main(["pull", "--landing", str(tmp_path), "--page-pause", "0", *urls]) == 0
+    errors = [row.error for row in Landing(spark, str(tmp_path)).pages().collect()]
+    assert errors == ["URLError: <urlopen error unknown url type: x***>"] * 5
+
+
 def test_an_unreachable_output_gives_a_message_and_a_failing_exit_code(spark, capsys):
     assert main(["load", "--landing", "anywhere", "--catalog", "nowhere://x/y"]) == 1
     assert "Cannot write to nowhere://x/y" in capsys.readouterr().err

@@ -38,12 +38,12 @@ def test_an_archive_gives_back_its_responses_and_sets_torn_lines_aside(
     spark, odd_dir, tmp_path, store
 ):
     landing, archive = Landing(spark, odd_dir), ResponseArchive(spark, str(tmp_path / "archive"))
-    archive.add(landing.pages(), landing.credits())
+    archive.add(landing)
     # A record cut off on purpose.
     Path(archive.location, "source=page/run_id=2/torn.json").write_text('{"page":9,"status":2')
 
-    assert_same_rows(archive.pages().collect(), landing.pages().collect())
-    assert_same_rows(archive.credits().collect(), landing.credits().collect())
+    assert_same_rows(archive.pages().collect(), landing.table("page_responses").collect())
+    assert_same_rows(archive.credits().collect(), landing.table("credit_responses").collect())
     (torn,) = archive.audit(store).table("torn_lines").collect()
     assert (torn.source, torn.run_id, torn.text) == ("page", 2, '{"page":9,"status":2')
     assert torn.file.endswith("torn.json")

@@ -34,9 +34,10 @@ def test_a_pull_asks_once_for_each_page_and_occurrence_whatever_fails(spark, tmp
         note(f"credits {request['id']}")
         return Answer(401, f"bad key {settings.credential}")
 
-    settings = FetchSettings(locale="de-DE", workers=2, credential=SECRET)
+    options = {"locale": "de-DE", "credential": SECRET}
+    services = Service.feed(feed, **options), Service.credits(credits, **options)
     landing = Landing(spark, str(tmp_path / "landing"))
-    run_id = pull(landing, Service(feed, settings), Service(credits, settings), last_page=3)
+    run_id = pull(landing, *services, last_page=3)
 
     assert landing.latest_finished_run() == run_id
     assert sorted(map(tuple, landing.pages().select("page", "status", "error").collect())) == [

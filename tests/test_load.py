@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelhouse.operators.feed import occurrences
 from reelhouse.operators.load import Load
 from tests.building import credits_of, pull_rows, table
 
@@ -129,6 +130,13 @@ def test_a_real_movie_whose_id_was_taken_gives_its_credits_to_the_variant(loaded
     assert names == ["Cy Ames", "Ari Vale", "Bo Lind"]
 
 
+def test_feed_order_holds_for_page_numbers_beyond_32_bits(spark):
+    pull = pull_rows([(7, A), (8, A), (9, A)], page_size=1)
+    pages = [{**row, "page": 2**40 - row["page"]} for row in pull["page_responses"]]
+    listed = occurrences(table(spark, "page_responses", pages))
+    assert ids(listed.orderBy("seq").collect()) == [9, 8, 7]
+
+
 def test_reserving_real_ids_keeps_that_movie(spark, as_on_a_cluster):
     movies = load_all(spark, reserve_real_ids=True)["late_real_id"]["movies"]
     assert [(row.id, row.title) for row in movies] == [(7, ""), (1000007, "Real"), (1000008, "")]
