@@ -73,9 +73,11 @@ def judged_entries(pages: DataFrame) -> DataFrame:
         WHEN {bad_measure} THEN 'bad_measure'
     END"""
     element = "coalesce(get_json_object(body, concat('$.results[', pos, ']')), 'null')"
+    # As a generator, the conversions are not copied into filters on the refusal.
+    typed = ", ".join(f"{sql} AS {name}" for name, sql in attributes.items())
     return (
         feed_entries(pages)
-        .select("*", *named(**attributes))
+        .selectExpr("*", f"inline(array(struct({typed})))")
         .select("*", *named(refusal=refusal))
         .select(
             *OCCURRENCE_KEY,

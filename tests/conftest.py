@@ -18,12 +18,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms3g -Dderby.system.home={work}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={work}",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC and off the full hour, so that any reliance on the time zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(work / "checkpoints"),
             "spark.sql.warehouse.dir": str(work / "warehouse"),
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Fewer files and class loaders for each of the many tiny jobs.
             "spark.default.parallelism": "4",
