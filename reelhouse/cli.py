@@ -217,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command("unused", _unused, "location").add_argument("--keep-versions", type=int, default=2)
 
     query = command("query", _query, "input")
-    query.add_argument("name", choices=plans.by_name(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=plans.by_name(), metavar="NAME", help="listed below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in plans.by_name().items())
     query.add_argument("--output", metavar="LOCATION")
     return parser
 

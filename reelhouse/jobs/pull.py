@@ -17,17 +17,6 @@ from reelhouse.sources.tables import Landing, table_path
 FIRST_PAGE, LAST_PAGE = 1, 5
 
 
-def land_pages(landing: Landing, feed: Service, ranges: DataFrame) -> None:
-    """Request the pages of each ``run_id, first_page, last_page``. A failure stops no other."""
-    _land(landing, "page_responses", feed.fetch(page_requests(ranges)))
-
-
-def land_credits(landing: Landing, service: Service, pages: DataFrame) -> None:
-    """Request credits for each occurrence with a usable id, again for each repeat of an id."""
-    requests = occurrences(pages).where("id IS NOT NULL").select(*OCCURRENCE_KEY, "id")
-    _land(landing, "credit_responses", service.fetch(requests))
-
-
 def pull(
     landing: Landing,
     feed: Service,
@@ -41,13 +30,15 @@ def pull(
     The pull is announced in ``pull_runs`` last, so one that is cut short is never loaded.
     """
     run_id = time.time_ns() // 1_000_000 if run_id is None else run_id
+    this_pull = landing.only(run_id)
     run = landing.spark.range(1, numPartitions=1).select(
         *named(run_id=f"{run_id}L", started_at=utc_now())
     )
     page_range = named(first_page=f"{first_page}L", last_page=f"{last_page}L")
-    land_pages(landing, feed, run.select("run_id", *page_range))
-    land_credits(landing, credits, landing.only(run_id).pages())
-    _land(landing, "pull_runs", run.select("*", *named(finished_at=utc_now())))
+    land_pages(this_pull, feed, run.select("run_id", *page_range))
+    land_credits(this_pull, credits, this_pull.pages())
+    finished = run.select("*", *named(finished_at=utc_now()))
+    finished.write.mode("append").parquet(table_path(landing.location, "pull_runs"))
     return run_id
 
 
@@ -60,5 +51,25 @@ def replay(recording: Landing, run_id: int, landing: Landing) -> None:
     pull(landing, *services, last_page=last_page, run_id=run_id)
 
 
-def _land(landing: Landing, table: str, rows: DataFrame) -> None:
-    rows.write.mode("append").parquet(table_path(landing.location, table))
+def land_pages(landing: Landing, feed: Service, ranges: DataFrame) -> None:
+    """Request the pages of each ``run_id, first_page, last_page``. A failure stops no other."""
+    _land(landing, "page_responses", feed.fetch(page_requests(ranges)))
+
+
+def land_credits(landing: Landing, service: Service, pages: DataFrame) -> None:
+    """Request credits for each occurrence with a usable id, again for each repeat of an id."""
+    requests = occurrences(pages).where("id IS NOT NULL").select(*OCCURRENCE_KEY, "id")
+    _land(landing, "credit_responses", service.fetch(requests))
+
+
+def _land(landing: Landing, table: str, answers: DataFrame) -> None:
+    """Write a new table, or for a single run a new partition of it, which loads can prune to.
+
+    Neither may exist yet, so that no request ever has two different answers. The files keep their
+    ``run_id`` column for the streams, which cannot know of partitions that appear after they start.
+    """
+    path = table_path(landing.location, table)
+    if landing.run_ids is not None:
+        (run_id,) = landing.run_ids
+        path = f"{path}/run_id={run_id}"
+    answers.write.parquet(path)

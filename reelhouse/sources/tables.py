@@ -39,8 +39,8 @@ def stream_table(
     """Read a table as a stream of the files that land in it."""
     # The file source takes a plain path to be a folder; a pattern also matches a single file.
     pattern = table_path(location, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

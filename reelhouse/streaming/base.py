@@ -156,7 +156,10 @@ class StreamJob(ABC):
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         version, note = self.store.current(), f"{self.name}_batch"
-        if batch_id <= version.notes.get(note, -1):
+        published = version.notes.get(note, -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint of {self.name} is older than its tables")
+        if batch_id == published:
             # Published just before a stop. Spark still needs the batch run, to rebuild its state.
             batch.write.format("noop").mode("append").save()
             return

@@ -11,13 +11,14 @@ import pytest
 from reelhouse.jobs.pull import pull
 from reelhouse.sources.remote import Service
 from reelhouse.sources.tables import Landing
+from reelhouse.streaming.responses import CreditMatcher, FetchHealth
 from reelhouse.tasks import fetching
 from reelhouse.tasks.fetching import Answer, FetchSettings, HttpFetcher
 
 SECRET = "not/a real key"
 
 
-def test_a_pull_asks_once_for_each_page_and_occurrence_whatever_fails(spark, tmp_path):
+def test_a_pull_asks_once_for_each_page_and_occurrence_whatever_fails(spark, tmp_path, store):
     log = tmp_path / "requests.log"
 
     def note(line: str) -> None:
@@ -46,6 +47,10 @@ def test_a_pull_asks_once_for_each_page_and_occurrence_whatever_fails(spark, tmp
         (3, 200, None),
     ]
     assert [row.body for row in landing.credits().collect()] == ["bad key ***"] * 2
+    health = FetchHealth(landing.location, store).catch_up()
+    assert dict(health.groupBy("source").sum("requests").collect()) == {"page": 3, "credits": 2}
+    matched = CreditMatcher(landing.location, store).catch_up()
+    assert [row.run_id for row in matched.collect()] == [run_id] * 2
     expected = ["credits 7"] * 2 + [f"page {page} de-DE" for page in (1, 2, 3)]
     assert sorted(log.read_text().splitlines()) == expected
 

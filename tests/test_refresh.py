@@ -1,5 +1,7 @@
 """The jobs that load whole pulls: what they record, and how they get over failures."""
 
+from threading import Event
+
 import pytest
 
 from reelhouse.jobs import guarded, refresh, snapshots
@@ -125,3 +127,25 @@ def test_the_stream_outlives_a_failed_load_and_tries_it_again(landing, store, mo
 
     CatalogRefresher(landing, store).catch_up()
     assert movie_ids(store.current().table("movies")) == [5]
+
+
+def test_a_load_that_is_stopped_halfway_is_finished_by_the_next_start(landing, store, monkeypatch):
+    loading = Event()
+
+    def wait_for_the_stop(landing, store, run_id, reserve_real_ids, stop):
+        loading.set()
+        stop.wait(60)
+        refresh.refresh_catalog(landing, store, run_id, reserve_real_ids, stop)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh_stream, "refresh_catalog", wait_for_the_stop)
+        refresher = CatalogRefresher(landing, store)
+        refresher.start()
+        assert loading.wait(60)
+        refresher.stop()
+    assert refresh.served_run(store.current()) is None
+
+    CatalogRefresher(landing, store).catch_up()
+    assert movie_ids(store.current().table("movies")) == [1, 2]
+    assert store.current().table("load_log").count() == 1
+    assert "load_failures" not in store.current().tables
