@@ -1,11 +1,12 @@
 """Publishing tables, and the scratch folders that jobs work in."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from reelhouse.scratch import materialize, scratch_scope
+from reelhouse.scratch import materialize, new_folder, scratch_scope
 from reelhouse.sources.store import TableStore, UnreachableLocation
 
 
@@ -72,3 +73,12 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
         inside = file_of(materialize(spark.range(1)))
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        new_folder(cluster, "output")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs://shared/work/"
+    assert new_folder(cluster, "output").startswith("hdfs://shared/work/output-")
