@@ -2,20 +2,19 @@
 
 In each pass every node joins whichever of itself and its neighbours has the lowest hash. That
 removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes a
-logarithmic number of passes, each on a smaller graph. A remainder that is counted to be small is
-finished in one task.
+logarithmic number of passes, each on a smaller graph.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from reelhouse.analytics.views import pooled_links
 from reelhouse.functions import named
-from reelhouse.operators.skew import with_group_totals
+from reelhouse.operators.skew import with_group_totals, with_salted_totals
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
-from reelhouse.tasks import small_graphs
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,30 +24,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b"))
     levels = []
-    for seed in count():
-        levels.append(materialize(_leaders(edges, seed)))
+    for priority in _priorities():
+        levels.append(materialize(_leaders(edges, priority)))
         edges, size = materialize_measured(_contract(edges, levels[-1]), edges="count(*)")
-        if size["edges"] <= small_graphs.MAX_EDGES:
+        if not size["edges"]:
             break
-    if size["edges"]:
-        finish = small_graphs.label_components
-        levels.append(edges.groupBy().applyInPandas(finish, "node bigint, leader bigint"))
 
     labels = levels.pop()
     for lower in reversed(levels):
         labels = lower.join(labels.toDF("leader", "top"), "leader", "left").selectExpr(
             "node", "coalesce(top, leader) AS leader"
         )
-    components = with_group_totals(labels, "leader", component="min(node)", nodes="count(*)")
-    return components.drop("leader")
+    labels = materialize(labels) if levels else labels
+    totals = {"component": "min(node)", "nodes": "count(*)"}
+    return with_salted_totals(labels, "leader", "node", **totals).drop("leader")
+
+
+def _priorities() -> Iterator[str]:
+    """The order in which nodes become leaders, pass by pass, as a template for an expression.
+
+    Callers link the members of a group to its lowest id, so the first pass goes by id. After that
+    each hash is kept for two passes, which is what a star needs to shrink to one node.
+    """
+    yield "{}"
+    for seed in count():
+        yield from [f"xxhash64({seed}, {{}})"] * 2
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _leaders(edges: DataFrame, priority: str) -> DataFrame:
+    first_end = f"IF({priority.format('a')} < {priority.format('b')}, a, b)"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS choice")
+        edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS choice")
         .groupBy("node")
-        .agg(*named(leader=f"min_by(choice, xxhash64({seed}, choice))"))
+        .agg(*named(leader=f"min_by(choice, {priority.format('choice')})"))
     )
 
 

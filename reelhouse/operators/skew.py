@@ -18,6 +18,7 @@ MAX_HOT_KEYS = 5_000
 PROBED_FRACTION = 0.01
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 8_192
+FIXED_SALTS = 1_024
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -125,6 +126,18 @@ def with_group_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame
     return Grouping.of(stored, key).with_totals(stored, **aggregates)
 
 
+def with_salted_totals(rows: DataFrame, key: str, spread_by: str, **aggregates: str) -> DataFrame:
+    """Add aggregates over all rows with the same key, without knowing which keys are hot.
+
+    Totals are aggregated partially, and a key's total is copied only to the salts at which the key
+    occurs, so rare keys cost nothing extra. ``rows`` is read twice, and keys must not be null.
+    """
+    salted = rows.select("*", *named(_salt=f"pmod(xxhash64({spread_by}), {FIXED_SALTS})"))
+    totals = salted.groupBy(key).agg(*named(_salt="collect_set(_salt)", **aggregates))
+    copies = totals.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def in_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``block``, which numbers stretches of about equal size along the given order.
 
