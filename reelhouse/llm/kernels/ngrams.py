@@ -1,7 +1,8 @@
-"""Hashed character n-grams, and a linear classifier over which of them a text has."""
+"""Hashed character n-grams, and a linear classifier over how often a text has them."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,26 +13,34 @@ import pyarrow.compute as pc
 from reelhouse.llm.kernels.arrays import GOLDEN, fingerprints
 from reelhouse.llm.kernels.descent import adam
 
-SHORTEST, LONGEST = 3, 5
+LONGEST = 8
 HASH_BITS = 22
+# Densities are counts per this many bytes, in a text that is taken to be that much longer.
+DENSITY_BYTES = 2_000
 
 _CHARACTERS_AT_ONCE = 1 << 16
-_FAMILY_BYTES = 32
+_FAMILY_BYTES = 16
+_STEPS, _BATCH_EXAMPLES = 500, 256
 # ASCII white space and punctuation all read as a space, so that n-grams know where words end.
 _ASCII = np.array([code if chr(code).isalnum() else ord(" ") for code in range(128)], np.uint32)
 
 
 def ngram_hashes(text: str) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of a lower-case text, in arrays of a bounded size."""
+    """Hash the n-grams of three to ``LONGEST`` characters of each word and the spaces around it.
+
+    A long text gives several arrays of a bounded size.
+    """
     text = f" {text} "
     for start in range(0, len(text), _CHARACTERS_AT_ONCE):
         stretch = text[start : start + _CHARACTERS_AT_ONCE + LONGEST - 1]
         codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
         codes = np.where(codes < 128, _ASCII.take(codes, mode="clip"), codes).astype(np.uint64)
-        hashes, found = codes * GOLDEN, []
-        for length in range(2, LONGEST + 1):
+        hashes, found = (codes[:-1] * GOLDEN ^ codes[1:]) * GOLDEN, []
+        in_word, wanted = codes != ord(" "), np.arange(len(hashes)) < _CHARACTERS_AT_ONCE
+        for length in range(3, LONGEST + 1):
             hashes = (hashes[:-1] ^ codes[length - 1 :]) * GOLDEN
-            found += [hashes] * (length >= SHORTEST)
+            wanted = wanted[:-1] & in_word[length - 2 : -1]
+            found.append(hashes.compress(wanted))
         yield (np.concatenate(found) >> (64 - HASH_BITS)).view(np.int64)
 
 
@@ -71,49 +80,64 @@ class Features:
 
     ngrams: np.ndarray
 
-    def bitmaps(self, texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(has).tobytes() for has in self._presence(texts)], pa.binary())
+    def packed_counts(self, texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(counts, 1) for counts in self._counts(texts)], pa.binary())
 
-    def probabilities(self, texts: pa.Array, weights: np.ndarray, bias: float) -> pa.Array:
-        margins = [weights[has].sum() + bias for has in self._presence(texts)]
-        return pa.array(_logistic(np.array(margins, np.float64)))
+    def unpacked_counts(self, packed: pa.ChunkedArray) -> np.ndarray:
+        rows = np.zeros((len(packed), len(self.ngrams)), np.uint8)
+        for row, counts in zip(rows, packed.to_pylist()):
+            row[:] = np.frombuffer(zlib.decompress(counts), np.uint8)
+        return rows
 
-    def _presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def probabilities(self, texts: pa.Array, weights: np.ndarray, bias: float) -> pa.Array:
+        sizes, margins = pc.binary_length(texts).fill_null(0).to_pylist(), []
+        for size, counts in zip(sizes, self._counts(texts)):
+            present = np.flatnonzero(counts != 0)
+            margins.append(bias + (weights[:, present] * _values(counts[present], size)).sum())
+        return pa.array(_logistic(np.array(margins)))
+
+    def _counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """How often each text has each n-gram. A byte holds that, as more says nothing new."""
         unused = len(self.ngrams)
         columns = np.full(1 << HASH_BITS, unused, np.min_scalar_type(unused))
         columns[self.ngrams] = np.arange(unused)
         for text in _lower_case(texts):
-            has = np.zeros(unused + 1, bool)
-            for hashes in ngram_hashes(text):
-                has[columns.take(hashes)] = True
-            yield has[:unused]
+            found = (columns.take(hashes) for hashes in ngram_hashes(text))
+            counts = sum(np.bincount(each[each != unused], minlength=unused) for each in found)
+            yield np.minimum(counts, 255).astype(np.uint8)
+
+
+def _values(counts: np.ndarray, sizes: np.ndarray | float) -> np.ndarray:
+    """Two features per n-gram, since some tell by occurring at all and others by being dense."""
+    return np.log1p([counts * 1.0, counts * (DENSITY_BYTES / (DENSITY_BYTES + sizes))])
 
 
 def fit_logistic(
-    bitmaps: np.ndarray, labels: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 400
+    counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Fit a logistic regression to features that are an n-gram's ratio where a text has it, else 0.
+    """Fit a logistic regression to the features of each n-gram, multiplied by its ratio.
 
-    Returns what each n-gram adds to the log-odds, and the bias. Coefficients are drawn towards their
-    mean, so that with few examples the fit stays near naive Bayes, in which all are equal.
+    Returns what each feature adds to the log-odds, and the bias. Coefficients are drawn towards
+    their mean, so that with few examples the fit stays near naive Bayes, in which all are equal.
     """
     random = np.random.default_rng(0)
-    ratios = ratios.astype(np.float32)
-    own, mean = np.zeros_like(ratios), np.zeros(1, np.float32)
+    own, mean = np.zeros((2, len(ratios))), np.zeros((2, 1))
     bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
     # The coefficients of the many n-grams of one word add up, so they move in smaller steps.
-    step = np.float32(0.05)
+    step = 0.1
 
     def gradients() -> list[np.ndarray]:
-        rows = random.permutation(len(labels))[:512]
-        has = np.unpackbits(bitmaps[rows], axis=1, count=len(ratios)).astype(np.float32)
-        margins = has @ (step * (own + mean) * ratios) + bias
-        errors = ((_logistic(margins) - labels[rows]) / len(rows)).astype(np.float32)
-        slope, pull = step * ratios * (errors @ has), step * step * penalty / len(labels)
-        return [slope + pull * own, slope.sum() + pull * mean, errors.sum()]
-
-    adam([own, mean, bias], gradients, steps if len(ratios) else 0, rate=0.1)
-    return (step * (own + mean) * ratios).astype(np.float64), float(bias[0])
+        batch = random.permutation(len(labels))[:_BATCH_EXAMPLES]
+        row, column = np.divmod(np.flatnonzero(counts[batch] != 0), len(ratios))
+        values = step * ratios[column] * _values(counts[batch[row], column], sizes[batch[row]])
+        margins = np.bincount(row, (values * (own + mean)[:, column]).sum(axis=0), len(batch))
+        errors = (_logistic(margins + bias) - labels[batch]) / len(batch)
+        slope = np.array([np.bincount(column, each * errors[row], len(ratios)) for each in values])
+        pull = step * step * penalty / len(labels)
+        return [slope + pull * own, slope.sum(axis=1, keepdims=True) + pull * mean, errors.sum()]
+
+    adam([own, mean, bias], gradients, _STEPS if len(ratios) else 0, rate=0.1)
+    return step * (own + mean) * ratios, float(bias[0])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

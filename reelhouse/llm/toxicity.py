@@ -2,7 +2,7 @@
 
 The method is that of Wang and Manning (2012). Spark counts the n-grams of either class, which gives
 each n-gram its log-count ratio, and keeps the ones that tell the classes apart. The examples then
-shrink to bitmaps of a fixed size, on which the regression is fitted. Scoring is a plain scan.
+shrink to one count for each of these, on which the regression is fitted. Scoring is a plain scan.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions import named
 from reelhouse.llm.frames import look_up, stored, stored_measured, uniform
 from reelhouse.llm.kernels import ngrams
-from reelhouse.llm.kernels.arrays import flat_bytes
 
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
@@ -48,15 +47,15 @@ class ToxicityModel:
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_examples: int = 30_000,
+    max_examples: int = 20_000,
     max_features: int = 4_096,
-    penalty: float = 30.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``max_examples`` labelled documents are used, each with its whole text. They are chosen
     by hash, half from either class where there are enough, and the bias is corrected for that. The
-    fit holds ``max_examples`` times ``max_features`` bits. ``penalty`` is the weight of the L2 term.
+    fit holds ``max_examples`` times ``max_features`` bytes. ``penalty`` is the weight of the L2 term.
 
     Labels other than 0 and 1, and rows without an id, are ignored. A document with both labels is
     toxic. Repeated rows and near copies count once, and a null text is empty. Without examples every
@@ -69,16 +68,16 @@ def train_toxicity(
     features = ngrams.Features(chosen["ngram"].to_numpy())
 
     @F.arrow_udf("binary")
-    def bitmap(texts: pa.Array) -> pa.Array:
-        return features.bitmaps(texts)
+    def packed_counts(texts: pa.Array) -> pa.Array:
+        return features.packed_counts(texts)
 
-    rows = examples.select("family", "label", bitmap("text").alias("bitmap")).toArrow()
-    rows = rows.sort_by([("family", "ascending"), ("label", "ascending")])
-    width = -(-len(chosen) // 8)
-    bitmaps = flat_bytes(rows["bitmap"].combine_chunks())[0][: len(rows) * width]
+    described = examples.withColumn("counts", packed_counts("text"))
+    rows = described.selectExpr("family", "label", "counts", "nvl(octet_length(text), 0) AS size")
+    table = rows.toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
     weights, bias = ngrams.fit_logistic(
-        bitmaps.reshape(len(rows), width),
-        rows["label"].to_numpy(),
+        features.unpacked_counts(table["counts"]),
+        table["size"].to_numpy(),
+        table["label"].to_numpy(),
         chosen["ratio"].to_numpy(),
         penalty,
     )
