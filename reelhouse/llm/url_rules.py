@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ).withColumn("address", F.concat("host", "path"))
     tokens = rows.select("page", "address", _each_token(F.col("address"), _TOKEN))
     winners = (
-        look_up(tokens, _index(rules, tokens), "token")
+        look_up(tokens, rule_index(rules, tokens), "token")
         .where("regexp_like(address, regex)")
         .groupBy("page", "address")
         .agg(*named(best="max(struct(length(rule), verdict = 'block', rule, verdict))"))
@@ -59,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
 
 
-def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
+def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule with its ``regex`` and the one of its tokens that the fewest URLs have."""
     host = _lower_case(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", "(?s)/.*", 0)
@@ -72,7 +72,7 @@ def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return (
         choices.join(in_use.groupBy("token").agg(*named(urls="count(*)")), "token", "left")
         .groupBy("rule", "verdict", "regex")
-        .agg(*named(token="min_by(token, struct(nvl(urls, 0), -length(token), token))"))
+        .agg(*named(token="min_by(token, struct(token = '', nvl(urls, 0), token))"))
     )
 
 
