@@ -1,27 +1,40 @@
 """Circles of people and movies, found by raising bipartite modularity (Barber, 2007).
 
 With the communities of one side fixed, each node of the other side can pick its best community
-independently, so whole sides can move at once. That alone stalls at small
-groups, so between such sweeps, communities that gain by it are merged. Labels are movie ids and
-ties are broken by label, so the same input always gives the same grouping.
+independently, so whole sides can move at once. That alone stalls at small groups, so between such
+sweeps, communities that gain by it are merged, for as long as the measured modularity keeps rising.
+Labels are movie ids and ties are broken by label, so the same input always gives the same grouping.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.graph.network import Network
 from reelhouse.operators.skew import Grouping
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
 
-def collaboration_communities(catalog: Catalog, merges: int = 1) -> DataFrame:
-    """The ``community`` of each person and movie. More ``merges`` give fewer and larger ones."""
+class _Partition(NamedTuple):
+    """Each node's ``degree`` and ``community``, and the modularity that these communities have."""
+
+    people: DataFrame
+    movies: DataFrame
+    modularity: float
+
+
+def collaboration_communities(catalog: Catalog, min_gain: float = 0.005) -> DataFrame:
+    """The ``community`` of each person and movie, once a step adds less than ``min_gain``."""
     network = Network.of(catalog)
     core = network.core
-    people, movies = _sweep(core, _seeds(core))
-    for _ in range(merges):
-        people, movies = _sweep(core, _merged(core, people, movies))
+    best, gain = _sweep(core, _seeds(core)), 1.0
+    while gain > min_gain:
+        attempt = _sweep(core, _merged(core, best.people, best.movies))
+        gain = attempt.modularity - best.modularity
+        best = attempt if gain >= 0 else best
+    people, movies, _ = best
 
     # A movie outside the core is a community of its own, and a person outside it follows theirs.
     all_movies = materialize(
@@ -45,13 +58,19 @@ def _seeds(network: Network) -> DataFrame:
     return materialize(network.links.groupBy("movie").agg(*seed))
 
 
-def _sweep(network: Network, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move all people, then all movies. Each node is a row with ``degree`` and ``community``."""
+def _sweep(network: Network, movies: DataFrame) -> _Partition:
+    """Move all people, then all movies."""
     offers = network.send(_weighted(movies), "movie").withColumnRenamed("person_degree", "degree")
-    people = materialize(_best_communities(offers, "person", network.link_count))
+    people = materialize(_best_communities(offers, "person", network.link_count).drop("surplus"))
     offers = network.send(_weighted(people), "person")
     offers = network.attach(offers, movies.drop("community"), "movie")
-    return people, materialize(_best_communities(offers, "movie", network.link_count))
+    # Decimals add up to the same in any order, so partitioning cannot change when the search stops.
+    movies, total = materialize_measured(
+        _best_communities(offers, "movie", network.link_count),
+        surplus="nvl(sum(CAST(surplus AS decimal(28, 6))), 0)",
+    )
+    modularity = float(total["surplus"]) / max(network.link_count, 1)
+    return _Partition(people, movies.drop("surplus"), modularity)
 
 
 def _weighted(nodes: DataFrame) -> DataFrame:
@@ -66,7 +85,8 @@ def _best_communities(offers: DataFrame, node: str, link_count: int) -> DataFram
         offers.groupBy(node, "degree", "community", "weight")
         .agg(*named(links="count(*)"))
         .groupBy(node, "degree")
-        .agg(*named(community=f"max_by(community, struct({surplus}, community))"))
+        .agg(*named(best=f"max(struct({surplus} AS surplus, community))"))
+        .select(node, "degree", "best.*")
     )
 
 

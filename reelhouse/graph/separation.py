@@ -1,18 +1,16 @@
-"""Breadth-first search from one person."""
-
-from itertools import count
+"""How many shared movies lie between people."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.views import IS_DIRECTOR, person_movie_links
+from reelhouse.functions import named
+from reelhouse.graph.distances import shortest_distances
 from reelhouse.graph.network import Network
-from reelhouse.scratch import materialize_measured
 from reelhouse.sources.tables import Catalog
-from reelhouse.tasks import small_graphs
 
-# Nearly everyone lies within this many rings. What comes after is a thin tail of any length.
-INNER_RINGS = 4
+_MOVIE = "struct(true AS is_movie, movie AS id)"
+_PERSON = "struct(false AS is_movie, person AS id)"
 
 
 def busiest_director(catalog: Catalog) -> str | None:
@@ -26,43 +24,14 @@ def degrees_of_separation(catalog: Catalog, start: str | None) -> DataFrame:
     """For each person, the fewest shared movies that lead to them from ``start``, or null."""
     network = Network.of(catalog)
     is_start = F.col("name") == F.lit(start)
-    movies = network.links.groupBy("movie").agg(
-        F.count("*").alias("links"), F.min(F.when(is_start, 1)).alias("ring")
+    distances = shortest_distances(
+        network.core.links.select(*named(a=_MOVIE, b=_PERSON)),
+        network.links.where(is_start).select(*named(node=_MOVIE)),
+    )
+    rings = distances.where("node.is_movie").selectExpr(
+        "node.id AS movie", "int(distance DIV 2 + 1) AS ring"
     )
+    reached = network.send(rings, "movie").select("name", "ring")
+    everyone = network.links.where("movie = first_movie").selectExpr("name", "NULL")
     degrees = F.when(is_start, 0).otherwise(F.min("ring"))
-    reached = network.send(_with_all_rings(network.core, movies).drop("links"), "movie")
-    return reached.groupBy("name").agg(degrees.alias("degrees"))
-
-
-def _with_all_rings(core: Network, movies: DataFrame) -> DataFrame:
-    """From the movies in ``ring`` 1, number the rings of all movies that can be reached.
-
-    Each pass finds the next ring. A tail that is counted to be small is finished in one task,
-    rather than at a pass per ring.
-    """
-    for ring in count(1):
-        movies, links = materialize_measured(
-            movies,
-            frontier=f"sum(IF(ring = {ring}, links, 0))",
-            unreached="sum(IF(ring IS NULL, links, 0))",
-        )
-        if not links["frontier"] or not links["unreached"]:
-            return movies
-        if ring >= INNER_RINGS and sum(links.values()) <= small_graphs.MAX_EDGES:
-            return _with_found(movies, _tail(core, movies, ring))
-        frontier = movies.where(f"ring = {ring}").select("movie")
-        people = core.gather(frontier, "movie", at_most=links["frontier"]).select("person")
-        neighbours = core.gather(people, "person", at_most=links["frontier"], found=f"{ring + 1}")
-        movies = _with_found(movies, neighbours)
-
-
-def _with_found(movies: DataFrame, found: DataFrame) -> DataFrame:
-    joined = movies.join(found, "movie", "left")
-    return joined.selectExpr("movie", "links", "coalesce(ring, found) AS ring")
-
-
-def _tail(core: Network, movies: DataFrame, frontier: int) -> DataFrame:
-    remaining = movies.fillna(0, "ring").where(f"ring IN (0, {frontier})")
-    links = core.send(remaining, "movie", at_most=small_graphs.MAX_EDGES)
-    as_one_group = links.select("person", "movie", "ring").groupBy()
-    return as_one_group.applyInPandas(small_graphs.outer_rings, "movie bigint, found int")
+    return reached.union(everyone).groupBy("name").agg(degrees.alias("degrees"))

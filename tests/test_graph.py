@@ -1,24 +1,24 @@
 """Graph algorithms against direct computation."""
 
 from collections import Counter
+from itertools import count, islice, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from reelhouse.analytics.views import pooled_links
+from reelhouse.graph import communities, distances
 from reelhouse.graph.communities import collaboration_communities
 from reelhouse.graph.components import connected_components
 from reelhouse.graph.influence import people_influence
 from reelhouse.graph.separation import degrees_of_separation
 from reelhouse.sources.tables import Catalog, small_table
-from reelhouse.tasks import small_graphs
 from tests.building import catalog_of
 
 
-@pytest.mark.parametrize("small_graph", [40, 10_000])
-def test_components_of_long_shuffled_chains(spark, monkeypatch, small_graph):
-    monkeypatch.setattr(small_graphs, "MAX_EDGES", small_graph)
+def test_components_of_long_shuffled_chains(spark):
     nodes = Random(4).sample(range(-1000, 1000), 302)
     chains = [nodes[:200], nodes[200:300], nodes[300:]]
     edges = [{"a": a, "b": b} for chain in chains for a, b in zip(chain, chain[1:])]
@@ -28,12 +28,33 @@ def test_components_of_long_shuffled_chains(spark, monkeypatch, small_graph):
     }
 
 
-@pytest.mark.parametrize(("length", "small_graph"), [(12, 0), (2000, 10_000)])
-def test_separation_along_a_chain_from_a_chosen_person(spark, monkeypatch, length, small_graph):
-    monkeypatch.setattr(small_graphs, "MAX_EDGES", small_graph)
-    casts = {movie: [f"P{movie}", f"P{movie + 1}"] for movie in range(length)} | {-1: ["Apart"]}
+def test_separation_along_a_long_chain_takes_no_pass_per_link(spark, monkeypatch):
+    passes = Mock(wraps=distances.materialize_measured)
+    monkeypatch.setattr(distances, "materialize_measured", passes)
+    casts = {movie: [f"P{movie}", f"P{movie + 1}"] for movie in range(2000)} | {-1: ["Apart"]}
     found = dict(degrees_of_separation(catalog_of(spark, casts), start="P3").collect())
-    assert found == {"Apart": None, **{f"P{n}": abs(n - 3) for n in range(length + 1)}}
+    assert found == {"Apart": None, **{f"P{n}": abs(n - 3) for n in range(2001)}}
+    assert passes.call_count < 30
+
+
+def test_distances_across_chains_loops_and_dead_ends(spark, monkeypatch):
+    monkeypatch.setattr(distances, "RINGS_PER_CONTRACTION", 3)
+    new_nodes = count(10)
+    chains = [(0, 1, 4), (1, 2, 6), (1, 2, 2), (2, 2, 3), (2, 3, 3), (1, 4, 0), (4, 2, 0)]
+    edges = [
+        edge
+        for a, b, inside in [*chains, (4, 5, 1), (5, 6, 0), (5, 7, 2), (9, 9, 2)]
+        for edge in pairwise([a, *islice(new_nodes, inside), b])
+    ]
+    expected, ring = {}, {0}
+    for distance in range(len(edges)):
+        expected |= dict.fromkeys(ring, distance)
+        ring = {node for edge in edges if ring.intersection(edge) for node in edge} - set(expected)
+    found = distances.shortest_distances(
+        small_table(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint"),
+        small_table(spark, [{"node": 0}], "node bigint"),
+    )
+    assert sorted(found.collect()) == sorted(expected.items())
 
 
 def exact_influence(links: list) -> dict[str, float]:
@@ -57,7 +78,14 @@ def test_influence_is_within_one_percent(spark, request, folder):
     assert min(influence.values()) >= 0.15
 
 
-def test_communities_have_high_modularity(spark, data_dir):
+def test_communities_are_merged_until_modularity_stops_rising(spark, data_dir, monkeypatch):
+    sweep, sweeps = communities._sweep, []
+
+    def recorded(*arguments):
+        sweeps.append(sweep(*arguments))
+        return sweeps[-1]
+
+    monkeypatch.setattr(communities, "_sweep", recorded)
     catalog = Catalog.open(spark, data_dir)
     found = {row[:2]: row.community for row in collaboration_communities(catalog).collect()}
     links = [
@@ -69,6 +97,8 @@ def test_communities_have_high_modularity(spark, data_dir):
     inside = sum(found[person] == found[movie] for person, movie in links)
     by_chance = sum(people[label] * movies[label] for label in people) / len(links)
     assert (inside - by_chance) / len(links) >= 0.7
+    *gains, last_gain = np.diff([partition.modularity for partition in sweeps])
+    assert last_gain <= 0.005 < min(gains)
 
 
 def test_communities_are_the_troupes_whatever_the_partitioning(spark, as_on_a_cluster):
