@@ -39,15 +39,7 @@ def test_a_crowd_of_copies_makes_few_candidates_for_a_top_list(spark):
     assert index_of(spark, sets, min_shared=3).top_candidates(k=5).count() <= 6 * 2000
 
 
-def test_similar_movies_among_crowds_of_near_copies(spark):
-    random = Random(3)
-    casts = {
-        movie: {
-            *random.sample(["Hot 1", "Hot 2", "Hot 3", "Hot 4"], random.choice([2, 3, 4])),
-            *(f"Extra {random.randrange(150)}" for _ in range(random.randrange(4))),
-        }
-        for movie in range(200)
-    }
+def assert_five_most_similar(spark, casts: dict[int, set[str]]) -> None:
     expected = []
     for movie, cast in casts.items():
         ranked = sorted(
@@ -60,6 +52,35 @@ def test_similar_movies_among_crowds_of_near_copies(spark):
     assert_same_rows(pairs.similar_movies(catalog_of(spark, casts)).collect(), expected)
 
 
+def test_similar_movies_among_crowds_of_near_copies(spark):
+    random = Random(3)
+    casts = {
+        movie: {
+            *random.sample(["Hot 1", "Hot 2", "Hot 3", "Hot 4"], random.choice([2, 3, 4])),
+            *(f"Extra {random.randrange(150)}" for _ in range(random.randrange(4))),
+        }
+        for movie in range(200)
+    }
+    assert_five_most_similar(spark, casts)
+
+
+def test_similar_movies_cast_from_one_small_troupe(spark):
+    random, troupe = Random(4), [f"Actor {number}" for number in range(16)]
+    casts = {movie: set(random.sample(troupe, random.randint(3, 6))) for movie in range(900)}
+    assert_five_most_similar(spark, casts)
+
+
+def test_candidates_from_a_small_pool_grow_about_linearly(spark):
+    random = Random(5)
+    counts = [
+        index_of(spark, {owner: set(random.sample(range(60), 6)) for owner in range(sets)}, 3)
+        .top_candidates(k=5)
+        .count()
+        for sets in (1000, 4000)
+    ]
+    assert counts[1] <= 6 * counts[0] and counts[1] <= 40 * 4000
+
+
 def test_near_duplicates_include_those_exactly_at_the_threshold(spark):
     casts = {1: "abcdefghij", 2: "abcdefgh", 3: "abcdefg", 4: "vwxyz", 5: "vwxy", 6: "vwxyz"}
     found = pairs.near_duplicate_movies(catalog_of(spark, casts)).collect()
