@@ -1,5 +1,8 @@
 """Suggesting actors for a director's next movie."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,55 +16,95 @@ from reelhouse.session import run_together
 from reelhouse.sources.tables import Catalog
 
 MIN_DIRECTED = 3
-# Being the busiest actor of all counts as much as this many earlier movies with the director.
-FAME_WEIGHT = 1.5
+# Being the busiest actor of all may count as much as this many earlier movies with the director.
+FAME_WEIGHTS = (0.5, 1.5, 5.0, 15.0, 50.0)
 
 
 def recommend_actors(catalog: Catalog, k: int = 10) -> ModelRun:
-    """Suggest ``k`` actors per established director, without looking at their latest movie.
+    """Suggest ``k`` actors per established director, without looking at their latest movie's cast.
 
     An actor scores the movies they made with the director, plus a bonus for being cast often. The
-    report counts the suggestions who are in that hidden movie, beside those of always naming the
-    busiest actors.
+    bonus grows with the crew of the new movie, because a large production has room for all the busy
+    actors. Its ``fame_weight`` is the one that best predicts each director's latest movie among
+    those that are not hidden. The report counts the suggestions who are in the hidden movie, beside
+    those of always naming the busiest actors.
     """
-    tables = run_together(
-        catalog.movies.sparkSession,
-        {
-            "directing": lambda: materialize(
-                directed_movies(catalog).select("movie_id", "name", "released")
-            ),
-            "acting": lambda: materialize(person_movie_links(catalog.cast, catalog.movies)),
-        },
+    sources = {
+        "directing": directed_movies(catalog).select("movie_id", "name", "released"),
+        "acting": person_movie_links(catalog.cast, catalog.movies),
+        "scales": _production_scales(catalog),
+    }
+    writes = {name: partial(materialize, rows) for name, rows in sources.items()}
+    directing, acting, scales = run_together(catalog.movies.sparkSession, writes).values()
+    hidden = _latest_movies(directing, scales, MIN_DIRECTED)
+    known_directing, known_acting = (_without(links, hidden) for links in (directing, acting))
+    steps = {
+        "weight": partial(_validated_weight, known_directing, known_acting, scales, k),
+        "candidates": partial(_candidates, known_directing, known_acting, hidden, k),
+    }
+    weight, candidates = run_together(catalog.movies.sparkSession, steps).values()
+    suggestions = materialize(_best(candidates, [weight], k))
+    baseline = candidates.where("is_star").select("director", "actor", "movie_id")
+    report = _with_hits(suggestions.unionByName(baseline, allowMissingColumns=True), acting).agg(
+        *named(
+            directors="count_if(place = 1)",
+            hits="count_if(hit AND place IS NOT NULL)",
+            baseline_hits="count_if(hit AND place IS NULL)",
+            fame_weight=f"{weight}D",
+        )
     )
-    directing, acting = tables["directing"], tables["acting"]
-    hidden = materialize(
+    return ModelRun(suggestions.select("director", "place", "actor", "score"), report)
+
+
+def _production_scales(catalog: Catalog) -> DataFrame:
+    """Each movie's ``scale``: its crew as a multiple of the mean crew."""
+    crews = person_movie_links(catalog.crew, catalog.movies).groupBy("movie_id").count()
+    mean = crews.agg(F.avg("count")).scalar()
+    return crews.select("movie_id", (F.col("count") / mean).alias("scale"))
+
+
+def _latest_movies(directing: DataFrame, scales: DataFrame, min_directed: int) -> DataFrame:
+    return materialize(
         directing.groupBy(*named(director="name"))
         .agg(*named(movie_id="max(struct(released, movie_id)).movie_id", movies="count(*)"))
-        .where(f"movies >= {MIN_DIRECTED}")
+        .where(f"movies >= {min_directed}")
         .drop("movies")
+        .join(scales, "movie_id")
     )
-    visible = acting.join(hidden, "movie_id", "left_anti")
-    fame = materialize(visible.groupBy(*named(actor="name")).agg(*named(roles="count(*)")))
+
+
+def _without(links: DataFrame, movies: DataFrame) -> DataFrame:
+    return links.join(movies, "movie_id", "left_anti")
+
+
+def _validated_weight(directing: DataFrame, acting: DataFrame, scales: DataFrame, k: int) -> float:
+    held_out = _latest_movies(directing, scales, min_directed=2)
+    candidates = _candidates(directing, _without(acting, held_out), held_out, k)
+    tried = _with_hits(_best(candidates, FAME_WEIGHTS, k), acting)
+    hits = dict(tried.groupBy("weight").agg(*named(hits="count(hit)")).collect())
+    return max(FAME_WEIGHTS, key=lambda weight: hits.get(weight, 0))
+
+
+def _candidates(directing: DataFrame, acting: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Actors for each director's target movie, with movies ``together`` and ``fame`` up to 1."""
+    fame = materialize(acting.groupBy(*named(actor="name")).agg(*named(roles="count(*)")))
     stars = fame.orderBy(F.desc("roles"), "actor").take(k)
     star_names = F.lit([star.actor for star in stars]).cast("array<string>")
-    baseline = hidden.select("director", F.explode(star_names).alias("actor"))
-
-    most_roles = stars[0].roles if stars else 1
-    scored = (
-        _collaborators(directing.drop("released"), visible, fame, k)
-        .join(hidden, "director", "left_semi")
-        .unionByName(baseline.selectExpr("*", "0L AS together"))
+    return materialize(
+        _collaborators(directing.drop("released"), acting, fame, k)
+        .union(targets.select("director", F.explode(star_names), F.lit(0)))
         .groupBy("director", "actor")
-        .agg(*named(together="max(together)"))
+        .agg(*named(together="max(together)", is_star="min(together) = 0"))
+        .join(targets, "director")
         .join(fame, "actor")
-        .select("*", *named(score=f"together + {FAME_WEIGHT}D * roles / {most_roles}"))
-    )
-    suggestions = materialize(
-        top_per_group(scored, ["director"], "score DESC, actor", k).select(
-            "director", "place", "actor", "score"
-        )
+        .select("*", *named(fame=f"roles / {stars[0].roles if stars else 1}"))
     )
-    return ModelRun(suggestions, _hits(suggestions, baseline, hidden, acting))
+
+
+def _best(candidates: DataFrame, weights: Sequence[float], k: int) -> DataFrame:
+    weighted = candidates.withColumn("weight", F.explode(F.lit(list(weights))))
+    scored = weighted.select("*", *named(score="together + weight * scale * fame"))
+    return top_per_group(scored, ["weight", "director"], "score DESC, actor", k)
 
 
 def _collaborators(directing: DataFrame, acting: DataFrame, fame: DataFrame, k: int) -> DataFrame:
@@ -80,20 +123,6 @@ def _collaborators(directing: DataFrame, acting: DataFrame, fame: DataFrame, k:
     return regulars.union(once)
 
 
-def _hits(
-    suggestions: DataFrame, baseline: DataFrame, hidden: DataFrame, acting: DataFrame
-) -> DataFrame:
+def _with_hits(suggestions: DataFrame, acting: DataFrame) -> DataFrame:
     truth = acting.selectExpr("movie_id", "name AS actor", "true AS hit")
-    return (
-        suggestions.selectExpr("director", "actor", "place")
-        .unionByName(baseline, allowMissingColumns=True)
-        .join(hidden, "director")
-        .join(truth, ["movie_id", "actor"], "left")
-        .agg(
-            *named(
-                directors="count_if(place = 1)",
-                hits="count_if(hit AND place IS NOT NULL)",
-                baseline_hits="count_if(hit AND place IS NULL)",
-            )
-        )
-    )
+    return suggestions.join(truth, ["movie_id", "actor"], "left")

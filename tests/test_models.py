@@ -1,7 +1,10 @@
 """Each model beats its baseline on held-out rows, and never sees those rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
+from math import comb
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -120,26 +123,75 @@ def test_casting_equals_scoring_every_actor(spark, request, folder):
     unseen = set(hidden.values())
     seen = {actor: movies - unseen for actor, movies in acted.items() if movies - unseen}
     most = max(map(len, seen.values()))
+    crew_links = person_movie_links(catalog.crew, catalog.movies).collect()
+    crews = Counter(link.movie_id for link in crew_links)
+    run, found = casting.recommend_actors(catalog), defaultdict(list)
+    *report, weight = run.report.first()
 
     def best_ten(movies: list[int]) -> list[str]:
+        scale = crews[movies[-1]] / (crews.total() / len(crews)) if movies else 1
+
         def score(actor: str) -> float:
-            fame = casting.FAME_WEIGHT * len(seen[actor]) / most
-            return len(seen[actor].intersection(movies)) + fame
+            fame = len(seen[actor]) / most
+            return len(seen[actor].intersection(movies)) + weight * scale * fame
 
         return sorted(seen, key=lambda actor: (-score(actor), actor))[:10]
 
     def hits(suggested: dict[str, list[str]]) -> int:
         return sum(hidden[name] in acted[actor] for name in hidden for actor in suggested[name])
 
-    run, found = casting.recommend_actors(catalog), defaultdict(list)
     for row in run.predictions.orderBy("place").collect():
         found[row.director].append(row.actor)
     baseline = hits(dict.fromkeys(hidden, best_ten([])))
     assert found == {name: best_ten(directed[name]) for name in hidden}
-    assert tuple(run.report.first()) == (len(hidden), hits(found), baseline)
+    assert report == [len(hidden), hits(found), baseline]
     assert len(hidden) < 100 or hits(found) >= 2 * baseline
 
 
+def test_people_are_told_apart_by_all_their_collaborators(spark):
+    casts = {1: ["Eva Lindqvist"], 2: ["Eva Lindqvsit"], 3: ["Al Brandner"], 4: ["Al Brandnre"]}
+    directors = {1: ["First One", "Ines Roth"], 2: ["Other One", "Ines Roth"]}
+    directors |= {3: ["Noor Penn"], 4: ["NOOR PENN"]}
+    casts |= {5: ["John Smith", "Uma East"], 6: ["John Smith", "Vic West"]}
+    casts |= dict.fromkeys([7, 8], ["Maria Kowalska", "Marta Kowalska", "Ole Dahl"])
+    casts |= dict.fromkeys([9, 10], ["Ray Quinn", "Tess Moor"])
+    directors |= {9: ["Sam Spielberg"], 10: ["Sam Spielbreg"]}
+    casts |= {11: ["Bo Li", "Ida Kern"], 12: ["Bo Lii", "Ida Kern"]}
+    credits = resolve_people(catalog_of(spark, casts, directors)).collect()
+
+    def people(start: str) -> int:
+        return len({credit.person_id for credit in credits if credit.name.startswith(start)})
+
+    expected = {"Eva": 1, "Al ": 1, "Sam": 1, "Bo ": 1, "John": 2, "Mar": 2}
+    assert {start: people(start) for start in expected} == expected
+
+
+def test_planted_slips_and_namesakes_are_resolved_better_than_by_folding(spark):
+    random = Random(6)
+    names = ["".join(random.choices(ascii_lowercase, k=11)) for _ in range(144)]
+    casts, truth = defaultdict(list), {}
+    for troupe in range(20):
+        # Each troupe has seven names of its own and one of four that other troupes have too.
+        members = [*names[7 * troupe : 7 * troupe + 7], random.choice(names[140:])]
+        for movie in range(10 * troupe, 10 * troupe + 8):
+            for name in random.sample(members, 5):
+                slip = random.randrange(70)
+                casts[movie].append(name[:slip] + name[slip + 1 :])
+                truth[movie, casts[movie][-1]] = troupe, name
+    credits = resolve_people(catalog_of(spark, casts)).collect()
+    actual = [truth[credit.movie_id, credit.name] for credit in credits]
+
+    def pairs(labels) -> int:
+        return sum(comb(size, 2) for size in Counter(labels).values())
+
+    def precision_and_recall(labels: list) -> np.ndarray:
+        return pairs(zip(labels, actual)) / np.array([pairs(labels), pairs(actual)])
+
+    resolved = precision_and_recall([credit.person_id for credit in credits])
+    assert (resolved > precision_and_recall([credit.name for credit in credits])).all()
+    assert (resolved >= 0.95).all()
+
+
 def test_misspellings_merge_and_namesakes_part(spark):
     casts = {
         1: ["Lead One", "Marta Kowalska"],
