@@ -6,7 +6,6 @@ absent key from an explicit null and the catalog treats the two differently.
 
 from collections.abc import Sequence
 
-_OBJECT_LIST = "array<map<string,string>>"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'misfit')"
@@ -25,25 +24,49 @@ def decode_document(text: str, lists: Sequence[str]) -> str:
     over one element of the wrong type; only such documents take the slower variant parser. Being a
     generator keeps the optimizer from copying the parse into each later filter.
     """
-    fields = ", ".join(f"`{name}`: {_OBJECT_LIST}" for name in lists) or "unused: string"
-    schema = f"struct<content: array<struct<{fields}>>, bytes: int, misfit: string>"
     framed = f"""concat('{{"content":[', {text}, '],"bytes":', octet_length({text}), '}}')"""
-    fast = f"from_json({framed}, '{schema}', {_STRICT_OPTIONS})"
-    tolerant = f"try_variant_get(try_parse_json({framed}), '$', '{schema}')"
+    fast = f"from_json({framed}, '{_frame_schema(lists, 'string')}', {_STRICT_OPTIONS})"
+    tolerant = _decode_tolerantly(framed, lists)
     frames = f"transform(array({fast}), frame -> IF(frame.misfit IS NULL, frame, {tolerant}))"
     whole = f"frame.bytes = octet_length({text}) AND array_size(frame.content) = 1"
     return f"explode(transform({frames}, frame -> IF({whole}, frame.content[0], NULL)))"
 
 
+def _frame_schema(lists: Sequence[str], values: str) -> str:
+    fields = ", ".join(f"`{name}`: array<map<string,{values}>>" for name in lists)
+    content = f"array<struct<{fields or 'unused: string'}>>"
+    return f"struct<content: {content}, bytes: int, misfit: string>"
+
+
+def _decode_tolerantly(framed: str, lists: Sequence[str]) -> str:
+    """The frame by way of a variant, with decimals spelled as doubles, as ``from_json`` does."""
+    frame = f"try_variant_get(try_parse_json({framed}), '$', '{_frame_schema(lists, 'variant')}')"
+    if not lists:
+        return frame
+    spelled = "IF(schema_of_variant(v) LIKE 'DECIMAL%', string(double(v)), string(v))"
+    fields = ", ".join(
+        f"transform(doc.`{name}`, obj -> transform_values(obj, (k, v) -> {spelled})) AS `{name}`"
+        for name in lists
+    )
+    content = f"transform(raw.content, doc -> IF(doc IS NULL, NULL, struct({fields})))"
+    rebuilt = f"struct({content} AS content, raw.bytes AS bytes, raw.misfit AS misfit)"
+    return f"transform(array({frame}), raw -> {rebuilt})[0]"
+
+
 def has_key(obj: str, key: str) -> str:
     """Whether the object has the key, even with a null value."""
     return f"map_contains_key({obj}, '{key}')"
 
 
 def to_integer(value: str) -> str:
-    """The value as a 64-bit integer (``7``, ``"7"`` or ``7.0``), or null if it is none."""
-    without_zero_fraction = f"regexp_replace({value}, '[.]0+$', '')"
-    return f"coalesce(try_cast({value} AS bigint), try_cast({without_zero_fraction} AS bigint))"
+    """The value as a 64-bit integer, or null if it is none.
+
+    With a point or an exponent, as in ``7.0`` or ``1e3``, a number is a double. It counts if it is
+    whole and below 2^53, from where on doubles no longer tell integers apart.
+    """
+    number = f"try_cast({value} AS double)"
+    whole = f"{value} RLIKE '{_NUMBER_PATTERN}' AND abs({number}) < {2**53} AND {number} % 1 = 0"
+    return f"coalesce(try_cast({value} AS bigint), IF({whole}, try_cast({number} AS bigint), NULL))"
 
 
 def to_number(value: str) -> str:

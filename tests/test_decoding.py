@@ -2,12 +2,13 @@
 
 import json
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reelhouse.functions.json import to_integer, to_number
 from reelhouse.functions.movies import RELEASED
 from reelhouse.functions.text import tuple_key
+from reelhouse.operators.feed import judged_entries
 from reelhouse.operators.responses import decode_bodies
 from reelhouse.sources.tables import small_table
 from tests.building import table
@@ -62,8 +63,30 @@ def test_objects_decode_as_python_decodes_them(spark, pages, escaped):
     assert decoded(spark, list(expected)) == expected
 
 
+JSON_NUMBER = r"-?(0|[1-9][0-9]{0,20})([.](0{1,18}|[0-9]{1,18}))?([eE][0-9])?"
+numbers = st.from_regex(JSON_NUMBER, fullmatch=True)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(numbers, min_size=40, max_size=40))
+@example(["7.0", "12345678.0", "7.0000000000000001", "20000000.0", "9007199254740993.0", "-0.0"])
+def test_an_element_of_the_wrong_type_changes_no_value_or_verdict(spark, spellings):
+    movies = ", ".join(
+        f'{{"id": {number}}}, {{"vote_count": {number}, "popularity": {number}}}'
+        for number in spellings
+    )
+    pages = [
+        {"run_id": run_id, "page": 1, "status": 200, "body": f'{{"results": [{movies}{more}]}}'}
+        for run_id, more in enumerate(["", ", 3"])
+    ]
+    judged = judged_entries(table(spark, "page_responses", pages)).orderBy("run_id", "pos")
+    rows = judged.drop("run_id").collect()
+    assert rows[: 2 * len(spellings)] == rows[2 * len(spellings) : -1]
+
+
 def test_integers(spark):
     expected = {"7": 7, "-7": -7, "70.00": 70, str(2**63 - 1): 2**63 - 1}
+    expected |= {"1.2345678E7": 12345678, "1e3": 1000, f"{2**53}.0": None, "7d": None}
     expected |= dict.fromkeys([None, "", "7.5", "true", "7L", "lead", str(2**63)])
     assert evaluate(spark, to_integer("value"), "value", list(expected)) == expected
 
