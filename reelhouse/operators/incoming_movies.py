@@ -1,10 +1,12 @@
 """Applying decoded movie records, which may come late or twice, to a movie table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.functions.text import cut
-from reelhouse.schemas import MOVIE_ATTRIBUTES, MOVIE_COLUMNS, RELEASE_DATE_LIMIT, TITLE_LIMIT
+from reelhouse.schemas import MOVIE_ATTRIBUTES, RELEASE_DATE_LIMIT, TITLE_LIMIT
 
 ORIGIN = "arrival_id bigint, seen_at timestamp_ntz"
 """Bookkeeping columns that name the record a stored row came from."""
@@ -44,14 +46,17 @@ def absent_movies(movies: DataFrame, incoming: DataFrame) -> DataFrame:
     return first_arrivals.join(movies, "id", "left_anti")
 
 
-def upserted_movies(movies: DataFrame, incoming: DataFrame) -> DataFrame:
+def upserted_movies(
+    movies: DataFrame, incoming: DataFrame, counters: Sequence[str] = ()
+) -> DataFrame:
     """The movie table once each id has the values of its newest sighting, with the ``action``.
 
     ``movies`` carries the ``ORIGIN`` columns, so a record that arrives after a newer one was merged
-    changes nothing.
+    changes nothing. ``counters`` are further columns of both tables, which only ever rise.
     """
-    stored = movies.select("id", *named(stored=_RECORD))
-    newest = _one_per_id(incoming, f"max_by({_RECORD}, {RECENCY})")
+    record = f"struct({', '.join([*MOVIE_ATTRIBUTES, 'arrival_id', 'seen_at', *counters])})"
+    stored = movies.select("id", *named(stored=record))
+    newest = _one_per_id(incoming, f"max_by({record}, {RECENCY})")
     is_newer = "(seen.seen_at, seen.arrival_id) > (stored.seen_at, stored.arrival_id)"
     same_values = " AND ".join(f"kept.{name} <=> stored.{name}" for name in MOVIE_ATTRIBUTES)
     action = f"""CASE
@@ -59,11 +64,12 @@ def upserted_movies(movies: DataFrame, incoming: DataFrame) -> DataFrame:
         WHEN {same_values} THEN 'unchanged'
         ELSE 'updated'
     END"""
+    kept = [f"kept.{name}" for name in (*MOVIE_ATTRIBUTES, "arrival_id", "seen_at")]
+    counted = {name: f"greatest(seen.{name}, stored.{name})" for name in counters}
     return (
-        stored.join(newest.select("id", *named(seen=_RECORD)), "id", "full")
-        .select("id", "stored", *named(kept=f"IF({is_newer}, seen, stored)"))
-        .select("id", "kept.*", *named(action=action))
-        .select(*MOVIE_COLUMNS, "arrival_id", "seen_at", "action")
+        stored.join(newest.select("id", *named(seen=record)), "id", "full")
+        .select("*", *named(kept=f"IF({is_newer}, seen, stored)"))
+        .select("id", *kept, *named(**counted, action=action))
     )
 
 

@@ -30,6 +30,8 @@ from reelhouse.functions import named
 from reelhouse.session import run_together
 from reelhouse.sources.files import SharedPath
 
+MAX_APPENDED_FOLDERS = 32
+
 _UNIQUE_NAME = "[0-9a-f]" * 32
 
 
@@ -112,6 +114,20 @@ class TableStore:
             return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(files.schema).parquet(*self.paths(files))
 
+    def compacted(self, name: str, files: TableFiles) -> TableFiles:
+        """The same rows in fewer folders, once a table that is appended to has too many.
+
+        Early folders that are larger than all later ones together are left as they are, so a row is
+        rewritten only a logarithmic number of times.
+        """
+        if len(files.folders) <= MAX_APPENDED_FOLDERS:
+            return files
+        sizes, kept = [self.path(folder).size() for folder in files.folders], 0
+        while kept < MAX_APPENDED_FOLDERS // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rest = self.spark.read.parquet(*self.paths(files)[kept:], mergeSchema=True)
+        return TableFiles(files.schema, files.folders[:kept] + self.stage(name, rest).folders)
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that none of the latest versions lists, for a retention job to remove.
 
@@ -152,12 +168,16 @@ class Version:
         return self.store.read(files)
 
     def create_missing(self, schemas: Mapping[str, str]) -> Version:
-        """Define, as empty, those tables that do not exist. The others are left alone."""
-        missing = {
-            name: TableFiles(StructType.fromDDL(schema))
-            for name, schema in schemas.items()
-            if name not in self.tables
-        }
+        """Define the tables that this version lacks, and leave the others alone.
+
+        A plain table ``<name>.parquet`` at the location is adopted as it is; any other starts
+        empty.
+        """
+        missing = {}
+        for name in schemas.keys() - self.tables.keys():
+            plain = f"{name}.parquet"
+            folders = (plain,) if self.store.path(plain).exists() else ()
+            missing[name] = TableFiles(StructType.fromDDL(schemas[name]), folders)
         return self.publish(replace=missing) if missing else self
 
     def preview(
@@ -182,7 +202,9 @@ class Version:
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Make staged tables visible. Raises ``FileExistsError`` if another writer came first."""
-        version = self.preview(replace, append, notes)
+        grown = self.preview(replace, append).tables
+        compacted = {name: self.store.compacted(name, grown[name]) for name in append or {}}
+        version = self.preview({**grown, **compacted}, notes=notes)
         self.store.listing(version.number).create_text(version.to_json())
         return version
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,9 @@ from reelhouse.schemas import CAST, CATALOG_TABLES, OCCURRENCE_KEY, PAGE_KEY, SC
 from reelhouse.sources.store import TableStore, Version
 
 FILES_PER_BATCH = 10_000
+# By default a stream ignores files that are a week older than the newest it has seen, and moved or
+# restored files keep their old times.
+ANY_FILE_AGE = "365000d"
 
 
 def table_path(location: str, name: str) -> str:
@@ -29,8 +32,13 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def open_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One table of the catalog published at a location, or else the plain table that lies there."""
-    version = TableStore(spark, location).current()
-    return version.table(name) if version.number else read_table(spark, location, name)
+    return _published_or_plain(TableStore(spark, location).current(), name)
+
+
+def _published_or_plain(version: Version, name: str) -> DataFrame:
+    if name in version.tables:
+        return version.table(name)
+    return read_table(version.store.spark, version.store.location, name)
 
 
 def stream_table(
@@ -39,8 +47,11 @@ def stream_table(
     """Read a table as a stream of the files that land in it."""
     # The file source takes a plain path to be a folder; a pattern also matches a single file.
     pattern = table_path(location, f"{{{name}}}")
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .parquet(pattern, recursiveFileLookup=True)
+    )
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -61,9 +72,7 @@ class Catalog:
     def open(cls, spark: SparkSession, location: str) -> Catalog:
         """Read the catalog published at a location, or else the plain tables that lie there."""
         version = TableStore(spark, location).current()
-        if version.number:
-            return cls.of(version)
-        return cls(*(read_table(spark, location, name) for name in CATALOG_TABLES))
+        return cls(*(_published_or_plain(version, name) for name in CATALOG_TABLES))
 
     @classmethod
     def of(cls, version: Version) -> Catalog:
@@ -78,18 +87,25 @@ class Catalog:
 
 @dataclass(frozen=True)
 class Landing:
-    """The raw responses that pulls of the feed have left at a location."""
+    """The raw responses that pulls of the feed have left at a location.
+
+    ``repairs`` names the output of ``jobs.repair``, whose credits are then read instead.
+    """
 
     spark: SparkSession
     location: str
     run_ids: Sequence[int] | None = None
+    repairs: str | None = None
 
     def only(self, *run_ids: int) -> Landing:
-        return Landing(self.spark, self.location, run_ids)
+        return replace(self, run_ids=run_ids)
 
     def table(self, name: str) -> DataFrame:
         """The rows of the chosen runs exactly as they landed."""
-        rows = read_table(self.spark, self.location, name)
+        if self.repairs and name == "credit_responses":
+            rows = open_table(self.spark, self.repairs, name)
+        else:
+            rows = read_table(self.spark, self.location, name)
         return rows if self.run_ids is None else rows.where(F.col("run_id").isin(*self.run_ids))
 
     def runs(self) -> DataFrame:
@@ -108,14 +124,17 @@ class Landing:
         runs = self.runs().selectExpr("run_id", "finished_at IS NOT NULL AS finished")
         return sorted(runs.collect())
 
-    def latest_finished_run(self) -> int | None:
+    def latest_finished_runs(self, count: int) -> list[int]:
+        """The ids of the last pulls that finished, the latest first."""
         finished = self.runs().where("finished_at IS NOT NULL")
-        latest = finished.orderBy(F.desc("run_id")).select("run_id").first()
-        return None if latest is None else latest.run_id
+        return [run.run_id for run in finished.orderBy(F.desc("run_id")).take(count)]
+
+    def latest_finished_run(self) -> int | None:
+        return next(iter(self.latest_finished_runs(1)), None)
 
     def _ready_for_parsing(self, name: str, key: Sequence[str]) -> DataFrame:
         """JSON packs tightly and parses slowly, so a scan of too few splits is spread first."""
         scan, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         if 2 * scan.rdd.getNumPartitions() > cores:
             return scan
-        return scan.repartition(cores, *key).dropDuplicates(list(key))
+        return scan.repartition(cores, *key)

@@ -169,4 +169,5 @@ class StreamJob(ABC):
 
 def appended(version: Version, name: str, rows: DataFrame) -> dict[str, TableFiles]:
     """Stage rows for the end of a table and return what to publish."""
-    return {name: version.tables[name].followed_by(version.store.stage(name, rows))}
+    grown = version.tables[name].followed_by(version.store.stage(name, rows))
+    return {name: version.store.compacted(name, grown)}

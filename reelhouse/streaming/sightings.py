@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import named
 from reelhouse.functions.movies import VALID_POPULARITY
-from reelhouse.operators.incoming_movies import RECENCY, REFUSAL, accepted_records, refused_records
+from reelhouse.operators.incoming_movies import (
+    ORIGIN,
+    RECENCY,
+    REFUSAL,
+    refused_records,
+    upserted_movies,
+)
 from reelhouse.operators.skew import top_per_group
-from reelhouse.schemas import MOVIE_ATTRIBUTES, MOVIE_COLUMNS, SCHEMAS
+from reelhouse.schemas import CATALOG_TABLES, MOVIE_ATTRIBUTES, SCHEMAS
 from reelhouse.scratch import materialize
 from reelhouse.sources.store import TableFiles, Version
 from reelhouse.sources.tables import open_table
@@ -18,22 +24,22 @@ SPELL_GAP = "INTERVAL 48 HOURS"
 
 
 class LiveMovies(StreamJob):
-    """The stored movies, each overwritten by its newest sighting and never by an older one."""
+    """Keeps the catalog's ``movies`` at their newest sightings, never at an older one.
+
+    A store without movies starts from those at the source. A batch rewrites the table, so that
+    every reader of the catalog sees plain current rows; choose the interval with that in mind.
+    """
 
     name = "live_movies"
-    movies = KeyedTable(
-        "live_movies", key=("id",), schema=f"{SCHEMAS['movies']}, arrival_id bigint, records bigint"
-    )
 
     def schemas(self) -> dict[str, str]:
-        return {"refused_movies": f"{SCHEMAS['incoming_movies']}, reason string"}
+        catalog = {name: SCHEMAS[name] for name in CATALOG_TABLES}
+        return {**catalog, "refused_movies": f"{SCHEMAS['incoming_movies']}, reason string"}
 
     def prepare(self) -> None:
         super().prepare()
-        if self.movies.name not in self.store.current().tables:
-            stored = open_table(self.store.spark, self.source, "movies")
-            unseen = named(arrival_id="bigint(NULL)", records="0L")
-            self.store.replace({self.movies.name: stored.select("*", *unseen)})
+        if not self.store.current().tables["movies"].folders:
+            self.store.replace({"movies": open_table(self.store.spark, self.source, "movies")})
 
     def changes(self) -> DataFrame:
         # A refused record forms a group of its own, so that it reaches the batch as it came.
@@ -49,14 +55,16 @@ class LiveMovies(StreamJob):
 
     def apply(self, batch: DataFrame, version: Version) -> dict[str, TableFiles]:
         newest = materialize(batch)
-        accepted = accepted_records(newest).select(*MOVIE_COLUMNS, "arrival_id", "records")
+        stored = version.table("movies", f"{ORIGIN}, records bigint")
+        merged = upserted_movies(stored, newest, counters=["records"]).drop("action")
         return {
-            **self.movies.updated(version, accepted),
+            "movies": self.store.stage("movies", merged),
             **appended(version, "refused_movies", refused_records(newest.drop("records"))),
         }
 
     def result(self) -> DataFrame:
-        return self.movies.read(self.store.current())
+        movies = self.store.current().table("movies", "arrival_id bigint, records bigint")
+        return movies.fillna(0, "records")
 
 
 class TrendingMovies(StreamJob):

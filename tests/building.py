@@ -1,6 +1,8 @@
 """Building small input tables. Every name, title and response here is made up for the tests."""
 
 import json
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -39,6 +41,13 @@ def land(folder: Path | str, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def backdate(folder: str, days: int) -> None:
+    """Give all files in the folder an old time, as restoring them from a backup does."""
+    then = time.time() - days * 86_400
+    for file in Path(folder).rglob("*"):
+        os.utime(file, (then, then))
+
+
 def credits_of(*names: str) -> dict:
     """A credits document with these actors and one director."""
     return {

@@ -82,3 +82,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         new_folder(cluster, "output")
     cluster.conf["spark.checkpoint.dir"] = "hdfs://shared/work/"
     assert new_folder(cluster, "output").startswith("hdfs://shared/work/output-")
+
+
+def test_small_appends_are_folded_and_a_large_first_one_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("reelhouse.sources.store.MAX_APPENDED_FOLDERS", 3)
+    first = version = store.replace({"log": spark.range(50_000)})
+    for number in range(4):
+        entry = spark.sql(f"SELECT {50_000 + number}L AS id, 'kept' AS note")
+        version = version.publish(append=store.stage_all({"log": entry}))
+    folders = store.current().tables["log"].folders
+    assert len(folders) <= 3 and folders[:1] == first.tables["log"].folders
+    log = version.table("log", "note string")
+    assert log.selectExpr("count(*)", "count(note)").first() == (50_004, 4)

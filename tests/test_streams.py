@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from reelhouse.jobs.extracts import extract_json
 from reelhouse.plans import sql
+from reelhouse.sources.tables import Catalog
 from reelhouse.streaming import base
 from reelhouse.streaming.responses import CreditMatcher, FetchHealth, RepeatCounter
 from reelhouse.streaming.sightings import LiveMovies, PresenceSpells, TrendingMovies
-from tests.building import at, land, numbered
+from tests.building import at, backdate, land, numbered
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import odd_tables
 
@@ -32,16 +34,28 @@ def forget_last_commit(store, job) -> None:
 
 
 @pytest.mark.parametrize("query", JOBS)
-def test_rows_that_land_in_three_shuffled_lots(query, tmp_path, store, monkeypatch):
+def test_rows_that_land_in_three_shuffled_and_ever_older_lots(query, tmp_path, store, monkeypatch):
     monkeypatch.setattr(base, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr("reelhouse.sources.store.MAX_APPENDED_FOLDERS", 2)
     tables = odd_tables(seed=1)
     source = land(tmp_path / "source", movies=tables["movies"])
     for lot in range(3):
         land(source, **{name: tables[name][lot::3] for name in STREAMED})
+        backdate(source, days=365 * lot)
         job = JOBS[query](source, store)
         assert_matches_sql(job.catch_up(), sql.definition(query), source)
         if lot == 1:
             forget_last_commit(store, job)
+    assert max(len(files.folders) for files in store.current().tables.values()) <= 2
+
+
+def test_readers_of_the_catalog_see_a_streamed_update(spark, tmp_path, store):
+    movie, credit = {"id": 1, "title": "Film 1"}, {"id": 1, "movie_id": 1}
+    land(store.location, movies=[movie], movie_cast=[credit])
+    renamed = {"arrival_id": 1, "seen_at": at(), "id": 1, "title": "Renamed"}
+    LiveMovies(land(tmp_path / "source", incoming_movies=[renamed]), store).catch_up()
+    assert '"title":"Renamed"' in extract_json(spark, store.location, "movies")
+    assert Catalog.open(spark, store.location).cast.count() == 1
 
 
 def test_a_late_sighting_joins_two_spells_that_are_48_hours_from_it(tmp_path, store):
