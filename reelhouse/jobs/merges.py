@@ -4,6 +4,7 @@ Each job publishes one version, so a failure at any point leaves the earlier tab
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,11 @@ from reelhouse.jobs.refresh import create_catalog, utc_now
 from reelhouse.operators import incoming_credits, incoming_movies
 from reelhouse.operators.incoming_movies import ORIGIN
 from reelhouse.schemas import SIDES
-from reelhouse.scratch import scratch_scope
+from reelhouse.scratch import materialize, scratch_scope
 from reelhouse.sources.store import TableStore, Version
 
+_APPLIED, _LIST_KEY = "applied_lists", ["arrival_id", "side"]
+
 
 def append_rows(store: TableStore, tables: Mapping[str, DataFrame]) -> Version:
     """Append rows to catalog tables as they are. Empty input writes nothing."""
@@ -58,7 +61,8 @@ def upsert_movies(store: TableStore, incoming: DataFrame) -> Version:
 def append_credits(store: TableStore, deliveries: DataFrame) -> Version:
     """Append each delivered list, whole or not at all, continuing the row numbers.
 
-    Refused lists go to ``refused_lists``, and the rows saved per movie to ``credits_saved``.
+    Refused lists go to ``refused_lists``, and the rows saved per movie to ``credits_saved``. A list
+    that an earlier merge has applied, as ``applied_lists`` records, is not added again.
     """
     version = create_catalog(store)
     if deliveries.isEmpty():
@@ -66,7 +70,10 @@ def append_credits(store: TableStore, deliveries: DataFrame) -> Version:
     with scratch_scope(store.spark):
         movies = version.table("movies")
         judged = incoming_credits.judge_lists(deliveries, movies, allow_null_movie=True)
+        if _APPLIED in version.tables:
+            judged = materialize(judged.join(version.table(_APPLIED), _LIST_KEY, "left_anti"))
         tables = {
+            _APPLIED: judged.where("reason IS NULL").select(*_LIST_KEY),
             "credits_saved": incoming_credits.rows_saved_per_movie(judged),
             **_refused_lists(version, judged, deliveries),
         }
@@ -86,14 +93,19 @@ def replace_credits(store: TableStore, deliveries: DataFrame) -> Version:
     with scratch_scope(store.spark):
         movies = version.table("movies")
         judged = incoming_credits.judge_lists(deliveries, movies, allow_null_movie=False)
-        tables = _refused_lists(version, judged, deliveries)
+        tables, applied = {}, []
         for side in SIDES:
-            stored = version.table(side.table, ORIGIN)
+            stored = version.table(side.table, f"{ORIGIN}, replacement boolean")
             lists = incoming_credits.replacing_lists(judged, stored, side)
             new_rows = incoming_credits.numbered_rows(lists, deliveries, stored, side)
-            tables[side.table] = new_rows.unionByName(stored.join(lists, "movie_id", "left_anti"))
-        staged = store.stage_all(tables)
-    return version.publish(append={"refused_lists": staged.pop("refused_lists")}, replace=staged)
+            staying = stored.join(lists, "movie_id", "left_anti")
+            marked = new_rows.selectExpr("*", "true AS replacement")
+            tables[side.table] = marked.unionByName(staying)
+            applied.append(lists.select(*_LIST_KEY))
+        records = _refused_lists(version, judged, deliveries)
+        records |= _not_yet_in(version, _APPLIED, reduce(DataFrame.union, applied), _LIST_KEY)
+        staged = store.stage_all(tables | records)
+    return version.publish(append={name: staged.pop(name) for name in records}, replace=staged)
 
 
 def _refused_movies(version: Version, incoming: DataFrame) -> dict[str, DataFrame]:
@@ -105,7 +117,7 @@ def _refused_lists(
     version: Version, judged: DataFrame, deliveries: DataFrame
 ) -> dict[str, DataFrame]:
     refused = incoming_credits.refused_lists(judged, deliveries)
-    return _not_yet_in(version, "refused_lists", refused, ["arrival_id", "side"])
+    return _not_yet_in(version, "refused_lists", refused, _LIST_KEY)
 
 
 def _not_yet_in(

@@ -63,7 +63,7 @@ def accepted_lists(judged: DataFrame, side: Side) -> DataFrame:
 
 
 def replacing_lists(judged: DataFrame, stored: DataFrame, side: Side) -> DataFrame:
-    """Each movie's newest accepted list, unless its stored rows came from that or a newer one."""
+    """Each movie's newest accepted list, unless its last ``replacement`` was at least as new."""
     newest = (
         accepted_lists(judged, side)
         .groupBy("side", "movie_id")
@@ -71,7 +71,7 @@ def replacing_lists(judged: DataFrame, stored: DataFrame, side: Side) -> DataFra
         .select("side", "movie_id", "newest.*")
     )
     applied = (
-        stored.where("arrival_id IS NOT NULL")
+        stored.where("replacement")
         .groupBy("movie_id")
         .agg(*named(applied=f"max({RECENCY})"))
     )

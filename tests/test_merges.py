@@ -4,7 +4,8 @@ import pytest
 
 from reelhouse.jobs import merges
 from reelhouse.schemas import CATALOG_TABLES
-from tests.building import at, catalog_of, table
+from reelhouse.sources.tables import Catalog
+from tests.building import at, catalog_of, land, table
 
 
 @pytest.fixture
@@ -103,3 +104,38 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, catalog):
     with pytest.raises(Exception, match="lost"):
         merges.upsert_movies(catalog, failing)
     assert read(catalog, "movies") == before
+
+
+@pytest.mark.parametrize(
+    ("merge", "incoming", "sizes"),
+    [
+        (merges.insert_absent_movies, records, [3, 1, 1]),
+        (merges.upsert_movies, records, [3, 1, 1]),
+        (merges.append_credits, deliveries, [2, 2, 1]),
+        (merges.replace_credits, deliveries, [2, 2, 1]),
+    ],
+)
+def test_a_merge_into_plain_tables_keeps_their_rows(spark, store, merge, incoming, sizes):
+    credit = {"id": 1, "movie_id": 1, "name": "Old"}
+    land(store.location, movies=[{"id": 1}, {"id": 2}], movie_cast=[credit], movie_crew=[credit])
+    merge(store, incoming(spark, (1, 0, 2, "a"), (2, 0, 3, "b")))
+    assert [rows.count() for rows in Catalog.open(spark, store.location).tables().values()] == sizes
+
+
+def test_a_delivery_counts_once_across_appends_and_replacements(spark, catalog):
+    def cast_after(merge, *rows: tuple) -> list[str]:
+        merge(catalog, deliveries(spark, *rows))
+        cast = read(catalog, "movie_cast", "movie_id", "name")
+        return sorted(name for movie, name in cast if movie == 1)
+
+    first, second = (1, 0, 1, "a"), (2, 1, 1, "b")
+    assert cast_after(merges.append_credits, first) == ["Old 1", "a"]
+    assert cast_after(merges.append_credits, first) == ["Old 1", "a"]
+    assert cast_after(merges.replace_credits, first) == ["a"]
+    assert cast_after(merges.replace_credits, second) == ["b"]
+    assert cast_after(merges.append_credits, first, second) == ["b"]
+
+
+def test_appending_rows_keeps_the_stored_ones(spark, catalog):
+    merges.append_rows(catalog, {"movies": table(spark, "movies", [{"id": 3}])})
+    assert read(catalog, "movies", "id") == [(1,), (2,), (3,)]
