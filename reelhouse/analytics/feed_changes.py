@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelhouse.functions import members, named
-from reelhouse.operators.credits import decode_credits, once_each
+from reelhouse.operators.credits import decode_credits
 from reelhouse.operators.feed import id_groups, numbered_in_feed_order, occurrences
 from reelhouse.operators.responses import decode_bodies
 from reelhouse.schemas import OCCURRENCE_KEY, PAGE_KEY, SIDES
@@ -76,25 +76,37 @@ def credit_changes(responses: DataFrame) -> DataFrame:
 
 def key_profile(pages: DataFrame, credits: DataFrame) -> DataFrame:
     """Per run and kind of object: how often each key has a value, is null, or is absent."""
-    movies = decode_bodies(pages.dropDuplicates(PAGE_KEY), "results").selectExpr(
-        "run_id", "'movie' AS kind", "results_list AS objects"
+    movies = decode_bodies(pages, "results").selectExpr(
+        *PAGE_KEY, "-1 AS pos", "'movie' AS kind", "results_list AS objects"
     )
-    people = decode_credits(once_each(credits)).selectExpr(
-        "run_id", "stack(2, 'cast', cast_list, 'crew', crew_list) AS (kind, objects)"
+    people = decode_credits(credits).selectExpr(
+        *OCCURRENCE_KEY, "stack(2, 'cast', cast_list, 'crew', crew_list) AS (kind, objects)"
     )
-    # Each object is counted on the row of its first key, or on a row without key if it is empty.
+    keys = named(
+        objects="size(objects)",
+        present="flatten(transform(objects, obj -> map_keys(obj)))",
+        nulls="flatten(transform(objects, obj -> map_keys(map_filter(obj, (k, v) -> v IS NULL))))",
+    )
+    times = "size({0}) - size(array_remove({0}, json_key)) AS {0}"
+    tally = f"struct(json_key AS json_key, {times.format('present')}, {times.format('nulls')})"
+    # A list's objects are counted on the row of its first key, or on a row without a key.
     all_objects = "sum(objects) OVER (PARTITION BY run_id, kind)"
+    # Each list is tallied where it is read, so dropping copies of responses shuffles no bodies.
     return (
         movies.unionByName(people)
-        .selectExpr("run_id", "kind", "explode(objects) AS object")
-        .where("object IS NOT NULL")
-        .selectExpr("run_id", "kind", "posexplode_outer(object) AS (key_no, json_key, value)")
-        .groupBy("run_id", "kind", "json_key")
+        .selectExpr(*OCCURRENCE_KEY, "kind", "explode(array(array_compact(objects))) AS objects")
+        .where("objects IS NOT NULL")
+        .select(*OCCURRENCE_KEY, "kind", *keys)
+        .select("*", *named(tallies=f"transform(array_distinct(present), json_key -> {tally})"))
+        .drop("present", "nulls")
+        .distinct()
+        .selectExpr("*", "posexplode_outer(tallies) AS (key_no, tally)")
+        .groupBy("run_id", "kind", "tally.json_key")
         .agg(
             *named(
-                with_value="count(value)",
-                with_null="count_if(value IS NULL)",
-                objects="count_if(coalesce(key_no, 0) = 0)",
+                with_value="sum(tally.present - tally.nulls)",
+                with_null="sum(tally.nulls)",
+                objects="sum(IF(key_no > 0, 0, objects))",
             )
         )
         .select("*", *named(absent=f"{all_objects} - with_value - with_null"))

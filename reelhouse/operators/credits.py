@@ -34,9 +34,10 @@ def once_each(responses: DataFrame) -> DataFrame:
 def describe_credits(responses: DataFrame) -> DataFrame:
     """All that a load may need to know of each response. Repeated rows are kept.
 
-    For each side: its credit ``_set`` and that set's ``_digest``, the ``_members`` to store and
-    their number ``_rows``, and ``_refused``, the JSON of a list that a bad member spoils. A failed
-    fetch has its ``cause`` and ``failure`` details. Only the columns selected are computed.
+    For each side: its ``_size``, its credit ``_set`` and that set's ``_digest``, the ``_members``
+    to store and their number ``_rows``, and ``_refused``, the JSON of a list that a bad member
+    spoils. A failed fetch has its ``cause`` and ``failure`` details. Only the columns selected are
+    computed.
     """
     failure = {"cause": FAILURE_CAUSE, "failure": f"IF(fetch_ok, NULL, {FAILURE_DETAILS})"}
     flags, facts = {}, {}
@@ -46,6 +47,7 @@ def describe_credits(responses: DataFrame) -> DataFrame:
         facts |= {
             f"{side.name}_digest": members.identity_digest(listed, side),
             f"{side.name}_set": members.identity_records(listed, side),
+            f"{side.name}_size": list_size(listed),
             f"{side.name}_rows": f"IF({spoiled}, 0, {list_size(listed)})",
             f"{side.name}_members": f"IF({spoiled}, NULL, {members.as_rows(listed, side)})",
             f"{side.name}_refused": f"IF({spoiled}, get_json_object(body, '$.{side.name}'), NULL)",
@@ -57,13 +59,6 @@ def describe_credits(responses: DataFrame) -> DataFrame:
     )
 
 
-def with_fetch_ok(occurrence_rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add whether each occurrence has a usable answer. Bodies are checked but not decoded."""
-    usable = decode_bodies(responses).where("fetch_ok").select(*OCCURRENCE_KEY, "fetch_ok")
-    answered = occurrence_rows.join(once_each(usable), OCCURRENCE_KEY, "left")
-    return answered.fillna(False, "fetch_ok")
-
-
 def credit_sizes(responses: DataFrame) -> DataFrame:
     """One row per response: whether it is usable, and the length and first name of each list."""
     sizes = {f"{side.name}_size": list_size(f"{side.name}_list") for side in SIDES}
@@ -88,9 +83,10 @@ def member_rows(responses: DataFrame, side: Side) -> DataFrame:
     listed = f"{side.name}_list"
     storable = f"IF({members.is_spoiled(listed, side)}, NULL, {members.as_rows(listed, side)})"
     return (
-        decode_bodies(once_each(responses), side.name)
+        decode_bodies(responses, side.name)
         .selectExpr(*OCCURRENCE_KEY, "id", f"posexplode({storable}) AS (member_no, member)")
         .selectExpr(*OCCURRENCE_KEY, "member_no", "id AS movie_id", "member.*")
+        .distinct()
     )
 
 

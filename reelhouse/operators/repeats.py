@@ -18,7 +18,7 @@ from reelhouse.operators.credits import describe_credits, once_each
 from reelhouse.operators.feed import judged_entries
 from reelhouse.operators.skew import Grouping
 from reelhouse.schemas import OCCURRENCE_KEY, SIDES
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.session import run_together
 
 _COMPARED = ("fetch_ok", "cast_digest", "crew_digest")
@@ -90,7 +90,7 @@ def classify(parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> DataFra
     a repeat's answer or that of its base is missing or failed. Those count as empty credits.
     """
     usable = parsed.entries.where("id IS NOT NULL")
-    answers = parsed.answer_columns(*_COMPARED, *answer_columns)
+    answers = parsed.answer_columns(*dict.fromkeys([*_COMPARED, *answer_columns]))
     answered = usable.join(answers, OCCURRENCE_KEY, "left")
     compared = parsed.by_id.with_totals(
         parsed.by_id.reusable(answered), base=f"min(struct(seq, {', '.join(_COMPARED)}))"
@@ -110,6 +110,21 @@ def classify(parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> DataFra
     return judged.select("*", *named(verdict=verdict))
 
 
+@dataclass(frozen=True)
+class Verdicts:
+    """The ``rows`` of ``classify`` kept as a table, and how many of them are ``variants``."""
+
+    rows: DataFrame
+    by_id: Grouping
+    variants: int
+
+    @classmethod
+    def of(cls, parsed: ParsedPulls, answer_columns: Sequence[str] = ()) -> Verdicts:
+        classified = classify(parsed, answer_columns)
+        rows, counts = materialize_measured(classified, variants="count_if(verdict = 'variant')")
+        return cls(rows, parsed.by_id, **counts)
+
+
 def verdict_counts(classified: DataFrame, runs: DataFrame) -> DataFrame:
     """For each ``run_id`` in ``runs``, its verdicts and what caused its variants."""
     edited = "verdict = 'variant' AND both_fetched"

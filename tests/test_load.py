@@ -68,7 +68,9 @@ def test_a_refused_movie_takes_its_credits_along_but_not_its_variants(loaded):
     pull = loaded["refusals"]
     assert ids(pull["movies"]) == [2, 1000001]
     assert {row.movie_id for row in pull["movie_cast"]} == {2, 1000001}
-    assert [(row.stage, row.reason) for row in pull["rejects"]] == [
+    assert sorted((row.item, row.reason) for row in pull["rejects"]) == [
+        ("cast", "no_movie"),
+        ("crew", "no_movie"),
         ("movie", "bad_id"),
         ("movie", "long_date"),
     ]
@@ -83,7 +85,7 @@ def test_one_bad_member_costs_its_list_and_nothing_else(loaded):
         (2, "Director"),
     ]
     (reject,) = pull["rejects"]
-    assert (reject.id, reject.stage, reject.reason) == (2, "cast", "bad_member")
+    assert (reject.id, reject.item, reject.reason) == (2, "cast", "bad_member")
     assert "Ari Vale" in reject.content
 
 
@@ -108,7 +110,7 @@ def test_a_failed_fetch_makes_a_variant_without_credits(loaded):
     pull = loaded["failed_fetch"]
     assert ids(pull["movies"]) == [7, 1000007]
     assert {row.movie_id for row in pull["movie_cast"] + pull["movie_crew"]} == {7}
-    assert [(row.stage, row.reason) for row in pull["rejects"]] == [("credits_fetch", "bad_status")]
+    assert [(row.item, row.reason) for row in pull["rejects"]] == [("credits", "bad_status")]
 
 
 def test_ids_and_row_numbers_follow_load_order_and_not_feed_order(loaded):

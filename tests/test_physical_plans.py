@@ -37,6 +37,24 @@ def test_each_body_is_parsed_once_and_in_the_jvm(spark, data_dir, explain, name,
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["cast_normalize", "crew_normalize", "payload_key_profile"])
+def test_copies_are_dropped_after_parsing(spark, data_dir, explain, name):
+    assert "first(body" not in explain(plans.by_name()[name](spark, data_dir))
+
+
+def test_classifying_reads_the_credits_once(spark, odd_dir, monkeypatch):
+    scans, table = [], Landing.table
+    monkeypatch.setattr(Landing, "table", lambda own, name: scans.append(name) or table(own, name))
+    plans.repeats.classify_occurrences(spark, odd_dir)
+    assert scans.count("credit_responses") == 1
+
+
+def test_a_small_scan_keeps_its_copies_like_a_large_one(spark, odd_dir):
+    landing = Landing(spark, odd_dir)
+    landed = landing.table("credit_responses")
+    assert landing.credits().count() == landed.count() > landed.distinct().count()
+
+
 def test_the_choice_of_a_run_reaches_the_scan(spark, data_dir, explain):
     assert "EqualTo(run_id,108)" in explain(Landing(spark, data_dir).only(108).credits())
 
