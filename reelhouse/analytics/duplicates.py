@@ -8,7 +8,7 @@ from reelhouse.analytics.views import dated_movies, of_known_movies
 from reelhouse.functions import named
 from reelhouse.functions.text import is_filled, tuple_key
 from reelhouse.graph.components import connected_components
-from reelhouse.operators.skew import with_group_totals
+from reelhouse.operators.skew import Grouping, with_group_totals
 from reelhouse.schemas import SIDES, Side
 from reelhouse.sources.tables import Catalog
 
@@ -66,3 +66,17 @@ def duplicate_clusters(catalog: Catalog) -> DataFrame:
             "coalesce(nodes, 1) AS cluster_size",
         )
     )
+
+
+def merged_credits(credits: DataFrame, kept_ids: DataFrame) -> DataFrame:
+    """Move credits to the ``kept_id`` of their movie. Of those then equal, the first stays."""
+    credits = credits.where("movie_id IS NOT NULL")
+    new_ids = kept_ids.selectExpr("id AS movie_id", "kept_id")
+    values = [column for column in credits.columns if column not in ("id", "movie_id")]
+    return (
+        Grouping.of(credits, "movie_id")
+        .join(credits, new_ids)
+        .groupBy(*named(movie_id="kept_id"), *values)
+        .agg(*named(id="min(id)"))
+        .select(*credits.columns)
+    )

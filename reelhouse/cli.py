@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse import plans
-from reelhouse.jobs import extracts, guarded, merges, pull, refresh, reports, snapshots
+from reelhouse.jobs import extracts, guarded, merges, pull, refresh, repair, reports, snapshots
 from reelhouse.session import build_session
 from reelhouse.sources import json_records
 from reelhouse.sources.archive import ResponseArchive
@@ -69,12 +69,23 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the catalog with the latest finished pull."""
     landing, store = Landing(spark, args.landing), TableStore(spark, args.catalog)
-    version = refresh.refresh_catalog(landing, store, reserve_real_ids=args.reserve_real_ids)
+    run_id = None
+    if args.repairs:
+        run_id = landing.latest_finished_run()
+        repair.repair_credits(landing, TableStore(spark, args.repairs))
+        landing = Landing(spark, args.landing, repairs=args.repairs)
+    version = refresh.refresh_catalog(
+        landing, store, run_id, args.reserve_real_ids, database=_database(spark, args)
+    )
     for log in ("load_log", "coverage_log"):
         if log in version.tables:
             version.table(log).where(f"run_id = {refresh.served_run(version)}").show(truncate=False)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database | None:
+    return Database(spark, args.jdbc_url, strict=True) if args.jdbc_url else None
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Decide on each new pull, and serve only those that finished and hold movies."""
     landing, store = Landing(spark, args.landing), TableStore(spark, args.catalog)
@@ -92,7 +103,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep the catalog equal to the newest finished pull."""
     landing, store = Landing(spark, args.landing), TableStore(spark, args.catalog)
-    refresher = CatalogRefresher(landing, store, args.reserve_real_ids)
+    database = _database(spark, args)
+    refresher = CatalogRefresher(landing, store, args.reserve_real_ids, database=database)
     _run_until_stopped(refresher.start(None if args.once else args.every), refresher.stop)
 
 
@@ -102,6 +114,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     job(TableStore(spark, args.catalog), read_table(spark, args.input, table))
 
 
+def _merge_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Write a catalog that holds each film once."""
+    repair.merge_duplicates(Catalog.open(spark, args.catalog), TableStore(spark, args.output))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, by default until it has caught up."""
     query = _STREAMS[args.job](args.input, TableStore(spark, args.output)).start(args.every)
@@ -126,7 +143,7 @@ def _export_json(spark: SparkSession, args: Namespace) -> None:
 
 def _export_jdbc(spark: SparkSession, args: Namespace) -> None:
     """Load the whole catalog into a relational database."""
-    database = Database(spark, args.url, connections=args.connections)
+    database = Database(spark, args.url, connections=args.connections, strict=args.strict)
     database.write_catalog(Catalog.open(spark, args.catalog))
 
 
@@ -197,7 +214,13 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument(
             "--reserve-real-ids", action="store_true", help="never give a variant a real movie's id"
         )
+    for loader in (load, follow):
+        loader.add_argument("--jdbc-url", help="refresh the tables of this database as well")
+    load.add_argument(
+        "--repairs", metavar="LOCATION", help="first fill in failed credits, keeping them there"
+    )
 
+    command("merge-duplicates", _merge_duplicates, "catalog", "output")
     command("merge", _merge, "input", "catalog").add_argument("how", choices=_MERGES)
     stream = command("stream", _stream, "input", "output")
     stream.add_argument("job", choices=_STREAMS)
@@ -211,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     jdbc = command("export-jdbc", _export_jdbc, "catalog")
     jdbc.add_argument("--url", required=True, help="JDBC address")
     jdbc.add_argument("--connections", type=int, default=Database.connections)
+    jdbc.add_argument("--strict", action="store_true", help="create foreign keys and text widths")
     archive = command("archive", _archive, "landing", "output")
     archive.add_argument("--runs", type=int, nargs="+", help="default: all")
     command("sql", _sql, "catalog").add_argument("statement")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs import merges
+from reelhouse.jobs.repair import merge_duplicates
 from reelhouse.operators.credits import stack_sides
 from reelhouse.operators.incoming_movies import ORIGIN, movie_versions
 from reelhouse.operators.integrity import movies_with_credit_counts
@@ -13,9 +14,11 @@ from reelhouse.sources.tables import Catalog, read_table
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stored rows to new tables, and read the movies back with their credit counts."""
-    tables = Catalog.open(spark, data_dir).tables()
-    version = merges.append_rows(new_store(spark, "catalog"), tables)
+    """Append the stored rows to new tables in two lots, and read back movies and credit counts."""
+    tables, store = Catalog.open(spark, data_dir).tables(), new_store(spark, "catalog")
+    for lot in ("xxhash64(id) < 0", "xxhash64(id) >= 0"):
+        parts = {name: rows.where(lot) for name, rows in tables.items()}
+        version = merges.append_rows(store, parts)
     return movies_with_credit_counts(Catalog.of(version))
 
 
@@ -49,6 +52,14 @@ def credits_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _credits_with_origin(version).select("side", "movie_id", "arrival_id", *CREDIT_VALUES)
 
 
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies of a catalog in which each film's copies and their credits are folded into one."""
+    version = merge_duplicates(Catalog.open(spark, data_dir), new_store(spark, "catalog"))
+    copies = version.table("movie_ids").where("id = kept_id")
+    merged = movies_with_credit_counts(Catalog.of(version)).join(copies, "id")
+    return merged.select(*MOVIE_COLUMNS, "copies", "cast_rows", "crew_rows")
+
+
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written history of each movie's title and release date."""
     incoming = read_table(spark, data_dir, "incoming_movies")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.jobs.repair import repair_credits
 from reelhouse.operators import feed, repeats, variant_ids
-from reelhouse.operators.credits import stack_sides, with_fetch_ok
+from reelhouse.operators.credits import stack_sides
 from reelhouse.operators.load import Load, load_ledger, variant_movies
 from reelhouse.operators.skew import top_per_group
+from reelhouse.plans.outputs import new_store
 from reelhouse.schemas import CREDIT_VALUES, MOVIE_ATTRIBUTES, OCCURRENCE_KEY, SIDES
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import Landing, read_table
@@ -32,8 +34,10 @@ def first_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each occurrence as 'base', 'duplicate' or 'variant', by comparing credits with its base."""
-    classified = repeats.classify(_parsed(spark, data_dir))
-    return with_fetch_ok(classified, Landing(spark, data_dir).credits()).select(
+    landing = Landing(spark, data_dir)
+    parsed = repeats.ParsedPulls.parse(landing.pages(), landing.credits())
+    classified = repeats.classify(parsed, ["fetch_ok"]).fillna(False, "fetch_ok")
+    return classified.select(
         *OCCURRENCE_KEY, "id", "fetch_ok", "cast_equal", "crew_equal", "verdict"
     )
 
@@ -62,20 +66,22 @@ def variant_credit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.variant_differences(landing.pages(), landing.credits())
 
 
+def repair_failed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose answer each occurrence takes once failed fetches are filled in, and its verdict."""
+    return repair_credits(Landing(spark, data_dir), new_store(spark, "repairs")).table("repairs")
+
+
 def allocate_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's new id, avoiding the ids loaded before it, and whether that is a real id."""
-    parsed = _parsed(spark, data_dir)
-    classified = materialize(repeats.classify(parsed))
-    rekeyed = variant_ids.rekey_variants(classified, parsed.by_id)
-    flagged = variant_ids.flag_taken_real_ids(rekeyed, classified)
+    verdicts = repeats.Verdicts.of(_parsed(spark, data_dir))
+    flagged = variant_ids.flag_taken_real_ids(variant_ids.rekey_variants(verdicts), verdicts.rows)
     return flagged.select(*OCCURRENCE_KEY, "id", "new_id", "takes_real_id")
 
 
 def allocate_reserved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's new id, avoiding the ids of all real movies in the pull."""
-    parsed = _parsed(spark, data_dir)
-    classified = materialize(repeats.classify(parsed))
-    rekeyed = variant_ids.rekey_variants(classified, parsed.by_id, reserve_real_ids=True)
+    verdicts = repeats.Verdicts.of(_parsed(spark, data_dir))
+    rekeyed = variant_ids.rekey_variants(verdicts, reserve_real_ids=True)
     return rekeyed.select(*OCCURRENCE_KEY, "id", "new_id")
 
 

@@ -101,3 +101,9 @@ CREW = Side(
     ),
 )
 SIDES = (CAST, CREW)
+
+TEXT_LIMITS = {
+    "title": TITLE_LIMIT,
+    "release_date": RELEASE_DATE_LIMIT,
+    **{field.column: field.limit for side in SIDES for field in side.text_fields},
+}

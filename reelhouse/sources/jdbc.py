@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import urlparse
@@ -12,8 +12,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reelhouse.schemas import CATALOG_TABLES, SIDES
+from reelhouse.schemas import CATALOG_TABLES, SCHEMAS, SIDES, TEXT_LIMITS
 from reelhouse.scratch import is_local, new_folder
 from reelhouse.session import run_together
 from reelhouse.sources.tables import Catalog
@@ -27,66 +28,125 @@ class DatabaseUnavailable(ConnectionError):
     """No connection to the database could be made."""
 
 
+@dataclass(frozen=True)
+class _Dialect:
+    """How a kind of database quotes a name, and declares text without and with a width."""
+
+    quoted: str = '"{}"'
+    text: str = "TEXT"
+    bounded_text: str = "VARCHAR({})"
+    units_per_character: int = 1
+
+
+# Where widths count UTF-16 units, an emoji takes two. Spark sends Derby its null texts as CLOBs.
+_DIALECTS = {
+    "derby": _Dialect(text="CLOB", bounded_text="CLOB({})", units_per_character=2),
+    "sqlserver": _Dialect(text="NVARCHAR(MAX)", bounded_text="NVARCHAR({})", units_per_character=2),
+    "mysql": _Dialect(quoted="`{}`", text="LONGTEXT"),
+    "mariadb": _Dialect(quoted="`{}`", text="LONGTEXT"),
+}
+
+
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC address. ``connections`` caps those open at once for one table."""
+    """A database at a JDBC address. ``connections`` caps those open at once for one table.
+
+    Each table has ``id`` as its primary key. ``strict`` tables also have the catalog's text widths
+    and a foreign key from credits to movies, so they take only what a load has checked. The names
+    of all tables start with ``prefix``.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    strict: bool = False
+    prefix: str = ""
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
+    def of_session(cls, spark: SparkSession, **options) -> Database:
         """The database named in ``URL_SETTING``.
 
         Without one, a local session gets a new database of the Derby that ships with Spark. That
         runs inside this process, where the executors of a cluster could not see it.
         """
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+            return cls(spark, url, **options)
         if not is_local(spark):
             raise DatabaseUnavailable(f"Set {URL_SETTING} to a database that executors can reach")
-        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'derby')).path};create=true")
+        folder = urlparse(new_folder(spark, "derby")).path
+        return cls(spark, f"jdbc:derby:{folder};create=true", **options)
+
+    def create_tables(self) -> None:
+        """Create the absent tables. Raises ``DatabaseUnavailable`` if it cannot connect."""
+        with self._statement() as statement:
+            for name in CATALOG_TABLES:
+                try:
+                    statement.execute(f"SELECT 1 FROM {self.prefix}{name} WHERE 1 = 0")
+                except (Py4JError, PySparkException):
+                    statement.execute(self._definition(name))
 
     def write_catalog(self, catalog: Catalog) -> None:
-        """Replace the contents of the three tables, creating those that are absent.
+        """Replace the contents of the three tables, after ``create_tables``.
 
-        Raises ``DatabaseUnavailable`` before any work if it cannot connect. Existing definitions
-        stay, foreign keys included: credits are emptied before movies and loaded after them.
+        Existing definitions stay, foreign keys included: credits are emptied before movies and
+        loaded after them.
         """
-        tables = catalog.tables()
-        with self._statement() as statement:
-            for name, rows in tables.items():
-                self._write(name, rows.limit(0), mode="ignore")
-            for name in reversed(CATALOG_TABLES):
-                statement.execute(_emptying(name))
+        self.create_tables()
+        for name in reversed(CATALOG_TABLES):
+            self._empty(name)
         self._load("movies", catalog.movies)
-        loads = {side: partial(self._load, side.table, tables[side.table]) for side in SIDES}
+        loads = {side: partial(self._load, side.table, catalog.credits(side)) for side in SIDES}
         run_together(self.spark, loads)
 
     def read_catalog(self) -> Catalog:
         scans = {name: partial(self._scan, name) for name in CATALOG_TABLES}
         return Catalog(*run_together(self.spark, scans).values())
 
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _Dialect())
+
+    def _definition(self, name: str) -> str:
+        dialect, quoted, parts = self._dialect, self._dialect.quoted.format, []
+        for column in StructType.fromDDL(SCHEMAS[name]):
+            if column.name in TEXT_LIMITS:
+                width = TEXT_LIMITS[column.name] * dialect.units_per_character
+                kind = dialect.bounded_text.format(width) if self.strict else dialect.text
+            else:
+                kind = "DOUBLE PRECISION" if column.dataType.typeName() == "double" else "BIGINT"
+            key = " NOT NULL PRIMARY KEY" if column.name == "id" else ""
+            parts.append(f"{quoted(column.name)} {kind}{key}")
+        if self.strict and name != "movies":
+            parent = f"{self.prefix}movies ({quoted('id')})"
+            parts.append(f"FOREIGN KEY ({quoted('movie_id')}) REFERENCES {parent}")
+        return f"CREATE TABLE {self.prefix}{name} ({', '.join(parts)})"
+
+    def _empty(self, name: str) -> None:
+        """Truncating is quicker, but databases refuse it for a table that foreign keys point to."""
+        command = "DELETE FROM" if name == "movies" else "TRUNCATE TABLE"
+        with self._statement() as statement:
+            statement.execute(f"{command} {self.prefix}{name}")
+
     def _load(self, name: str, rows: DataFrame) -> None:
-        """Fill an empty table. A task lost just after its commit runs twice, hence the count."""
-        expected = rows.count()
-        for _ in range(LOAD_ATTEMPTS):
-            self._write(name, rows, mode="append")
-            if self._numbers(f"SELECT COUNT(*) FROM {name}") == [expected]:
-                return
-            with self._statement() as statement:
-                statement.execute(_emptying(name))
-        raise RuntimeError(f"{name} did not hold {expected} rows after {LOAD_ATTEMPTS} loads")
-
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Fill an empty table.
+
+        A task that is lost just after its commit runs again and breaks the primary key, so a load
+        that fails starts over.
+        """
+        for _ in range(LOAD_ATTEMPTS - 1):
+            with suppress(Py4JError, PySparkException):
+                return self._write(name, rows)
+            self._empty(name)
+        return self._write(name, rows)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
-        writer.jdbc(self.url, name, mode, dict(self.properties))
+        writer.jdbc(self.url, self.prefix + name, "append", dict(self.properties))
 
     def _scan(self, name: str) -> DataFrame:
         """Split the table into ranges of ids. The outer ranges are open, so no row is missed."""
-        key = "`id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"id"'
+        key, name = self._dialect.quoted.format("id"), self.prefix + name
         lowest, highest = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {name}")
         return self.spark.read.options(fetchsize=ROWS_PER_TRIP).jdbc(
             self.url,
@@ -118,8 +178,3 @@ class Database:
             raise DatabaseUnavailable(f"Cannot connect to the {scheme} database") from error
         with closing(connection), closing(connection.createStatement()) as statement:
             yield statement
-
-
-def _emptying(name: str) -> str:
-    """Truncating is quicker, but databases refuse it for a table that foreign keys point to."""
-    return f"DELETE FROM {name}" if name == "movies" else f"TRUNCATE TABLE {name}"

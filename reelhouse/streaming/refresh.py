@@ -15,6 +15,7 @@ from reelhouse.jobs.refresh import (
     refresh_catalog,
     utc_now,
 )
+from reelhouse.sources.jdbc import Database
 from reelhouse.sources.store import TableStore
 from reelhouse.sources.tables import FILES_PER_BATCH, Landing, small_table, stream_table
 from reelhouse.streaming.base import start_batches
@@ -37,6 +38,7 @@ class CatalogRefresher:
     store: TableStore
     reserve_real_ids: bool = False
     files_per_batch: int = FILES_PER_BATCH
+    database: Database | None = None
     _query: StreamingQuery | None = field(default=None, init=False)
     _stopping: Event = field(default_factory=Event, init=False)
     _loading: Lock = field(default_factory=Lock, init=False)
@@ -44,6 +46,8 @@ class CatalogRefresher:
     def start(self, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Look for announcements at an interval; with None, work off those that are there."""
         create_catalog(self.store)
+        if self.database:
+            self.database.create_tables()
         self._stopping.clear()
         self._serve_newest(set())
         announcements = stream_table(
@@ -80,7 +84,8 @@ class CatalogRefresher:
 
     def _try_to_load(self, run_id: int) -> bool:
         try:
-            refresh_catalog(self.landing, self.store, run_id, self.reserve_real_ids, self._stopping)
+            options = self.reserve_real_ids, self._stopping, self.database
+            refresh_catalog(self.landing, self.store, run_id, *options)
         except LoadStopped:
             return False
         except Exception as error:

@@ -8,9 +8,11 @@ import pytest
 from reelhouse.jobs.extracts import extract_json
 from reelhouse.jobs.reports import publish_clean_credits, publish_reports, report_index
 from reelhouse.plans import connectors, sql
+from reelhouse.schemas import CATALOG_TABLES
 from reelhouse.sources.archive import ResponseArchive
 from reelhouse.sources.jdbc import Database, DatabaseUnavailable
 from reelhouse.sources.tables import Catalog, Landing
+from tests.building import table
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 
@@ -61,17 +63,36 @@ def test_a_database_holds_the_same_rows_after_two_loads_however_it_is_scanned(sp
 def test_rows_that_a_retried_task_committed_twice_are_loaded_again(spark, odd_dir, monkeypatch):
     write, doubled = Database._write, set()
 
-    def commit_twice_at_first(database, name, rows, mode):
-        write(database, name, rows, mode)
-        if mode == "append" and name not in doubled:
+    def commit_twice_at_first(database, name, rows):
+        write(database, name, rows)
+        if name not in doubled:
             doubled.add(name)
-            write(database, name, rows.limit(5), mode)
+            write(database, name, rows.limit(5))
 
     monkeypatch.setattr(Database, "_write", commit_twice_at_first)
     loaded = connectors.jdbc_roundtrip(spark, odd_dir)
     assert_matches_sql(loaded, sql.definition("jdbc_roundtrip"), odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("movies", "cast", "error"),
+    [
+        ([{"id": 1}, {"id": 1}], [], "duplicate key"),
+        ([{"id": 1}], [{"id": 1, "movie_id": 2}], "foreign key"),
+        ([{"id": 1, "release_date": "9" * 101}], [], "truncation"),
+    ],
+)
+def test_a_strict_database_enforces_keys_and_widths(spark, movies, cast, error):
+    def catalog(*contents: list) -> Catalog:
+        return Catalog(*(table(spark, *each) for each in zip(CATALOG_TABLES, contents)))
+
+    database = Database(spark, "jdbc:derby:memory:strict;create=true", strict=True)
+    database.write_catalog(catalog([{"id": 2**40, "title": "🎬" * 255}], [], []))
+    assert database.read_catalog().movies.first()[:3] == (2**40, "🎬" * 255, None)
+    with pytest.raises(Exception, match=error):
+        database.write_catalog(catalog(movies, cast, []))
+
+
 def test_a_missing_database_is_reported_without_its_address(spark, odd_dir):
     # The password is made up for the test.
     database = Database(spark, "jdbc:derby:memory:absent;password=made-up")

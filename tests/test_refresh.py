@@ -4,12 +4,14 @@ from threading import Event
 
 import pytest
 
-from reelhouse.jobs import guarded, refresh, snapshots
+from reelhouse.jobs import guarded, refresh, repair, snapshots
+from reelhouse.operators.load import Load
+from reelhouse.sources.jdbc import Database
 from reelhouse.sources.store import TableStore, UnreachableLocation
 from reelhouse.sources.tables import Landing
 from reelhouse.streaming import refresh as refresh_stream
 from reelhouse.streaming.refresh import CatalogRefresher
-from tests.building import credits_of, land, pull_rows
+from tests.building import backdate, credits_of, land, pull_rows
 
 A, B = credits_of("Ari Vale"), credits_of("Bo Lind", "Cy Ames")
 
@@ -38,7 +40,7 @@ def test_a_refresh_records_its_counters_rejects_and_coverage_once(landing, store
     assert log.started_at < log.ended_at
     (report,) = version.table("coverage_log").collect()
     assert (report.total, report.with_both, report.neither) == (3, 2, 1)
-    assert [row.stage for row in version.table("rejects").collect()] == ["credits_fetch"]
+    assert [row.item for row in version.table("rejects").collect()] == ["credits"]
     assert refresh.refresh_catalog(landing, store).number == version.number
 
 
@@ -132,10 +134,10 @@ def test_the_stream_outlives_a_failed_load_and_tries_it_again(landing, store, mo
 def test_a_load_that_is_stopped_halfway_is_finished_by_the_next_start(landing, store, monkeypatch):
     loading = Event()
 
-    def wait_for_the_stop(landing, store, run_id, reserve_real_ids, stop):
+    def wait_for_the_stop(landing, store, run_id, reserve_real_ids, stop, database):
         loading.set()
         stop.wait(60)
-        refresh.refresh_catalog(landing, store, run_id, reserve_real_ids, stop)
+        refresh.refresh_catalog(landing, store, run_id, reserve_real_ids, stop, database)
 
     with monkeypatch.context() as patch:
         patch.setattr(refresh_stream, "refresh_catalog", wait_for_the_stop)
@@ -149,3 +151,38 @@ def test_a_load_that_is_stopped_halfway_is_finished_by_the_next_start(landing, s
     assert movie_ids(store.current().table("movies")) == [1, 2]
     assert store.current().table("load_log").count() == 1
     assert "load_failures" not in store.current().tables
+
+
+def test_a_movie_whose_id_a_variant_took_is_counted_and_listed(landing, store):
+    land(landing.location, **pull_rows([(1, A), (1, B), (1000001, A)], run_id=2))
+    version = refresh.refresh_catalog(landing, store)
+    assert version.table("load_log").first().key_clashes == 1
+    rejects = version.table("rejects").select("item", "id", "reason").collect()
+    assert rejects == [("movie", 1000001, "key_clash")]
+
+
+def test_a_pull_whose_written_tables_break_a_key_is_held_back(landing, store, monkeypatch):
+    movies = Load.movies
+    monkeypatch.setattr(Load, "movies", lambda load: movies(load).where("id <> 2"))
+    version = guarded.publish_fit_pulls(landing, store)
+    assert guarded.decisions(version).collect() == [(1, "invalid", None, 0)]
+
+
+def test_following_carries_even_an_old_announcement_through_to_the_database(spark, landing, store):
+    database = Database(spark, "jdbc:derby:memory:followed;create=true", strict=True)
+    CatalogRefresher(landing, store, database=database).catch_up()
+    land(landing.location, **pull_rows([(3, B)], run_id=2))
+    backdate(landing.location, days=365)
+    CatalogRefresher(landing, store, database=database).catch_up()
+    assert movie_ids(database.read_catalog().movies) == [3]
+    assert sorted(row.total for row in store.current().table("coverage_log").collect()) == [1, 2]
+
+
+def test_a_load_of_repaired_credits_makes_no_false_variant(spark, landing, store, tmp_path):
+    land(landing.location, **pull_rows([(1, None), (3, B), (3, None), (4, None)], run_id=2))
+    repairs = repair.repair_credits(landing, TableStore(spark, str(tmp_path / "repairs")))
+    assert repairs.table("refetch").collect() == [(2, 2, 0, 4)]
+    mended = Landing(spark, landing.location, repairs=repairs.store.location)
+    version = refresh.refresh_catalog(mended, store)
+    assert movie_ids(version.table("movies")) == [1, 3, 4]
+    assert sorted(row.movie_id for row in version.table("movie_cast").collect()) == [1, 3, 3]
