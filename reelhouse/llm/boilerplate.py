@@ -22,7 +22,9 @@ MARGIN = 6 * 1.04 / sqrt(1 << SKETCH_BITS)
 _TEXT_KEY = ["id_hash", "text_hash"]
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+def remove_boilerplate(
+    documents: DataFrame, min_sites: int = 10, site: str = "source"
+) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least ``min_sites`` distinct sites.
 
     Takes ``doc_id``, ``text`` and the column ``site``. Returns every row with all its columns, the

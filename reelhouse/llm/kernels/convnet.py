@@ -30,8 +30,8 @@ def windows_at(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 class ByteNetwork:
     """Filters of several widths, their highest responses in a window, and a softmax over these.
 
-    Bytes are one-hot, so a convolution is a sum of rows: ``filters[i][tap, byte]`` is what a byte at
-    that tap adds to each filter of the i-th width.
+    Bytes are one-hot, so a convolution is a sum of rows: ``filters[i][tap, byte]`` is what a byte
+    at that tap adds to each filter of the i-th width.
     """
 
     filters: list[np.ndarray]

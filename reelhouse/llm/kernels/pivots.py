@@ -31,7 +31,8 @@ class Pivots:
 
     def distances(self, vectors: pa.Array) -> pa.Array:
         rows = matrix(vectors, self.vectors.shape[1]).astype(np.float64)
-        return list_array(np.stack([np.linalg.norm(rows - p, axis=1) for p in self.vectors], axis=1))
+        columns = [np.linalg.norm(rows - pivot, axis=1) for pivot in self.vectors]
+        return list_array(np.stack(columns, axis=1))
 
     def search(self, queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         """Each query's best ``k`` candidates of the block, and how many it had to evaluate."""

@@ -54,11 +54,9 @@ def near_copy_components(
             "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>",
         )
     )
-    members = stored(
-        with_salted_totals(profiles.drop("keys"), "digest", "doc_id", first="min(doc_id)").selectExpr(
-            "doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, first) AS node"
-        )
-    )
+    grouped = with_salted_totals(profiles.drop("keys"), "digest", "doc_id", first="min(doc_id)")
+    node = "IF(n_shingles = 0, doc_id, first) AS node"
+    members = stored(grouped.selectExpr("doc_id", "n_shingles", node))
     copies = members.where("doc_id <> node").select("doc_id")
     components = _components(look_up(profiles, copies, "doc_id", "left_anti"), texts, sketcher)
     return look_up(members, components, "node", "left").selectExpr(
@@ -98,7 +96,8 @@ def _rarity(texts: DataFrame, sketcher: Sketcher) -> np.ndarray:
 def _components(profiles: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The ``component`` of each ``node`` that shares a key with another."""
     postings = profiles.selectExpr("doc_id", "n_shingles", "explode(keys) AS key")
-    counted = Grouping.of(postings, "key").with_totals(postings, crowd="count(*)", host="min(doc_id)")
+    by_key = Grouping.of(postings, "key")
+    counted = by_key.with_totals(postings, crowd="count(*)", host="min(doc_id)")
     shared = stored(counted.where("crowd > 1"))
     candidates = look_up(texts, _homes(shared, "host"), "doc_id", "left_semi")
     sets = stored(candidates.mapInArrow(sketcher.shingle_sets, "doc_id bigint, shingles binary"))
@@ -118,10 +117,10 @@ def _components(profiles: DataFrame, texts: DataFrame, sketcher: Sketcher) -> Da
             f"IF(nodes >= {LARGE_COMPONENT}, component, NULL) AS large",
         )
     )
-    unsettled, size = stored_measured(_unsettled(shared, so_far), postings="count(*)")
+    unsettled, size = stored_measured(_unsettled(shared, by_key, so_far), postings="count(*)")
     if not size["postings"]:
         return so_far.selectExpr("doc_id AS node", "component")
-    merges = linked(_meeting_seats(unsettled)).selectExpr("node AS component", "component AS merged")
+    merges = linked(_meeting_seats(unsettled)).drop("nodes").toDF("component", "merged")
     return look_up(so_far, merges, "component", "left").selectExpr(
         "doc_id AS node", "nvl(merged, component) AS component"
     )
@@ -144,11 +143,11 @@ def _home_seats(shared: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(shared: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(shared: DataFrame, by_key: Grouping, components: DataFrame) -> DataFrame:
     """The postings of the keys that hold more than one component."""
     labelled = look_up(shared.drop("host"), components, "doc_id")
     ends = {"lowest": "min(component)", "highest": "max(component)"}
-    spanned = Grouping.of(shared, "key").with_totals(labelled, **ends)
+    spanned = by_key.with_totals(labelled, **ends)
     return spanned.where("lowest < highest").drop(*ends)
 
 

@@ -27,6 +27,8 @@ from reelhouse.operators.skew import with_salted_totals
 BLOCK_VECTORS = 4_096
 FAN_OUT = 16
 
+_USABLE = "nvl(exists(vector, x -> x <> 0), false)"
+
 
 def near_vector_components(
     embeddings: DataFrame, min_cosine: float = 0.9, n_axes: int = 8
@@ -45,16 +47,15 @@ def near_vector_components(
     if not -1 <= min_cosine <= 1:
         raise ValueError("Expected -1 <= min_cosine <= 1.")
     vectors = finite_vectors(embeddings)
-    usable = vectors.where("exists(vector, x -> x <> 0)").selectExpr(
-        "*", "unhex(sha2(string(vector), 256)) AS digest"
-    )
+    usable = vectors.where(_USABLE).selectExpr("*", "unhex(sha2(string(vector), 256)) AS digest")
+    of_equal_vectors = {"node": "min(vec_id)", "copies": "count(*)"}
     members, size = stored_measured(
-        with_salted_totals(stored(usable), "digest", "vec_id", node="min(vec_id)", copies="count(*)"),
+        with_salted_totals(stored(usable), "digest", "vec_id", **of_equal_vectors),
         distinct="count_if(vec_id = node)",
         width="max(size(vector))",
     )
     if not size["distinct"]:
-        return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
+        return _unlinked(vectors)
 
     distinct = members.where("vec_id = node").select("node", "copies", "vector")
     grid = Grid(_axes(distinct, size["width"], n_axes), min_cosine)
@@ -64,9 +65,12 @@ def near_vector_components(
     results = look_up(members, linked, "node", "left").selectExpr(
         "vec_id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(component, node) AS component_id"
     )
-    unusable = vectors.where("NOT nvl(exists(vector, x -> x <> 0), false)")
-    everything = results.union(unusable.selectExpr("vec_id", "0L", "vec_id"))
-    return everything.selectExpr("*", "vec_id = component_id AS kept")
+    unusable = vectors.where(f"NOT {_USABLE}")
+    return results.selectExpr("*", "vec_id = component_id AS kept").union(_unlinked(unusable))
+
+
+def _unlinked(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
 
 
 def _axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
@@ -83,7 +87,7 @@ def _axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
 
 
 def _links(vectors: DataFrame, grid: Grid, n_vectors: int) -> DataFrame:
-    """Per linked ``node`` and pair of blocks: its number of ``links``, and a ``root`` they lead to."""
+    """Per linked ``node`` and pair of blocks: its ``links``, and a ``root`` that they lead to."""
 
     @F.arrow_udf("array<double>")
     def point(vector: pa.Array) -> pa.Array:
@@ -105,7 +109,8 @@ def _links(vectors: DataFrame, grid: Grid, n_vectors: int) -> DataFrame:
 def near_blocks(points: DataFrame, grid: Grid, n_blocks: int) -> DataFrame:
     """The pairs ``a <= b`` of the blocks whose points may lie within epsilon of each other."""
     axes = range(grid.axes.shape[1])
-    low, high = (f"array({', '.join(f'{end}(point[{i}])' for i in axes)})" for end in ("min", "max"))
+    low = F.array([F.min(F.col("point")[axis]) for axis in axes])
+    high = F.array([F.max(F.col("point")[axis]) for axis in axes])
     gaps = (f"greatest(0, a_low[{i}] - b_high[{i}], b_low[{i}] - a_high[{i}])" for i in axes)
     is_near = f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= {grid.epsilon**2}"
 
@@ -115,7 +120,7 @@ def near_blocks(points: DataFrame, grid: Grid, n_blocks: int) -> DataFrame:
     pairs = points.sparkSession.sql("SELECT 0L AS a, 0L AS b")
     while length := length // FAN_OUT:
         intervals = points.groupBy(F.expr(f"block DIV {length}").alias("interval"))
-        boxes = stored(intervals.agg(*named(low=low, high=high)))
+        boxes = stored(intervals.agg(low.alias("low"), high.alias("high")))
         for side in "ab":
             parts = F.explode(F.expr(f"sequence({side} * {FAN_OUT}, ({side} + 1) * {FAN_OUT} - 1)"))
             sided = boxes.toDF(side, f"{side}_low", f"{side}_high")

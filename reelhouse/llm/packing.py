@@ -1,8 +1,9 @@
 """Batching token sequences with the least padding.
 
-A trainer pads each batch to one of a few fixed lengths. Spark counts how many sequences there are of
-each length, dynamic programming over that histogram finds the lengths that waste the fewest tokens,
-and the sequences of each length bucket are then numbered into batches of a fixed token budget.
+A trainer pads each batch to one of a few fixed lengths. Spark counts how many sequences there are
+of each length, dynamic programming over that histogram finds the lengths that waste the fewest
+tokens, and the sequences of each length bucket are then numbered into batches of a fixed token
+budget.
 """
 
 import os
@@ -54,7 +55,8 @@ def pack_documents(
     - ``bucket_length`` is the length of its batch's rows, which takes ``padding`` more tokens.
     - ``batch_id`` counts from 0 without gaps, and ``slot`` is its row in the batch.
 
-    Within a bucket the order is random but fixed by ``seed``, and all batches but the last are full.
+    Within a bucket the order is random but fixed by ``seed``, and all batches but the last are
+    full.
 
     A null or empty text is its end-of-text token alone. Ids may be null or repeated: repeated rows
     are all packed, numbered by ``copy`` and scattered. Other columns are ignored, and no documents

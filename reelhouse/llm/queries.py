@@ -63,7 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of a third of them."""
     documents, held_out = read(spark, data_dir, "documents"), _fold(3) == 1
     model = train_toxicity(documents, read(spark, data_dir, "labels").where(~held_out))
-    scores = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scores = documents.select("doc_id", held_out.alias("held_out"), score)
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

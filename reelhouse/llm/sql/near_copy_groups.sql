@@ -10,8 +10,7 @@ WITH RECURSIVE words AS (
 shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-            AS shingle
+        unnest([words[i:i + 2] FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM words
     WHERE len(words) > 0
 ),

@@ -36,9 +36,10 @@ def top_inner_products(
     ``PIVOT_SAMPLE`` candidates, and change no result.
 
     A vector takes no part if it is null, has a null or non-finite component, or is so long that its
-    score with itself would reach 9e18 and so might not fit in 64 bits. Shorter and empty vectors are
-    filled up with zeros. Rows without an id are left out, and rows with the same id count once, with
-    their greatest vector. Other columns are ignored; without queries or candidates there are no rows.
+    score with itself would reach 9e18 and so might not fit in 64 bits. Shorter and empty vectors
+    are filled up with zeros. Rows without an id are left out, and rows with the same id count once,
+    with their greatest vector. Other columns are ignored; without queries or candidates there are
+    no rows.
     """
     if k < 1 or n_pivots < 1:
         raise ValueError("Expected k >= 1 and n_pivots >= 1.")

@@ -55,12 +55,13 @@ def train_toxicity(
 
     At most ``max_examples`` labelled documents are used, each with its whole text. They are chosen
     by hash, half from either class where there are enough, and the bias is corrected for that. The
-    fit holds ``max_examples`` times ``max_features`` bytes. ``penalty`` is the weight of the L2 term.
+    fit holds ``max_examples`` times ``max_features`` bytes. ``penalty`` is the weight of the L2
+    term.
 
     Labels other than 0 and 1, and rows without an id, are ignored. A document with both labels is
-    toxic. Repeated rows and near copies count once, and a null text is empty. Without examples every
-    score is 0.5; without telling n-grams it is the smoothed share of toxic examples. Other columns
-    are ignored.
+    toxic. Repeated rows and near copies count once, and a null text is empty. Without examples
+    every score is 0.5; without telling n-grams it is the smoothed share of toxic examples. Other
+    columns are ignored.
     """
     sample, log_odds_lost = _sampled(labels, max_examples)
     examples = _examples(documents, sample)

@@ -14,13 +14,14 @@ def test_query_returns_what_its_definition_says(spark, data_dir, name):
     database = duckdb.connect()
     for table in ("documents", "embeddings", "pages"):
         database.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    expected, result = database.sql(sql.definitions()[name]), getattr(queries, name)(spark, data_dir)
+    expected = database.sql(sql.definitions()[name])
+    result = getattr(queries, name)(spark, data_dir)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
 
 
 @pytest.mark.parametrize("limit", [0, 1_000])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, as_on_a_cluster, monkeypatch, capsys, limit):
+def test_only_a_small_lookup_is_broadcast(spark, as_on_a_cluster, monkeypatch, capsys, limit):
     monkeypatch.setattr("reelhouse.llm.frames.BROADCAST_BYTES", limit)
     names = rows_of(spark, "id bigint, name string", [(1, "one"), (7, "seven")])
     joined = look_up(spark.range(3), names, "id", "left")

@@ -30,8 +30,10 @@ def test_held_out_accuracy_without_held_out_labels(spark, data_dir, tmp_path):
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.95
 
     hidden = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
-    documents.withColumn("lang", hidden).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.document_languages(spark, str(tmp_path)).collect()) == sorted(found.collect())
+    changed = documents.withColumn("lang", hidden).repartition(3)
+    changed.write.parquet(f"{tmp_path}/documents.parquet")
+    again = queries.document_languages(spark, str(tmp_path))
+    assert sorted(again.collect()) == sorted(found.collect())
 
 
 def test_gradients_agree_with_finite_differences():
@@ -43,7 +45,8 @@ def test_gradients_agree_with_finite_differences():
     def loss() -> float:
         return -np.log(network.probabilities(windows)[np.arange(6), labels]).mean()
 
-    for values, slope in zip([*filters, network.output, network.bias], network.gradients(windows, labels)):
+    slopes = network.gradients(windows, labels)
+    for values, slope in zip([*filters, network.output, network.bias], slopes):
         nudge, before = random.normal(0, 1e-7, values.shape), loss()
         values += nudge
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3)

@@ -48,7 +48,9 @@ def test_the_sample_corpus(spark, data_dir, capsys):
 
 def test_sources_come_near_their_targets_however_rows_are_partitioned(spark):
     documents = spark.range(30_000).selectExpr(
-        "id AS doc_id", "IF(id % 10 < 7, 'web', IF(id % 10 < 9, 'books', 'code')) AS source", "id % 7 AS n"
+        "id AS doc_id",
+        "IF(id % 10 < 7, 'web', IF(id % 10 < 9, 'books', 'code')) AS source",
+        "id % 7 AS n",
     )
     weights = rows_of(spark, WEIGHTS, [("web", 1.0), ("books", 2.0), ("code", 7.0)])
     mixes = [
@@ -93,4 +95,5 @@ def test_a_budget_beyond_reach_repeats_every_weighted_source_to_its_limit(spark)
 
 def test_no_documents(spark):
     documents = rows_of(spark, COLUMNS, [])
-    assert mix_sources(documents, cycled_weights(documents, [1]), word_count("text")).collect() == []
+    weights = cycled_weights(documents, [1])
+    assert mix_sources(documents, weights, word_count("text")).collect() == []

@@ -50,7 +50,8 @@ def edited(random: Random, text: list[str], edits: int) -> list[str]:
 @given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([30, 80, 90]), st.integers(0, 99))
 def test_sets_at_the_threshold_share_a_key(shared, split, percent, seed):
     differences = shared * (100 - percent) // percent
-    shingles = np.random.default_rng(seed).integers(2**64, size=shared + differences, dtype=np.uint64)
+    random = np.random.default_rng(seed)
+    shingles = random.integers(2**64, size=shared + differences, dtype=np.uint64)
     cut = int(split * differences)
     one, other = (
         set(Sketcher(3, percent).join_keys(each, RARITY))
@@ -81,7 +82,8 @@ def test_crowds_and_chains_around_the_threshold_in_small_tiles(spark, monkeypatc
 def test_odd_rows(spark):
     random = Random(0)
     long_text, twelve = prose(random, 150_000), words(random, 12)
-    texts = [None, None, "", " \t\n", "Two words", "two\vWORDS ", "two", "É", "é", "a\u00a0b", "a b"]
+    texts = [None, None, "", " \t\n", "Two words", "two\vWORDS ", "two"]
+    texts += ["É", "é", "a b", "a b"]
     texts += ["la " * 3, "la " * 9_000, " ".join(twelve), " ".join(twelve[1:])]
     texts += [long_text, long_text[5_000:], long_text[:500_000]]
     rows = [*enumerate(texts), (4, "Two words"), (6, "a lesser text"), (None, "two")]
@@ -92,7 +94,7 @@ def test_odd_rows(spark):
 
 
 def test_the_first_copy_stays_with_all_its_columns(spark):
-    rows = [(2, "a b", "en"), (1, "A B", "fr"), (1, "A B", "fr"), (3, None), (4, None), (None, "a b")]
+    rows = [(2, "a b", "en"), *[(1, "A B", "fr")] * 2, (3, None), (4, None), (None, "a b")]
     documents = with_clashes(rows_of(spark, DOCUMENTS, rows))
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns

@@ -17,8 +17,9 @@ def test_many_blocks_give_what_comparing_all_pairs_gives(spark, monkeypatch):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.99
     first = lowest_reachable(range(len(unit)), np.argwhere(linked).tolist())
+    embeddings = embeddings_of(spark, enumerate(vectors.tolist()))
     assert_same_rows(
-        near_vector_components(embeddings_of(spark, enumerate(vectors.tolist())), 0.99, 3).collect(),
+        near_vector_components(embeddings, min_cosine=0.99, n_axes=3).collect(),
         [(node, int(linked[node].sum()) - 1, low, node == low) for node, low in first.items()],
     )
 

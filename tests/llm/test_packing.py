@@ -40,7 +40,10 @@ def assert_full_batches(sequences: list, batch_tokens: int) -> None:
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 30), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 30), st.integers(1, 9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_buckets_need_less_padding(histogram, n_buckets):
     def padding(buckets) -> int:
         return sum(n * min(b - size for b in buckets if b >= size) for size, n in histogram.items())

@@ -18,7 +18,8 @@ def scores_of(spark, model, texts) -> list[float]:
 
 
 def test_held_out_accuracy_without_held_out_labels(spark, data_dir, tmp_path):
-    scores, labels = queries.toxicity_scores(spark, data_dir), queries.read(spark, data_dir, "labels")
+    labels = queries.read(spark, data_dir, "labels")
+    scores = queries.toxicity_scores(spark, data_dir)
     held_out = scores.where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert flagged[0] <= 0.01 and flagged[1] >= 0.8
@@ -27,7 +28,8 @@ def test_held_out_accuracy_without_held_out_labels(spark, data_dir, tmp_path):
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = queries.read(spark, data_dir, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+    again = queries.toxicity_scores(spark, str(tmp_path))
+    assert sorted(again.collect()) == sorted(scores.collect())
 
 
 def test_odd_rows_and_a_bounded_sample(spark):

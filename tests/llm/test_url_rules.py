@@ -20,8 +20,8 @@ def test_the_index_loses_no_match(spark):
 
     wildcards = ["*", "a*", "*b", "1*2"]
     rules = {
-        f"{parts('.', 2, *wildcards)}/{parts('/', 3, *wildcards)}": random.choice(["allow", "block"])
-        for _ in range(150)
+        f"{parts('.', 2, *wildcards)}/{parts('/', 3, *wildcards)}": verdict
+        for verdict in ["allow", "block"] * 75
     }
     addresses = [(parts(".", 3), "/" + parts("/", 4)) for _ in range(600)]
 
@@ -48,7 +48,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_odd_rows(spark):
-    rules = [("test/", "allow"), ("Shop.test", "allow"), ("x.test/a", "allow"), ("x.test/a", "block")]
+    rules = [("test/", "allow"), ("Shop.test", "allow")]
+    rules += [("x.test/a", "allow"), ("x.test/a", "block")]
     long_path = "/a" * 100_000
     cases = [
         (1, None, "", "", None, "block"),
