@@ -87,11 +87,27 @@ class Sketcher:
         Documents that are connected already are not compared, and only one edge per merged label
         comes out, so a crowd of near copies costs little more than reading it.
         """
+        before = tile["component"].to_numpy()
+        labels = before.copy()
+        for pair in self._links(tile, labels):
+            low, high = np.sort(labels[pair])
+            labels[labels == high] = low
+        _, first = np.unique(before, return_index=True)
+        merged = first[before[first] != labels[first]]
+        return pa.table({"a": before[merged], "b": labels[merged]})
+
+    def count_tile(self, tile: pa.Table) -> pa.Table:
+        """For each document of a tile, the ``copies`` of the similar ones on another ``side``."""
+        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        for pair in self._links(tile, tile["side"].to_numpy()):
+            links[pair] += copies[pair[::-1]]
+        return pa.table({"node": tile["doc_id"], "links": links})
+
+    def _links(self, tile: pa.Table, labels: np.ndarray) -> Iterator[list[int]]:
+        """The pairs of similar rows whose labels differ. The caller may merge labels meanwhile."""
         sets = [np.frombuffer(each, np.uint64) for each in tile["shingles"].to_pylist()]
         sizes = np.array([len(shingles) for shingles in sets])
         alone, rests, sketches = _reduced(sets, sizes)
-        before = tile["component"].to_numpy()
-        labels = before.copy()
         for one in range(len(sets) - 1):
             others = one + np.flatnonzero(labels[one:] != labels[one])
             allowed = (sizes[one] + sizes[others]) * (100 - self.percent) // (100 + self.percent)
@@ -99,11 +115,7 @@ class Sketcher:
             near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
             for other, most in zip(others[near], allowed[near]):
                 if labels[other] != labels[one] and _differences(rests[one], rests[other]) <= most:
-                    low, high = sorted((labels[one], labels[other]))
-                    labels[labels == high] = low
-        _, first = np.unique(before, return_index=True)
-        merged = first[before[first] != labels[first]]
-        return pa.table({"a": before[merged], "b": labels[merged]})
+                    yield [one, other]
 
     def _most_differences(self, size: int) -> int:
         """The largest symmetric difference between a set of this size and a similar one."""

@@ -11,6 +11,10 @@
    where both sides lie in one component. So no link is lost, and no list of pairs is ever made.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,7 +36,7 @@ _LOAD = "(n_shingles + 500)"
 
 
 def near_copy_components(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = False
 ) -> DataFrame:
     """Link the documents whose Jaccard similarity is ``min_percent`` or more, and follow the links.
 
@@ -40,6 +44,9 @@ def near_copy_components(
     lowest id that links lead to. Words lie between ASCII white space, with A to Z in lower case. A
     document's set is its distinct runs of ``shingle_words`` words, each known by a 64-bit hash.
 
+    ``count_links`` adds ``n_links``. That takes time in proportion to the links between different
+    texts, which the components alone do not.
+
     A text of fewer words is one shingle. One that is null or has no words links with nothing. Texts
     of any length are read whole. Rows without an id are left out, and rows with the same id count
     once, with their greatest text. Other columns are ignored, and no documents give no rows.
@@ -54,14 +61,18 @@ def near_copy_components(
             "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>",
         )
     )
-    grouped = with_salted_totals(profiles.drop("keys"), "digest", "doc_id", first="min(doc_id)")
+    of_equal_sets = {"first": "min(doc_id)", "copies": "count(*)"}
+    grouped = with_salted_totals(profiles.drop("keys"), "digest", "doc_id", **of_equal_sets)
     node = "IF(n_shingles = 0, doc_id, first) AS node"
-    members = stored(grouped.selectExpr("doc_id", "n_shingles", node))
-    copies = members.where("doc_id <> node").select("doc_id")
-    components = _components(look_up(profiles, copies, "doc_id", "left_anti"), texts, sketcher)
-    return look_up(members, components, "node", "left").selectExpr(
-        "doc_id", "n_shingles", "nvl(component, node) AS component_id"
-    )
+    members = stored(grouped.selectExpr("doc_id", "n_shingles", "copies", node))
+    later = members.where("doc_id <> node").select("doc_id")
+    candidates = _Candidates.among(look_up(profiles, later, "doc_id", "left_anti"), texts, sketcher)
+
+    found, columns = candidates.components(), ["nvl(component, node) AS component_id"]
+    if count_links:
+        found = found.join(candidates.link_counts(members), "node")
+        columns.append("nvl(links, 0) + IF(n_shingles = 0, 0, copies - 1) AS n_links")
+    return look_up(members, found, "node", "left").selectExpr("doc_id", "n_shingles", *columns)
 
 
 def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
@@ -93,37 +104,66 @@ def _rarity(texts: DataFrame, sketcher: Sketcher) -> np.ndarray:
     return rarity
 
 
-def _components(profiles: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a key with another."""
-    postings = profiles.selectExpr("doc_id", "n_shingles", "explode(keys) AS key")
-    by_key = Grouping.of(postings, "key")
-    counted = by_key.with_totals(postings, crowd="count(*)", host="min(doc_id)")
-    shared = stored(counted.where("crowd > 1"))
-    candidates = look_up(texts, _homes(shared, "host"), "doc_id", "left_semi")
-    sets = stored(candidates.mapInArrow(sketcher.shingle_sets, "doc_id bigint, shingles binary"))
+@dataclass(frozen=True)
+class _Candidates:
+    """The postings of the keys that are ``shared``, and the shingle ``sets`` of their documents."""
+
+    sketcher: Sketcher
+    shared: DataFrame
+    by_key: Grouping
+    sets: DataFrame
+
+    @classmethod
+    def among(cls, profiles: DataFrame, texts: DataFrame, sketcher: Sketcher) -> _Candidates:
+        postings = profiles.selectExpr("doc_id", "n_shingles", "explode(keys) AS key")
+        by_key = Grouping.of(postings, "key")
+        counted = by_key.with_totals(postings, crowd="count(*)", host="min(doc_id)")
+        shared = stored(counted.where("crowd > 1"))
+        wanted = look_up(texts, shared.select("doc_id").distinct(), "doc_id", "left_semi")
+        sets = stored(wanted.mapInArrow(sketcher.shingle_sets, "doc_id bigint, shingles binary"))
+        return cls(sketcher, shared, by_key, sets)
+
+    def components(self) -> DataFrame:
+        """The ``component`` of each ``node``."""
+        at_home = self._connected(_home_seats(self.shared)).withColumnRenamed("node", "doc_id")
+        so_far = stored(
+            self.sets.join(at_home, "doc_id", "left").selectExpr(
+                "doc_id",
+                "nvl(component, doc_id) AS component",
+                f"IF(nodes >= {LARGE_COMPONENT}, component, NULL) AS large",
+            )
+        )
+        unsettled, size = stored_measured(self._unsettled(so_far), postings="count(*)")
+        if not size["postings"]:
+            return so_far.selectExpr("doc_id AS node", "component")
+        joined = self._connected(_meeting_seats(unsettled))
+        merges = joined.selectExpr("node AS component", "component AS merged")
+        return look_up(so_far, merges, "component", "left").selectExpr(
+            "doc_id AS node", "nvl(merged, component) AS component"
+        )
 
-    def link(tile: pa.Table) -> pa.Table:
-        return sketcher.link_tile(tile)
+    def link_counts(self, members: DataFrame) -> DataFrame:
+        """The ``links`` of each ``node`` to documents with another set."""
+        apart = self.shared.selectExpr("*", "doc_id AS component", "bigint(NULL) AS large")
+        seats = _meeting_seats(apart).join(members.select("doc_id", "copies"), "doc_id")
+        counts = self._in_tiles(seats, self.sketcher.count_tile, "node bigint, links bigint")
+        return counts.groupBy("node").agg(*named(links="sum(links)"))
 
-    def linked(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(sets, "doc_id").groupBy("tile")
-        return connected_components(tiles.applyInArrow(link, "a bigint, b bigint"))
+    def _unsettled(self, components: DataFrame) -> DataFrame:
+        """The postings of the keys that hold more than one component."""
+        labelled = look_up(self.shared.drop("host"), components, "doc_id")
+        ends = {"lowest": "min(component)", "highest": "max(component)"}
+        return self.by_key.with_totals(labelled, **ends).where("lowest < highest").drop(*ends)
 
-    at_home = linked(_home_seats(shared)).withColumnRenamed("node", "doc_id")
-    so_far = stored(
-        sets.join(at_home, "doc_id", "left").selectExpr(
-            "doc_id",
-            "nvl(component, doc_id) AS component",
-            f"IF(nodes >= {LARGE_COMPONENT}, component, NULL) AS large",
-        )
-    )
-    unsettled, size = stored_measured(_unsettled(shared, by_key, so_far), postings="count(*)")
-    if not size["postings"]:
-        return so_far.selectExpr("doc_id AS node", "component")
-    merges = linked(_meeting_seats(unsettled)).drop("nodes").toDF("component", "merged")
-    return look_up(so_far, merges, "component", "left").selectExpr(
-        "doc_id AS node", "nvl(merged, component) AS component"
-    )
+    def _connected(self, seats: DataFrame) -> DataFrame:
+        edges = self._in_tiles(seats, self.sketcher.link_tile, "a bigint, b bigint")
+        return connected_components(edges)
+
+    def _in_tiles(self, seats: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        def on_tile(tile: pa.Table) -> pa.Table:
+            return kernel(tile)
+
+        return seats.join(self.sets, "doc_id").groupBy("tile").applyInArrow(on_tile, schema)
 
 
 def _homes(postings: DataFrame, *columns: str) -> DataFrame:
@@ -143,20 +183,13 @@ def _home_seats(shared: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(shared: DataFrame, by_key: Grouping, components: DataFrame) -> DataFrame:
-    """The postings of the keys that hold more than one component."""
-    labelled = look_up(shared.drop("host"), components, "doc_id")
-    ends = {"lowest": "min(component)", "highest": "max(component)"}
-    spanned = by_key.with_totals(labelled, **ends)
-    return spanned.where("lowest < highest").drop(*ends)
-
-
 def _meeting_seats(unsettled: DataFrame) -> DataFrame:
     """Seat documents so that any two with a key in common share a tile, or a large component.
 
     A *party* is the documents of one home and, if they are in one, of one large component. Two
     parties *meet* once, however many keys they share, and each sends only the documents that share
-    a key with the other. A large meeting is a grid of tiles.
+    a key with the other. A large meeting is a grid of tiles, and two documents are on different
+    sides of exactly one.
     """
     parties = _homes(unsettled, "large").selectExpr("doc_id", "xxhash64(key, large) AS party")
     postings = look_up(unsettled, parties, "doc_id")
@@ -186,4 +219,5 @@ def _meeting_seats(unsettled: DataFrame) -> DataFrame:
     own_first = "in_rows AND (NOT in_columns OR own < facing)"
     tile = f"IF({own_first}, xxhash64(meeting, own, facing), xxhash64(meeting, facing, own))"
     seats = grids.select("*", *named(own=own, facing=facing))
-    return seats.selectExpr(f"{tile} AS tile", "doc_id", "component")
+    side = f"IF(in_rows AND in_columns AND own = facing, doc_id, bigint({own_first}))"
+    return seats.select("doc_id", "component", *named(tile=tile, side=side))

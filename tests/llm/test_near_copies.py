@@ -1,5 +1,6 @@
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 from random import Random
 
 import numpy as np
@@ -35,7 +36,8 @@ def by_brute_force(texts: dict[int, str | None], width: int, percent: int) -> li
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if (shared := len(x & y)) and 100 * shared >= percent * (len(x) + len(y) - shared)
     ]
-    return [(node, len(sets[node]), first) for node, first in lowest_reachable(sets, links).items()]
+    firsts, n_links = lowest_reachable(sets, links), Counter(chain.from_iterable(links))
+    return [(node, len(sets[node]), first, n_links[node]) for node, first in firsts.items()]
 
 
 def edited(random: Random, text: list[str], edits: int) -> list[str]:
@@ -65,16 +67,16 @@ def test_crowds_and_chains_around_the_threshold_in_small_tiles(spark, monkeypatc
     monkeypatch.setattr(near_copies, "TILE_LOAD", 10_000)
     monkeypatch.setattr(near_copies, "LARGE_COMPONENT", 5)
     random = Random(percent)
-    original, passage, chain = words(random, 110), words(random, 60), [words(random, 70)]
+    original, passage, drafts = words(random, 110), words(random, 60), [words(random, 70)]
     for _ in range(60):
-        chain.append(edited(random, chain[-1], 1))
-    texts = [edited(random, original, random.randrange(5)) for _ in range(300)] + chain
+        drafts.append(edited(random, drafts[-1], 1))
+    texts = [edited(random, original, random.randrange(5)) for _ in range(300)] + drafts
     texts += [words(random, random.randrange(14)) + passage for _ in range(150)]
     texts += [passage[:size] for size in range(1, 50)]
     random.shuffle(texts)
     texts = [" ".join(text) for text in texts]
     assert_same_rows(
-        near_copy_components(documents_of(spark, texts), width, percent).collect(),
+        near_copy_components(documents_of(spark, texts), width, percent, True).collect(),
         by_brute_force(dict(enumerate(texts)), width, percent),
     )
 
@@ -87,8 +89,9 @@ def test_odd_rows(spark):
     texts += ["la " * 3, "la " * 9_000, " ".join(twelve), " ".join(twelve[1:])]
     texts += [long_text, long_text[5_000:], long_text[:500_000]]
     rows = [*enumerate(texts), (4, "Two words"), (6, "a lesser text"), (None, "two")]
+    documents = with_clashes(rows_of(spark, DOCUMENTS, rows))
     assert_same_rows(
-        near_copy_components(with_clashes(rows_of(spark, DOCUMENTS, rows)), 3, 90).collect(),
+        near_copy_components(documents, 3, 90, count_links=True).collect(),
         by_brute_force(dict(enumerate(texts)), 3, 90),
     )
 
