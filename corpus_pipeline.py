@@ -24,9 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had no other lines."""
+    """Keep lines that many sources share only once, and drop documents that had no others."""
     needed = {name: F.col(name) for name in ("doc_id", "source", "text")}
-    cleaned = remove_boilerplate(boxed(docs, **needed))
+    cleaned = remove_boilerplate(boxed(docs, **needed), keep_first=True)
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return unboxed(kept, text=F.col("text"), n_chars=F.length("text").cast("long"))
 

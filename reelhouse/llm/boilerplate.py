@@ -23,14 +23,15 @@ _TEXT_KEY = ["id_hash", "text_hash"]
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = 10, site: str = "source"
+    documents: DataFrame, min_sites: int = 10, site: str = "source", keep_first: bool = False
 ) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least ``min_sites`` distinct sites.
 
     Takes ``doc_id``, ``text`` and the column ``site``. Returns every row with all its columns, the
     cleaned ``text``, its former ``n_lines`` and ``n_removed``; these replace input columns of the
     same names. Lines end at a line feed, and are compared by a 64-bit hash, without the white space
-    around them.
+    around them. With ``keep_first``, a line stays in the document with the lowest id that has it,
+    so that an article which many sites carry is not lost altogether.
 
     Blank lines always stay. A null text stays null and has no lines; a text of nothing but
     boilerplate becomes empty. A null site adds to no line's spread, but its documents are cleaned
@@ -39,12 +40,15 @@ def remove_boilerplate(
     """
     rows = boxed(
         documents,
+        doc_id=F.col("doc_id"),
         text=F.col("text"),
         site=F.when(F.col(site).isNotNull(), F.xxhash64(site)),
         id_hash=F.xxhash64("doc_id"),
         text_hash=F.xxhash64("text"),
     )
     widespread = _widespread(stored(_lines(rows)), min_sites)
+    if keep_first:
+        widespread = widespread.where("doc_id IS DISTINCT FROM first")
     removals = stored(widespread.groupBy(*_TEXT_KEY).agg(*named(removed="collect_set(number)")))
     marked = rows.join(removals, _TEXT_KEY, "left").withColumn("lines", F.split("text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
@@ -57,8 +61,9 @@ def remove_boilerplate(
 
 
 def _lines(rows: DataFrame) -> DataFrame:
+    each_line = r"posexplode(split(text, '\n')) AS (number, line)"
     return (
-        rows.selectExpr(*_TEXT_KEY, "site", r"posexplode(split(text, '\n')) AS (number, line)")
+        rows.selectExpr(*_TEXT_KEY, "doc_id", "site", each_line)
         .withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
         .where("line <> ''")
         .withColumn("line", F.xxhash64("line"))
@@ -66,15 +71,15 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The occurrences of the lines that are on enough sites."""
+    """The occurrences of the lines that are on enough sites, each with the line's ``first`` id."""
     doubt = 1 + MARGIN * min_sites
     salted = lines.select("*", *named(salt=f"pmod(id_hash, {FIXED_SALTS})"))
     estimate = f"hll_sketch_estimate(hll_sketch_agg(site, {SKETCH_BITS}))"
     estimates = (
         salted.groupBy("line")
-        .agg(*named(sites=estimate, salts="collect_set(salt)"))
+        .agg(*named(sites=estimate, first="min(doc_id)", salts="collect_set(salt)"))
         .where(f"sites >= {min_sites - doubt}")
-        .selectExpr("line", f"sites < {min_sites + doubt} AS near", "explode(salts) AS salt")
+        .select("line", "first", *named(near=f"sites < {min_sites + doubt}", salt="explode(salts)"))
     )
     suspects = stored(salted.join(estimates, ["line", "salt"]))
     exact = suspects.where("near").groupBy("line").agg(*named(sites="count(DISTINCT site)"))

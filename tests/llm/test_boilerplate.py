@@ -42,5 +42,12 @@ def test_odd_rows(spark):
     assert {cleaned[0][name] for name in CLASHING_NAMES if name != "n_lines"} == {"extra"}
 
 
+def test_the_first_copy_of_a_widely_carried_article_can_stay(spark):
+    rows = [(None, "a", "Story"), (7, "b", "Story\nMenu"), (8, "c", "Menu\nown\nStory")]
+    cleaned = remove_boilerplate(rows_of(spark, COLUMNS, rows), min_sites=2, keep_first=True)
+    texts = dict(cleaned.select("doc_id", "text").collect())
+    assert texts == {None: "", 7: "Story\nMenu", 8: "own"}
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(rows_of(spark, COLUMNS, [])).collect() == []

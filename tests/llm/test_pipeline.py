@@ -14,7 +14,7 @@ def test_each_stage_takes_effect_also_on_odd_rows(spark, tmp_path):
     # "grumpf" is a made-up word that stands for an insult.
     texts = [f"{text}\nAll rights reserved." for text in clean]
     texts += [f"{prose(random, 30)} grumpf" for _ in range(200, 240)]
-    texts += ["All rights reserved.", f"{clean[0]} again", None, "", prose(random, 50_000)]
+    texts += ["All rights reserved.", f"{clean[2]} again", None, "", prose(random, 50_000)]
     rows = [(n, text, "xx", f"site {n % 12}", len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[1], (None, prose(random, 20))]
     labels = [(n, int(n >= 200)) for n in range(0, 240, 2)]
@@ -31,7 +31,8 @@ def test_each_stage_takes_effect_also_on_odd_rows(spark, tmp_path):
     assert Counter(row[0] for row in rows) - ids["toxicity"] == Counter(range(200, 240))
     assert ids["toxicity"] - ids["line_dedup"] == Counter([240])
     stripped = {row.doc_id: (row.text, row.n_chars) for row in results["line_dedup"]}
-    assert [stripped[n] for n in range(200)] == [(text, len(text)) for text in clean]
+    expected = [texts[0], *clean[1:]]
+    assert [stripped[n] for n in range(200)] == [(text, len(text)) for text in expected]
     assert ids["line_dedup"] - ids["jaccard_join"] == Counter([1, 241])
     assert ids["mixing"].keys() < ids["jaccard_join"].keys() and max(ids["mixing"].values()) == 3
     assert Counter(row.doc_id for row in results["packing"] if row.part == 0) == ids["mixing"]
