@@ -10,6 +10,7 @@ from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.session import changed_settings
 
 BROADCAST_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 7 << 20
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -30,6 +31,17 @@ def stored_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
         return materialize_measured(rows, **aggregates)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default size suits narrow
+    rows. The setting stays, because results are computed after their operator has returned.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

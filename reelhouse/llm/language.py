@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.llm.frames import stored, uniform
+from reelhouse.llm.frames import limit_arrow_batches, stored, uniform
 from reelhouse.llm.kernels.convnet import WINDOW, ByteNetwork
 
 UNDETERMINED = "und"
@@ -63,6 +63,7 @@ def train_language_id(
     Rows without a language or without a letter are ignored, as are all other columns. Repeated
     texts count once. More than ``MAX_LANGUAGES`` languages are an error.
     """
+    limit_arrow_batches(examples.sparkSession)
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).selectExpr(
         "lang",
         "binary(text) AS text",

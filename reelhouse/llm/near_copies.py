@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import named
 from reelhouse.graph.components import connected_components
-from reelhouse.llm.frames import boxed, look_up, one_row_per_id, stored, stored_measured, unboxed
+from reelhouse.llm.frames import (
+    boxed,
+    limit_arrow_batches,
+    look_up,
+    one_row_per_id,
+    stored,
+    stored_measured,
+    unboxed,
+)
 from reelhouse.llm.kernels.parity import RAREST, RARITY_SLOTS, Sketcher
 from reelhouse.operators.skew import Grouping, with_salted_totals
 
@@ -53,6 +61,7 @@ def near_copy_components(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Expected shingle_words >= 1 and 0 < min_percent <= 100.")
+    limit_arrow_batches(documents.sparkSession)
     sketcher = Sketcher(shingle_words, min_percent)
     texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
     profiles = stored(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.llm.frames import has_repeats, shuffle_partitions, stored
+from reelhouse.llm.frames import has_repeats, limit_arrow_batches, shuffle_partitions, stored
 from reelhouse.llm.kernels.tokens import Tokenizer
 from reelhouse.operators.skew import totals_before
 
@@ -64,6 +64,7 @@ def pack_documents(
     """
     if n_buckets < 1 or not 0 < max_length <= batch_tokens:
         raise ValueError("Expected n_buckets >= 1 and 0 < max_length <= batch_tokens.")
+    limit_arrow_batches(documents.sparkSession)
     sequences = stored(
         _numbered_copies(documents.selectExpr("bigint(doc_id) AS doc_id", "text")).mapInArrow(
             partial(tokenizer.sequences, max_length=max_length),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.llm.frames import look_up, stored, stored_measured, uniform
+from reelhouse.llm.frames import limit_arrow_batches, look_up, stored, stored_measured, uniform
 from reelhouse.llm.kernels import ngrams
 
 # The G statistic that chance exceeds once in a thousand times.
@@ -63,6 +63,7 @@ def train_toxicity(
     every score is 0.5; without telling n-grams it is the smoothed share of toxic examples. Other
     columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     sample, log_odds_lost = _sampled(labels, max_examples)
     examples = _examples(documents, sample)
     chosen = _telling_ngrams(examples).limit(max_features).toArrow()
