@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. Nulls, repeated rows and the like
 are treated as the stage's operator says, and an empty table stays empty.
+
+To run it as a job: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from reelhouse.llm.near_copies import drop_near_copies
 from reelhouse.llm.packing import load_tokenizer, pack_documents
 from reelhouse.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read
 from reelhouse.llm.toxicity import train_toxicity
+from reelhouse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("input", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the batches")
+    locations = parser.parse_args()
+    run(build_session(), locations.input).write.parquet(locations.output)
