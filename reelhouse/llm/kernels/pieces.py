@@ -29,7 +29,6 @@ from reelhouse.llm.kernels.suffixes import longest_previous_factors
 Batches = Iterable[pa.RecordBatch]
 
 PARCELS = "bucket int, headers binary, text binary"
-SAMPLING_STEP = 509
 SORTED_AT_ONCE = 1 << 17
 _HASHED_AT_ONCE = 1 << 16
 _DEALT_AT_ONCE = 8 << 20
@@ -52,14 +51,13 @@ class Dealer:
     buckets: int = 1
     crowded: np.ndarray | tuple = ()
 
-    def sample_anchors(self, segments: Batches) -> Iterator[pa.RecordBatch]:
-        """The anchor of one window in ``SAMPLING_STEP``."""
+    def anchors_of(self, windows: Batches) -> Iterator[pa.RecordBatch]:
+        """The anchor of each ``window``."""
         places = np.arange(self.span - self.anchor_bytes + 1)
-        for batch in segments:
-            text, sizes = flat_bytes(batch["text"])
-            windows = np.arange(0, sizes.sum() - self.span + 1, SAMPLING_STEP)
-            anchors = fingerprints(text, windows[:, None] + places, self.anchor_bytes).min(axis=1)
-            yield pa.record_batch({"anchor": anchors.view(np.int64)})
+        for batch in windows:
+            text, sizes = flat_bytes(batch["window"])
+            hashes = fingerprints(text, starts_of(sizes)[:, None] + places, self.anchor_bytes)
+            yield pa.record_batch({"anchor": hashes.min(axis=1).view(np.int64)})
 
     def deal(self, segments: Batches, reach: int) -> Iterator[pa.RecordBatch]:
         """Cut texts into pieces and pack one parcel for each range of ``reach`` buckets."""
@@ -67,10 +65,12 @@ class Dealer:
             text, sizes = flat_bytes(batch["text"])
             text = np.pad(text, (0, 2 * self.span))
             rows = np.zeros(len(sizes), _PIECE)
-            rows["doc"], rows["start"], rows["at"] = batch["doc_id"], batch["start"], starts_of(sizes)
+            rows["doc"], rows["start"] = batch["doc_id"], batch["start"]
+            rows["at"] = starts_of(sizes)
             for load in slices(sizes, _DEALT_AT_ONCE):
                 parts = slices(sizes[load], _HASHED_AT_ONCE)
-                pieces = np.concatenate([self._cut(text, rows[load][p], sizes[load][p]) for p in parts])
+                cut = [self._cut(text, rows[load][part], sizes[load][part]) for part in parts]
+                pieces = np.concatenate(cut)
                 yield from self._parcels(text, self._thinned(text, pieces), reach)
 
     def forward(self, parcels: Batches, reach: int) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ class Dealer:
         """The stretches of one bucket's pieces whose windows also start in an earlier document."""
         text, pieces = self._unpacked(parcels)
         settled = pieces["anchor"] == _SETTLED
-        candidates = self._with_shared_flank(text, pieces[~settled])
+        candidates = self._with_shared_flank(text, pieces.compress(~settled))
         routes = self._routes(text, candidates)
         found = [repeats for _, repeats in self._judged(text, candidates, routes)]
         repeats = np.concatenate([pieces[settled], *found])
@@ -106,7 +106,7 @@ class Dealer:
         row = np.searchsorted(begins, cuts[:-1], "right") - 1
         inside = cuts[:-1] < ends[row]
         at, row = cuts[:-1][inside], row[inside]
-        pieces = _moved(rows[row], at - begins[row], np.diff(cuts)[inside])
+        pieces = _moved(rows.take(row), at - begins[row], np.diff(cuts)[inside])
         pieces["anchor"] = (lowest[at] & 0xFFFFFF).astype(np.int64) - at
         return pieces
 
@@ -114,7 +114,7 @@ class Dealer:
         """Settle the repeats among crowded pieces here; what is left of them goes on singly."""
         anchors = self._anchors(text, pieces)
         crowded = np.isin(anchors, self.crowded)
-        thinned = [pieces[~crowded]]
+        thinned = [pieces.compress(~crowded)]
         for firsts, repeats in self._judged(text, pieces[crowded], mixed(anchors[crowded])):
             repeats["anchor"] = _SETTLED
             thinned += [firsts, repeats]
@@ -126,16 +126,16 @@ class Dealer:
         """Shard by shard: single windows that no earlier document has, and runs of the others."""
         shards = np.uint64(pieces["windows"].sum() // SORTED_AT_ONCE + 1)
         for members in groups(mixed(routes) % shards):
-            shard = pieces[members]
+            shard = pieces.take(members)
             piece, place = expanded(shard["windows"])
             starts, documents = shard["at"][piece] + place, shard["doc"][piece]
-            repeated = longest_previous_factors(text, starts, documents, self.span) == self.span
+            repeated = longest_previous_factors(text, starts, documents, self.span, self.span) > 0
             goes_on = repeated & np.roll(repeated, 1) & (place > 0)
             heads = np.flatnonzero(repeated & ~goes_on)
             tails = np.flatnonzero(repeated & ~np.roll(goes_on, -1))
             yield (
-                _moved(shard[piece[~repeated]], place[~repeated], 1),
-                _moved(shard[piece[heads]], place[heads], tails - heads + 1),
+                _moved(shard.take(piece[~repeated]), place[~repeated], 1),
+                _moved(shard.take(piece[heads]), place[heads], tails - heads + 1),
             )
 
     def _with_shared_flank(self, text: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -149,9 +149,8 @@ class Dealer:
         for offset in (pieces["anchor"] - flank, pieces["anchor"]):
             whole = np.flatnonzero((offset >= 0) & (offset + length <= self._sizes(pieces)))
             hashes = fingerprints(text, pieces["at"][whole] + offset[whole], length)
-            _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            shared[whole[counts[kind] > 1]] = True
-        return pieces[shared]
+            shared[whole[_recurring(hashes)]] = True
+        return pieces.compress(shared)
 
     def _sizes(self, pieces: np.ndarray) -> np.ndarray:
         return np.where(pieces["anchor"] == _SETTLED, 0, pieces["windows"] + (self.span - 1))
@@ -167,14 +166,16 @@ class Dealer:
         routes[settled] = pieces["doc"][settled] ^ pieces["start"][settled]
         return mixed(routes)
 
-    def _parcels(self, text: np.ndarray, pieces: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
+    def _parcels(
+        self, text: np.ndarray, pieces: np.ndarray, reach: int
+    ) -> Iterator[pa.RecordBatch]:
         routes = self._routes(text, pieces)
         range_starts = (routes % self.buckets).astype(np.int32) // reach * reach
         columns = np.arange(2 * self.span - self.anchor_bytes, dtype=np.int16)
         stretches = sliding_window_view(text, len(columns))
         compress = zstandard.ZstdCompressor(level=1).compress
         for members in groups(range_starts):
-            first, parcel = int(range_starts[members[0]]), pieces[members]
+            first, parcel = int(range_starts[members[0]]), pieces.take(members)
             any_in_range = int(routes[members].sum()) % min(reach, self.buckets - first)
             content = stretches[parcel["at"]][columns < self._sizes(parcel)[:, None]]
             parcel["at"], parcel["doc"] = 0, np.diff(parcel["doc"], prepend=0)
@@ -203,6 +204,14 @@ class Dealer:
         return np.frombuffer(text, np.uint8), pieces
 
 
+def _recurring(hashes: np.ndarray) -> np.ndarray:
+    """The indexes of the hashes whose high bits occur again. The low bits carry the index along."""
+    bits = len(hashes).bit_length()
+    in_order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    twins = np.flatnonzero((in_order[1:] ^ in_order[:-1]) >> bits == 0)
+    return (in_order[np.append(twins, twins + 1)] & (1 << bits) - 1).view(np.int64)
+
+
 def _moved(pieces: np.ndarray, by: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
     """Narrow pieces, in place, to so many windows from a later start."""
     pieces["at"] += by
@@ -230,12 +239,13 @@ def cut_out(documents: Batches) -> Iterator[pa.RecordBatch]:
         kept = text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         kept_sizes = sizes - np.bincount(row, ends - starts, len(sizes)).astype(np.int64)
         buffers = [None, pa.py_buffer(_offsets(kept_sizes)), pa.py_buffer(kept)]
+        n_spans = np.bincount(row, minlength=len(sizes))
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": sizes,
-                "removed": pa.ListArray.from_arrays(_offsets(np.bincount(row, None, len(sizes))), spans),
+                "removed": pa.ListArray.from_arrays(_offsets(n_spans), spans),
                 "kept": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
             }
         )

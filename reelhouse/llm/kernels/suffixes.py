@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelhouse.llm.kernels.arrays import eight_bytes
+from reelhouse.llm.kernels.arrays import eight_bytes, expanded
 
 _BYTE_STEPS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
@@ -30,24 +30,27 @@ def suffix_array(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
 def _sort_within_ties(order: np.ndarray, word: np.ndarray, tied: np.ndarray) -> None:
     falling = np.flatnonzero(tied & (word[1:] < word[:-1]))
     if len(falling):
-        tie = np.concatenate(([0], np.cumsum(~tied)))
-        unsorted = np.zeros(tie[-1] + 1, bool)
-        unsorted[tie[falling]] = True
-        rows = np.flatnonzero(unsorted[tie])
-        by_word = rows[np.argsort(word[rows])]
-        by_tie = by_word[np.sort(tie[by_word] << 32 | np.arange(len(rows))) & 0xFFFFFFFF]
+        bounds = np.flatnonzero(~np.pad(tied, 1))
+        ends = np.searchsorted(bounds, falling, "right")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        tie, place = expanded(bounds[ends] - bounds[ends - 1])
+        rows = bounds[ends - 1][tie] + place
+        by_word = np.argsort(word[rows])
+        by_tie = rows[by_word[np.sort(tie[by_word] << 32 | np.arange(len(rows))) & 0xFFFFFFFF]]
         order[rows], word[rows] = order[by_tie], word[by_tie]
 
 
 def longest_previous_factors(
-    text: np.ndarray, starts: np.ndarray, positions: np.ndarray, depth: int
+    text: np.ndarray, starts: np.ndarray, positions: np.ndarray, depth: int, at_least: int = 1
 ) -> np.ndarray:
     """For each suffix, its longest common prefix with any suffix of a smaller position.
 
     That suffix is the nearest one with a smaller position on either side in suffix order. Lengths
-    stop at ``depth``, and suffixes with equal positions do not count for each other.
+    stop at ``depth``, and those below ``at_least`` are given as 0. Suffixes with equal positions do
+    not count for each other.
     """
     order, common = suffix_array(text, starts, depth)
+    common *= common >= at_least
     in_order = positions[order]
     before = _match_with_previous_smaller(in_order, common)
     after = _match_with_previous_smaller(in_order[::-1].copy(), common[::-1])[::-1]

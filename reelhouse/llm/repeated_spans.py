@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.llm.frames import one_row_per_id, shuffle_partitions, stored, stored_measured
-from reelhouse.llm.kernels.pieces import PARCELS, SAMPLING_STEP, Dealer, cut_out
+from reelhouse.llm.frames import (
+    limit_arrow_batches,
+    one_row_per_id,
+    shuffle_partitions,
+    stored,
+    stored_measured,
+)
+from reelhouse.llm.kernels.pieces import PARCELS, Dealer, cut_out
 
 SUFFIXES_PER_BUCKET = 10_000_000
 CROWDED_SUFFIXES = 500_000
 MAX_CROWDED_ANCHORS = 200_000
+SAMPLING_STEP = 4_093
 SEGMENT_BYTES = 1 << 18
 FAN_OUT = 1_024
 
@@ -30,7 +37,9 @@ _RESULT = (
 )
 
 
-def remove_repeated_spans(documents: DataFrame, span: int = 50, anchor_bytes: int = 16) -> DataFrame:
+def remove_repeated_spans(
+    documents: DataFrame, span: int = 50, anchor_bytes: int = 16
+) -> DataFrame:
     """Remove each byte covered by ``span`` bytes that also occur in a document with a lower id.
 
     Takes ``doc_id`` and ``text``. Returns ``doc_id``, the ``n_bytes`` of its text in UTF-8, the
@@ -47,12 +56,14 @@ def remove_repeated_spans(documents: DataFrame, span: int = 50, anchor_bytes: in
     """
     if not 8 <= anchor_bytes <= span <= 10_000:
         raise ValueError("Expected 8 <= anchor_bytes <= span <= 10000.")
+    limit_arrow_batches(documents.sparkSession)
     texts = one_row_per_id(
         documents.selectExpr("bigint(doc_id) AS doc_id", "binary(nvl(text, '')) AS text"), "doc_id"
     )
     repeats = _repeats(_segments(texts, span), Dealer(span, anchor_bytes))
     both_ends = "shiftleft(bigint(start), 32) | `end`"
-    by_document = stored(repeats.groupBy("doc_id").agg(*named(repeats=f"collect_list({both_ends})")))
+    gathered = named(repeats=f"collect_list({both_ends})")
+    by_document = stored(repeats.groupBy("doc_id").agg(*gathered))
     return texts.join(by_document, "doc_id", "left").mapInArrow(cut_out, _RESULT)
 
 
@@ -76,7 +87,9 @@ def _repeats(segments: DataFrame, dealer: Dealer) -> DataFrame:
     reach = 1
     while reach * FAN_OUT < dealer.buckets:
         reach *= FAN_OUT
-    parcels = segments.mapInArrow(partial(dealer.deal, reach=reach), PARCELS)
+    # In a fixed order, a task that has to run again sends the very same parcels.
+    in_order = segments.sortWithinPartitions("doc_id", "start")
+    parcels = in_order.mapInArrow(partial(dealer.deal, reach=reach), PARCELS)
     while reach := reach // FAN_OUT:
         arrived = parcels.repartitionById(dealer.buckets, "bucket")
         parcels = arrived.mapInArrow(partial(dealer.forward, reach=reach), PARCELS)
@@ -85,8 +98,15 @@ def _repeats(segments: DataFrame, dealer: Dealer) -> DataFrame:
 
 
 def _sized(dealer: Dealer, segments: DataFrame) -> Dealer:
-    """Choose the number of buckets and find the anchors to split up. No result depends on either."""
-    anchors = segments.select("text").mapInArrow(dealer.sample_anchors, "anchor bigint")
+    """Choose the number of buckets and the anchors to split up. No result depends on either."""
+    first = f"int(pmod(xxhash64(doc_id, start), {SAMPLING_STEP}))"
+    anchors = (
+        segments.select("text", *named(first=first, last=f"length(text) - {dealer.span}"))
+        .where("first <= last")
+        .selectExpr("text", f"explode(sequence(first, last, {SAMPLING_STEP})) AS place")
+        .selectExpr(f"substring(text, place + 1, {dealer.span}) AS window")
+        .mapInArrow(dealer.anchors_of, "anchor bigint")
+    )
     loads, total = stored_measured(
         anchors.groupBy("anchor").agg(*named(suffixes=f"count(*) * {SAMPLING_STEP}")),
         suffixes="nvl(sum(suffixes), 0)",

@@ -43,7 +43,7 @@ def test_suffix_order_and_previous_factors(letters, depth, document_size):
     order, _ = suffix_array(np.frombuffer(text, np.uint8), starts, depth)
     assert [suffixes[i] for i in order] == sorted(suffixes)
     expected = [
-        max((len(commonprefix([suffix, other])) for other in suffixes[: d * document_size]), default=0)
+        max(len(commonprefix([suffix, other])) for other in [b"", *suffixes[: d * document_size]])
         for suffix, d in zip(suffixes, documents)
     ]
     factors = longest_previous_factors(np.frombuffer(text, np.uint8), starts, documents, depth)
@@ -61,7 +61,8 @@ def test_the_sample_corpus(spark, data_dir):
 
 @pytest.mark.parametrize(("span", "anchor_bytes"), [(50, 16), (13, 8), (9, 9)])
 def test_crowded_anchors_short_segments_and_several_hops(spark, monkeypatch, span, anchor_bytes):
-    for name, value in {"CROWDED_SUFFIXES": 1_000, "SEGMENT_BYTES": 97, "FAN_OUT": 2}.items():
+    limits = {"CROWDED_SUFFIXES": 150, "SAMPLING_STEP": 13, "SEGMENT_BYTES": 97, "FAN_OUT": 2}
+    for name, value in limits.items():
         monkeypatch.setattr(repeated_spans, name, value)
     random = Random(span)
     passage = prose(random, 30)
