@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import sqrt
 
 import numpy as np
@@ -61,9 +62,12 @@ class Grid:
 
         links, by_id = np.zeros(len(ids), np.int64), np.argsort(ids)
         rank, roots = np.argsort(by_id), np.arange(len(ids))
+        rough = (vectors / norms[:, None]).astype(np.float32)
+        rounding = (len(self.axes) + 2) * np.finfo(np.float32).eps
         for a, b in self.near_leaves(matrix(rows["point"], self.axes.shape[1]), first, last):
-            linked = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= self.min_cosine
-            if linked.any():
+            # Single precision is enough to see that two leaves hold no link, as most do not.
+            if (rough[a] @ rough[b].T).max() >= self.min_cosine - rounding:
+                linked = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= self.min_cosine
                 left, right = np.nonzero(np.triu(linked, 1) if a == b else linked)
                 np.add.at(links[a], left, copies[b][right])
                 np.add.at(links[b], right, copies[a][left])
@@ -74,21 +78,27 @@ class Grid:
 
     def near_leaves(self, points: np.ndarray, a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
         """Halve two intervals of the sorted points until they are short or provably far apart."""
-        gaps = np.maximum(
-            points[a].min(axis=0) - points[b].max(axis=0),
-            points[b].min(axis=0) - points[a].max(axis=0),
-        )
-        if np.linalg.norm(gaps.clip(0)) > self.epsilon:
-            return
-        a, b = sorted((a, b), key=lambda interval: interval.start - interval.stop)
-        if a.stop - a.start <= LEAF_VECTORS:
-            yield a, b
-            return
-        middle = (a.start + a.stop) // 2
-        low, high = slice(a.start, middle), slice(middle, a.stop)
-        halves = [(low, low), (low, high), (high, high)] if a == b else [(low, b), (high, b)]
-        for pair in halves:
-            yield from self.near_leaves(points, *pair)
+
+        @cache
+        def box(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+            return points[start:stop].min(axis=0), points[start:stop].max(axis=0)
+
+        def join(a: slice, b: slice) -> Iterator[tuple[slice, slice]]:
+            (a_low, a_high), (b_low, b_high) = box(a.start, a.stop), box(b.start, b.stop)
+            gaps = np.maximum(np.maximum(a_low - b_high, b_low - a_high), 0)
+            if gaps @ gaps > self.epsilon**2:
+                return
+            a, b = sorted((a, b), key=lambda interval: interval.start - interval.stop)
+            if a.stop - a.start <= LEAF_VECTORS:
+                yield a, b
+                return
+            middle = (a.start + a.stop) // 2
+            low, high = slice(a.start, middle), slice(middle, a.stop)
+            halves = [(low, low), (low, high), (high, high)] if a == b else [(low, b), (high, b)]
+            for pair in halves:
+                yield from join(*pair)
+
+        return join(a, b)
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,8 @@ from reelhouse.llm.kernels.grid import Grid, moments, principal_axes
 from reelhouse.llm.vectors import finite_vectors
 from reelhouse.operators.skew import with_salted_totals
 
-BLOCK_VECTORS = 4_096
+# A block has so many vectors, or fewer if they would have more components than this.
+BLOCK_VECTORS, BLOCK_VALUES = 8_192, 1 << 21
 FAN_OUT = 16
 
 _USABLE = "nvl(exists(vector, x -> x <> 0), false)"
@@ -47,7 +48,8 @@ def near_vector_components(
     if not -1 <= min_cosine <= 1:
         raise ValueError("Expected -1 <= min_cosine <= 1.")
     vectors = finite_vectors(embeddings)
-    usable = vectors.where(_USABLE).selectExpr("*", "unhex(sha2(string(vector), 256)) AS digest")
+    digest = F.array([F.xxhash64(F.lit(lane), "vector") for lane in range(2)])
+    usable = vectors.where(_USABLE).withColumn("digest", digest)
     of_equal_vectors = {"node": "min(vec_id)", "copies": "count(*)"}
     members, size = stored_measured(
         with_salted_totals(stored(usable), "digest", "vec_id", **of_equal_vectors),
@@ -99,8 +101,9 @@ def _links(vectors: DataFrame, grid: Grid, n_vectors: int) -> DataFrame:
     projected = stored(vectors.withColumn("point", point("vector")))
     cell = F.transform("point", lambda x: F.floor(x / grid.epsilon))
     in_order = numbered(projected.withColumn("cell", cell), "cell", "node").drop("cell")
-    blocks = stored(in_order.select("*", *named(block=f"position DIV {BLOCK_VECTORS}")))
-    pairs = near_blocks(blocks, grid, -(-n_vectors // BLOCK_VECTORS))
+    block_size = min(BLOCK_VECTORS, -(-BLOCK_VALUES // len(grid.axes)))
+    blocks = stored(in_order.select("*", *named(block=f"position DIV {block_size}")))
+    pairs = near_blocks(blocks, grid, -(-n_vectors // block_size))
     sides = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
     tiles = blocks.join(sides, "block").groupBy("a", "b")
     return tiles.applyInArrow(link, "node bigint, links bigint, root bigint")
