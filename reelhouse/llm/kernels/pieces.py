@@ -82,9 +82,10 @@ class Dealer:
         text, pieces = self._unpacked(parcels)
         settled = pieces["anchor"] == _SETTLED
         candidates = self._with_shared_flank(text, pieces.compress(~settled))
-        routes = self._routes(text, candidates)
-        found = [repeats for _, repeats in self._judged(text, candidates, routes)]
-        repeats = np.concatenate([pieces[settled], *found])
+        whole = self._wholly_repeated(text, candidates)
+        rest = self._with_shared_flank(text, candidates.compress(~whole))
+        found = [repeats for _, repeats in self._judged(text, rest, self._routes(text, rest))]
+        repeats = np.concatenate([pieces.compress(settled), candidates.compress(whole), *found])
         ends = repeats["start"] + repeats["windows"] + (self.span - 1)
         yield pa.record_batch({"doc_id": repeats["doc"], "start": repeats["start"], "end": ends})
 
@@ -120,6 +121,25 @@ class Dealer:
             thinned += [firsts, repeats]
         return np.concatenate(thinned)
 
+    def _wholly_repeated(self, text: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Which pieces a sparse suffix array, of only their first suffixes, settles in full.
+
+        Inside a long copied passage that is all of them, so only its ends need every suffix sorted.
+        Each piece is put in a row of its own, behind its size, so that no match runs past its end.
+        """
+        repeated, columns = np.zeros(len(pieces), bool), self._columns
+        shards = np.uint64(4 * len(pieces) // SORTED_AT_ONCE + 1)
+        for members in groups(mixed(self._routes(text, pieces)) % shards):
+            shard = pieces.take(members)
+            sizes = self._sizes(shard).astype(np.int16)[:, None]
+            content = sliding_window_view(text, len(columns))[shard["at"]] * (columns < sizes)
+            rows = np.hstack([sizes.view(np.uint8), content])
+            width = rows.shape[1]
+            starts, flat = np.arange(0, rows.size, width), np.pad(rows.ravel(), (0, 8))
+            factors = longest_previous_factors(flat, starts, shard["doc"], width, at_least=width)
+            repeated[members] = factors > 0
+        return repeated
+
     def _judged(
         self, text: np.ndarray, pieces: np.ndarray, routes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,6 +172,11 @@ class Dealer:
             shared[whole[_recurring(hashes)]] = True
         return pieces.compress(shared)
 
+    @property
+    def _columns(self) -> np.ndarray:
+        """The places in the longest possible piece."""
+        return np.arange(2 * self.span - self.anchor_bytes, dtype=np.int16)
+
     def _sizes(self, pieces: np.ndarray) -> np.ndarray:
         return np.where(pieces["anchor"] == _SETTLED, 0, pieces["windows"] + (self.span - 1))
 
@@ -171,7 +196,7 @@ class Dealer:
     ) -> Iterator[pa.RecordBatch]:
         routes = self._routes(text, pieces)
         range_starts = (routes % self.buckets).astype(np.int32) // reach * reach
-        columns = np.arange(2 * self.span - self.anchor_bytes, dtype=np.int16)
+        columns = self._columns
         stretches = sliding_window_view(text, len(columns))
         compress = zstandard.ZstdCompressor(level=1).compress
         for members in groups(range_starts):

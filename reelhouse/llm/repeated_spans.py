@@ -25,7 +25,7 @@ from reelhouse.llm.frames import (
 )
 from reelhouse.llm.kernels.pieces import PARCELS, Dealer, cut_out
 
-SUFFIXES_PER_BUCKET = 10_000_000
+SUFFIXES_PER_BUCKET = 6_000_000
 CROWDED_SUFFIXES = 500_000
 MAX_CROWDED_ANCHORS = 200_000
 SAMPLING_STEP = 4_093
