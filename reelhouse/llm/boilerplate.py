@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.llm.frames import boxed, look_up, stored, unboxed
+from reelhouse.llm.frames import boxed, look_up, only_result_stored, stored, unboxed
 from reelhouse.operators.skew import FIXED_SALTS
 
 SKETCH_BITS = 9
@@ -46,10 +46,7 @@ def remove_boilerplate(
         id_hash=F.xxhash64("doc_id"),
         text_hash=F.xxhash64("text"),
     )
-    widespread = _widespread(stored(_lines(rows)), min_sites)
-    if keep_first:
-        widespread = widespread.where("doc_id IS DISTINCT FROM first")
-    removals = stored(widespread.groupBy(*_TEXT_KEY).agg(*named(removed="collect_set(number)")))
+    removals = _removals(rows, min_sites, keep_first)
     marked = rows.join(removals, _TEXT_KEY, "left").withColumn("lines", F.split("text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     return unboxed(
@@ -60,6 +57,15 @@ def remove_boilerplate(
     )
 
 
+@only_result_stored
+def _removals(rows: DataFrame, min_sites: int, keep_first: bool) -> DataFrame:
+    """For each text that loses any, the numbers of its ``removed`` lines."""
+    widespread = _widespread(stored(_lines(rows)), min_sites)
+    if keep_first:
+        widespread = widespread.where("doc_id IS DISTINCT FROM first")
+    return widespread.groupBy(*_TEXT_KEY).agg(*named(removed="collect_set(number)"))
+
+
 def _lines(rows: DataFrame) -> DataFrame:
     each_line = r"posexplode(split(text, '\n')) AS (number, line)"
     return (

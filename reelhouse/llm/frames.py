@@ -1,12 +1,15 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import Grouping, in_range_blocks, totals_before
-from reelhouse.scratch import materialize, materialize_measured
+from reelhouse.scratch import materialize, materialize_measured, scratch_scope
 from reelhouse.session import changed_settings
 
 BROADCAST_BYTES = 8 << 20
@@ -31,6 +34,18 @@ def stored_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
         return materialize_measured(rows, **aggregates)
 
 
+def only_result_stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result and then remove the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(rows.sparkSession):
+            return outside.run(stored, step(rows, *arguments, **options))
+
+    return run
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Send texts to Python a few megabytes at a time, unless the session has chosen a size itself.
 

@@ -29,6 +29,7 @@ from reelhouse.llm.frames import (
     limit_arrow_batches,
     look_up,
     one_row_per_id,
+    only_result_stored,
     stored,
     stored_measured,
     unboxed,
@@ -62,7 +63,24 @@ def near_copy_components(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Expected shingle_words >= 1 and 0 < min_percent <= 100.")
     limit_arrow_batches(documents.sparkSession)
-    sketcher = Sketcher(shingle_words, min_percent)
+    return _joined(documents, Sketcher(shingle_words, min_percent), count_links)
+
+
+def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
+    """Keep, with all its columns, only the first document of each of ``near_copy_components``.
+
+    Of rows with the same id the greatest is judged. Rows without an id are kept as they are.
+    """
+    rows = boxed(documents, doc_id=F.col("doc_id").cast("long"))
+    identified = one_row_per_id(rows, "doc_id")
+    components = near_copy_components(identified.select("doc_id", "row.text"), **options)
+    later = components.where("doc_id <> component_id").select("doc_id")
+    kept = look_up(identified, later, "doc_id", "left_anti")
+    return unboxed(kept.unionByName(rows.where("doc_id IS NULL")))
+
+
+@only_result_stored
+def _joined(documents: DataFrame, sketcher: Sketcher, count_links: bool) -> DataFrame:
     texts = one_row_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
     profiles = stored(
         texts.mapInArrow(
@@ -84,19 +102,6 @@ def near_copy_components(
     return look_up(members, found, "node", "left").selectExpr("doc_id", "n_shingles", *columns)
 
 
-def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
-    """Keep, with all its columns, only the first document of each of ``near_copy_components``.
-
-    Of rows with the same id the greatest is judged. Rows without an id are kept as they are.
-    """
-    rows = boxed(documents, doc_id=F.col("doc_id").cast("long"))
-    identified = one_row_per_id(rows, "doc_id")
-    components = near_copy_components(identified.select("doc_id", "row.text"), **options)
-    later = components.where("doc_id <> component_id").select("doc_id")
-    kept = look_up(identified, later, "doc_id", "left_anti")
-    return unboxed(kept.unionByName(rows.where("doc_id IS NULL")))
-
-
 def _rarity(texts: DataFrame, sketcher: Sketcher) -> np.ndarray:
     """A table of a fixed size that is low at the hashes of common shingles.
 

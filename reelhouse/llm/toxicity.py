@@ -7,7 +7,7 @@ shrink to one count for each of these, on which the regression is fitted. Scorin
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import named
 from reelhouse.llm.frames import limit_arrow_batches, look_up, stored, stored_measured, uniform
 from reelhouse.llm.kernels import ngrams
+from reelhouse.scratch import scratch_scope
 
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
@@ -64,8 +65,13 @@ def train_toxicity(
     columns are ignored.
     """
     limit_arrow_batches(documents.sparkSession)
-    sample, log_odds_lost = _sampled(labels, max_examples)
-    examples = _examples(documents, sample)
+    with scratch_scope(documents.sparkSession):
+        sample, log_odds_lost = _sampled(labels, max_examples)
+        model = _fitted(_examples(documents, sample), max_features, penalty)
+    return replace(model, bias=model.bias + log_odds_lost)
+
+
+def _fitted(examples: DataFrame, max_features: int, penalty: float) -> ToxicityModel:
     chosen = _telling_ngrams(examples).limit(max_features).toArrow()
     features = ngrams.Features(chosen["ngram"].to_numpy())
 
@@ -83,7 +89,7 @@ def train_toxicity(
         chosen["ratio"].to_numpy(),
         penalty,
     )
-    return ToxicityModel(features, weights, bias + log_odds_lost)
+    return ToxicityModel(features, weights, bias)
 
 
 def _sampled(labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
