@@ -47,12 +47,13 @@ def remove_boilerplate(
         text_hash=F.xxhash64("text"),
     )
     removals = _removals(rows, min_sites, keep_first)
-    marked = rows.join(removals, _TEXT_KEY, "left").withColumn("lines", F.split("text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
+    # As a column, the split could be inlined by a later filter, and would then run once per line.
+    rebuilt = rf"transform(array(split(text, '\n')), lines -> array_join({kept}, '\n'))[0]"
     return unboxed(
-        marked,
-        text=F.expr(rf"IF(removed IS NULL, text, array_join({kept}, '\n'))"),
-        n_lines=F.expr("nvl(array_size(lines), 0)"),
+        rows.join(removals, _TEXT_KEY, "left"),
+        text=F.expr(f"IF(removed IS NULL, text, {rebuilt})"),
+        n_lines=F.expr(r"nvl(array_size(split(text, '\n')), 0)"),
         n_removed=F.expr("nvl(array_size(removed), 0)"),
     )
 

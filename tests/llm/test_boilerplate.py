@@ -34,7 +34,8 @@ def test_odd_rows(spark):
         ((7, "a", "\nMenu\n".join(long_lines)), ("\n".join(long_lines), 79_999, 39_999)),
     ]
     documents = with_clashes(rows_of(spark, COLUMNS, [row for row, _ in cases]))
-    cleaned = remove_boilerplate(documents, min_sites=3).collect()
+    # The filter passes everything. The long text would take minutes if it made the work quadratic.
+    cleaned = remove_boilerplate(documents, min_sites=3).where("nvl(text, '') <> '?'").collect()
     assert_same_rows(
         [(row.doc_id, row.source, row.text, row.n_lines, row.n_removed) for row in cleaned],
         [(*row[:2], *expected) for row, expected in cases],
