@@ -3,6 +3,8 @@
 A *window* is the first ``span`` bytes of a suffix, and its *anchor* is the substring of
 ``anchor_bytes`` within it that has the lowest hash (a minimizer; Roberts and others, 2004). Equal
 windows have equal anchors, and so do most neighbours, which travel together as one *piece*.
+
+Of a window that one document has over and over, only a *proxy* travels (``kernels.removal``).
 """
 
 from __future__ import annotations
@@ -24,12 +26,13 @@ from reelhouse.llm.kernels.arrays import (
     slices,
     starts_of,
 )
-from reelhouse.llm.kernels.suffixes import longest_previous_factors
+from reelhouse.llm.kernels.suffixes import longest_previous_factors, suffix_array
 
 Batches = Iterable[pa.RecordBatch]
 
 PARCELS = "bucket int, headers binary, text binary"
 SORTED_AT_ONCE = 1 << 17
+PROXY_FROM = 16
 _HASHED_AT_ONCE = 1 << 16
 _DEALT_AT_ONCE = 8 << 20
 
@@ -69,22 +72,27 @@ class Dealer:
             rows["at"] = starts_of(sizes)
             for load in slices(sizes, _DEALT_AT_ONCE):
                 parts = slices(sizes[load], _HASHED_AT_ONCE)
-                cut = [self._cut(text, rows[load][part], sizes[load][part]) for part in parts]
-                pieces = np.concatenate(cut)
-                yield from self._parcels(text, self._thinned(text, pieces), reach)
+                cut = (self._cut(text, rows[load][part], sizes[load][part]) for part in parts)
+                pieces = self._thinned(text, np.concatenate(list(cut)))
+                yield from self._parcels(text, pieces, reach)
 
     def forward(self, parcels: Batches, reach: int) -> Iterator[pa.RecordBatch]:
         """Repack the parcels of a wide range of buckets for narrower ranges."""
         return self._parcels(*self._unpacked(parcels), reach)
 
     def find_repeats(self, parcels: Batches) -> Iterator[pa.RecordBatch]:
-        """The stretches of one bucket's pieces whose windows also start in an earlier document."""
+        """The stretches of one bucket's pieces whose windows also start in an earlier document.
+
+        An empty stretch marks the start of a proxy.
+        """
         text, pieces = self._unpacked(parcels)
         settled = pieces["anchor"] == _SETTLED
         candidates = self._with_shared_flank(text, pieces.compress(~settled))
         whole = self._wholly_repeated(text, candidates)
         rest = self._with_shared_flank(text, candidates.compress(~whole))
-        found = [repeats for _, repeats in self._judged(text, rest, self._routes(text, rest))]
+        shards = np.uint64(rest["windows"].sum() // SORTED_AT_ONCE + 1)
+        sharded = groups(mixed(self._routes(text, rest)) % shards)
+        found = [self._judged(text, rest.take(members))[1] for members in sharded]
         repeats = np.concatenate([pieces.compress(settled), candidates.compress(whole), *found])
         ends = repeats["start"] + repeats["windows"] + (self.span - 1)
         yield pa.record_batch({"doc_id": repeats["doc"], "start": repeats["start"], "end": ends})
@@ -116,11 +124,28 @@ class Dealer:
         anchors = self._anchors(text, pieces)
         crowded = np.isin(anchors, self.crowded)
         thinned = [pieces.compress(~crowded)]
-        for firsts, repeats in self._judged(text, pieces[crowded], mixed(anchors[crowded])):
+        by_anchor = np.flatnonzero(crowded)[np.argsort(anchors[crowded], kind="stable")]
+        # A shard may end within an anchor, as the bucket finds the repeats that are missed here.
+        for shard in slices(pieces["windows"][by_anchor], SORTED_AT_ONCE):
+            firsts, repeats = self._judged(text, pieces.take(by_anchor[shard]))
             repeats["anchor"] = _SETTLED
-            thinned += [firsts, repeats]
+            thinned += [self._by_proxy(text, firsts), repeats]
         return np.concatenate(thinned)
 
+    def _by_proxy(self, text: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Replace ``PROXY_FROM`` or more equal windows with one of them and its mark.
+
+        None of these windows follows its like in an earlier document, so equal ones share theirs.
+        """
+        order, common = suffix_array(text, firsts["at"], self.span)
+        heads = np.flatnonzero(np.pad(common, (1, 0))[: len(order)] < self.span)
+        counts = np.diff(heads, append=len(order))
+        proxies = firsts.take(order[heads[counts >= PROXY_FROM]])
+        marks = proxies.copy()
+        marks["anchor"], marks["windows"] = _SETTLED, 1 - self.span
+        others = np.sort(order[np.repeat(counts < PROXY_FROM, counts)])
+        return np.concatenate([firsts.take(others), proxies, marks])
+
     def _wholly_repeated(self, text: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Which pieces a sparse suffix array, of only their first suffixes, settles in full.
 
@@ -140,23 +165,18 @@ class Dealer:
             repeated[members] = factors > 0
         return repeated
 
-    def _judged(
-        self, text: np.ndarray, pieces: np.ndarray, routes: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Shard by shard: single windows that no earlier document has, and runs of the others."""
-        shards = np.uint64(pieces["windows"].sum() // SORTED_AT_ONCE + 1)
-        for members in groups(mixed(routes) % shards):
-            shard = pieces.take(members)
-            piece, place = expanded(shard["windows"])
-            starts, documents = shard["at"][piece] + place, shard["doc"][piece]
-            repeated = longest_previous_factors(text, starts, documents, self.span, self.span) > 0
-            goes_on = repeated & np.roll(repeated, 1) & (place > 0)
-            heads = np.flatnonzero(repeated & ~goes_on)
-            tails = np.flatnonzero(repeated & ~np.roll(goes_on, -1))
-            yield (
-                _moved(shard.take(piece[~repeated]), place[~repeated], 1),
-                _moved(shard.take(piece[heads]), place[heads], tails - heads + 1),
-            )
+    def _judged(self, text: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Among these pieces: single windows that no earlier document has, and runs of the rest."""
+        piece, place = expanded(pieces["windows"])
+        starts, documents = pieces["at"][piece] + place, pieces["doc"][piece]
+        repeated = longest_previous_factors(text, starts, documents, self.span, self.span) > 0
+        goes_on = repeated & np.roll(repeated, 1) & (place > 0)
+        heads = np.flatnonzero(repeated & ~goes_on)
+        tails = np.flatnonzero(repeated & ~np.roll(goes_on, -1))
+        return (
+            _moved(pieces.take(piece[~repeated]), place[~repeated], 1),
+            _moved(pieces.take(piece[heads]), place[heads], tails - heads + 1),
+        )
 
     def _with_shared_flank(self, text: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """Leave out pieces that cannot match, to keep the suffix arrays short.
@@ -244,37 +264,3 @@ def _moved(pieces: np.ndarray, by: np.ndarray, windows: np.ndarray | int) -> np.
     pieces["anchor"] -= by
     pieces["windows"] = windows
     return pieces
-
-
-def cut_out(documents: Batches) -> Iterator[pa.RecordBatch]:
-    """Merge each document's ``repeats``, given as start << 32 | end, and remove them."""
-    for batch in documents:
-        text, sizes = flat_bytes(batch["text"])
-        begins = starts_of(sizes)
-        row = batch["repeats"].value_parent_indices().to_numpy()
-        repeats = batch["repeats"].flatten().to_numpy()
-        order = np.argsort(begins[row] + (repeats >> 32))
-        row, starts, ends = row[order], repeats[order] >> 32, repeats[order] & 0xFFFFFFFF
-        ends = np.maximum.accumulate(begins[row] + ends) - begins[row]
-        opens = (np.diff(row, prepend=-1) > 0) | (starts > np.roll(ends, 1))
-        row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)]
-
-        edges = np.stack([begins[row] + starts, begins[row] + ends], axis=1).ravel()
-        stretches = np.diff(edges, prepend=0, append=len(text))
-        kept = text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-        kept_sizes = sizes - np.bincount(row, ends - starts, len(sizes)).astype(np.int64)
-        buffers = [None, pa.py_buffer(_offsets(kept_sizes)), pa.py_buffer(kept)]
-        n_spans = np.bincount(row, minlength=len(sizes))
-        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": sizes,
-                "removed": pa.ListArray.from_arrays(_offsets(n_spans), spans),
-                "kept": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
-            }
-        )
-
-
-def _offsets(sizes: np.ndarray) -> np.ndarray:
-    return np.pad(np.cumsum(sizes, dtype=np.int32), (1, 0))

@@ -23,7 +23,8 @@ from reelhouse.llm.frames import (
     stored,
     stored_measured,
 )
-from reelhouse.llm.kernels.pieces import PARCELS, Dealer, cut_out
+from reelhouse.llm.kernels.pieces import PARCELS, Dealer
+from reelhouse.llm.kernels.removal import cut_out
 
 SUFFIXES_PER_BUCKET = 6_000_000
 CROWDED_SUFFIXES = 500_000
@@ -50,9 +51,9 @@ def remove_repeated_spans(
     corpus more evenly.
 
     A null text is empty, and texts shorter than ``span`` stay whole. Repeats within one document
-    do not count. Texts of any length are searched in overlapping segments. Rows without an id are
-    left out, and rows with the same id count once, with their greatest text. Other columns are
-    ignored, and no documents give no rows.
+    do not count. Texts of any length, however repetitive, are searched in overlapping segments.
+    Rows without an id are left out, and rows with the same id count once, with their greatest text.
+    Other columns are ignored, and no documents give no rows.
     """
     if not 8 <= anchor_bytes <= span <= 10_000:
         raise ValueError("Expected 8 <= anchor_bytes <= span <= 10000.")
@@ -64,7 +65,8 @@ def remove_repeated_spans(
     both_ends = "shiftleft(bigint(start), 32) | `end`"
     gathered = named(repeats=f"collect_list({both_ends})")
     by_document = stored(repeats.groupBy("doc_id").agg(*gathered))
-    return texts.join(by_document, "doc_id", "left").mapInArrow(cut_out, _RESULT)
+    with_repeats = texts.join(by_document, "doc_id", "left")
+    return with_repeats.mapInArrow(partial(cut_out, span=span), _RESULT)
 
 
 def _segments(texts: DataFrame, span: int) -> DataFrame:

@@ -4,11 +4,15 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelhouse.llm import queries, repeated_spans
+from reelhouse.llm.kernels.pieces import Dealer
+from reelhouse.llm.kernels.removal import cut_out
 from reelhouse.llm.kernels.suffixes import longest_previous_factors, suffix_array
 from reelhouse.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import DOCUMENTS, documents_of, prose, rows_of, with_clashes
@@ -76,6 +80,49 @@ def test_crowded_anchors_short_segments_and_several_hops(spark, monkeypatch, spa
     assert found == by_brute_force(dict(enumerate(texts)), span)
 
 
+def dealt_as_crowded(texts: list[bytes], span: int) -> tuple[Dealer, list[pa.RecordBatch]]:
+    """Deal texts to one bucket, with every anchor of their first thousand windows crowded."""
+    windows = [t[i : i + span] for t in texts for i in range(min(1_000, len(t) - span + 1))]
+    (anchors,) = Dealer(span, 8).anchors_of([pa.record_batch({"window": windows})])
+    dealer = Dealer(span, 8, crowded=np.unique(anchors["anchor"].to_numpy().view(np.uint64)))
+    segments = {"doc_id": np.arange(len(texts)), "start": [0] * len(texts), "text": texts}
+    return dealer, list(dealer.deal([pa.record_batch(segments)], reach=1))
+
+
+@pytest.mark.parametrize("unit", [b"z", b"word "])
+def test_a_repetitive_text_sends_next_to_nothing(unit):
+    _, parcels = dealt_as_crowded([unit * (1_000_000 // len(unit))], span=50)
+    assert sum(len(zstandard.decompress(parcel["text"][0].as_py())) for parcel in parcels) < 10_000
+
+
+REFRAINS = st.tuples(st.text("abc", min_size=1, max_size=4), st.integers(12, 60))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(REFRAINS, min_size=1, max_size=4), min_size=1, max_size=5))
+def test_windows_share_the_fate_of_their_proxy(refrains):
+    texts = ["".join(unit * times for unit, times in each) for each in refrains]
+    encoded = [text.encode() for text in texts]
+    dealer, parcels = dealt_as_crowded(encoded, span=12)
+    (found,) = dealer.find_repeats(parcels)
+    repeats = [[] for _ in texts]
+    for stretch in found.to_pylist():
+        repeats[stretch["doc_id"]].append(stretch["start"] << 32 | stretch["end"])
+    lists = pa.array(repeats, pa.list_(pa.int64()))
+    batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": encoded, "repeats": lists})
+    (cut,) = cut_out([batch], span=12)
+    results = {
+        row["doc_id"]: (row["n_bytes"], [(*run.values(),) for run in row["removed"]], row["kept"])
+        for row in cut.to_pylist()
+    }
+    assert results == by_brute_force(dict(enumerate(texts)), 12)
+
+
+def test_long_repetitive_texts(spark):
+    texts = ["la " * 300_000, "z" * 50, "z" * 700_000 + " la" * 20, "na " * 300_000 + "z" * 49]
+    assert results_of(documents_of(spark, texts)) == by_brute_force(dict(enumerate(texts)), 50)
+
+
 def test_odd_rows(spark):
     random = Random(0)
     passage, long_text = prose(random, 40), prose(random, 100_000)
