@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from reelhouse.analytics.views import pooled_links
 from reelhouse.functions import named
-from reelhouse.operators.skew import with_group_totals, with_salted_totals
+from reelhouse.operators.skew import Grouping, with_group_totals, with_salted_totals
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
@@ -22,11 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is known by its lowest node.
     """
-    edges = materialize(edges.where("a <> b"))
+    edges, size = materialize_measured(edges.where("a <> b"), edges="count(*)")
     levels = []
     for priority in _priorities():
         levels.append(materialize(_leaders(edges, priority)))
-        edges, size = materialize_measured(_contract(edges, levels[-1]), edges="count(*)")
+        contracted = _contract(edges, size["edges"], levels[-1])
+        edges, size = materialize_measured(contracted, edges="count(*)")
         if not size["edges"]:
             break
 
@@ -60,11 +61,13 @@ def _leaders(edges: DataFrame, priority: str) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, n_edges: int, leaders: DataFrame) -> DataFrame:
+    # A hub's edges compress so well that adaptive execution, which goes by bytes, can miss them.
+    hubs = Grouping.of(edges.selectExpr("explode(array(a, b)) AS node"), "node", at_most=n_edges)
+    for end in "ab":
+        edges = hubs.on(end).join(edges, leaders.toDF(end, f"leader_{end}"))
     return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .where("leader_a <> leader_b")
+        edges.where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

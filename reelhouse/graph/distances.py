@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
+from reelhouse.operators.skew import Grouping
 from reelhouse.scratch import materialize, materialize_measured
 
 RINGS_PER_CONTRACTION = 8
@@ -21,25 +22,29 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` of each ``node`` that distinct edges ``a, b`` lead to from any source."""
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, end)", "1L AS length")
     pending = sources.selectExpr("node", "0L AS distance").distinct()
+    # No step gives a node more arcs, so the hubs need to be found only once.
+    hubs = Grouping.of(arcs, "node")
     levels = []
     while True:
-        settled, pending = _settle_rings(arcs, pending)
+        settled, pending = _settle_rings(arcs, pending, hubs)
         if pending is None:
             break
-        walks = _walks_to_junctions(_without(arcs, settled), pending)
+        walks = _walks_to_junctions(_without(arcs, settled, hubs), pending, hubs)
         levels.append((settled, walks.where("inside")))
         between_junctions = walks.where("NOT inside AND node <> end")
         shortest = between_junctions.groupBy("node", "end").agg(*named(length="min(length)"))
         arcs = materialize(shortest)
 
     for nearer, walks in reversed(levels):
-        from_ends = walks.join(settled.withColumnRenamed("node", "end"), "end")
+        from_ends = hubs.on("end").join(walks, settled.withColumnRenamed("node", "end"))
         inside = from_ends.groupBy("node").agg(*named(distance="min(distance + length)"))
         settled = materialize(nearer.union(settled).union(inside))
     return settled
 
 
-def _settle_rings(arcs: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _settle_rings(
+    arcs: DataFrame, pending: DataFrame, hubs: Grouping
+) -> tuple[DataFrame, DataFrame | None]:
     """The nodes of the next rings, and those that are pending after them, if there are any."""
     settled = pending.limit(0)
     for rings_left in reversed(range(RINGS_PER_CONTRACTION + 1)):
@@ -49,20 +54,20 @@ def _settle_rings(arcs: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataF
         if rings_left:
             ring = pending.where(f"distance = {found['nearest']}")
             settled = settled.union(ring)
-            offers = ring.join(arcs, "node").selectExpr("end", "distance + length")
+            offers = hubs.join(arcs, ring).selectExpr("end", "distance + length")
             best = pending.union(offers).groupBy("node").agg(*named(distance="min(distance)"))
             pending = best.join(settled, "node", "left_anti")
     return settled, pending
 
 
-def _without(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _without(arcs: DataFrame, nodes: DataFrame, hubs: Grouping) -> DataFrame:
     def dropping(left: DataFrame, side: str) -> DataFrame:
-        return left.join(nodes.selectExpr(f"node AS {side}"), side, "left_anti")
+        return hubs.on(side).join(left, nodes.selectExpr(f"node AS {side}"), "left_anti")
 
     return materialize(reduce(dropping, ("node", "end"), arcs))
 
 
-def _walks_to_junctions(arcs: DataFrame, pending: DataFrame) -> DataFrame:
+def _walks_to_junctions(arcs: DataFrame, pending: DataFrame, hubs: Grouping) -> DataFrame:
     """Follow each arc until its ``end`` is a junction: pending, or with three neighbours or more.
 
     ``inside`` says that a walk does not start at a junction. Walks into dead ends are dropped.
@@ -74,7 +79,8 @@ def _walks_to_junctions(arcs: DataFrame, pending: DataFrame) -> DataFrame:
         .join(pending, "node", "left_anti")
     )
     walks = (
-        arcs.join(passages.withColumnRenamed("node", "end"), "end", "left")
+        hubs.on("end")
+        .join(arcs, passages.withColumnRenamed("node", "end"), "left")
         .where("neighbours IS DISTINCT FROM 1")
         .selectExpr("node", "end AS via", "end", "IF(one = node, other, one) AS next", "length")
     )
@@ -90,5 +96,5 @@ def _walks_to_junctions(arcs: DataFrame, pending: DataFrame) -> DataFrame:
             "node", "via", "far_end", "far_next", "length + more"
         )
         walks = walks.where("next IS NULL").union(doubled)
-    ended = walks.where("next IS NULL").join(passages, "node", "left")
+    ended = hubs.join(walks.where("next IS NULL"), passages, "left")
     return ended.selectExpr("node", "end", "length", "neighbours IS NOT NULL AS inside")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,13 @@ class Grouping:
     hot_hashes: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Grouping:
-        """Probe a table for its hot keys. A key beyond ``MAX_HOT_KEYS`` holds a tiny share."""
+    def of(cls, rows: DataFrame, *keys: str, at_most: float = inf) -> Grouping:
+        """Probe a table for its hot keys. A key beyond ``MAX_HOT_KEYS`` holds a tiny share.
+
+        ``at_most`` may bound the rows of a key, which saves the probe if none can be hot.
+        """
+        if at_most < HOT_KEY_ROWS:
+            return cls(keys)
         hottest = (
             rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash")
             .sample(PROBED_FRACTION, seed=0)
@@ -64,6 +70,10 @@ class Grouping:
         probes = {key: partial(cls.of, rows, key) for key in keys}
         return list(run_together(rows.sparkSession, probes).values())
 
+    def on(self, *keys: str) -> Grouping:
+        """The same hot values in other columns of the same types."""
+        return Grouping(keys, self.hot_hashes)
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Materialize costly rows if the methods below would read them more than once."""
         return materialize(rows) if self.hot_hashes else rows

@@ -14,6 +14,7 @@ from reelhouse.graph.communities import collaboration_communities
 from reelhouse.graph.components import connected_components
 from reelhouse.graph.influence import people_influence
 from reelhouse.graph.separation import degrees_of_separation
+from reelhouse.operators import skew
 from reelhouse.sources.tables import Catalog, small_table
 from tests.building import catalog_of
 
@@ -28,6 +29,29 @@ def test_components_of_long_shuffled_chains(spark):
     }
 
 
+def test_hubs_are_joined_apart(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PROBED_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(distances, "RINGS_PER_CONTRACTION", 2)
+    split, join = set(), skew.Grouping.join
+
+    def recorded_join(grouping, *arguments):
+        split.add((*grouping.keys, len(grouping.hot_hashes)))
+        return join(grouping, *arguments)
+
+    monkeypatch.setattr(skew.Grouping, "join", recorded_join)
+    # A chain from 0 to 5, with twenty leaves at either end.
+    near, far = range(100, 120), range(200, 220)
+    pairs = [*pairwise(range(6)), *((0, leaf) for leaf in near), *((leaf, 5) for leaf in far)]
+    edges = small_table(spark, [{"a": a, "b": b} for a, b in pairs], "a bigint, b bigint")
+    expected = {n: n for n in range(6)} | dict.fromkeys(near, 1) | dict.fromkeys(far, 6)
+
+    found = distances.shortest_distances(edges, spark.range(1).toDF("node"))
+    assert sorted(found.collect()) == sorted(expected.items())
+    assert sorted(connected_components(edges).collect()) == [(n, 0, 46) for n in expected]
+    assert split >= {("a", 2), ("b", 2), ("node", 2), ("end", 2)}
+
+
 def test_separation_along_a_long_chain_takes_no_pass_per_link(spark, monkeypatch):
     passes = Mock(wraps=distances.materialize_measured)
     monkeypatch.setattr(distances, "materialize_measured", passes)
