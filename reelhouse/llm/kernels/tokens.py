@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from reelhouse.llm.kernels.arrays import slices
+from reelhouse.llm.kernels.arrays import expanded, flat_bytes, slices, starts_of
 
 _BYTES_AT_ONCE = 4 << 20
 # Merging byte pairs takes more than linear time in the length of a word.
@@ -19,12 +20,15 @@ _CHARACTERS_AT_ONCE = 10_000
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Byte strings by rank, and the pattern that splits a text into words before they merge."""
+    """Byte strings by rank, and the pattern that splits a text into words before they merge.
+
+    The pattern must end a word wherever a space follows a visible character, as the usual ones do.
+    """
 
     ranks: dict[bytes, int]
     pattern: str
 
-    @property
+    @cached_property
     def end_of_text(self) -> int:
         return max(self.ranks.values()) + 1
 
@@ -42,25 +46,69 @@ class Tokenizer:
         self, documents: Iterable[pa.RecordBatch], max_length: int
     ) -> Iterator[pa.RecordBatch]:
         """Replace each ``text`` with rows of ``part``, ``n_tokens`` and ``tokens``."""
-        encode, dtype, end = self.encoding().encode_to_numpy, self.dtype, [self.end_of_text]
+        encode, end = self._word_encoder(), np.array(self.end_of_text, self.dtype).tobytes()
         for batch in documents:
             texts = batch["text"].fill_null("")
             for rows in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-                found = []
-                for row, text in enumerate(texts[rows].to_pylist(), rows.start):
-                    ids = np.concatenate([*map(encode, _stretches(text)), end]).astype(dtype)
-                    for part, start in enumerate(range(0, len(ids), max_length)):
-                        sequence = ids[start : start + max_length]
-                        found.append((row, part, len(sequence), sequence.tobytes()))
-                row, part, n_tokens, tokens = map(list, zip(*found))
+                ids, sizes = flat_bytes(_encoded(texts[rows], encode, end))
+                step = max_length * len(end)
+                row, part = expanded(-(-sizes // step))
+                cuts = np.append(starts_of(sizes)[row] + part * step, sizes.sum())
                 yield (
                     batch.drop_columns("text")
-                    .take(row)
+                    .take(rows.start + row)
                     .append_column("part", pa.array(part, pa.int32()))
-                    .append_column("n_tokens", pa.array(n_tokens, pa.int32()))
-                    .append_column("tokens", pa.array(tokens))
+                    .append_column("n_tokens", pa.array(np.diff(cuts) // len(end), pa.int32()))
+                    .append_column("tokens", _cut(ids, cuts))
                 )
 
+    def _word_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from words to their stored ids, which encodes them in runs to save calls."""
+        encode, dtype = self.encoding().encode_to_numpy, np.dtype(self.dtype)
+        token_sizes = np.zeros(self.end_of_text, np.int64)
+        token_sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+
+        def ids_of(words: pa.Array) -> pa.Array:
+            data, sizes = flat_bytes(words)
+            bounds, half = _bounds(sizes), _CHARACTERS_AT_ONCE // 2
+            # A long word is a run of its own, so that its ids do not depend on its neighbours.
+            apart = (np.diff(bounds // half, prepend=-1) > 0) | np.append(sizes > half, True)
+            runs = _cut(data, bounds[apart | ~_word_breaks(data)[bounds]]).view(pa.string())
+            found = (encode(stretch) for run in runs.to_pylist() for stretch in _stretches(run))
+            ids = np.concatenate([np.empty(0, dtype), *found], dtype=dtype)
+            firsts = np.searchsorted(np.cumsum(token_sizes[ids]), bounds, "right")
+            return _cut(ids, firsts * dtype.itemsize)
+
+        return ids_of
+
+
+def _encoded(texts: pa.Array, encode: Callable[[pa.Array], pa.Array], end: bytes) -> pa.Array:
+    """The ids of each text, closed by ``end``. Each distinct word is encoded only once."""
+    data, sizes = flat_bytes(texts)
+    bounds, is_cut = _bounds(sizes), _word_breaks(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _cut(data, cuts).dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), ids)
+    return pc.binary_join_element_wise(pc.binary_join(by_text, b""), end, b"")
+
+
+def _word_breaks(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space after a visible ASCII character."""
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    return np.pad(visible[:-1] & (data[1:] == ord(" ")), (1, 0))
+
+
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.pad(np.cumsum(sizes), (1, 0))
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The byte strings between neighbouring cuts."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
 
 def _stretches(text: str) -> Iterator[str]:
     """Cut a long text, before a space where there is one: no token reaches across that."""

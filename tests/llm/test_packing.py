@@ -3,6 +3,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,28 @@ def assert_full_batches(sequences: list, batch_tokens: int) -> None:
         assert len(slots) == batch_tokens // length or (batch + 1, length) not in batches
 
 
+def ids_of(texts: list[str | None], tokenizer) -> list[list[int]]:
+    columns = {"doc_id": np.arange(len(texts)), "text": pa.array(texts, pa.string())}
+    ids = [[] for _ in texts]
+    for batch in tokenizer.sequences([pa.record_batch(columns)], max_length=7):
+        for row in batch.to_pylist():
+            ids[row["doc_id"]] += np.frombuffer(row["tokens"], tokenizer.dtype).tolist()
+    return ids
+
+
+def test_words_get_the_ids_that_they_have_in_their_text(tokenizer):
+    random, encode = Random(0), tokenizer.encoding().encode_ordinary
+    parts = [" ", " ", " ", "\n", "\t", "\xa0", "\0", "'", "s", "the", "é", "語", "12", "!", "😀"]
+    texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(5_000)]
+    assert ids_of(texts, tokenizer) == [[*encode(text), tokenizer.end_of_text] for text in texts]
+    assert ids_of([None, ""], tokenizer) == [[tokenizer.end_of_text]] * 2
+
+
+def test_a_very_long_word_gets_the_same_ids_beside_any_other(tokenizer):
+    text = "one " + "".join(Random(0).choices("abcdefgh", k=25_000)) + " two"
+    assert ids_of(["one two three four", text], tokenizer)[1:] == ids_of([text], tokenizer)
+
+
 @settings(deadline=None)
 @given(
     st.dictionaries(st.integers(1, 30), st.integers(1, 9), min_size=1, max_size=9),
