@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
 from math import comb
+from pathlib import Path
 from random import Random
 from string import ascii_lowercase
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.views import dated_movies, directed_movies, person_movie_links
-from reelhouse.models import casting
+from reelhouse.models import casting, identity
 from reelhouse.models.departments import impute_departments
 from reelhouse.models.forecast import forecast_popularity
 from reelhouse.models.identity import resolve_people
@@ -216,3 +217,23 @@ def test_misspellings_merge_and_namesakes_part(spark):
     ]
     assert len(credits) == 15
     assert len({credit.person_id for credit in credits if not credit.name}) == 2
+
+
+def test_resolving_a_repeated_cast_takes_one_edge_per_person_and_leaves_one_table(
+    spark, monkeypatch
+):
+    edge_counts, components = [], identity.connected_components
+
+    def counted(edges):
+        edge_counts.append(edges.count())
+        return components(edges)
+
+    monkeypatch.setattr(identity, "connected_components", counted)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("_SUCCESS"))
+    cast = [5 * letter for letter in ascii_lowercase]
+    credits = resolve_people(catalog_of(spark, {1: cast, 2: cast})).collect()
+    assert len({(credit.name, credit.person_id) for credit in credits}) == len(cast)
+    assert len({credit.person_id for credit in credits}) == len(cast)
+    assert len(set(scratch.rglob("_SUCCESS")) - before) == 1
+    assert edge_counts == [len(cast)]

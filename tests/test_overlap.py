@@ -85,3 +85,12 @@ def test_near_duplicates_include_those_exactly_at_the_threshold(spark):
     casts = {1: "abcdefghij", 2: "abcdefgh", 3: "abcdefg", 4: "vwxyz", 5: "vwxy", 6: "vwxyz"}
     found = pairs.near_duplicate_movies(catalog_of(spark, casts)).collect()
     assert_same_rows(found, [(1, 2, 8, 0.8), (2, 3, 7, 7 / 8), (4, 6, 5, 1.0)])
+
+
+def test_sets_that_meet_by_chance_are_seldom_candidates(spark):
+    # Ten sets meet under item 0. Each has one commoner item, which no other of the ten has.
+    sets = {owner: {0, owner} for owner in range(1, 11)}
+    sets |= {100 * item + n: {item, 100 * item + n} for item in range(1, 11) for n in range(11)}
+    found = {row[:2] for row in index_of(spark, sets | {11: {0, 1}}, 2).all_candidates().collect()}
+    assert (1, 11) in found
+    assert len(found) < 6
