@@ -45,10 +45,14 @@ def person_movie_links(credits: DataFrame, movies: DataFrame) -> DataFrame:
     return of_known_movies(named_credits(credits).select("movie_id", "name").distinct(), movies)
 
 
+def pooled_credits(catalog: Catalog) -> DataFrame:
+    """``movie_id, name`` of every cast and crew credit."""
+    return catalog.cast.select("movie_id", "name").union(catalog.crew.select("movie_id", "name"))
+
+
 def pooled_links(catalog: Catalog) -> DataFrame:
     """``person_movie_links`` of cast and crew together."""
-    pooled = catalog.cast.select("movie_id", "name").union(catalog.crew.select("movie_id", "name"))
-    return person_movie_links(pooled, catalog.movies)
+    return person_movie_links(pooled_credits(catalog), catalog.movies)
 
 
 def directed_movies(catalog: Catalog) -> DataFrame:

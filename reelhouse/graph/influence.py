@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelhouse.functions import named
 from reelhouse.graph.network import Network
+from reelhouse.graph.routes import Routes
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
@@ -20,16 +21,30 @@ def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float =
     """
     network = Network.of(catalog)
     start = f"base + {damping * network.people_count / max(network.link_count, 1)}D"
+    base = f"{1 - damping}D * avg(1 / person_degree)"
     movies = materialize(
         network.links.groupBy("movie")
-        .agg(*named(people="count(*)", base=f"{1 - damping}D * avg(1 / person_degree)"))
+        .agg(*named(people="count(*)", senders="count_if(person_degree > 1)", base=base))
         .select("*", *named(flow=start, earlier_flow=start))
     )
 
+    with Routes.along(network.core) as core:
+        proven = _proven_flows(core, movies, damping, tolerance)
+        of_core = materialize(_total_flows(core, core.send(proven, "movie"), "person"))
+
+    people = network.links.where("movie = first_movie")
+    loners = network.attach(people.where("person_degree = 1"), proven, "movie")
+    others = people.where("person_degree > 1").join(of_core, "person")
+    totals = named(movies="person_degree", influence=f"{1 - damping}D + {damping}D * flow")
+    return loners.unionByName(others).select("name", *totals)
+
+
+def _proven_flows(core: Routes, movies: DataFrame, damping: float, tolerance: float) -> DataFrame:
     for step, momentum in _chebyshev_weights(damping):
-        stepped = _with_residual(network.core, movies.drop("residual"), damping).selectExpr(
+        stepped = _with_residual(core, movies.drop("residual"), damping).selectExpr(
             "movie",
             "people",
+            "senders",
             "base",
             "residual",
             f"flow + {step}D * residual + {momentum}D * (flow - earlier_flow) AS flow",
@@ -38,22 +53,27 @@ def people_influence(catalog: Catalog, damping: float = 0.85, tolerance: float =
         movies, worst = materialize_measured(stepped, error="nvl(max(abs(residual) / base), 0)")
         if worst["error"] <= tolerance:
             break
-
-    proven = movies.selectExpr("movie", "earlier_flow + residual AS flow")
-    totals = named(movies="count(*)", influence=f"{1 - damping}D + {damping}D * sum(flow)")
-    return network.send(proven, "movie").groupBy("name").agg(*totals)
+    return movies.selectExpr("movie", "earlier_flow + residual AS flow")
 
 
-def _with_residual(core: Network, movies: DataFrame, damping: float) -> DataFrame:
+def _with_residual(core: Routes, movies: DataFrame, damping: float) -> DataFrame:
     """People return the mean flow of their movies, so those outside the core change nothing."""
-    means = core.gather(movies.select("movie", "flow"), "movie", mean="avg(flow)")
-    returns = core.gather(means, "person", returned="sum(mean)")
+    means = core.answer(
+        core.send(movies.select("movie", "flow"), "movie"),
+        "person",
+        lambda flows: flows.groupBy("person").agg(*named(flow="avg(flow)")),
+    )
+    returns = _total_flows(core, means, "movie").withColumnRenamed("flow", "returned")
     inflow = "flow + nvl(returned - senders * flow, 0) / people"
-    return movies.join(returns, "movie", "left").select(
+    return movies.join(returns.hint("shuffle_hash"), "movie", "left").select(
         "*", *named(residual=f"base + {damping}D * ({inflow}) - flow")
     )
 
 
+def _total_flows(core: Routes, sent: DataFrame, end: str) -> DataFrame:
+    return core.receive(sent, end, lambda flows: flows.groupBy(end).agg(*named(flow="sum(flow)")))
+
+
 def _chebyshev_weights(damping: float) -> Iterator[tuple[float, float]]:
     """Step and momentum of Chebyshev iteration, which needs a fifth of the passes of the plain one.
 

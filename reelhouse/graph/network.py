@@ -8,10 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.views import pooled_links
+from reelhouse.analytics.views import named_credits, of_known_movies, pooled_credits
 from reelhouse.functions import named
-from reelhouse.operators.skew import Grouping, with_group_totals
-from reelhouse.scratch import materialize_measured
+from reelhouse.operators.skew import Grouping
+from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
 OTHER_END = {"person": "movie", "movie": "person"}
@@ -36,14 +36,24 @@ class Network:
 
     @classmethod
     def of(cls, catalog: Catalog) -> Network:
-        pairs = pooled_links(catalog).selectExpr(
-            "name", "movie_id AS movie", "monotonically_increasing_id() AS link"
-        )
-        numbered = with_group_totals(
-            pairs, "name", person="min(link)", person_degree="count(*)", first_movie="min(movie)"
-        )
+        """The distinct pairs of name and movie among the usable credits of cast and crew."""
+        credits = named_credits(pooled_credits(catalog))
+        usable = of_known_movies(credits, catalog.movies).selectExpr("name", "movie_id AS movie")
+        by_name = Grouping.of(credits, "name")
+        totals = {"person": "min(link)", "person_degree": "count(*)", "first_movie": "min(movie)"}
+
+        def in_one_shuffle(rows: DataFrame) -> DataFrame:
+            pairs = rows.repartition("name").distinct()
+            numbered = pairs.select("*", *named(link="monotonically_increasing_id()"))
+            return Grouping(by_name.keys).with_totals(numbered, **totals)
+
+        def below_zero(rows: DataFrame) -> DataFrame:
+            pairs = rows.distinct()
+            numbered = pairs.select("*", *named(link="-1 - monotonically_increasing_id()"))
+            return by_name.with_totals(materialize(numbered), **totals)
+
         links, counts = materialize_measured(
-            numbered.drop("link"),
+            by_name.apart(usable, in_one_shuffle, below_zero).drop("link"),
             link_count="count(*)",
             people_count="count_if(movie = first_movie)",
             loner_count="count_if(person_degree = 1)",
@@ -75,16 +85,10 @@ class Network:
         nodes = self.people_count if end == "person" else self.movie_count
         if min(nodes, at_most or nodes) <= MAX_BROADCAST_NODES:
             return links.join(F.broadcast(values), end)
-        by_node = self._groupings[end]
+        by_node = self.groupings[end]
         return by_node.join(links, by_node.reusable(values))
 
-    def gather(
-        self, values: DataFrame, end: str, at_most: int | None = None, **aggregates: str
-    ) -> DataFrame:
-        """Send values from one end; count the ``senders`` and aggregate for each at the other."""
-        received = self.send(values, end, at_most).groupBy(OTHER_END[end])
-        return received.agg(*named(senders="count(*)", **aggregates))
-
     @cached_property
-    def _groupings(self) -> dict[str, Grouping]:
+    def groupings(self) -> dict[str, Grouping]:
+        """The hubs at either end of the links."""
         return dict(zip(OTHER_END, Grouping.of_each(self.links, *OTHER_END)))

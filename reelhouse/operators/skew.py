@@ -89,7 +89,7 @@ class Grouping:
             totals = keyed.groupBy("_group").agg(*named(**aggregates))
             return keyed.join(F.broadcast(totals), "_group").drop("_group")
 
-        return self._apart(rows, lambda cold: cold.select("*", *named(**windows)), by_broadcast)
+        return self.apart(rows, lambda cold: cold.select("*", *named(**windows)), by_broadcast)
 
     def with_totals_before(
         self, rows: DataFrame, order: Sequence[str], **totals: tuple[str, str]
@@ -105,7 +105,7 @@ class Grouping:
             blocks = in_range_blocks(hot, *self.keys, *order)
             return totals_before(blocks, self.keys, order, "block", **totals).drop("block")
 
-        return self._apart(rows, lambda cold: cold.select("*", *named(**windows)), by_blocks)
+        return self.apart(rows, lambda cold: cold.select("*", *named(**windows)), by_blocks)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to a lookup that has one row per key, and the same key types.
@@ -114,21 +114,27 @@ class Grouping:
         which a lookup that was just grouped by the same keys does not.
         """
         keys = list(self.keys)
-        return self._apart(
+        return self.apart(
             rows,
             lambda cold: cold.join(lookup, keys, how),
             lambda hot: hot.join(F.broadcast(lookup.where(self._is_hot())), keys, how),
         )
 
-    def _is_hot(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return f"xxhash64({', '.join(self.keys)}) IN ({hashes})"
-
-    def _apart(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+    def apart(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Apply one step to the rows of ordinary keys and another to those of hot keys, if any."""
         if not self.hot_hashes:
             return ordinary(rows)
-        cold_rows, hot_rows = rows.where(f"NOT {self._is_hot()}"), rows.where(self._is_hot())
-        return ordinary(cold_rows).unionByName(hot(hot_rows))
+        return ordinary(self.cold_rows(rows)).unionByName(hot(self.hot_rows(rows)))
+
+    def cold_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {self._is_hot()}")
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_hot())
+
+    def _is_hot(self) -> str:
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false"
 
 
 def with_group_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:

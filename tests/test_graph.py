@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from reelhouse.analytics.views import pooled_links
-from reelhouse.graph import communities, distances
+from reelhouse.graph import communities, distances, influence, network
 from reelhouse.graph.communities import collaboration_communities
 from reelhouse.graph.components import connected_components
 from reelhouse.graph.influence import people_influence
@@ -135,3 +135,32 @@ def test_communities_are_the_troupes_whatever_the_partitioning(spark, as_on_a_cl
     found = collaboration_communities(catalog_of(spark, casts | {90: ["9-apart"]})).collect()
     troupes = {(row.member[0], row.community) for row in found if row.member != "Everyone"}
     assert len(troupes) == len({community for _, community in troupes}) == 7
+
+
+def shuffled_columns(plan) -> list[set[str]]:
+    """The columns of each shuffle in a physical plan, without those that filled a cache."""
+    columns, children = plan.output(), plan.children()
+    own = {columns.apply(n).name() for n in range(columns.size())}
+    below = [names for n in range(children.size()) for names in shuffled_columns(children.apply(n))]
+    return [own, *below] if plan.nodeName() == "Exchange" else below
+
+
+def assert_passes_shuffle_no_links(spark, monkeypatch, module, algorithm) -> None:
+    shuffles, measured = [], module.materialize_measured
+
+    def recorded(rows, **aggregates):
+        shuffles.extend(shuffled_columns(rows._jdf.queryExecution().executedPlan().executedPlan()))
+        return measured(rows, **aggregates)
+
+    monkeypatch.setattr(network, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(module, "materialize_measured", recorded)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    algorithm(catalog_of(spark, {movie: [f"P{movie}", f"P{movie + 1}"] for movie in range(6)}))
+    assert shuffles
+    assert not any(columns >= {"person", "movie"} for columns in shuffles)
+    assert set(cached()) <= before
+
+
+def test_influence_leaves_the_links_in_place(spark, as_on_a_cluster, monkeypatch):
+    assert_passes_shuffle_no_links(spark, monkeypatch, influence, people_influence)
