@@ -6,47 +6,59 @@ sweeps, communities that gain by it are merged, for as long as the measured modu
 Labels are movie ids and ties are broken by label, so the same input always gives the same grouping.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.functions import named
-from reelhouse.graph.network import Network
+from reelhouse.graph.network import OTHER_END, Network
+from reelhouse.graph.routes import Routes
+from reelhouse.operators import skew
 from reelhouse.operators.skew import Grouping
 from reelhouse.scratch import materialize, materialize_measured
 from reelhouse.sources.tables import Catalog
 
 
 class _Partition(NamedTuple):
-    """Each node's ``degree`` and ``community``, and the modularity that these communities have."""
+    """Each node's ``degree`` and ``community``, and the modularity that these communities have.
+
+    A movie also has a ``tally`` of its links by their person's community, unless it is a hub.
+    """
 
     people: DataFrame
     movies: DataFrame
     modularity: float
+    untallied_movies: int
 
 
 def collaboration_communities(catalog: Catalog, min_gain: float = 0.005) -> DataFrame:
     """The ``community`` of each person and movie, once a step adds less than ``min_gain``."""
     network = Network.of(catalog)
     core = network.core
-    best, gain = _sweep(core, _seeds(core)), 1.0
-    while gain > min_gain:
-        attempt = _sweep(core, _merged(core, best.people, best.movies))
-        gain = attempt.modularity - best.modularity
-        best = attempt if gain >= 0 else best
-    people, movies, _ = best
+    people = core.links.where("movie = first_movie").selectExpr("person", "person_degree AS degree")
+    with Routes.along(core) as routes:
+        best, gain = _sweep(routes, people, _seeds(core)), 1.0
+        while gain > min_gain:
+            attempt = _sweep(routes, best.people, _merged(routes, best))
+            gain = attempt.modularity - best.modularity
+            best = attempt if gain >= 0 else best
 
     # A movie outside the core is a community of its own, and a person outside it follows theirs.
     all_movies = materialize(
         network.links.select("movie")
         .distinct()
-        .join(movies, "movie", "left")
+        .join(best.movies, "movie", "left")
         .selectExpr("movie", "nvl(community, movie) AS of_movie")
     )
+    members = network.links.where("movie = first_movie")
+    loners = network.attach(members.where("person_degree = 1"), all_movies, "movie")
     all_people = (
-        network.attach(network.links.where("movie = first_movie"), all_movies, "movie")
-        .join(people, "person", "left")
-        .selectExpr("'person' AS kind", "name AS member", "nvl(community, of_movie) AS community")
+        members.where("person_degree > 1")
+        .join(best.people, "person")
+        .selectExpr("'person' AS kind", "name AS member", "community")
+        .union(loners.selectExpr("'person'", "name", "of_movie"))
     )
     return all_people.union(all_movies.selectExpr("'movie'", "string(movie)", "of_movie"))
 
@@ -58,19 +70,24 @@ def _seeds(network: Network) -> DataFrame:
     return materialize(network.links.groupBy("movie").agg(*seed))
 
 
-def _sweep(network: Network, movies: DataFrame) -> _Partition:
+def _sweep(routes: Routes, people: DataFrame, movies: DataFrame) -> _Partition:
     """Move all people, then all movies."""
-    offers = network.send(_weighted(movies), "movie").withColumnRenamed("person_degree", "degree")
-    people = materialize(_best_communities(offers, "person", network.link_count).drop("surplus"))
-    offers = network.send(_weighted(people), "person")
-    offers = network.attach(offers, movies.drop("community"), "movie")
+    people = materialize(_moved(routes, people, "person", movies).drop("surplus", "tally"))
     # Decimals add up to the same in any order, so partitioning cannot change when the search stops.
     movies, total = materialize_measured(
-        _best_communities(offers, "movie", network.link_count),
+        _moved(routes, movies, "movie", people),
         surplus="nvl(sum(CAST(surplus AS decimal(28, 6))), 0)",
+        untallied="count_if(size(tally) = 0)",
     )
-    modularity = float(total["surplus"]) / max(network.link_count, 1)
-    return _Partition(people, movies.drop("surplus"), modularity)
+    modularity = float(total["surplus"]) / max(routes.link_count, 1)
+    return _Partition(people, movies.drop("surplus"), modularity, total["untallied"])
+
+
+def _moved(routes: Routes, nodes: DataFrame, end: str, neighbours: DataFrame) -> DataFrame:
+    """Let the nodes at one end choose among the communities of their neighbours."""
+    offers = routes.send(_weighted(neighbours), OTHER_END[end])
+    choose = partial(_best_communities, node=end, link_count=routes.link_count)
+    return routes.meet(offers, nodes.select(end, "degree"), end, choose)
 
 
 def _weighted(nodes: DataFrame) -> DataFrame:
@@ -81,39 +98,54 @@ def _weighted(nodes: DataFrame) -> DataFrame:
 def _best_communities(offers: DataFrame, node: str, link_count: int) -> DataFrame:
     """Put each node in the community where it has the most links beyond what chance gives."""
     surplus = f"links - degree * (weight / {max(link_count, 1)})"
+    tally = f"collect_list(IF(degree < {skew.HOT_KEY_ROWS}, struct(community AS one, links), NULL))"
     return (
         offers.groupBy(node, "degree", "community", "weight")
         .agg(*named(links="count(*)"))
         .groupBy(node, "degree")
-        .agg(*named(best=f"max(struct({surplus} AS surplus, community))"))
-        .select(node, "degree", "best.*")
+        .agg(*named(best=f"max(struct({surplus} AS surplus, community))", tally=tally))
+        .select(node, "degree", "best.*", "tally")
     )
 
 
-def _merged(network: Network, people: DataFrame, movies: DataFrame) -> DataFrame:
+def _ties(routes: Routes, partition: _Partition) -> DataFrame:
+    """The number of ``links`` between each two communities, ``a`` and the higher ``b``."""
+    movies = partition.movies.withColumnRenamed("community", "other")
+    counts = movies.selectExpr("other", "inline(tally)")
+    if partition.untallied_movies:
+        hubs = movies.where("size(tally) = 0").select("movie", "other")
+        sent = routes.send(partition.people.selectExpr("person", "community AS one"), "person")
+        of_hubs = sent.join(F.broadcast(hubs), "movie").selectExpr("other", "one", "1L")
+        counts = counts.union(of_hubs)
+    return (
+        counts.where("one <> other")
+        .groupBy(*named(a="least(one, other)", b="greatest(one, other)"))
+        .agg(*named(links="sum(links)"))
+    )
+
+
+def _merged(routes: Routes, partition: _Partition) -> DataFrame:
     """Let each community join its best partner, if that one is larger and stays where it is."""
+    people, movies = partition.people, partition.movies
     weights = materialize(
         people.selectExpr("community", "degree AS people", "0 AS movies")
         .union(movies.selectExpr("community", "0", "degree"))
         .groupBy("community")
         .agg(*named(people="double(sum(people))", movies="double(sum(movies))"))
     )
-    from_people = network.send(people.selectExpr("person", "community AS one"), "person")
-    ties = (
-        network.attach(from_people, movies.selectExpr("movie", "community AS other"), "movie")
-        .where("one <> other")
-        .selectExpr("stack(2, one, other, other, one) AS (community, partner)")
-        .groupBy("community", "partner")
-        .agg(*named(links="count(*)"))
-    )
-    expected = f"(people * its_movies + its_people * movies) / {max(network.link_count, 1)}"
-    is_larger = "(its_people + its_movies, partner) > (people + movies, community)"
+    # Both communities gain the same by merging, so each pair is weighed once.
+    expected = f"(people * its_movies + its_people * movies) / {max(routes.link_count, 1)}"
+    b_is_larger = "its_people + its_movies >= people + movies"
+    both_ways = f"stack(2, a, b, {b_is_larger}, b, a, NOT {b_is_larger})"
+    offers = [f"{both_ways} AS (community, partner, is_larger)", f"links - {expected} AS gain"]
     moves = materialize(
-        ties.join(weights, "community")
-        .join(weights.toDF("partner", "its_people", "its_movies"), "partner")
+        _ties(routes, partition)
+        .join(weights.withColumnRenamed("community", "a"), "a")
+        .join(weights.toDF("b", "its_people", "its_movies"), "b")
         .where(f"links > {expected}")
+        .selectExpr(*offers)
         .groupBy("community")
-        .agg(*named(best=f"max(struct(links - {expected}, partner, {is_larger} AS is_larger))"))
+        .agg(*named(best="max(struct(gain, partner, is_larger))"))
         .where("best.is_larger")
         .select("community", "best.partner")
     )

@@ -70,6 +70,15 @@ class Routes:
             sent, lambda rows: step(rows.repartition(self.partitions, end)), step
         )
 
+    def meet(self, sent: DataFrame, values: DataFrame, end: str, step: Step) -> DataFrame:
+        """Like ``receive``, but each row first gets the values of the node that receives it."""
+        hubs, placed = self.hubs[end], self.placed(values, end)
+        return hubs.apart(
+            sent,
+            lambda rows: step(rows.repartition(self.partitions, end).join(placed, end)),
+            lambda rows: step(rows.join(F.broadcast(hubs.hot_rows(values)), end)),
+        )
+
     def answer(self, sent: DataFrame, end: str, step: Step) -> DataFrame:
         """Receive rows, and send back the one row per node that the step makes of them."""
 

@@ -164,3 +164,7 @@ def assert_passes_shuffle_no_links(spark, monkeypatch, module, algorithm) -> Non
 
 def test_influence_leaves_the_links_in_place(spark, as_on_a_cluster, monkeypatch):
     assert_passes_shuffle_no_links(spark, monkeypatch, influence, people_influence)
+
+
+def test_communities_leave_the_links_in_place(spark, as_on_a_cluster, monkeypatch):
+    assert_passes_shuffle_no_links(spark, monkeypatch, communities, collaboration_communities)
