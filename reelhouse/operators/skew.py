Build the candidate lists of similar_movies in one pass

Symptom: similar_movies read 34.4 million rows for a catalog of 2.4 million, nearly all of them from its own intermediate tables.
Evidence: Each level of candidate lists scanned its postings twice, stored almost every posting twice (as probe and as target), and read that doubled table to look for hot names and again to count it.
Fix: Mark targets in place and count them after one shuffle by name. Hot names keep the spread route, and the search for them is skipped when the measured list lengths rule them out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 910 s, shuffle 5.70 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4393 -> 3272 s, shuffle 36.86 -> 29.58 GB, spill 0.00 -> 0.00 GB, read 26.83 -> 15.49 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1166 -> 1057 s, shuffle 7.44 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.78 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -137,8 +137,13 @@ class Grouping:
         return f"xxhash64({', '.join(self.keys)}) IN ({hashes})" if hashes else "false"
 
 
-def with_group_totals(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
-    """Materialize rows, and add aggregates over all rows with the same key."""
+def with_group_totals(rows: DataFrame, key: str | Grouping, **aggregates: str) -> DataFrame:
+    """Materialize rows, and add aggregates over all rows with the same key.
+
+    A ``Grouping`` knows its hot keys, which saves the probe, and also the table if there are none.
+    """
+    if isinstance(key, Grouping):
+        return key.with_totals(key.reusable(rows), **aggregates)
     stored = materialize(rows)
     return Grouping.of(stored, key).with_totals(stored, **aggregates)
 
@@ -195,13 +200,20 @@ def totals_before(
     return blocked.join(carry, [*keys, "_block"]).select(*rows.columns, *named(**combined))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: str, k: int, mark: str | None = None
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered as ``place``.
 
     Spark applies a rank limit before the shuffle too, so a task gets at most ``k`` rows of a group
     from each input partition.
+
+    With ``mark``, all rows are kept, and a column of that name is true for the first ``k``. A task
+    then gets whole groups, so that is only for keys that are not hot.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    if mark:
+        return rows.withColumn(mark, F.expr(place) <= k)
     return rows.select("*", *named(place=place)).where(f"place <= {k}")
 
 

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelhouse.session import build_session, changed_settings
 from reelhouse.sources.store import TableStore
@@ -59,6 +59,19 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of each Parquet table that Spark writes during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
     """Plan as for large data: nothing is broadcast unasked, and partitions are not merged."""

@@ -4,10 +4,10 @@ from itertools import combinations
 from random import Random
 
 from reelhouse.analytics import pairs
-from reelhouse.operators import overlap
+from reelhouse.operators import overlap, skew
 from reelhouse.operators.overlap import SetIndex
-from reelhouse.sources.tables import small_table
-from tests.building import catalog_of
+from reelhouse.sources.tables import Catalog, small_table
+from tests.building import catalog_of, table
 from tests.comparing import assert_same_rows
 
 
@@ -39,6 +39,13 @@ def test_a_crowd_of_copies_makes_few_candidates_for_a_top_list(spark):
     assert index_of(spark, sets, min_shared=3).top_candidates(k=5).count() <= 6 * 2000
 
 
+def test_top_candidates_scan_and_shuffle_the_postings_once(spark, written_plans):
+    index = index_of(spark, {owner: {-1, -2, owner, owner + 1} for owner in range(50)}, 3)
+    written_plans.clear()
+    assert index.top_candidates(k=5).count() == 49
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in written_plans] == [(1, 1)]
+
+
 def assert_five_most_similar(spark, casts: dict[int, set[str]]) -> None:
     expected = []
     for movie, cast in casts.items():
@@ -70,6 +77,33 @@ def test_similar_movies_cast_from_one_small_troupe(spark):
     assert_five_most_similar(spark, casts)
 
 
+def test_similar_movies_when_only_some_names_are_hot(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "PROBED_FRACTION", 1.0)
+    for module in (skew, overlap):
+        monkeypatch.setattr(module, "HOT_KEY_ROWS", 70, raising=False)
+    random, troupe = Random(6), [f"Actor {number}" for number in range(14)]
+    casts = {movie: set(random.sample(troupe, random.randint(3, 4))) for movie in range(200)}
+    casts |= {movie: {*troupe[:3], f"Extra {movie // 2}"} for movie in range(200, 300)}
+    assert_five_most_similar(spark, casts)
+    assert any("WindowGroupLimit" in plan for plan in written_plans)
+
+
+def test_similar_movies_ignore_blank_orphaned_and_repeated_credits(spark):
+    names = {1: "abcd", 2: "abc", 3: "ab", 9: "abc", None: "abc"}
+    credits = [
+        {"id": 1, "movie_id": movie, "name": name}
+        for movie, cast in names.items()
+        for name in [*cast, None, "", "  "]
+    ]
+    catalog = Catalog(
+        table(spark, "movies", [{"id": movie} for movie in (1, 1, 2, 3, 4, None)]),
+        table(spark, "movie_cast", credits * 2),
+        table(spark, "movie_crew", credits),
+    )
+    expected = [(1, 1, 2, 3, 0.75), (2, 1, 1, 3, 0.75)]
+    assert_same_rows(pairs.similar_movies(catalog).collect(), expected)
+
+
 def test_candidates_from_a_small_pool_grow_about_linearly(spark):
     random = Random(5)
     counts = [
