Shuffle six-hour slices, not windows, in stream_trending_movies

Symptom: stream_trending_movies shuffled 59 MB for 8 MB of input.
Evidence: Every sighting was copied into its four windows before the aggregation's shuffle, which carried 1,394,221 rows and 52 MB for 400,741 records.
Fix: Keep each movie's first and last popularity per six-hour slice, and put the windows together after one shuffle by movie. The state has a new key, so Spark refuses an older checkpoint: start the job once on a new location.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 626 -> 546 s, shuffle 0.72 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 102 MB; at 6 GB of input CPU 2019 -> 1168 s, shuffle 3.97 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.89 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 113 MB; with hot keys, at 1 GB of input CPU 594 -> 573 s, shuffle 0.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 102 MB.

@@ -15,7 +15,7 @@ from reelhouse.operators.incoming_movies import (
 from reelhouse.operators.skew import top_per_group
 from reelhouse.schemas import CATALOG_TABLES, MOVIE_ATTRIBUTES, SCHEMAS
 from reelhouse.scratch import materialize
-from reelhouse.sources.store import TableFiles, Version
+from reelhouse.sources.store import StagedTable, TableFiles, Version
 from reelhouse.sources.tables import open_table
 from reelhouse.streaming.base import KeyedTable, StreamJob, appended
 
@@ -68,9 +68,19 @@ class LiveMovies(StreamJob):
 
 
 class TrendingMovies(StreamJob):
-    """The ten movies whose popularity rose most in each sliding window."""
+    """The ten movies whose popularity rose most in each sliding window.
+
+    A record lies in several windows, but in only one *slice*, the time from one window's start to
+    the next. So the stream sums up slices, and they are copied into windows after the shuffles.
+    """
 
     name = "trending_movies"
+    slices = KeyedTable(
+        "popularity_slices",
+        key=("slice_start", "id"),
+        schema="slice_start timestamp_ntz, id bigint, opening double, closing double,"
+        " sightings bigint",
+    )
     gains = KeyedTable(
         "popularity_gains",
         key=("window_start", "id"),
@@ -79,31 +89,40 @@ class TrendingMovies(StreamJob):
 
     def schemas(self) -> dict[str, str]:
         return {
+            self.slices.name: self.slices.schema,
             self.gains.name: self.gains.schema,
             self.name: "window_start timestamp_ntz, place int, id bigint, gain double,"
             " sightings bigint",
         }
 
     def changes(self) -> DataFrame:
-        gain = f"max_by(popularity, {RECENCY}) - min_by(popularity, {RECENCY})"
+        reading = "struct(seen_at, arrival_id, popularity)"
         return (
             self.read_stream("incoming_movies")
             .where("id IS NOT NULL AND popularity >= 0")
             .select("arrival_id", "seen_at", "id", "popularity")
             .dropDuplicates(["arrival_id"])
-            .groupBy(F.window("seen_at", TRENDING_WINDOW, TRENDING_SLIDE), "id")
-            .agg(*named(gain=gain, sightings="count(*)"))
-            .selectExpr("window.start AS window_start", "id", "gain", "sightings")
+            .withColumn("slice_start", F.window("seen_at", TRENDING_SLIDE).start)
+            .groupBy("slice_start", "id")
+            .agg(
+                *named(
+                    opening=f"min({reading}).popularity",
+                    closing=f"max({reading}).popularity",
+                    sightings="count(*)",
+                )
+            )
         )
 
     def apply(self, batch: DataFrame, version: Version) -> dict[str, TableFiles]:
         """A late record can also lower a gain, so the windows it touches are ranked afresh."""
-        staged = self.gains.stage(version, batch)
+        new_slices = self.slices.stage(version, batch)
+        staged = self.gains.stage(version, self._changed_gains(version, new_slices))
         rising = self.gains.touched_groups(version, staged, "window_start").where("gain > 0")
         reranked = top_per_group(rising, ["window_start"], "gain DESC, id", TRENDING_PLACES)
         touched = self.store.read(staged).select("window_start").distinct()
         untouched = version.table(self.name).join(touched, "window_start", "left_anti")
         return {
+            self.slices.name: self.slices.files_with(version, new_slices),
             self.gains.name: self.gains.files_with(version, staged),
             self.name: self.store.stage(self.name, untouched.unionByName(reranked)),
         }
@@ -111,6 +130,40 @@ class TrendingMovies(StreamJob):
     def result(self) -> DataFrame:
         return self.store.current().table(self.name)
 
+    def _changed_gains(self, version: Version, new_slices: StagedTable) -> DataFrame:
+        """Each movie's gain in the windows in which one of its slices has changed."""
+        # Unlike a sliding ``F.window``, ``explode`` keeps the rows partitioned by movie.
+        earliest = f"slice_start - INTERVAL {TRENDING_WINDOW} + INTERVAL {TRENDING_SLIDE}"
+        starts = f"explode(sequence({earliest}, slice_start, INTERVAL {TRENDING_SLIDE}))"
+        gain = "max_by(closing, slice_start) - min_by(opening, slice_start)"
+        return (
+            self._slices_around(version, new_slices)
+            .select("*", *named(window_start=starts))
+            .groupBy("window_start", "id")
+            .agg(*named(gain=gain, sightings="sum(sightings)", revision="max(revision)"))
+            .where(f"revision > {version.number}")
+            .drop("revision")
+        )
+
+    def _slices_around(self, version: Version, new_slices: StagedTable) -> DataFrame:
+        """The changed slices and those that share a window with them, partitioned by movie.
+
+        The calendar bounds a movie's slices, however hot it is. Each will become several rows, so
+        the session's number of partitions is stated, or Spark would merge them by their size now.
+        """
+        partitions = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+        changed = self.store.read(new_slices)
+        if not version.tables[self.slices.name].folders:
+            return changed.repartition(partitions, "id")
+
+        start, length = F.col("slice_start"), F.expr(f"INTERVAL {TRENDING_WINDOW}")
+        revisions = version.table(self.slices.name, extra="revision bigint").unionByName(changed)
+        recent = revisions.where(start > changed.agg(F.min(start) - length).scalar())
+        keys = changed.selectExpr("id AS changed_id", "slice_start AS changed_start")
+        near = (F.col("id") == keys.changed_id) & (F.abs(start - keys.changed_start) < length)
+        around = recent.join(keys, near, "left_semi").repartition(partitions, "id")
+        return top_per_group(around, self.slices.key, "revision DESC", 1)
+
 
 class PresenceSpells(StreamJob):
     """The spells in which each movie was seen with no gap of more than 48 hours.

@@ -6,12 +6,13 @@ import pytest
 
 from reelhouse.jobs.extracts import extract_json
 from reelhouse.plans import sql
+from reelhouse.session import changed_settings
 from reelhouse.sources.tables import Catalog
 from reelhouse.streaming import base
 from reelhouse.streaming.responses import CreditMatcher, FetchHealth, RepeatCounter
 from reelhouse.streaming.sightings import LiveMovies, PresenceSpells, TrendingMovies
 from tests.building import at, backdate, land, numbered
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
 
 JOBS = {
@@ -70,6 +71,64 @@ def test_a_late_sighting_joins_two_spells_that_are_48_hours_from_it(tmp_path, st
     ]
 
 
+def readings(*rows: tuple) -> list[dict]:
+    return [dict(zip(("arrival_id", "seen_at", "id", "popularity"), row)) for row in rows]
+
+
+def test_sightings_are_copied_into_windows_after_the_shuffles(odd_dir, store, written_plans):
+    TrendingMovies(odd_dir, store).catch_up()
+    (plan,) = [plan for plan in written_plans if "Generate" in plan]
+    after, _, before = plan.partition("Generate")
+    assert (before.count("Exchange"), after.count("Exchange")) == (1, 0)
+
+
+def test_a_sighting_takes_one_row_of_state_for_all_its_windows(tmp_path, store):
+    source = land(tmp_path / "source", incoming_movies=readings((1, at(7), 1, 1.0)))
+    query = TrendingMovies(source, store).start()
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+
+
+def test_trending_windows_ignore_daylight_saving(spark, tmp_path, store):
+    # Clocks in New York go forward early on the 34th day after the start.
+    rising = readings(*((hour, at(33 * 24 + hour), 1, float(hour)) for hour in range(48)))
+    source = land(tmp_path / "source", incoming_movies=rising)
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        ranked = TrendingMovies(source, store).catch_up()
+        assert_matches_sql(ranked, sql.definition("stream_trending_movies"), source)
+
+
+def test_late_sightings_revise_only_the_gains_of_their_own_windows(tmp_path, store):
+    early = readings(
+        (1, at(0), 1, 1.0), (2, at(19), 1, 5.0), (3, at(41), 1, 9.0), (4, at(19), 2, 3.0)
+    )
+    job = TrendingMovies(land(tmp_path / "source", incoming_movies=early), store)
+    job.catch_up()
+    land(job.source, incoming_movies=readings((5, at(18), 1, 8.0), (6, at(19), 1, 2.0)) + early)
+    assert_same_rows(job.catch_up().collect(), [(at(0), 1, 1, 1.0, 4), (at(18), 1, 1, 1.0, 4)])
+
+    revised = [(at(hours), 1, 1.0, 4) for hours in (0, 18)]
+    revised += [(at(hours), 1, -6.0, 3) for hours in (6, 12)]
+    others = [(at(hours), 1, 0.0, 1) for hours in (-18, -12, -6, 24, 30, 36)]
+    others += [(at(hours), 2, 0.0, 1) for hours in (0, 6, 12, 18)]
+    version = store.current()
+    assert_same_rows(job.gains.read(version).collect(), revised + others)
+    assert version.table(job.gains.name).count() == 2 * len(revised) + len(others)
+
+
+def test_trending_ignores_unusable_and_repeated_sightings(tmp_path, store):
+    unusable = readings(
+        (1, None, 1, 50.0), (2, at(1), None, 50.0), (3, at(2), 1, None), (4, at(0), 1, -1.0)
+    )
+    job = TrendingMovies(land(tmp_path / "source", incoming_movies=unusable), store)
+    assert job.catch_up().isEmpty()
+    land(job.source, incoming_movies=readings((6, at(1), 1, 4.0), (5, at(1), 1, 0.0)) * 2)
+    expected = [(at(hours), 1, 1, 4.0, 2) for hours in (-18, -12, -6, 0)]
+    assert_same_rows(job.catch_up().collect(), expected)
+    land(job.source, incoming_movies=unusable)
+    assert_same_rows(job.catch_up().collect(), expected)
+
+
 def test_on_a_cluster_state_is_kept_on_disk(spark, odd_dir, store, monkeypatch):
     monkeypatch.setattr(base, "is_local", lambda _: False)
     job = FetchHealth(odd_dir, store)
