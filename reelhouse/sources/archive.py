@@ -13,6 +13,12 @@ from reelhouse.sources.tables import Landing
 # Spark's default format would drop the microseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# The number keeps equal torn lines apart. Spark only checks the values that a query uses, so ``id``
+# and ``error`` are included, which no total needs.
+_TORN_LINE = """IF(torn IS NULL, NULL, struct(
+    _metadata.file_path AS file, torn AS text, monotonically_increasing_id() AS number, id, error
+))"""
+
 
 @dataclass(frozen=True)
 class ResponseArchive:
@@ -45,14 +51,13 @@ class ResponseArchive:
     def audit(self, store: TableStore) -> Version:
         """Read all lines once; publish ``torn_lines``, with text and file, and an ``inventory``."""
         facts = named(
-            file="_metadata.file_path", no_status="status IS NULL", chars="bigint(length(body))"
+            torn_line=_TORN_LINE, no_status="status IS NULL", chars="bigint(length(body))"
         )
         with scratch_scope(self.spark):
-            lines = materialize(self._lines().select("*", *facts).drop("body"))
-            torn = lines.where("torn IS NOT NULL").selectExpr(
-                "source", "run_id", "file", "torn AS text"
-            )
-            return store.replace({"torn_lines": torn, "inventory": _inventory(lines)})
+            entries = materialize(_inventory(self._lines().select("*", *facts)))
+            torn = entries.where("NOT whole_folder").select("source", "run_id", "file", "text")
+            folders = entries.where("whole_folder").drop("whole_folder", "file", "text", "number")
+            return store.replace({"torn_lines": torn, "inventory": folders})
 
     def _lines(self) -> DataFrame:
         schema = f"{SCHEMAS['credit_responses']}, source string, torn string"
@@ -65,12 +70,21 @@ class ResponseArchive:
 
 
 def _inventory(lines: DataFrame) -> DataFrame:
-    """For each folder, its good and torn lines, and facts about its distinct responses."""
+    """For each ``whole_folder``, its good and torn lines, and facts about its distinct responses.
+
+    Each ``torn_line`` also gets a row of its own, so that the lines are needed only once.
+    """
     response = ("page", "pos", "fetched_at", "no_status", "chars")
+    own_row = named(
+        file="IF(whole_folder, '', torn_line.file)",
+        text="IF(whole_folder, '', torn_line.text)",
+        number="IF(whole_folder, 0, torn_line.number)",
+    )
     return (
-        lines.groupBy("source", "run_id", *response, *named(good="torn IS NULL"))
-        .agg(*named(copies="count(*)"))
-        .groupBy("source", "run_id")
+        lines.groupBy("source", "run_id", *response, "torn_line")
+        .agg(*named(copies="count(*)", good="torn_line IS NULL"))
+        .select("*", *named(whole_folder="explode(IF(good, array(true), array(true, false)))"))
+        .groupBy("source", "run_id", "whole_folder", *own_row)
         .agg(
             *named(
                 good_lines="sum(IF(good, copies, 0))",

@@ -12,7 +12,7 @@ from reelhouse.schemas import CATALOG_TABLES
 from reelhouse.sources.archive import ResponseArchive
 from reelhouse.sources.jdbc import Database, DatabaseUnavailable
 from reelhouse.sources.tables import Catalog, Landing
-from tests.building import table
+from tests.building import at, land, table
 from tests.comparing import assert_matches_sql, assert_same_rows, connect
 
 
@@ -51,6 +51,45 @@ def test_an_archive_gives_back_its_responses_and_sets_torn_lines_aside(
     assert torn.file.endswith("torn.json")
 
 
+def test_an_audit_sums_up_the_lines_in_the_pass_that_reads_them(
+    spark, odd_dir, tmp_path, store, written_plans
+):
+    archive = ResponseArchive(spark, str(tmp_path / "archive"))
+    archive.add(Landing(spark, odd_dir))
+    archive.audit(store)
+    (reading,) = [plan for plan in written_plans if "FileScan json" in plan]
+    assert [plan for plan in written_plans if "Aggregate" in plan] == [reading]
+
+
+def test_an_audit_keeps_every_copy_of_every_kind_of_torn_line(spark, tmp_path, store):
+    answer = {"run_id": 1, "page": 1, "pos": 0, "status": 200, "body": "🎬", "fetched_at": at()}
+    source = land(tmp_path / "source", page_responses=[{}], credit_responses=[answer, answer])
+    archive = ResponseArchive(spark, str(tmp_path / "archive"))
+    archive.add(Landing(spark, source))
+    # Lines that are cut off or have a value of the wrong type, made up for the test.
+    texts = ['{"page"', '{"page"', '{"page":2,"id":"x"}', '{"page":2,"fetched_at":"soon"}']
+    places = [(1, "a.json"), (1, "b.json"), (2, "a.json")]
+    for run_id, name in places:
+        file = Path(archive.location, f"source=credits/run_id={run_id}/{name}")
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join(texts))
+
+    version = archive.audit(store)
+    torn = version.table("torn_lines").collect()
+    assert_same_rows(
+        [(row.source, row.run_id, Path(row.file).name, row.text) for row in torn],
+        [("credits", *place, text) for place in places for text in texts],
+    )
+    assert_same_rows(
+        version.table("inventory").collect(),
+        [
+            ("page", None, 1, 0, 1, 1, 1, 0, None),
+            ("credits", 1, 2, 8, 1, 0, 0, 1, at()),
+            ("credits", 2, 0, 4, 0, 0, 0, 0, None),
+        ],
+    )
+
+
 def test_a_database_holds_the_same_rows_after_two_loads_however_it_is_scanned(spark, odd_dir):
     catalog, url = Catalog.open(spark, odd_dir), "jdbc:derby:memory:two_loads;create=true"
     for connections in (1, 5):
