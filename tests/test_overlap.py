@@ -88,6 +88,13 @@ def test_similar_movies_when_only_some_names_are_hot(spark, monkeypatch, written
     assert any("WindowGroupLimit" in plan for plan in written_plans)
 
 
+def test_a_small_troupe_costs_no_further_pass_over_a_large_catalog(spark, written_plans):
+    troupe = combinations("abcdefg", 3)
+    others = ([f"Extra {movie + offset}" for offset in range(6)] for movie in range(400))
+    assert_five_most_similar(spark, dict(enumerate(map(set, [*troupe, *others]))))
+    assert sum("AS crowded#" in plan for plan in written_plans) == 1
+
+
 def test_similar_movies_ignore_blank_orphaned_and_repeated_credits(spark):
     names = {1: "abcd", 2: "abc", 3: "ab", 9: "abc", None: "abc"}
     credits = [
